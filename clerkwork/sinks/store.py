@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from clerkwork.operators.rows import last_per_key
 from clerkwork.operators.scratch import scratch_folder
 from clerkwork.sinks.filesystem import FileSystem
 
-# An upsert writes only its own rows; at this many parts it rewrites the table as one.
+# An upsert writes only its own rows; at this many parts it first merges the stored ones.
 MAX_UPSERT_PARTS = 8
 PARALLEL_WRITES = 4
 
@@ -45,7 +46,12 @@ class _Table:
 class _Commit:
     number: int = 0
     tables: dict[str, _Table] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+
+def _new_part(commit_number: int) -> str:
+    """A folder name that sorts by commit and differs from those of failed attempts."""
+    return f"{commit_number:010d}-{uuid.uuid4().hex[:12]}"
 
 
 class Store:
@@ -77,8 +83,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._read(name, self._latest().tables[name])
 
-    def mark(self, name: str) -> int | str | None:
-        """The progress last recorded under this name."""
+    def mark(self, name: str) -> Any:
+        """The progress, any JSON value, last recorded under this name; else None."""
         return self._latest().marks.get(name)
 
     def publish(self, **tables: DataFrame) -> None:
@@ -168,7 +174,8 @@ class Transaction:
         """Add the rows, one per key; each takes the place of a stored row with its key."""
         parts = self._parts(name)
         if len(parts) >= MAX_UPSERT_PARTS:
-            frame, parts = frame.unionByName(self.read(name).join(frame, list(key), "anti")), []
+            parts = [_new_part(self._draft.number - 1)]
+            self.read(name).write.parquet(self._store._folder(name, parts[0]))
         self._write(name, frame, parts, list(key), (), "parquet", {})
 
     def unknown(self, name: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -188,7 +195,13 @@ class Transaction:
             self._writes[name].result()
         return self._store._read(name, self._draft.tables[name])
 
-    def set_mark(self, name: str, value: int | str) -> None:
+    def written(self, name: str) -> DataFrame:
+        """Just the rows that this transaction wrote to the table, read back from their files."""
+        self._writes[name].result()
+        table = self._draft.tables[name]
+        return self._store._read(name, replace(table, parts=table.parts[-1:]))
+
+    def set_mark(self, name: str, value: Any) -> None:
         self._draft.marks[name] = value
 
     def wait(self) -> None:
@@ -210,7 +223,7 @@ class Transaction:
     ) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is already written in this transaction")
-        part = f"{self._draft.number:010d}-{uuid.uuid4().hex[:12]}"
+        part = _new_part(self._draft.number)
         schema = frame.schema.jsonValue()
         self._draft.tables[name] = _Table(schema, [*kept_parts, part], key, file_format, options)
         writer = frame.write.format(file_format).options(**options).partitionBy(*partition_by)
