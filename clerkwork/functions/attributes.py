@@ -8,16 +8,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import ColumnOrName, empty_to_null, null_to_empty
+from clerkwork.functions.text import ColumnOrName, null_to_empty
 
 NAME_END = "\x1f"
 FIELD_END = "\x1e"
 
 
-def attribute(name: str, attr: ColumnOrName = "attr") -> Column:
-    """The value of one field. As in the ERP, absent and empty are both null."""
-    pattern = rf"(?:\A|{FIELD_END}){re.escape(name)}{NAME_END}([^{FIELD_END}]*)"
-    return empty_to_null(F.regexp_extract(attr, pattern, 1))
+def attribute_sql(name: str, attr: str = "attr") -> str:
+    """The SQL for the value of one field. As in the ERP, absent and empty are both null."""
+    if not re.fullmatch(r"[\w$]+", name):
+        raise ValueError(f"{name!r} is not a field name")
+    start = rf"(?<![^{FIELD_END}])\Q{name}\E{NAME_END}"
+    return f"nullif(regexp_extract({attr}, r'{start}([^{FIELD_END}]*)', 1), '')"
+
+
+def attribute(name: str, attr: str = "attr") -> Column:
+    return F.expr(attribute_sql(name, attr))
 
 
 def attribute_string(fields: Mapping[str, ColumnOrName]) -> Column:

@@ -1,4 +1,4 @@
-"""Joins and repartitioning for work that grows faster than its input."""
+"""Joins and repartitioning for the kinds of skew that adaptive execution does not see."""
 
 from __future__ import annotations
 
@@ -28,6 +28,13 @@ def across_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
+def left_join_on_nullable(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join that scatters the rows with a null key instead of piling them into one task."""
+    left = left.withColumn("_route", F.xxhash64(F.coalesce(key, spread_by)))
+    right = right.withColumn("_route", F.xxhash64(key))
+    return left.join(right, [key, "_route"], "left").drop("_route")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:

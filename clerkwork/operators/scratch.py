@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(frame.sparkSession)(materialize), frame)
+            for frame in frames
+        ]
+    return [write.result() for write in writes]
+
+
 def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates that are taken during the write."""
     observation = Observation()

@@ -224,7 +224,10 @@ class Transaction:
         if name in self._writes:
             raise ValueError(f"{name} is already written in this transaction")
         part = _new_part(self._draft.number)
-        schema = frame.schema.jsonValue()
+        schema = self._draft.tables[name].schema if kept_parts else frame.schema.jsonValue()
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(schema)}
+        if dict(frame.dtypes) != stored:
+            raise ValueError(f"{name} has the columns {stored}, not {dict(frame.dtypes)}")
         self._draft.tables[name] = _Table(schema, [*kept_parts, part], key, file_format, options)
         writer = frame.write.format(file_format).options(**options).partitionBy(*partition_by)
         save = inheritable_thread_target(frame.sparkSession)(writer.save)
