@@ -12,6 +12,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,18 +70,17 @@ def running_max(value: Column) -> Running:
 
 
 def max_before(value: Column) -> Running:
-    return Running(value, F.max, F.greatest, includes_current=False)
+    return replace(running_max(value), includes_current=False)
+
+
+def running_last(value: Column) -> Running:
+    """The latest value that is not null, this row's included."""
+    return Running(value, partial(F.last, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
 def value_before(value: Column) -> Running:
     """The nearest earlier value that is not null."""
-    return Running(
-        value,
-        lambda column: F.last(column, ignorenulls=True),
-        F.coalesce,
-        includes_current=False,
-        depends_on_order=True,
-    )
+    return replace(running_last(value), includes_current=False)
 
 
 @dataclass(frozen=True)

@@ -54,13 +54,15 @@ class MailSettings:
             raise ValueError(f"there must be a template for the language '{DEFAULT_LANGUAGE}'")
 
 
+def with_recipients(parties: DataFrame, contact_name: str = ORDER_CONTACT) -> DataFrame:
+    """Adds a party's contacts of one name as the text ``mail_to`` and as ``recipients``."""
+    contacts = parties.withColumn("mail_to", joined_contacts("comm_methods", contact_name))
+    return contacts.withColumn("recipients", distinct_ignoring_case(addresses("mail_to")))
+
+
 def mail_lists(parties: DataFrame, contact_name: str = ORDER_CONTACT) -> DataFrame:
-    """Per supplier, its contacts of one name as a text and as distinct addresses."""
-    return (
-        suppliers(parties)
-        .select("supplier_id", joined_contacts("comm_methods", contact_name).alias("mail_to"))
-        .withColumn("recipients", distinct_ignoring_case(addresses("mail_to")))
-    )
+    listed = with_recipients(suppliers(parties), contact_name)
+    return listed.select("supplier_id", "mail_to", "recipients")
 
 
 def mailable_orders(
