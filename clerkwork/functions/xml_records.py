@@ -7,7 +7,7 @@ names. So this is an Arrow UDF, which parses each document once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,8 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def xml_record(text: Column, record: str, fields: Mapping[str, Sequence[str]]) -> Column:
-    """A struct of ``has_record`` and the fields, or null unless the text is well-formed XML.
+def record_reader(
+    record: str, fields: Mapping[str, Sequence[str]]
+) -> Callable[[str | None], dict | None]:
+    """A function from a document to ``has_record`` and the fields; None unless well-formed.
 
     The record is the first element with that local name, else the root. A field is the whole
     text of the record's first child that has one of the field's names, ignoring case.
@@ -25,7 +27,6 @@ def xml_record(text: Column, record: str, fields: Mapping[str, Sequence[str]]) -
     for field, names in fields.items():
         for name in names:
             fields_by_name.setdefault(name.upper(), []).append(field)
-    result_type = pa.struct({"has_record": pa.bool_(), **dict.fromkeys(fields, pa.string())})
 
     def local_name(element: ElementTree.Element) -> str:
         return element.tag.rpartition("}")[2]
@@ -42,6 +43,14 @@ def xml_record(text: Column, record: str, fields: Mapping[str, Sequence[str]]) -
                 values.setdefault(field, "".join(child.itertext()))
         return values
 
+    return read
+
+
+def xml_record(text: Column, record: str, fields: Mapping[str, Sequence[str]]) -> Column:
+    """What ``record_reader`` finds in a column of documents, as a struct."""
+    read = record_reader(record, fields)
+    result_type = pa.struct({"has_record": pa.bool_(), **dict.fromkeys(fields, pa.string())})
+
     @F.arrow_udf(", ".join(["has_record boolean", *(f"{field} string" for field in fields)]))
     def read_xml(documents: pa.Array) -> pa.Array:
         return pa.array(map(read, documents.to_pylist()), result_type)

@@ -14,7 +14,7 @@ def split_by_range(frame: DataFrame, value: Column, count: int) -> list[DataFram
     if count < 1:
         raise ValueError("the number of batches must be positive")
     shares = [step / count for step in range(1, count + 1)]
-    quantiles = frame.agg(F.percentile_approx(value, shares, 100)).first()[0] or []
+    quantiles = frame.agg(F.percentile_approx(value, shares, 50 * count)).first()[0] or []
     batches, rest = [], frame
     for bound in sorted(set(quantiles))[:-1]:
         batches.append(rest.where(value <= bound))

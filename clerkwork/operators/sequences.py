@@ -193,6 +193,12 @@ class Sequences:
         return broadcast_if_small(*materialize_counted(carried))
 
 
+def numbered(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """All rows numbered from 1 without gaps, in parallel."""
+    as_one_group = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return as_one_group.scan(**{name: running_count()}).rows.drop("_all")
+
+
 @dataclass(frozen=True)
 class _Cuts:
     points: DataFrame

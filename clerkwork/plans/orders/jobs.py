@@ -7,15 +7,14 @@ from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
-def draft_order_mails(tables: Tables, store: Store, settings: MailSettings | None = None) -> None:
+def draft_order_mails(tables: Tables, store: Store, mail: MailSettings = MailSettings()) -> None:
     """Draft a mail with the printed order for each order that may be sent. Sends nothing.
 
     Replaces ``outbox``, one draft per order with its attachment, and ``passed_over``.
     """
-    settings = settings or MailSettings()
     orders = tables["purchase_orders"]
-    mailable = mailable_orders(orders, tables["party_info"], tables["erp_rows"], settings)
+    mailable = mailable_orders(orders, tables["party_info"], tables["erp_rows"], mail)
     with store.transaction() as transaction:
-        transaction.replace("outbox", drafts(mailable, settings))
+        transaction.replace("outbox", drafts(mailable, mail))
         drafted = transaction.read("outbox")
-        transaction.replace("passed_over", passed_over(orders, drafted, settings))
+        transaction.replace("passed_over", passed_over(orders, drafted, mail))

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
-from clerkwork.operators.scratch import materialize
 from clerkwork.plans.rates import quotes
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
@@ -47,7 +46,6 @@ def flatten_rates(tables: Tables, store: Store) -> None:
 def load_rate_history(tables: Tables, store: Store) -> None:
     """Merge downloads into ``history``. They may come in any order and more than once."""
     fetches = quotes.parse_fetches(tables["rate_tables"])
-    arrived = materialize(quotes.as_history(quotes.quotes_of(fetches)))
+    arrived = quotes.as_history(quotes.quotes_of(fetches))
     with store.transaction() as transaction:
-        rows = transaction.with_stored("history", arrived, quotes.HISTORY_KEY)
-        transaction.upsert("history", quotes.fold_history(rows), quotes.HISTORY_KEY)
+        transaction.merge("history", arrived, quotes.HISTORY_KEY, quotes.fold_history)

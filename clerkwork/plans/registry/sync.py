@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.attributes import attribute_string
@@ -81,10 +81,15 @@ def _with_found_numbers(resolved: DataFrame) -> DataFrame:
     )
 
 
+def cache_effect() -> Column:
+    """What storing a result does to the cache, for a routed tax id that has to be looked up."""
+    return F.expr("if(route = 'NEW', 'ADDED', 'REPLACED') AS effect")
+
+
 def cache_updates(resolved: DataFrame) -> DataFrame:
     """The new results to store, misses and errors too, with their ``effect`` on the cache."""
     looked_up = resolved.where("route <> 'CACHED' AND answer IS NOT NULL")
-    return looked_up.selectExpr("answer.*", "if(route = 'NEW', 'ADDED', 'REPLACED') AS effect")
+    return looked_up.select("answer.*", cache_effect())
 
 
 def property_changes(gap_rows: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -124,12 +124,11 @@ def watch_day_by_day(
             transaction.set_mark("watched_until", day.isoformat())
 
 
-def queue_fault_reports(
-    reports: DataFrame, store: Store, settings: ReportSettings = ReportSettings()
-) -> None:
-    """Append the ERP payloads of the reports not queued before to ``outbox``."""
+def queue_fault_reports(store: Store, settings: ReportSettings = ReportSettings()) -> None:
+    """Append the ERP payloads of a watcher's reports to ``outbox``, each only once."""
+    payloads = faults.payloads(store.read("fault_reports"), settings)
     with store.transaction() as transaction:
-        transaction.append_new("outbox", faults.payloads(reports, settings), ["reading_id"])
+        transaction.append_new("outbox", payloads, ["reading_id"])
 
 
 def export_state(store: Store) -> None:

@@ -67,7 +67,7 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox with the ERP call for each fault report."""
     store = run_fresh(jobs.watch_sensors, spark, data_dir)
-    jobs.queue_fault_reports(store.read("fault_reports"), store)
+    jobs.queue_fault_reports(store)
     return store.read("outbox")
 
 

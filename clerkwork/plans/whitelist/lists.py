@@ -15,13 +15,7 @@ from clerkwork.functions.text import integer, trimmed
 from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, running_count
-
-# The keys of a list document, as the tax office names them.
-HEADER = "naglowek"
-HASH_ROUNDS = "liczbaTransformacji"
-ACTIVE_HASHES = "skrotyPodatnikowCzynnych"
-EXEMPT_HASHES = "skrotyPodatnikowZwolnionych"
-MASK_ARRAYS = ("maski", "maskiRachunkowWirtualnych", "maskiRachunkiWirtualne")
+from clerkwork.sources.schemas import ACTIVE_HASHES, EXEMPT_HASHES, HASH_ROUNDS, HEADER, MASK_ARRAYS
 
 
 @dataclass(frozen=True)

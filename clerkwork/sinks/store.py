@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -168,7 +168,9 @@ class Transaction:
 
     def append_new(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not have yet."""
-        self.append(name, self.unknown(name, frame, key))
+        if self.has(name):
+            frame = frame.join(self.read(name), list(key), "anti")
+        self.append(name, frame)
 
     def upsert(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
         """Add the rows, one per key; each takes the place of a stored row with its key."""
@@ -178,16 +180,25 @@ class Transaction:
             self.read(name).write.parquet(self._store._folder(name, parts[0]))
         self._write(name, frame, parts, list(key), (), "parquet", {})
 
-    def unknown(self, name: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of the frame whose key is not in the table."""
-        return frame.join(self.read(name), list(key), "anti") if self._parts(name) else frame
+    def merge(
+        self,
+        name: str,
+        frame: DataFrame,
+        key: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Upsert what ``fold`` makes of the new and the stored rows of each key in the frame.
+
+        ``fold`` reduces rows to one per key, and must accept its own results among them.
+        """
+        rows = fold(frame)
+        if self.has(name):
+            stored = self.read(name).join(rows.select(*key), list(key), "semi")
+            rows = fold(rows.unionByName(stored))
+        self.upsert(name, rows, key)
 
-    def with_stored(self, name: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The frame and the stored rows with one of its keys, to be folded and upserted."""
-        if not self._parts(name):
-            return frame
-        touched = frame.select(*key).distinct()
-        return frame.unionByName(self.read(name).join(touched, list(key), "semi"))
+    def has(self, name: str) -> bool:
+        return name in self._draft.tables
 
     def read(self, name: str) -> DataFrame:
         """The table with this transaction's write to it, if there is one so far."""
@@ -209,7 +220,7 @@ class Transaction:
             write.result()
 
     def _parts(self, name: str) -> list[str]:
-        return self._draft.tables[name].parts if name in self._draft.tables else []
+        return self._draft.tables[name].parts if self.has(name) else []
 
     def _write(
         self,

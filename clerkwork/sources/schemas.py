@@ -35,3 +35,10 @@ SCHEMAS = {
     "erp_rows": """
         objid string, install_id string, source_table string, attr string, objversion string""",
 }
+
+# The keys of a document in whitelist_files, as the tax office names them.
+HEADER = "naglowek"
+HASH_ROUNDS = "liczbaTransformacji"
+ACTIVE_HASHES = "skrotyPodatnikowCzynnych"
+EXEMPT_HASHES = "skrotyPodatnikowZwolnionych"
+MASK_ARRAYS = ("maski", "maskiRachunkowWirtualnych", "maskiRachunkiWirtualne")
