@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 from clerkwork import Store
 from clerkwork.operators.sequences import MIN_HOT_ROWS_SETTING
 from clerkwork.session import build_session
+from tests.odd_tables import write_odd_tables
+
+pytest.register_assert_rewrite("tests.tolerances")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # The Python workers import the library and the tests' stand-ins from the repository.
+    search_path = [str(Path(__file__).parent.parent), os.environ.get("PYTHONPATH")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -42,6 +48,13 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -24,6 +24,11 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def attr(**fields: str | None) -> str:
+    """An ERP attribute string; a field that is None is left out."""
+    return "".join(f"{name}\x1f{value}\x1e" for name, value in fields.items() if value is not None)
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """An input table from dictionaries; the columns they leave out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
