@@ -15,9 +15,8 @@ from clerkwork.connectors import http
 from clerkwork.operators.rows import union_all
 from clerkwork.plans.admin import tax_lines
 from clerkwork.plans.catalog import cleaning
-from clerkwork.plans.payments.items import with_readiness
 from clerkwork.plans.whitelist import checks
-from clerkwork.plans.whitelist.lists import Index
+from clerkwork.plans.whitelist.jobs import items_and_index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -68,8 +67,7 @@ def routine_changes(tables: Tables, watcher: Store | None = None) -> DataFrame:
 
     Given a watcher's store, the fault reports queued in its outbox are added.
     """
-    items = with_readiness(tables["payment_items"], tables["party_info"])
-    verdicts = checks.item_verdicts(items, Index.of(tables["whitelist_files"]))
+    verdicts = checks.item_verdicts(*items_and_index(tables))
     change_sets = {
         "payment_items": checks.write_back_changes(verdicts),
         "sales_catalog": cleaning.fixes(tables["sales_catalog"]),

@@ -18,8 +18,10 @@ def attribute_sql(name: str, attr: str = "attr") -> str:
     """The SQL for the value of one field. As in the ERP, absent and empty are both null."""
     if not re.fullmatch(r"[\w$]+", name):
         raise ValueError(f"{name!r} is not a field name")
-    start = rf"(?<![^{FIELD_END}])\Q{name}\E{NAME_END}"
-    return f"nullif(regexp_extract({attr}, r'{start}([^{FIELD_END}]*)', 1), '')"
+    start = FIELD_END + name + NAME_END
+    # With an empty field put in front, the last one of this name always exists.
+    from_value = f"substring_index('{start}{FIELD_END}' || {attr}, '{start}', -1)"
+    return f"nullif(substring_index({from_value}, '{FIELD_END}', 1), '')"
 
 
 def attribute(name: str, attr: str = "attr") -> Column:

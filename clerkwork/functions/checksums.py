@@ -20,7 +20,7 @@ def _digits(number: str, length: int) -> list[str]:
     return [f"({number} div {10**place} % 10)" for place in reversed(range(length))]
 
 
-def _weighted_sum(number: str, weights: Sequence[int]) -> str:
+def weighted_sum(number: str, weights: Sequence[int]) -> str:
     terms = zip(weights, _digits(number, len(weights)))
     return "(" + " + ".join(f"{weight} * {digit}" for weight, digit in terms) + ")"
 
@@ -34,24 +34,24 @@ def _doubling_sum(number: str, length: int, first_doubled: int) -> str:
 
 
 def polish(number: str) -> str:
-    return f"{_weighted_sum(f'({number} div 10)', POLISH_WEIGHTS)} % 11 = {number} % 10"
+    return f"{weighted_sum(f'({number} div 10)', POLISH_WEIGHTS)} % 11 = {number} % 10"
 
 
 def british(number: str) -> str:
     """Older numbers sum to a multiple of 97; newer ones do once 55 is added."""
-    return f"{_weighted_sum(number, BRITISH_WEIGHTS)} % 97 IN (0, 97 - 55)"
+    return f"{weighted_sum(number, BRITISH_WEIGHTS)} % 97 IN (0, 97 - 55)"
 
 
 def danish(number: str) -> str:
-    return f"{_weighted_sum(number, DANISH_WEIGHTS)} % 11 = 0"
+    return f"{weighted_sum(number, DANISH_WEIGHTS)} % 11 = 0"
 
 
 def finnish(number: str) -> str:
-    return f"{_weighted_sum(number, FINNISH_WEIGHTS)} % 11 = 0"
+    return f"{weighted_sum(number, FINNISH_WEIGHTS)} % 11 = 0"
 
 
 def dutch(number: str) -> str:
-    return f"{_weighted_sum(number, DUTCH_WEIGHTS)} % 11 = 0"
+    return f"{weighted_sum(number, DUTCH_WEIGHTS)} % 11 = 0"
 
 
 def slovak(number: str) -> str:

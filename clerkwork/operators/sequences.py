@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import broadcast_if_small
+from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize, materialize_counted, materialize_measured
 
 # A group is hot if it has more than one core's share of the rows, within these limits.
 MIN_HOT_ROWS_SETTING = "spark.clerkwork.minHotRows"
 MIN_HOT_ROWS = 50_000
-ALWAYS_HOT_ROWS = 8_000_000
+ALWAYS_HOT_ROWS = 10_000_000
 
-SLICES_PER_SHARE = 4
+SLICES_PER_SHARE = 8
 SAMPLES_PER_SLICE = 16
 # Beyond this count slices grow instead of multiplying, which bounds the sample and the cuts.
 MAX_SLICES = 200_000
@@ -83,42 +84,38 @@ def value_before(value: Column) -> Running:
     return replace(running_last(value), includes_current=False)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    points: DataFrame
+    """One row per hot group, with the sorted order values at which a new slice begins."""
+    count: int
+    slice_rows: int
+    within_copies: bool
+    """Whether the copies of some row alone fill a slice."""
+
+
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``keys`` and ordered by ``order``. Chained scans share one sort."""
+    """Rows grouped by keys and put in order. Chained scans share one shuffle and one sort."""
 
     _rows: DataFrame
     _keys: list[str]
     _order: list[str]
-    _slice_rows: int | None = None
-    """The intended size of a slice; None if no group is cut."""
+    _cuts: _Cuts | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        outline: DataFrame | None = None,
-        drop_copies: bool = False,
-    ) -> Sequences:
-        """Arrange the rows. Within a group, only copies of a row may agree in ``order``.
-
-        ``outline`` is a cheaper frame with about the same keys and order values, to look for
-        hot groups in. With ``drop_copies``, copies of a row count once.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Arrange the rows, which are read several times and should be cheap to compute.
+
+        Within a group only copies of a row may agree in ``order``. If there can be any, call
+        ``without_copies`` before counting.
         """
-        whole = cls(rows, list(keys), list(order))
-        cuts = _find_cuts(rows if outline is None else outline, whole._keys, whole._order)
+        keys, order = list(keys), list(order)
+        cuts = _find_cuts(rows, keys, order)
         if cuts is not None:
-            rows = rows.distinct() if drop_copies else rows
-            sliced = materialize(_assign_slices(rows, cuts, whole._keys, whole._order))
-            return replace(whole, _rows=sliced, _slice_rows=cuts.slice_rows)
-        if not drop_copies:
-            return whole
-        place = F.struct(*order)
-        marked = rows.withColumn("_copy", F.lag(place).over(whole._window).eqNullSafe(place))
-        return replace(whole, _rows=marked.where("NOT _copy").drop("_copy"))
+            rows = rows.distinct() if cuts.within_copies else rows
+            rows = _assign_slices(rows, cuts, keys, order)
+        return cls(rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,23 +123,66 @@ class Sequences:
 
     @property
     def is_sliced(self) -> bool:
-        return self._slice_rows is not None
+        return self._cuts is not None
+
+    @property
+    def _partition(self) -> list[str]:
+        return [*self._keys, _SLICE] if self.is_sliced else self._keys
 
     @property
     def _window(self) -> WindowSpec:
-        partition = [*self._keys, _SLICE] if self.is_sliced else self._keys
-        return Window.partitionBy(*partition).orderBy(*self._order)
+        return Window.partitionBy(*self._partition).orderBy(*self._order)
+
+    def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> Sequences:
+        """Apply a function that only adds columns or filters rows."""
+        return replace(self, _rows=row_wise(self._rows))
 
     def with_columns(self, **columns: Column) -> Sequences:
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def where(self, condition: Column | str) -> Sequences:
+        return replace(self, _rows=self._rows.where(condition))
+
+    def select(self, *columns: Column | str) -> Sequences:
+        """Keep only the keys, the order and these columns."""
+        return replace(self, _rows=self._rows.select(*self._partition, *self._order, *columns))
+
+    def join(self, per_group: DataFrame, how: str) -> Sequences:
+        """Join a table with a row per key. A hot group's row is copied to each of its slices."""
+        if self.is_sliced:
+            slices = F.when(F.isnotnull("_cuts"), F.sequence(F.lit(1), F.size("_cuts") + 1))
+            per_group = per_group.join(self._cuts.points, self._keys, "left").select(
+                *per_group.columns, F.explode(slices.otherwise(F.lit([_WHOLE_GROUP]))).alias(_SLICE)
+            )
+        return replace(self, _rows=self._rows.join(per_group, self._partition, how))
+
+    def without_copies(self, uneventful: Column | None = None) -> Sequences:
+        """Keep one of each row's copies.
+
+        Of every stretch of ``uneventful`` rows only the ends are sure to stay, which spares the
+        later scans most of the data. ``weight`` is the number of rows that a kept one stands for.
+        """
+        window = self._window
+        inside = F.lit(False)
+        if uneventful is not None:
+            before, after = (shift(uneventful, 1, False).over(window) for shift in (F.lag, F.lead))
+            inside = before & uneventful & after
+        kept = (
+            self._rows.withColumns({"_rank": F.dense_rank().over(window), "_inside": inside})
+            .where("NOT _inside")
+            .withColumn("weight", F.col("_rank") - F.lag("_rank", 1, 0).over(window))
+            .where("weight > 0")
+            .drop("_rank", "_inside")
+        )
+        return replace(self, _rows=materialize(kept) if self.is_sliced else kept)
+
     def scan(self, **measures: Running) -> Sequences:
         """Add one column per running value."""
         window = self._window
         local = self.with_columns(**{name: m.over(window) for name, m in measures.items()})
         if not self.is_sliced:
             return local
-        rows = local._rows.join(self._carried(measures), [*self._keys, _SLICE], "left")
+        rows = local._rows.join(self._carried(measures), self._partition, "left")
         merged = {
             name: F.coalesce(measure.merge(F.col(name), F.col(f"_carried.{name}")), name)
             for name, measure in measures.items()
@@ -163,13 +203,13 @@ class Sequences:
         """
         if not self.is_sliced:
             return self._rows.withColumns(columns(self._window))
-        block_rows = max(self._slice_rows, 4 * reach)
+        block_rows = max(self._cuts.slice_rows, 4 * reach)
         first, home, last = (
             F.floor((F.col(position) + offset) / block_rows) for offset in (-reach, 0, reach)
         )
         window = Window.partitionBy(*self._keys, "_block").orderBy(position)
         return (
-            self.rows.withColumn("_block", F.explode(F.sequence(first, last)))
+            self.rows.withColumn("_block", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
             .withColumns(columns(window))
             .where(F.col("_block") == home)
             .drop("_block")
@@ -180,7 +220,7 @@ class Sequences:
         order = F.struct(*self._order)
         totals = (
             self._rows.where(F.col(_SLICE) != _WHOLE_GROUP)
-            .groupBy(*self._keys, _SLICE)
+            .groupBy(*self._partition)
             .agg(*(measure.of_slice(order).alias(name) for name, measure in measures.items()))
         )
         earlier = (
@@ -189,58 +229,63 @@ class Sequences:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         folds = (m.fold(F.col(name)).over(earlier).alias(name) for name, m in measures.items())
-        carried = totals.select(*self._keys, _SLICE, F.struct(*folds).alias("_carried"))
+        carried = totals.select(*self._partition, F.struct(*folds).alias("_carried"))
         return broadcast_if_small(*materialize_counted(carried))
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """All rows numbered from 1 without gaps, in parallel."""
-    as_one_group = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    as_one_group = Sequences.of(computed_once(rows, _all=F.lit(0)), ["_all"], order)
     return as_one_group.scan(**{name: running_count()}).rows.drop("_all")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    points: DataFrame
-    """One row per hot group, with the sorted order values at which a new slice begins."""
-    count: int
-    slice_rows: int
-
-
-def _find_cuts(outline: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    spark = outline.sparkSession
-    total = outline.count()
-    hot_rows = max(
-        int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))),
+def _hot_size(rows: DataFrame, keys: list[str]) -> int | None:
+    """The size from which a group counts as hot, or None if a sample shows no such group."""
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    share = min(1.0, 4 * SLICES_PER_SHARE * SAMPLES_PER_SLICE / least)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    (sampled,) = sizes.agg(F.sum("count"), F.max("count")).collect()
+    total, largest = (int((count or 0) / share) for count in sampled)
+    hot_size = max(
+        least,
         min(total // spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS),
         total * SLICES_PER_SHARE // MAX_SLICES,
     )
-    if total <= hot_rows:
-        return None
+    return hot_size if largest > hot_size else None
 
-    slice_rows = max(1, hot_rows // SLICES_PER_SHARE)
+
+def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
+    if (hot_size := _hot_size(rows, keys)) is None:
+        return None
+    slice_rows = max(2, hot_size // SLICES_PER_SHARE)
     step = min(SAMPLES_PER_SLICE, slice_rows)
     group = Window.partitionBy(*keys)
     points = (
-        outline.sample(step / slice_rows, seed=0)
-        .select(*keys, F.struct(*order).alias("_cut"))
+        rows.select(*keys, F.struct(*order).alias("_cut"))
+        .sample(step / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(group.orderBy("_cut")))
         .withColumn("_sampled", F.count("*").over(group))
-        .where((F.col("_sampled") > step * SLICES_PER_SHARE) & (F.col("_rank") % step == 0))
+        .where((F.col("_sampled") > step * SLICES_PER_SHARE // 2) & (F.col("_rank") % step == 0))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    points, figures = materialize_measured(points, cuts=F.sum(F.size("_cuts")))
-    return _Cuts(points, figures["cuts"], slice_rows) if figures["cuts"] else None
+    points, figures = materialize_measured(
+        points,
+        count=F.sum(F.size("_cuts")),
+        repeats=F.expr("bool_or(size(filter(_cuts, (cut, i) -> cut = get(_cuts, i + 1))) > 0)"),
+    )
+    if not (count := figures["count"]):
+        return None
+    return _Cuts(broadcast_if_small(points, count), count, slice_rows, figures["repeats"])
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts, keys: list[str], order: list[str]) -> DataFrame:
     """Number each hot group's slices from 1 by a binary search, unrolled into projections."""
-    points, passed, place = F.col("_cuts"), F.col(_SLICE), F.struct(*order)
-    rows = rows.join(broadcast_if_small(cuts.points, cuts.count), keys, "left")
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    points, passed, place = F.col("_cuts"), F.col("_passed"), F.struct(*order)
+    rows = rows.join(cuts.points, keys, "left").withColumn("_passed", F.lit(0))
     for bit in reversed(range(cuts.count.bit_length())):
         beyond = F.get(points, passed + (2**bit - 1)) <= place
-        rows = rows.withColumn(_SLICE, F.when(beyond, passed + 2**bit).otherwise(passed))
-    numbered = F.when(points.isNull(), _WHOLE_GROUP).otherwise(passed + 1)
-    return rows.withColumn(_SLICE, numbered).drop("_cuts")
+        rows = rows.withColumn("_passed", F.when(beyond, passed + 2**bit).otherwise(passed))
+    number = F.when(points.isNull(), _WHOLE_GROUP).otherwise(passed + 1)
+    return computed_once(rows, **{_SLICE: number}).drop("_cuts", "_passed")

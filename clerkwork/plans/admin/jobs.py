@@ -21,8 +21,11 @@ def export_artifacts(tables: Tables, store: Store, language: str = artifacts.MEN
     with store.transaction() as transaction:
         transaction.replace("origins", artifacts.origins(erp_rows))
         lines = artifacts.export_lines(erp_rows, transaction.read("origins"), language)
-        transaction.replace("artifacts", lines.hint("rebalance", "install_id"))
+        transaction.replace("artifacts", lines)
+        # Ranges keep a small installation in one file and still divide a large one.
+        tasks = tables.spark.sparkContext.defaultParallelism
         files = transaction.read("artifacts").drop("origin")
+        files = files.repartitionByRange(tasks, "install_id", "line_text")
         transaction.replace("lines", files, ["install_id"], "text")
 
 

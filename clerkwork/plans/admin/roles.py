@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clerkwork.functions.attributes import attribute_sql
 from clerkwork.operators.joins import many_to_many_join
 from clerkwork.operators.propagation import propagate_labels
+from clerkwork.operators.rows import computed_once
 from clerkwork.sources.tables import erp_source
 
 # What installations call the two fields of a grant, in order of preference.
@@ -20,17 +21,18 @@ GRANT = ["install_id", "user_name", "role_name"]
 def _grant_rows(erp_rows: DataFrame) -> DataFrame:
     """Per row, the first filled user and role field: their ranks from 1 and their values."""
 
-    def first_filled(side: str, names: tuple[str, ...]) -> list[str]:
-        values = [attribute_sql(name) for name in names]
-        ranks = (f"WHEN {value} IS NOT NULL THEN {rank}" for rank, value in enumerate(values, 1))
-        return [
-            f"CASE {' '.join(ranks)} END AS {side}_rank",
-            f"coalesce({', '.join(values)}) AS {side}_name",
-        ]
-
-    return erp_rows.where("source_table = 'user_role'").selectExpr(
-        "install_id", *first_filled("user", USER_FIELDS), *first_filled("role", ROLE_FIELDS)
-    )
+    def first_filled(side: str, names: tuple[str, ...]) -> Column:
+        cases = (
+            f"WHEN {value} IS NOT NULL THEN struct({rank} AS {side}_rank, {value} AS {side}_name)"
+            for rank, value in enumerate(map(attribute_sql, names), 1)
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")
+
+    return computed_once(
+        erp_rows.where("source_table = 'user_role'"),
+        user=first_filled("user", USER_FIELDS),
+        role=first_filled("role", ROLE_FIELDS),
+    ).select("install_id", "user.*", "role.*")
 
 
 def _chosen_ranks(rows: DataFrame) -> DataFrame:

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from clerkwork.plans.catalog.jobs import fix_descriptions
 from clerkwork.plans.oversight import quality
-from clerkwork.plans.payments.items import with_readiness
 from clerkwork.plans.rates.jobs import export_rates
 from clerkwork.plans.registry.jobs import sync_registry
 from clerkwork.plans.tax.jobs import report_tax_numbers
 from clerkwork.plans.whitelist.checks import item_verdicts
-from clerkwork.plans.whitelist.jobs import build_index, check_payments
-from clerkwork.plans.whitelist.lists import Index
+from clerkwork.plans.whitelist.jobs import build_index, check_payments, items_and_index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -27,11 +25,9 @@ log = logging.getLogger(__name__)
 
 def score_suppliers(tables: Tables, store: Store) -> None:
     """Gather all findings per supplier. Replaces ``scorecard``."""
-    parties = tables["party_info"]
-    items = with_readiness(tables["payment_items"], parties)
-    verdicts = item_verdicts(items, Index.of(tables["whitelist_files"]))
+    verdicts = item_verdicts(*items_and_index(tables))
     scorecard = quality.supplier_scorecard(
-        parties, tables["party_properties"], verdicts, tables["supplier_invoices"]
+        tables["party_info"], tables["party_properties"], verdicts, tables["supplier_invoices"]
     )
     store.publish(scorecard=scorecard)
 

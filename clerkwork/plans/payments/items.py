@@ -16,8 +16,9 @@ SKETCH_PRECISION = 14
 
 
 def with_numbers(items: DataFrame) -> DataFrame:
-    """Adds ``nip`` and ``account``: digits only, null where there is no usable one."""
-    return computed_once(items, nip=digits("tax_id_number"), account=account_number("address_id"))
+    """The items with ``nip`` and ``account`` for the numbers as typed; null if unusable."""
+    read = computed_once(items, nip=digits("tax_id_number"), account=account_number("address_id"))
+    return read.drop("tax_id_number", "address_id")
 
 
 def with_readiness(items: DataFrame, parties: DataFrame) -> DataFrame:

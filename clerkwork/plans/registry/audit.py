@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.times import MICROS_PER_SECOND
+from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, running_sum
 
 SPAN_SECONDS = {"last_second": 1, "last_minute": 60, "last_hour": 3600}
@@ -32,7 +33,7 @@ def audit_requests(calls: DataFrame, limits: RequestLimits = RequestLimits()) ->
     becomes an arrival and one expiry per span, and the counts are running sums over these
     events, which also lets a busy client be split among tasks.
     """
-    calls = calls.select("call_id", "client_name", "called_at")
+    calls = materialize(calls.select("call_id", "client_name", "called_at").distinct())
     # An expiry sorts after the arrivals of the same instant, so the edge of a span is inside it.
     span = F.explode(F.lit([0, *SPAN_SECONDS.values()]).cast("array<bigint>"))
     events = calls.withColumn("span", span).withColumn(
@@ -43,7 +44,7 @@ def audit_requests(calls: DataFrame, limits: RequestLimits = RequestLimits()) ->
         for name, seconds in SPAN_SECONDS.items()
     }
     order = ["instant", "span", "call_id"]
-    counted = Sequences.of(events, ["client_name"], order, drop_copies=True).scan(**open_calls)
+    counted = Sequences.of(events, ["client_name"], order).scan(**open_calls)
     exceeded = " OR ".join(f"{name} > {limit}" for name, limit in limits.by_span().items())
     return counted.rows.where("span = 0").selectExpr(
         *calls.columns,

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import (
+    Running,
     Sequences,
     max_before,
-    running_count,
     running_last,
     running_max,
+    running_sum,
     value_before,
 )
 from clerkwork.plans.sensors import readings as polls
@@ -43,18 +44,20 @@ class AlertPolicy:
             raise ValueError("the retry count must be at least 1")
 
 
-def _with_alert_state(sequences: Sequences, policy: AlertPolicy) -> Sequences:
+def _with_alert_state(sequences: Sequences, policy: AlertPolicy, **more: Running) -> Sequences:
     """Add the state after each reading and its ``decision``. A null reading changes nothing.
 
     ``taken`` numbers the readings, and ``normal_at`` is the number of the latest normal one.
+    ``more`` are further running values to take in the same pass.
     """
     limit = policy.retry_count
     changed = "NOT reading_value <=> coalesce(previous, saved_value)"
     restart = f"abnormal AND {changed}" if policy.equal_values else "false"
     counted = (
         sequences.scan(
-            taken=running_count(F.isnotnull("abnormal")),
+            taken=running_sum(F.expr("if(abnormal IS NULL, 0, weight)")),
             previous=value_before(F.col("reading_value")),
+            **more,
         )
         .scan(
             normal_at=running_max(F.expr("if(NOT abnormal, taken, -1)")),
@@ -80,17 +83,37 @@ def _with_alert_state(sequences: Sequences, policy: AlertPolicy) -> Sequences:
 
 
 def trace(
-    readings: DataFrame, devices: DataFrame, *keep: str, policy: AlertPolicy = AlertPolicy()
+    readings: DataFrame,
+    devices: DataFrame,
+    *keep: str,
+    policy: AlertPolicy = AlertPolicy(),
+    all_normal: bool = False,
 ) -> Sequences:
-    """The usable readings with the alert state after each, starting from restored ``devices``.
+    """The ``usable_sequences`` with the alert state after each reading.
 
-    ``keep`` names further columns of the rules to carry along.
+    ``devices`` are the rules with their restored state; ``keep`` names columns to carry along.
     """
+    columns = ["device_key", *keep, *_SAVED.values()]
     devices = devices.withColumnsRenamed(_SAVED)
-    sequences = polls.usable_sequences(readings, devices, "device_key", *keep, *_SAVED.values())
+    sequences = polls.usable_sequences(readings, devices, *columns, all_normal=all_normal)
     return _with_alert_state(sequences, policy)
 
 
+def _without_stale(sequences: Sequences, order: Sequence[str]) -> Sequences:
+    """Blank the readings that the state is past, or that were polled before a taken one."""
+    reached = F.struct(*(F.col(f"last_taken.{name}") for name in order))
+    stale = (F.struct(*order) <= reached) | F.expr("polled_at < last_taken.polled_at")
+    if tuple(order) != POLL_ORDER:
+        taken_at = F.when(F.isnull("abnormal") | stale, None).otherwise(F.col("polled_at"))
+        sequences = sequences.scan(polled_until=max_before(taken_at))
+        stale |= F.expr("polled_at < polled_until")
+    return sequences.with_columns(stale=F.isnotnull("abnormal") & stale).with_columns(
+        outcome=F.when(F.col("stale"), "STALE").otherwise(polls.outcome()),
+        reading_value=F.expr("if(stale, NULL, reading_value)"),
+        abnormal=F.expr("if(stale, NULL, abnormal)"),
+    )
+
+
 @dataclass(frozen=True)
 class WatcherRun:
     """One pass over some readings, kept as the few rows that its outputs need."""
@@ -110,31 +133,15 @@ class WatcherRun:
         A reading is stale, and changes nothing, if the state is already past it or if it was
         polled before one that has been taken. So readings can be offered again without harm.
         """
-        judged = polls.judge(polls.parse_readings(readings), devices.withColumnsRenamed(_SAVED))
-        reached = F.struct(*(F.col(f"last_taken.{name}") for name in order))
-        behind = (F.struct(*order) <= reached) | F.expr("polled_at < last_taken.polled_at")
-        rows = judged.select(
-            "device",
-            *ARRIVAL_ORDER,
-            polls.outcome(),
-            "reading_value",
-            "abnormal",
-            behind.alias("behind"),
-            *_SAVED.values(),
-        )
-        outline = polls.with_device(readings)
-        sequences = Sequences.of(rows, ["device"], order, outline=outline, drop_copies=True)
-
-        stale = "abnormal IS NOT NULL AND (behind OR polled_at < polled_until)"
-        sequences = sequences.scan(
-            polled_until=max_before(F.expr("if(abnormal IS NULL OR behind, NULL, polled_at)"))
-        ).with_columns(
-            outcome=F.expr(f"if({stale}, 'STALE', outcome)"),
-            reading_value=F.expr(f"if({stale}, NULL, reading_value)"),
-            abnormal=F.expr(f"if({stale}, NULL, abnormal)"),
+        judged = polls.judged_sequences(readings, devices.withColumnsRenamed(_SAVED), order, "left")
+        times = [name for name in ARRIVAL_ORDER if name not in order]
+        sequences = (
+            _without_stale(judged, order)
+            .select(*times, "outcome", "reading_value", "abnormal", *_SAVED.values())
+            .without_copies(uneventful=F.expr("abnormal IS FALSE"))
         )
         place = F.when(F.isnotnull("abnormal"), F.struct(*ARRIVAL_ORDER))
-        traced = _with_alert_state(sequences.scan(last_taken=running_last(place)), policy)
+        traced = _with_alert_state(sequences, policy, last_taken=running_last(place))
         noteworthy = traced.mark_slice_ends("at_end").rows.where(
             "at_end OR abnormal IS NULL OR decision = 'ALERT'"
         )

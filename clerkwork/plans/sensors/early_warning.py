@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clerkwork.operators.sequences import running_count, running_max, running_sum
+from clerkwork.operators.sequences import running_count, running_sum
 from clerkwork.plans.sensors.devices import BINARY, UP
 from clerkwork.plans.sensors.readings import usable_sequences
 
@@ -35,25 +35,17 @@ def examples(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """
     distance = f"if(alert_type = '{UP}', 1, -1) * (limit_value - reading_value)"
     headroom = "try_divide(margin * normal_count, margin_sum)"
+    rules = rules.where(F.col("alert_type") != BINARY)
+    rule_columns = ["device_key", "alert_type", "limit_value"]
     sequences = (
-        usable_sequences(
-            readings,
-            rules.where(F.col("alert_type") != BINARY),
-            "device_key",
-            "alert_type",
-            "limit_value",
-        )
+        usable_sequences(readings, rules, *rule_columns, all_normal=True)
         .with_columns(margin=F.expr(f"greatest({distance}, 0)"))
         .scan(
             number=running_count(),
             normal_count=running_count(~F.col("abnormal")),
             margin_sum=running_sum(F.col("margin")),
         )
-        .scan(normal_at=running_max(F.expr("if(abnormal, 0, number)")))
-        .with_columns(
-            headroom=F.expr(f"if(abnormal, NULL, least({headroom}, {_MOST_HEADROOM}))"),
-            lasting=F.expr(f"number - normal_at >= {FAULT_LENGTH}"),
-        )
+        .with_columns(headroom=F.expr(f"if(abnormal, NULL, least({headroom}, {_MOST_HEADROOM}))"))
     )
     rows = sequences.with_neighbours("number", max(*SPANS, _LOOK_AHEAD), _surroundings)
     return rows.where("NOT abnormal").select(
@@ -65,12 +57,13 @@ def _surroundings(window: WindowSpec) -> dict[str, Column]:
     def latest(count: int) -> WindowSpec:
         return window.rowsBetween(1 - count, 0)
 
-    ahead = F.max("lasting").over(window.rowsBetween(FAULT_LENGTH, _LOOK_AHEAD))
+    following = (F.lead("abnormal", step).over(window) for step in range(1, _LOOK_AHEAD + 1))
+    ahead = F.concat(*(F.when(abnormal, "x").otherwise(".") for abnormal in following))
     return {
         **{f"headroom_{span}": F.avg("headroom").over(latest(span)) for span in SPANS},
         "squeeze": F.expr("pow(greatest(1 - headroom, 0), 2)"),
         "recovering": F.max("abnormal").over(latest(FAULT_LENGTH)).cast("double"),
-        "fault_ahead": F.coalesce(ahead, F.lit(False)),
+        "fault_ahead": ahead.contains("x" * FAULT_LENGTH),
         "settled_at": F.lead("polled_at", _LOOK_AHEAD).over(window),
     }
 

@@ -151,7 +151,8 @@ def learn_sensor_ranges(tables: Tables, store: Store, cutoff: datetime) -> None:
         rules = devices.rules_of(tables["tool_files"])
         transaction.replace("flagged", ranges.flag_unusual(later, transaction.read("ranges")))
         flagged = transaction.read("flagged").withColumnRenamed("reading_value", "number")
-        transaction.replace("agreement", ranges.agreement(readings.judge(flagged, rules, "inner")))
+        judged = readings.with_judgement(flagged.join(rules, "device"))
+        transaction.replace("agreement", ranges.agreement(judged))
 
 
 def learn_early_warning(tables: Tables, store: Store, cutoff: datetime) -> None:

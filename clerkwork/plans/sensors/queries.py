@@ -23,11 +23,12 @@ def _readings_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return tables["sensor_readings"], devices.rules_of(tables["tool_files"])
 
 
-def _trace(spark: SparkSession, data_dir: str, *keep: str) -> Sequences:
+def _trace(spark: SparkSession, data_dir: str, *keep: str, all_normal: bool = False) -> Sequences:
     tables = Tables(spark, data_dir)
     lines = tables["tool_files"]
     rules, states = materialize_all(devices.rules_of(lines), devices.saved_states(lines))
-    return alerts.trace(tables["sensor_readings"], devices.restore(rules, states), *keep)
+    restored = devices.restore(rules, states)
+    return alerts.trace(tables["sensor_readings"], restored, *keep, all_normal=all_normal)
 
 
 def device_rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def reading_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry count, the alert flag and the decision after every usable reading."""
-    rows = _trace(spark, data_dir).rows
+    rows = _trace(spark, data_dir, all_normal=True).rows
     return rows.select("reading_id", "device_key", "retry_qty", "alert_open", "decision")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,8 @@ from clerkwork.plans.sensors.devices import BINARY, UP
 POLL_ORDER = ("polled_at", "reading_id")
 ARRIVAL_ORDER = ("received_at", *POLL_ORDER)
 
-# The last run of digits, points and minus signs. The look-behind and the possessive quantifiers
-# keep the search linear on long error pages.
-_LAST_RUN = r"(?<![0-9.-])([0-9.-]++)[^0-9.-]*+\z"
-
-
-def parse_readings(readings: DataFrame) -> DataFrame:
-    """Adds ``device``, ``answered``, and the ``number`` in a successful reply, if it has one."""
-    polls = with_device(readings).withColumn("answered", http_ok(F.col("http_status")))
-    run = F.when(F.col("answered"), F.regexp_extract("body", _LAST_RUN, 1))
-    polls = computed_once(polls, last_run=run)
-    return polls.selectExpr(
-        "*", "try_cast(last_run AS double) + 0 AS number", "contains(last_run, '.') AS has_point"
-    )
+# Captures the last run of digits, points and minus signs, in one pass without backtracking.
+_LAST_RUN = r"\A(?:[^0-9.-]*+([0-9.-]++))*+"
 
 
 def with_device(readings: DataFrame) -> DataFrame:
@@ -34,25 +25,20 @@ def with_device(readings: DataFrame) -> DataFrame:
     return readings.withColumn("device", F.upper("device_key")).drop("device_key")
 
 
-def tokens(readings: DataFrame) -> DataFrame:
-    """Per successful poll, the text taken for its value; the whole reply if that has no digit."""
-    token = F.when(F.col("body").rlike("[0-9]"), F.col("last_run"))
-    token = token.otherwise(null_to_empty(trimmed("body")))
-    answered = parse_readings(readings).where("answered")
-    value = F.col("number").alias("reading_value")
-    return answered.select("reading_id", token.alias("token"), value).distinct()
-
-
-def values(readings: DataFrame) -> DataFrame:
-    """Each reading that has a number, once, whether or not its device has a rule."""
-    numbers = parse_readings(readings).where("number IS NOT NULL")
-    columns = ["reading_id", "device", "number AS reading_value", "has_point"]
-    return numbers.selectExpr(*columns).distinct()
+def with_number(readings: DataFrame) -> DataFrame:
+    """Adds ``answered``, and the ``number`` in a successful reply, if it has one."""
+    polls = readings.withColumn("answered", http_ok(F.col("http_status")))
+    run = F.when(F.col("answered"), F.regexp_extract("body", _LAST_RUN, 1))
+    return computed_once(
+        computed_once(polls, last_run=run),
+        number=F.expr("try_cast(last_run AS double) + 0"),
+        has_point=F.expr("contains(last_run, '.')"),
+    )
 
 
-def judge(parsed: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:
-    """Parsed readings with their rule, ``reading_value`` and ``abnormal``, null if unusable."""
-    return parsed.join(rules, "device", how).selectExpr(
+def with_judgement(ruled: DataFrame) -> DataFrame:
+    """Adds ``reading_value`` and ``abnormal``, null if unusable, to numbers with their rule."""
+    return ruled.selectExpr(
         "*",
         f"""CASE WHEN alert_type IS NULL THEN NULL
                  WHEN alert_type <> '{BINARY}' OR number IN (0, 1) AND NOT has_point THEN number
@@ -70,22 +56,53 @@ def outcome() -> Column:
                 WHEN NOT abnormal THEN 'NORMAL'
                 WHEN alert_type IS NULL THEN 'NO_RULE'
                 WHEN answered THEN 'UNREADABLE'
-                ELSE 'FAILED' END AS outcome"""
+                ELSE 'FAILED' END"""
     )
 
 
+def tokens(readings: DataFrame) -> DataFrame:
+    """Per successful poll, the text taken for its value; the whole reply if that has no digit."""
+    token = F.when(F.isnotnull("number") | F.col("body").rlike("[0-9]"), F.col("last_run"))
+    token = token.otherwise(null_to_empty(trimmed("body")))
+    answered = with_number(readings).where("answered")
+    value = F.col("number").alias("reading_value")
+    return answered.select("reading_id", token.alias("token"), value).distinct()
+
+
+def values(readings: DataFrame) -> DataFrame:
+    """Each reading that has a number, once, whether or not its device has a rule."""
+    numbers = with_number(with_device(readings)).where("number IS NOT NULL")
+    columns = ["reading_id", "device", "number AS reading_value", "has_point"]
+    return numbers.selectExpr(*columns).distinct()
+
+
 def evaluate(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each reading once, with its outcome under its device's rule."""
-    parsed = parse_readings(readings)
+    parsed = with_number(with_device(readings))
     once = parsed.select("device", *POLL_ORDER, "answered", "number", "has_point").distinct()
-    return judge(once, rules).select(
-        "reading_id", "device_key", "polled_at", outcome(), "reading_value"
+    return with_judgement(once.join(rules, "device", "left")).select(
+        "reading_id", "device_key", "polled_at", outcome().alias("outcome"), "reading_value"
     )
 
 
-def usable_sequences(readings: DataFrame, rules: DataFrame, *rule_columns: str) -> Sequences:
-    """Each device's normal and abnormal readings, once each, in the order of polling."""
-    judged = judge(parse_readings(readings), rules, "inner").where("reading_value IS NOT NULL")
-    rows = judged.select("device", *POLL_ORDER, "reading_value", "abnormal", *rule_columns)
-    outline = with_device(readings)
-    return Sequences.of(rows, ["device"], POLL_ORDER, outline=outline, drop_copies=True)
+def judged_sequences(
+    readings: DataFrame, rules: DataFrame, order: Sequence[str], how: str
+) -> Sequences:
+    """Each device's readings in order, copies included, joined to their rule and judged."""
+    arranged = Sequences.of(with_device(readings), ["device"], order)
+    return arranged.transform(with_number).join(rules, how).transform(with_judgement)
+
+
+def usable_sequences(
+    readings: DataFrame, rules: DataFrame, *rule_columns: str, all_normal: bool = False
+) -> Sequences:
+    """Each device's normal and abnormal readings, once each, in the order of polling.
+
+    Unless ``all_normal`` is set, normal readings between two others may be left out.
+    """
+    return (
+        judged_sequences(readings, rules, POLL_ORDER, "inner")
+        .where("reading_value IS NOT NULL")
+        .select("reading_value", "abnormal", *rule_columns)
+        .without_copies(uneventful=None if all_normal else ~F.col("abnormal"))
+    )

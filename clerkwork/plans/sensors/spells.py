@@ -139,7 +139,8 @@ def outages(readings: DataFrame, shortest: int = SHORTEST_OUTAGE) -> DataFrame:
         F.isnull("http_status").alias("timed_out"),
     )
     return (
-        Sequences.of(polls, ["device"], POLL_ORDER, drop_copies=True)
+        Sequences.of(polls, ["device"], POLL_ORDER)
+        .without_copies(uneventful=~F.col("failed"))
         .scan(good=running_count(~F.col("failed")), after_failure=value_before(F.col("failed")))
         .rows.where("failed OR after_failure")
         .groupBy("device", F.expr("if(failed, good, good - 1)"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions import checksums
 from clerkwork.functions.tax_numbers import rules_of
+from clerkwork.operators.rows import computed_once
 from clerkwork.plans.tax.validation import assess
 
-_LENGTH = 10
+# With the check digit weighted too, a valid number sums to a multiple of 11.
+_WEIGHTS = (*checksums.POLISH_WEIGHTS, -1)
 
 
 def suggest_repairs(parties: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def suggest_repairs(parties: DataFrame) -> DataFrame:
             "party_type",
             "party_id",
             "core",
-            F.lpad(F.col("candidate").cast("string"), _LENGTH, "0").alias("suggestion"),
+            F.lpad(F.col("candidate").cast("string"), len(_WEIGHTS), "0").alias("suggestion"),
             "slip",
             "holders",
         )
@@ -36,18 +38,27 @@ def suggest_repairs(parties: DataFrame) -> DataFrame:
 
 
 def _one_slip_away(cores: DataFrame) -> DataFrame:
-    """Per decimal place, the number with every digit there, and with it moved one to the left."""
-    units = F.lit([10**place for place in range(_LENGTH)]).cast("array<bigint>")
-    places = cores.withColumn("unit", F.explode(units)).selectExpr(
-        "*",
-        "core_number div unit % 10 AS digit",
-        "core_number div (10 * unit) % 10 AS left_digit",
-        "explode(array(0, 1, 2, 3, 4, 5, 6, 7, 8, 9, NULL)) AS new_digit",
+    """Per decimal place, the number with that digit mended, and exchanged with the one before.
+
+    The weights are invertible modulo 11, so just one value in a place can pass the check.
+    """
+    places = ", ".join(
+        f"struct({10**place}L AS unit, {pow(weight, -1, 11)} AS inverse)"
+        for place, weight in enumerate(reversed(_WEIGHTS))
     )
-    return places.where(f"new_digit IS NOT NULL OR unit < {10 ** (_LENGTH - 1)}").selectExpr(
-        "party_type",
-        "party_id",
-        "core",
-        "if(new_digit IS NULL, 'SWAP', 'DIGIT') AS slip",
-        "core_number + unit * coalesce(new_digit - digit, 9 * (digit - left_digit)) AS candidate",
+    remainder = F.expr(checksums.weighted_sum("core_number", _WEIGHTS))
+    digits = (
+        computed_once(cores, remainder=remainder)
+        .selectExpr("*", f"inline(array({places}))")
+        .selectExpr(
+            "*",
+            "core_number div unit % 10 AS digit",
+            "core_number div (10 * unit) % 10 AS neighbour",
+            "pmod(digit - remainder * inverse, 11) AS mended",
+        )
     )
+    mended = "if(mended < 10, core_number + unit * (mended - digit), NULL)"
+    has_neighbour = f"unit < {10 ** (len(_WEIGHTS) - 1)}"
+    swapped = f"if({has_neighbour}, core_number + 9 * unit * (digit - neighbour), NULL)"
+    slips = f"stack(2, 'DIGIT', {mended}, 'SWAP', {swapped}) AS (slip, candidate)"
+    return digits.selectExpr("party_type", "party_id", "core", slips)

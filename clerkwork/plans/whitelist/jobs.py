@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators import bloom
 from clerkwork.operators.rows import apply_changes
-from clerkwork.operators.scratch import materialize
+from clerkwork.operators.scratch import materialize, materialize_all
 from clerkwork.plans.payments.items import with_numbers, with_readiness
 from clerkwork.plans.whitelist import checks, lists, reports
 from clerkwork.plans.whitelist.lists import Index
@@ -87,6 +87,14 @@ def index_for(items: DataFrame, tables: Tables, index_store: Store) -> Index:
     return build_index(tables, index_store, days).on(days)
 
 
+def items_and_index(tables: Tables) -> tuple[DataFrame, Index]:
+    """The items with their readiness, and an index straight from the documents, for one use."""
+    index = Index.of(tables["whitelist_files"])
+    items = with_readiness(tables["payment_items"], tables["party_info"])
+    items, masks, days = materialize_all(items, index.masks, index.days)
+    return items, Index(index.hashes, masks, days)
+
+
 def check_payments(
     tables: Tables,
     store: Store,
@@ -108,7 +116,7 @@ def check_payments(
         items = items.where((F.col("company") == company) & (F.col("proposal_id") == proposal_id))
 
     index = index_for(items, tables, index_store or store.child("index"))
-    items = with_readiness(items, tables["party_info"])
+    items = materialize(with_readiness(items, tables["party_info"]))
     skipped = items.where("readiness = 'NO_TAX_ID'")
     with store.transaction() as transaction:
         transaction.replace("skipped", skipped.select("objid", "company", "proposal_id"))
@@ -124,8 +132,7 @@ def write_back_verdicts(tables: Tables, store: Store) -> None:
     with the columns ``verdict`` and ``evidence``.
     """
     items = tables["payment_items"]
-    index = Index.of(tables["whitelist_files"])
-    verdicts = checks.item_verdicts(with_readiness(items, tables["party_info"]), index)
+    verdicts = checks.item_verdicts(*items_and_index(tables))
     with store.transaction() as transaction:
         transaction.replace("changes", checks.write_back_changes(verdicts))
         changes = transaction.read("changes").drop("attr")

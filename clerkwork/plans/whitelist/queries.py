@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.plans.payments.conversion import in_home_currency
-from clerkwork.plans.payments.items import with_numbers, with_readiness
+from clerkwork.plans.payments.items import with_numbers
 from clerkwork.plans.rates.quotes import history_of
 from clerkwork.plans.runs import run_fresh
 from clerkwork.plans.whitelist import checks, jobs, lists, reports
-from clerkwork.plans.whitelist.lists import Index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
-def _items_and_index(tables: Tables) -> tuple[DataFrame, Index]:
-    items = with_readiness(tables["payment_items"], tables["party_info"])
-    return items, Index.of(tables["whitelist_files"])
-
-
 def whitelist_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: each day's distinct hashes with payer status and round count."""
     index = jobs.build_index(Tables(spark, data_dir), Store.scratch(spark))
@@ -52,14 +46,14 @@ def whitelist_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitelist_proposal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment proposal, its items by outcome and whether it can be released."""
-    items, index = _items_and_index(Tables(spark, data_dir))
+    items, index = jobs.items_and_index(Tables(spark, data_dir))
     verdicts = checks.item_verdicts(items, index)
     return reports.outcome_counts(items, verdicts, "company", "proposal_id")
 
 
 def whitelist_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were taken off the list, or put on it, since they were last paid."""
-    return reports.verdict_changes(*_items_and_index(Tables(spark, data_dir)))
+    return reports.verdict_changes(*jobs.items_and_index(Tables(spark, data_dir)))
 
 
 def whitelist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +65,7 @@ def whitelist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's twenty suppliers with the most money going to unlisted accounts."""
     tables = Tables(spark, data_dir)
-    verdicts = checks.item_verdicts(*_items_and_index(tables))
+    verdicts = checks.item_verdicts(*jobs.items_and_index(tables))
     history = history_of(tables["rate_tables"])
     converted = in_home_currency(verdicts, history, outline=tables["payment_items"])
     return reports.largest_exposures(converted)

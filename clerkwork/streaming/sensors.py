@@ -63,7 +63,8 @@ def stream_ingest(store: Store, feed: Feed) -> StreamingQuery:
         nearby = _may_have_copies(batch)
         answered = http_ok(F.col("http_status"))
         for name, belongs in {"readings": answered, "quarantine": ~answered}.items():
-            _append_unseen(transaction, name, batch.where(belongs).distinct(), nearby)
+            once = batch.where(belongs).dropDuplicates(["reading_id"])
+            _append_unseen(transaction, name, once, nearby)
 
     return consume(feed, "sensor_readings", store, take)
 

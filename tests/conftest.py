@@ -79,7 +79,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def any_slicing(request, configure, monkeypatch) -> None:
-    """Runs a test as usual, and again with every group of over twelve rows cut into slices."""
+    """Runs a test as usual, and again with every group of over 24 rows cut into slices."""
     if request.param == "sliced groups":
-        configure(MIN_HOT_ROWS_SETTING, 12)
-        monkeypatch.setattr("clerkwork.operators.sequences.ALWAYS_HOT_ROWS", 12)
+        configure(MIN_HOT_ROWS_SETTING, 24)
+        monkeypatch.setattr("clerkwork.operators.sequences.ALWAYS_HOT_ROWS", 24)
