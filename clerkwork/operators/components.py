@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.scratch import materialize
 
 EDGES_PER_CONTRACTION = 1_000_000
@@ -52,14 +53,14 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest neighbour."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(above, "parent", "left")
+    moved = lookup_join(links, above, ["parent"], "left", spread_by=["node"])
     return moved.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_smallest_parents(links), "node")
+    moved = lookup_join(links, _smallest_parents(links), ["node"], spread_by=["parent"])
     return moved.select(child.alias("node"), F.col("smallest").alias("parent"))
 
 

@@ -1,4 +1,8 @@
-"""Joins and repartitioning for the kinds of skew that adaptive execution does not see."""
+"""Joins that stay balanced when one key has a large share of the rows.
+
+Spark's adaptive skew handling does not reach a join whose other side was just aggregated on the
+key, or whose partitioning a later step relies on, and it goes by input bytes alone.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators.scratch import materialize_counted
+from clerkwork.operators.skew import Skew
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 256
@@ -28,35 +33,66 @@ def across_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
-def left_join_on_nullable(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """A left join that scatters the rows with a null key instead of piling them into one task."""
-    left = left.withColumn("_route", F.xxhash64(F.coalesce(key, spread_by)))
-    right = right.withColumn("_route", F.xxhash64(key))
-    return left.join(right, [key, "_route"], "left").drop("_route")
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    outline: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left or semi join of many rows per key to a table with one or a few.
+
+    A lookup table from small inputs is left to Spark, which broadcasts it. Otherwise the rows of
+    each hot key, null included, are salted by ``spread_by``, columns that tell them apart, and
+    the key's lookup rows are copied to every salt. ``outline`` is a cheaper frame with about the
+    same keys as ``rows``, to look for the hot ones in.
+    """
+    keys = list(keys)
+    skew = None if _has_small_inputs(lookup) else Skew.of(outline or rows, keys)
+    if skew is None:
+        return rows.join(lookup, keys, how)
+    shards = broadcast_if_small(*materialize_counted(skew.pieces("_shards")))
+    salted, copied = _salted(rows, shards, keys, spread_by), _copied(lookup, shards, keys)
+    return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
-    """An inner join that shares out keys with many rows on both sides.
+    """An inner join that shares out keys whose input is modest but whose product is large.
 
-    Spark's own skew handling goes by input bytes and misses a key whose input is small but
-    whose product is large. The right rows of such a key are salted into shards, and its left
-    rows meet each shard in a task of its own.
+    The right rows of such a key are salted into shards, and its left rows meet each shard in a
+    task of its own.
     """
     keys = list(keys)
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    crowded, crowded_keys = materialize_counted(sizes.where("_shards > 1"))
+    shards, crowded_keys = materialize_counted(sizes.where("_shards > 1"))
     if not crowded_keys:
         return left.join(right, keys)
+    shards, on = broadcast_if_small(shards, crowded_keys), [*keys, "_shard"]
+    copied = across_all_cores(_copied(left, shards, keys), *on)
+    salted = across_all_cores(_salted(right, shards, keys, right.columns), *on)
+    return copied.join(salted, on).drop("_shard")
+
+
+def _has_small_inputs(frame: DataFrame) -> bool:
+    """Whether all files behind the frame together are within Spark's broadcast threshold."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted(
+    rows: DataFrame, shards: DataFrame, keys: list[str], spread_by: Sequence[str]
+) -> DataFrame:
+    scatter = F.xxhash64(*spread_by)
+    matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    shard = F.when(matches_nothing, scatter).otherwise(F.pmod(scatter, F.nvl("_shards", F.lit(1))))
+    return rows.join(shards, keys, "left").select(*rows.columns, shard.alias("_shard"))
+
 
-    crowded = broadcast_if_small(crowded, crowded_keys)
-    shards = F.coalesce("_shards", F.lit(1))
-    copies = left.join(crowded, keys, "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-    )
-    salted = right.join(crowded, keys, "left").select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), shards).alias("_shard")
-    )
-    on = [*keys, "_shard"]
-    return across_all_cores(copies, *on).join(across_all_cores(salted, *on), on).drop("_shard")
+def _copied(rows: DataFrame, shards: DataFrame, keys: list[str]) -> DataFrame:
+    each_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
+    return rows.join(shards, keys, "left").select(*rows.columns, each_shard)

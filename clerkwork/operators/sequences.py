@@ -20,16 +20,7 @@ from pyspark.sql import functions as F
 from clerkwork.operators.joins import broadcast_if_small
 from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize, materialize_counted, materialize_measured
-
-# A group is hot if it has more than one core's share of the rows, within these limits.
-MIN_HOT_ROWS_SETTING = "spark.clerkwork.minHotRows"
-MIN_HOT_ROWS = 50_000
-ALWAYS_HOT_ROWS = 10_000_000
-
-SLICES_PER_SHARE = 8
-SAMPLES_PER_SLICE = 16
-# Beyond this count slices grow instead of multiplying, which bounds the sample and the cuts.
-MAX_SLICES = 200_000
+from clerkwork.operators.skew import SAMPLES_PER_PIECE, Skew
 
 _SLICE = "_slice"
 _WHOLE_GROUP = 0
@@ -239,34 +230,18 @@ def numbered(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     return as_one_group.scan(**{name: running_count()}).rows.drop("_all")
 
 
-def _hot_size(rows: DataFrame, keys: list[str]) -> int | None:
-    """The size from which a group counts as hot, or None if a sample shows no such group."""
-    spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    share = min(1.0, 4 * SLICES_PER_SHARE * SAMPLES_PER_SLICE / least)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    (sampled,) = sizes.agg(F.sum("count"), F.max("count")).collect()
-    total, largest = (int((count or 0) / share) for count in sampled)
-    hot_size = max(
-        least,
-        min(total // spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS),
-        total * SLICES_PER_SHARE // MAX_SLICES,
-    )
-    return hot_size if largest > hot_size else None
-
-
 def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    if (hot_size := _hot_size(rows, keys)) is None:
+    if (skew := Skew.of(rows, keys)) is None:
         return None
-    slice_rows = max(2, hot_size // SLICES_PER_SHARE)
-    step = min(SAMPLES_PER_SLICE, slice_rows)
+    slice_rows = skew.piece_rows
+    step = min(SAMPLES_PER_PIECE, slice_rows)
     group = Window.partitionBy(*keys)
     points = (
         rows.select(*keys, F.struct(*order).alias("_cut"))
         .sample(step / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(group.orderBy("_cut")))
         .withColumn("_sampled", F.count("*").over(group))
-        .where((F.col("_sampled") > step * SLICES_PER_SHARE // 2) & (F.col("_rank") % step == 0))
+        .where((F.col("_sampled") > 4 * step) & (F.col("_rank") % step == 0))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )

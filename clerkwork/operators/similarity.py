@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.operators.joins import broadcast_if_small, many_to_many_join
+from clerkwork.operators.joins import broadcast_if_small, lookup_join, many_to_many_join
 from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.operators.scratch import materialize, materialize_counted
 
@@ -55,7 +55,8 @@ def _share_of(count: Column, share: Fraction) -> Column:
 
 def _rare_tokens_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", "block", F.explode("tokens").alias("token"))
-    counted = tokens.join(tokens.groupBy("block", "token").count(), ["block", "token"])
+    counts = materialize(tokens.groupBy("block", "token").count())
+    counted = lookup_join(tokens, counts, ["block", "token"], spread_by=["set_id"])
     return counted.groupBy("set_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
         F.count("*").cast("int").alias("size"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.attributes import attribute_sql
 from clerkwork.functions.text import null_to_empty
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import union_all
 from clerkwork.sources.tables import erp_source
 
@@ -126,7 +127,7 @@ def _catalog(erp_rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     merged = (f"coalesce(own.{name}, partner.{name}) AS {name}" for name in COLUMNS)
     stand_alone = F.col("own.type_db").isin([kind.type_db for kind in kinds if not kind.partner])
     return (
-        own.join(partners, ["install_id", "link"], "left")
+        lookup_join(own, partners, ["install_id", "link"], "left", spread_by=["own"])
         .where(stand_alone | F.isnotnull("partner"))
         .selectExpr("install_id", *merged)
         .distinct()
@@ -175,7 +176,8 @@ def export_lines(
     """Each installation's artifacts as semicolon-separated lines, from its ``chosen`` origin."""
     parts = [_from_view(erp_rows).withColumn("origin", F.lit("VIEW"))]
     for origin, catalog in {"FULL": full_catalog, "MINIMAL": minimal_catalog}.items():
-        rows = erp_rows.join(chosen.where(F.col("origin") == origin), "install_id", "semi")
+        installations = chosen.where(F.col("origin") == origin)
+        rows = lookup_join(erp_rows, installations, ["install_id"], "semi", spread_by=["objid"])
         parts.append(catalog(rows, language).withColumn("origin", F.lit(origin)))
     one_line_info = F.translate("info", "\n;\r\t", " ,")
     line = F.concat_ws(";", *map(null_to_empty, [*LINE_FIELDS, "package"]))
@@ -190,4 +192,4 @@ def _from_view(erp_rows: DataFrame) -> DataFrame:
         .agg(F.min("package").alias("package"))
     )
     objects = erp_source(erp_rows, "custom_objects_all", objkey="OBJKEY", **LINE_FIELDS)
-    return objects.join(packages, ["install_id", "objkey"], "left")
+    return lookup_join(objects, packages, ["install_id", "objkey"], "left", spread_by=["objid"])

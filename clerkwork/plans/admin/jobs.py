@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clerkwork.operators.rows import apply_changes
-from clerkwork.operators.scratch import materialize
 from clerkwork.plans.admin import artifacts, enumerations, roles, tax_lines
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
@@ -34,10 +33,9 @@ def unify_grants(tables: Tables, store: Store) -> None:
 
     Replaces ``grants`` and ``unreadable_installations``.
     """
-    erp_rows = tables["erp_rows"]
+    rows = roles.grant_rows(tables["erp_rows"])
     store.publish(
-        grants=roles.grants_of(erp_rows),
-        unreadable_installations=roles.unreadable_installations(erp_rows),
+        grants=roles.grants_of(rows), unreadable_installations=roles.unreadable_installations(rows)
     )
 
 
@@ -49,7 +47,7 @@ def copy_roles(tables: Tables, store: Store, apply: bool = False) -> None:
     requests = roles.requests_of(tables["erp_rows"])
     with store.transaction() as transaction:
         transaction.replace("rejects", requests.where("refusal IS NOT NULL"))
-        grants = materialize(roles.grants_of(tables["erp_rows"]).select(*roles.GRANT))
+        grants = roles.grants_of(roles.grant_rows(tables["erp_rows"]))
         transaction.replace("plan", roles.copy_plan(grants, requests))
         if apply:
             transaction.replace("grants", roles.apply_plan(grants, transaction.read("plan")))

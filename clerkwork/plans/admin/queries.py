@@ -37,12 +37,12 @@ def role_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_copy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles that reach each user along chains of copy requests."""
     erp_rows = Tables(spark, data_dir)["erp_rows"]
-    return roles.closure(roles.grants_of(erp_rows), roles.requests_of(erp_rows))
+    return roles.closure(roles.grants_of(roles.grant_rows(erp_rows)), roles.requests_of(erp_rows))
 
 
 def role_set_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users with identical roles, each with a model user to copy from."""
-    return roles.role_sets(roles.grants_of(Tables(spark, data_dir)["erp_rows"]))
+    return roles.role_sets(roles.grants_of(roles.grant_rows(Tables(spark, data_dir)["erp_rows"])))
 
 
 def enum_resequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.attributes import attribute_sql
-from clerkwork.operators.joins import many_to_many_join
+from clerkwork.operators.joins import lookup_join, many_to_many_join
 from clerkwork.operators.propagation import propagate_labels
 from clerkwork.operators.rows import computed_once
+from clerkwork.operators.scratch import materialize
 from clerkwork.sources.tables import erp_source
 
 # What installations call the two fields of a grant, in order of preference.
@@ -18,8 +19,8 @@ ROLE_FIELDS = ("ROLE", "PERMISSION_SET", "ROLE_NAME", "PERM_SET")
 GRANT = ["install_id", "user_name", "role_name"]
 
 
-def _grant_rows(erp_rows: DataFrame) -> DataFrame:
-    """Per row, the first filled user and role field: their ranks from 1 and their values."""
+def grant_rows(erp_rows: DataFrame) -> DataFrame:
+    """The distinct rows with rank and value of their first filled user and role field."""
 
     def first_filled(side: str, names: tuple[str, ...]) -> Column:
         cases = (
@@ -28,11 +29,12 @@ def _grant_rows(erp_rows: DataFrame) -> DataFrame:
         )
         return F.expr(f"CASE {' '.join(cases)} END")
 
-    return computed_once(
+    rows = computed_once(
         erp_rows.where("source_table = 'user_role'"),
         user=first_filled("user", USER_FIELDS),
         role=first_filled("role", ROLE_FIELDS),
-    ).select("install_id", "user.*", "role.*")
+    )
+    return materialize(rows.select("install_id", "user.*", "role.*").distinct())
 
 
 def _chosen_ranks(rows: DataFrame) -> DataFrame:
@@ -47,21 +49,20 @@ def _field_names() -> list[Column]:
     ]
 
 
-def grants_of(erp_rows: DataFrame) -> DataFrame:
-    """The distinct grants, read from the best user and role field that each installation fills.
+def grants_of(rows: DataFrame) -> DataFrame:
+    """The grants among ``grant_rows``, by the best user and role field of each installation.
 
     No row fills a better field than its installation's, so a row has the chosen field exactly if
     that is its own first filled one.
     """
-    rows = _grant_rows(erp_rows)
     chosen = _chosen_ranks(rows)
-    grants = rows.distinct().join(chosen, ["install_id", "user_rank", "role_rank"], "semi")
+    grants = lookup_join(rows, chosen, chosen.columns, "semi", spread_by=GRANT)
     return grants.select(*GRANT, *_field_names())
 
 
-def unreadable_installations(erp_rows: DataFrame) -> DataFrame:
-    """The installations whose grants lack a known user or role field, with the names tried."""
-    lacking = _chosen_ranks(_grant_rows(erp_rows)).where("user_rank IS NULL OR role_rank IS NULL")
+def unreadable_installations(rows: DataFrame) -> DataFrame:
+    """The installations whose ``grant_rows`` lack a user or role field, with the names tried."""
+    lacking = _chosen_ranks(rows).where("user_rank IS NULL OR role_rank IS NULL")
     return lacking.select(
         "install_id",
         *_field_names(),

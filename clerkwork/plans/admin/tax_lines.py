@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.attributes import attribute_string
 from clerkwork.functions.text import integer
+from clerkwork.operators.joins import lookup_join
 from clerkwork.sources.tables import erp_source
 
 MODEL_COMPANY = "COMP"
@@ -30,17 +31,13 @@ def copy_ids(lines: DataFrame, model_company: str = MODEL_COMPANY) -> DataFrame:
     )
     unique = F.col("matches") == 1
     outcome = F.when(unique, "COPY").when(F.isnull("matches"), "NO_MATCH").otherwise("AMBIGUOUS")
-    return (
-        lines.where(~is_model)
-        .join(model, _PLACE, "left")
-        .select(
-            "objid",
-            "objversion",
-            "install_id",
-            "company_id",
-            F.col("id").alias("old_id"),
-            F.when(unique, F.col("model_id")).alias("new_id"),
-            outcome.alias("outcome"),
-            F.when(unique, attribute_string({"ID": "model_id"})).alias("attr"),
-        )
+    return lookup_join(lines.where(~is_model), model, _PLACE, "left", spread_by=["objid"]).select(
+        "objid",
+        "objversion",
+        "install_id",
+        "company_id",
+        F.col("id").alias("old_id"),
+        F.when(unique, F.col("model_id")).alias("new_id"),
+        outcome.alias("outcome"),
+        F.when(unique, attribute_string({"ID": "model_id"})).alias("attr"),
     )

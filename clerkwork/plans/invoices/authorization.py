@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.times import utc_day
-from clerkwork.operators.joins import many_to_many_join
+from clerkwork.operators.joins import lookup_join, many_to_many_join
 from clerkwork.sources.tables import suppliers
 
 # The ERP's states of a waiting posting head, and of an open and a closed authorization step.
@@ -37,8 +37,11 @@ def is_waiting() -> Column:
     return F.coalesce(_head_waits() & has_open_step, F.lit(False))
 
 
-def _provider_names(parties: DataFrame) -> DataFrame:
-    return suppliers(parties).selectExpr("supplier_id", "party_name AS provider_name")
+def _with_provider(rows: DataFrame, parties: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Adds the supplier's name to rows that derive from the invoices."""
+    names = suppliers(parties).selectExpr("supplier_id", "party_name AS provider_name")
+    salt = ["invoice_id"]
+    return lookup_join(rows, names, ["supplier_id"], "left", spread_by=salt, outline=invoices)
 
 
 def awaiting_list(invoices: DataFrame, parties: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def awaiting_list(invoices: DataFrame, parties: DataFrame) -> DataFrame:
         .agg(F.sum(F.size(_open_steps())).alias("steps"))
     )
     heads = invoices.where(_head_waits()).groupBy("invoice_id").agg(F.count("*").alias("heads"))
-    waiting = steps.join(heads, "invoice_id").join(_provider_names(parties), "supplier_id", "left")
+    waiting = _with_provider(steps.join(heads, "invoice_id"), parties, invoices)
     details = ["invoice_no", "objid", "gross_dom_amount", "invoice_recipient"]
     return (
         many_to_many_join(waiting, invoices.select("invoice_id", *details), ["invoice_id"])
@@ -69,7 +72,7 @@ def approval_requests(invoices: DataFrame, parties: DataFrame, documents: DataFr
         invoices.where(_head_waits())
         .withColumn("issuer", _open_authorizers())
         .join(documents.select("objid").distinct(), "objid", "anti")
-        .join(_provider_names(parties), "supplier_id", "left")
+        .transform(_with_provider, parties, invoices)
         .selectExpr(
             *REQUEST_KEY,
             "provider_name",

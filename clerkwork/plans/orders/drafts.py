@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.mail import addresses, distinct_ignoring_case, joined_contacts
 from clerkwork.functions.text import fill_template
+from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.orders.prints import with_prints
 from clerkwork.sources.tables import suppliers
 
@@ -72,7 +73,8 @@ def mailable_orders(
     vendors = mail_lists(parties, settings.contact_name)
     vendors = vendors.selectExpr("supplier_id AS vendor_no", "recipients")
     allowed = orders.where(F.col("objstate").isin(*settings.allowed_states))
-    return with_prints(allowed.join(vendors, "vendor_no", "left"), erp_rows)
+    addressed = lookup_join(allowed, vendors, ["vendor_no"], "left", spread_by=["order_no"])
+    return with_prints(addressed, erp_rows)
 
 
 def drafts(mailable: DataFrame, settings: MailSettings) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.text import integer
-from clerkwork.operators.joins import left_join_on_nullable
+from clerkwork.operators.joins import lookup_join
+from clerkwork.operators.scratch import materialize
 from clerkwork.sources.tables import erp_source
 
 _PRINT = ["install_id", "result_key"]
@@ -44,6 +45,6 @@ def with_prints(orders: DataFrame, erp_rows: DataFrame) -> DataFrame:
         )
     )
     texts = pdfs.selectExpr("objid AS pdf_objid", "pdf_base64")
-    found = left_join_on_nullable(orders, per_tag, "run_tag", spread_by="order_no")
-    found = left_join_on_nullable(found, texts, "pdf_objid", spread_by="order_no")
+    found = materialize(lookup_join(orders, per_tag, ["run_tag"], "left", spread_by=["order_no"]))
+    found = lookup_join(found, texts, ["pdf_objid"], "left", spread_by=["order_no"])
     return found.fillna({"print_count": 0}).drop("pdf_objid")

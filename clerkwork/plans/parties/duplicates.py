@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clerkwork.functions import tax_numbers as tax
 from clerkwork.functions.mail import addresses
 from clerkwork.operators.components import connected_components
-from clerkwork.operators.joins import many_to_many_join
+from clerkwork.operators.joins import lookup_join, many_to_many_join
 from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.similarity import similar_sets
@@ -63,19 +63,23 @@ def clusters(parties: DataFrame) -> DataFrame:
     # An address has no space, so it cannot be mistaken for a tax key.
     tax_key = F.concat("country_code", F.lit(" "), "tax_number")
     links = F.explode(F.array_append(addresses(contacts), tax_key)).alias("link")
-    uses = _with_tax_number(parties).select(_party(), links).where("link IS NOT NULL")
-    shared = uses.groupBy("link").agg(F.min("party").alias("hub"), F.max("party").alias("last"))
-    edges = uses.join(shared.where("hub <> last"), "link").select("party", "hub")
+    uses = materialize(_with_tax_number(parties).select(_party(), links).where("link IS NOT NULL"))
+    hubs = uses.groupBy("link").agg(F.min("party").alias("hub"), F.max("party").alias("last"))
+    edges = lookup_join(uses, hubs.where("hub <> last"), ["link"], spread_by=["party"])
 
-    members = connected_components(edges).toDF("party", "cluster_id")
+    members = connected_components(edges.select("party", "hub")).toDF("party", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    firsts = sizes.withColumn("party", F.col("cluster_id"))
+    linked = lookup_join(members, sizes, ["cluster_id"], spread_by=["party"]).unionByName(firsts)
     return (
         parties.select("party_type", "party_id", _party())
-        .join(members, "party", "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "party"))
-        .join(sizes, "cluster_id", "left")
-        .fillna({"cluster_size": 1})
-        .select("party_type", "party_id", "cluster_id", "cluster_size")
+        .join(linked, "party", "left")
+        .selectExpr(
+            "party_type",
+            "party_id",
+            "coalesce(cluster_id, party) AS cluster_id",
+            "coalesce(cluster_size, 1) AS cluster_size",
+        )
     )
 
 
@@ -98,7 +102,8 @@ def name_matches(parties: DataFrame, threshold: float = NAME_SIMILARITY) -> Data
     alike = similar_sets(spellings.withColumn("tokens", trigrams), threshold)
     same = spellings.where("bearers > 1").select("set_id", "set_id", F.lit(1.0))
 
-    bearers = materialize(named.join(spellings, ["block", "spelling"]).select("set_id", _party()))
+    spelled = lookup_join(named, spellings, ["block", "spelling"], spread_by=["party_id"])
+    bearers = materialize(spelled.select("set_id", _party()))
     left = alike.union(same).join(bearers.toDF("left_id", "left_party"), "left_id")
     pairs = many_to_many_join(left, bearers.toDF("right_id", "right_party"), ["right_id"])
     return pairs.where("left_id <> right_id OR left_party < right_party").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import union_all
 
 HOME_CURRENCY = "PLN"
@@ -21,12 +22,13 @@ def in_home_currency(
 
     ``outline`` is a cheaper frame that has at least the items' currencies and days.
     """
-    quotes = _quotes_in_force((items if outline is None else outline).select(*_DAY_KEY), history)
+    quotes = _quotes_in_force((outline or items).select(*_DAY_KEY), history)
     # The narrower type keeps enough decimals through the division for a single rounding.
     product = (F.col("amount") * F.col("quote.currency_rate")).cast("decimal(36,10)")
     converted = F.round(product / F.col("quote.conv_factor"), 2)
     amount = F.when(F.col("currency") == HOME_CURRENCY, F.col("amount")).otherwise(converted)
-    return items.join(quotes, _DAY_KEY, "left").select(
+    priced = lookup_join(items, quotes, _DAY_KEY, "left", spread_by=["objid"], outline=outline)
+    return priced.select(
         *items.columns,
         F.col("quote.valid_from").alias("rate_date"),
         amount.cast("decimal(28,2)").alias("amount_pln"),
@@ -46,6 +48,6 @@ def _quotes_in_force(days: DataFrame, history: DataFrame) -> DataFrame:
     return (
         union_all([quoted, asked])
         .withColumn("quote", F.last("quote", ignorenulls=True).over(timeline))
-        .where("rank IS NULL")
+        .where("rank IS NULL AND quote IS NOT NULL")
         .drop("rank")
     )

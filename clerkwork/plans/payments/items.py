@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.accounts import account_number
 from clerkwork.functions.text import digits
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once
 from clerkwork.sources.tables import suppliers
 
@@ -33,8 +34,8 @@ def with_readiness(items: DataFrame, parties: DataFrame) -> DataFrame:
         .when(F.isnull("account"), "NO_ACCOUNT")
         .otherwise("READY")
     )
-    joined = with_numbers(items).join(known, "supplier_id", "left")
-    return joined.withColumn("readiness", readiness).drop("in_scope")
+    joined = lookup_join(items, known, ["supplier_id"], "left", spread_by=["objid"])
+    return with_numbers(joined).withColumn("readiness", readiness).drop("in_scope")
 
 
 def tax_id_mismatches(items: DataFrame, parties: DataFrame) -> DataFrame:

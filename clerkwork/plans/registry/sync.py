@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from clerkwork.functions.attributes import attribute_string
 from clerkwork.functions.tax_numbers import is_polish_tax_id, registry_tax_id
 from clerkwork.functions.text import blank_to_null, trimmed
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once
 from clerkwork.plans.registry.replies import RESULT_COLUMNS
 
-IDENTITY = ["company", "party_type", "party_id"]
+_PARTY = ["party_type", "party_id"]
+IDENTITY = ["company", *_PARTY]
 PROPERTY_KEY = [*IDENTITY, "prop_code"]
 
 # The property codes, and the columns that hold their values side by side.
@@ -97,9 +99,10 @@ def property_changes(gap_rows: DataFrame, resolved: DataFrame) -> DataFrame:
     numbers = _with_found_numbers(resolved).selectExpr(
         "nip", *NUMBERS.values(), "if(route = 'CACHED', 'CACHE', 'LOOKUP') AS origin"
     )
+    numbers = numbers.where("coalesce(regon, krs) IS NOT NULL")
     offers = ", ".join(f"'{code}', if(wants_{n}, {n}, NULL)" for code, n in NUMBERS.items())
     return (
-        gap_rows.join(numbers.where("coalesce(regon, krs) IS NOT NULL"), "nip")
+        lookup_join(gap_rows, numbers, ["nip"], spread_by=IDENTITY)
         .selectExpr(*IDENTITY, f"stack(2, {offers}) AS (prop_code, prop_value)", "nip", "origin")
         .where("prop_value IS NOT NULL")
         .withColumn("attr", attribute_string(_PROPERTY_FIELDS))
@@ -137,10 +140,10 @@ def conflicts(parties: DataFrame, properties: DataFrame, results: DataFrame) ->
     """The stored numbers that differ from the registry's latest answer."""
     stored = properties.where(F.col("prop_code").isin(*NUMBERS))
     stored = stored.select(*PROPERTY_KEY, trimmed("prop_value").alias("stored_value"))
-    owners = parties.select(*IDENTITY[1:], registry_tax_id("association_no").alias("nip"))
-    answers = owners.join(results.where("status = 'FOUND'"), "nip")
+    owners = parties.select(*_PARTY, registry_tax_id("association_no").alias("nip"))
+    answers = lookup_join(owners, results.where("status = 'FOUND'"), ["nip"], spread_by=_PARTY)
     return (
-        stored.join(answers, IDENTITY[1:])
+        stored.join(answers, _PARTY)
         .withColumn("registry_value", F.expr("if(prop_code = 'REGON', regon, krs)"))
         .where("stored_value <> '' AND stored_value <> registry_value")
         .select(*PROPERTY_KEY, "nip", "stored_value", "registry_value")

@@ -11,6 +11,7 @@ from clerkwork.functions.attributes import FIELD_END, attribute_string
 from clerkwork.functions.text import fill_template, plain_decimal
 from clerkwork.functions.times import erp_local_time
 from clerkwork.plans.sensors.devices import BINARY, UP
+from clerkwork.plans.sensors.readings import join_devices
 
 # The texts of a fault report.
 DEFAULT_TEMPLATE = "URGENT! Auto ticket. Device={name} Value={value}"
@@ -49,7 +50,7 @@ def fault_reports(
         limit=plain_decimal(F.col("limit_value")),
     )
     detail = F.when(F.col("alert_type") == BINARY, BINARY_DETAIL).otherwise(threshold)
-    return alerts.join(rules, "device").select(
+    return join_devices(alerts, rules).select(
         "reading_id",
         "device_key",
         "polled_at",

@@ -147,12 +147,10 @@ def learn_sensor_ranges(tables: Tables, store: Store, cutoff: datetime) -> None:
     earlier = F.col("polled_at") < cutoff
     with store.transaction() as transaction:
         transaction.replace("ranges", ranges.learn_ranges(readings.values(polls.where(earlier))))
-        later = readings.values(polls.where(~earlier))
+        flagged = ranges.flag_unusual(polls.where(~earlier), transaction.read("ranges"))
+        transaction.replace("flagged", flagged)
         rules = devices.rules_of(tables["tool_files"])
-        transaction.replace("flagged", ranges.flag_unusual(later, transaction.read("ranges")))
-        flagged = transaction.read("flagged").withColumnRenamed("reading_value", "number")
-        judged = readings.with_judgement(flagged.join(rules, "device"))
-        transaction.replace("agreement", ranges.agreement(judged))
+        transaction.replace("agreement", ranges.agreement(transaction.read("flagged"), rules))
 
 
 def learn_early_warning(tables: Tables, store: Store, cutoff: datetime) -> None:

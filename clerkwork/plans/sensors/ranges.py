@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clerkwork.plans.sensors import readings
+
 # A quantile's rank is off by at most one in this many.
 QUANTILE_ACCURACY = 1_000
 FEWEST_READINGS = 50
@@ -47,16 +49,20 @@ def learn_ranges(values: DataFrame) -> DataFrame:
     )
 
 
-def flag_unusual(values: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The values of the devices that have a range, with that range and ``unusual``."""
+def flag_unusual(polls: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The values of the polls whose device has a range, with that range and ``unusual``."""
     unusual = "reading_value NOT BETWEEN usual_low AND usual_high AS unusual"
-    return values.join(ranges, "device").selectExpr("*", unusual)
+    outline = readings.with_device(polls)
+    ranged = readings.join_devices(readings.values(polls), ranges, outline=outline)
+    return ranged.selectExpr("*", unusual)
 
 
-def agreement(judged: DataFrame) -> DataFrame:
+def agreement(flagged: DataFrame, rules: DataFrame) -> DataFrame:
     """For the readings that the rules call normal, and abnormal: the share flagged unusual."""
+    ruled = readings.join_devices(flagged.withColumnRenamed("reading_value", "number"), rules)
     return (
-        judged.where("abnormal IS NOT NULL")
+        readings.with_judgement(ruled)
+        .where("abnormal IS NOT NULL")
         .groupBy("abnormal")
         .agg(F.count("*").alias("readings"), F.expr("avg(int(unusual)) AS unusual_share"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.documents import http_ok
 from clerkwork.functions.text import null_to_empty, trimmed
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once
 from clerkwork.operators.sequences import Sequences
 from clerkwork.plans.sensors.devices import BINARY, UP
@@ -36,6 +37,14 @@ def with_number(readings: DataFrame) -> DataFrame:
     )
 
 
+def join_devices(
+    readings: DataFrame, per_device: DataFrame, how: str = "inner", outline: DataFrame | None = None
+) -> DataFrame:
+    """Join a table with a row per device, however many readings one device has."""
+    salt = ["reading_id"]
+    return lookup_join(readings, per_device, ["device"], how, spread_by=salt, outline=outline)
+
+
 def with_judgement(ruled: DataFrame) -> DataFrame:
     """Adds ``reading_value`` and ``abnormal``, null if unusable, to numbers with their rule."""
     return ruled.selectExpr(
@@ -78,9 +87,9 @@ def values(readings: DataFrame) -> DataFrame:
 
 def evaluate(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each reading once, with its outcome under its device's rule."""
-    parsed = with_number(with_device(readings))
-    once = parsed.select("device", *POLL_ORDER, "answered", "number", "has_point").distinct()
-    return with_judgement(once.join(rules, "device", "left")).select(
+    polls = with_device(readings)
+    parsed = with_number(polls).select("device", *POLL_ORDER, "answered", "number", "has_point")
+    return with_judgement(join_devices(parsed.distinct(), rules, "left", outline=polls)).select(
         "reading_id", "device_key", "polled_at", outcome().alias("outcome"), "reading_value"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions import accounts
 from clerkwork.functions.attributes import attribute_string
-from clerkwork.operators.joins import across_all_cores
+from clerkwork.operators.joins import across_all_cores, lookup_join
 from clerkwork.operators.rows import computed_once, first_per_key, union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.whitelist.lists import Index
@@ -47,12 +47,14 @@ def mask_candidates(rows: DataFrame, masks: DataFrame) -> DataFrame:
         {"stencil": accounts.bank_stencil("mask"), "bank": accounts.bank_code("mask")}
     )
     stencils_per_day = keyed.groupBy("check_date").agg(F.collect_set("stencil").alias("stencils"))
-    return (
+    stencilled = (
         rows.join(F.broadcast(stencils_per_day), "check_date")
         .withColumn("bank", accounts.bank_code("account"))
         .select(*rows.columns, "bank", F.explode("stencils").alias("stencil"))
         .withColumn("bank", F.expr("bank & stencil"))
-        .join(keyed, ["check_date", "stencil", "bank"])
+    )
+    return (
+        lookup_join(stencilled, keyed, ["check_date", "stencil", "bank"], spread_by=rows.columns)
         .withColumn("masked_account", accounts.masked_account("account", "mask"))
         .drop("stencil", "bank")
     )
@@ -91,9 +93,9 @@ def account_verdicts(items: DataFrame, index: Index) -> DataFrame:
 
     missed = direct.where(~settled).select(*ACCOUNT_KEY)
     masked = mask_candidates(missed, index.masks).withColumnRenamed("masked_account", "probed")
-    tries = union_all([masked, missed.withColumn("probed", F.lit(_NO_ACCOUNT))])
+    tries = materialize(union_all([masked, missed.withColumn("probed", F.lit(_NO_ACCOUNT))]))
     outcomes = (
-        tries.join(_look_up(tries, index), _PROBE_KEY)
+        lookup_join(tries, _look_up(tries, index), _PROBE_KEY, spread_by=["account"])
         .withColumn("last_resort", F.isnull("mask"))
         .where("listed OR last_resort")
     )
@@ -109,7 +111,8 @@ def account_verdicts(items: DataFrame, index: Index) -> DataFrame:
 def item_verdicts(items: DataFrame, index: Index) -> DataFrame:
     """The checkable items of ``with_readiness``, with verdict, ``used_hash`` and ``used_mask``."""
     checked = checkable(items)
-    verdicts = checked.join(account_verdicts(checked, index), ACCOUNT_KEY, "left")
+    by_account = account_verdicts(checked, index)
+    verdicts = lookup_join(checked, by_account, ACCOUNT_KEY, "left", spread_by=["objid"])
     return verdicts.fillna({"verdict": NO_LIST})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators import bloom
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import apply_changes
 from clerkwork.operators.scratch import materialize, materialize_all
 from clerkwork.plans.payments.items import with_numbers, with_readiness
@@ -165,5 +166,5 @@ def screen_payments(items: DataFrame, summaries: Store) -> DataFrame:
     screened = bloom.probe_filters(
         probes, pages, F.broadcast(one_row_per_day), "check_date", "probe_hash", "maybe_listed"
     )
-    answers = items.join(screened, checks.ACCOUNT_KEY)
+    answers = lookup_join(items, screened, checks.ACCOUNT_KEY, spread_by=["objid"])
     return answers.select("objid", "check_date", "probe_hash", "maybe_listed")

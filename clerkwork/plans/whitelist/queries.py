@@ -30,7 +30,8 @@ def whitelist_mask_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's account as it looks through every mask that fits its bank."""
     tables = Tables(spark, data_dir)
     items = with_numbers(tables["payment_items"]).where("account IS NOT NULL")
-    candidates = checks.mask_candidates(items, lists.distinct_masks(tables["whitelist_files"]))
+    masks = lists.distinct_masks(tables["whitelist_files"])
+    candidates = checks.mask_candidates(items.select("objid", "check_date", "account"), masks)
     return candidates.select("objid", "mask", "masked_account")
 
 

@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from clerkwork import Store
-from clerkwork.operators.sequences import MIN_HOT_ROWS_SETTING
+from clerkwork.operators.skew import MAX_KEY_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from clerkwork.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -60,26 +60,11 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Changes session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture(params=["whole groups", "sliced groups"])
-def any_slicing(request, configure, monkeypatch) -> None:
-    """Runs a test as usual, and again with every group of over 24 rows cut into slices."""
-    if request.param == "sliced groups":
-        configure(MIN_HOT_ROWS_SETTING, 24)
-        monkeypatch.setattr("clerkwork.operators.sequences.ALWAYS_HOT_ROWS", 24)
+@pytest.fixture(scope="session")
+def strained_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans as if the tables were huge: no broadcasts, and 24 rows are a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "24")
+    session.conf.set(MAX_KEY_ROWS_SETTING, "24")
+    return session

@@ -30,15 +30,16 @@ QUERIES = {
 def folders(spark, medium_data, odd_data, tmp_path_factory) -> dict[str, str]:
     empty = tmp_path_factory.mktemp("empty")
     write_empty_tables(empty)
-    return {"sample": medium_data, "odd": odd_data, "empty": str(empty)}
+    return {"sample": medium_data, "odd": odd_data, "strained": odd_data, "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, spark, strained_spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases' results. On small tables one query leaves most cores idle."""
 
     def run(query: str, tables: str) -> pa.Table:
-        return QUERIES[query](spark, folders[tables]).toArrow()
+        session = strained_spark if tables == "strained" else spark
+        return QUERIES[query](session, folders[tables]).toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
@@ -47,7 +48,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "strained", "empty"])
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_gives_the_right_rows(query, tables, results, folders):
     result, folder = results[query, tables].result(), folders[tables]
