@@ -44,8 +44,8 @@ def _chosen_ranks(rows: DataFrame) -> DataFrame:
 
 def _field_names() -> list[Column]:
     return [
-        F.element_at(F.lit(list(USER_FIELDS)), F.col("user_rank")).alias("user_field"),
-        F.element_at(F.lit(list(ROLE_FIELDS)), F.col("role_rank")).alias("role_field"),
+        F.elt("user_rank", *map(F.lit, USER_FIELDS)).alias("user_field"),
+        F.elt("role_rank", *map(F.lit, ROLE_FIELDS)).alias("role_field"),
     ]
 
 

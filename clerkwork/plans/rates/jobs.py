@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.plans.rates import quotes
@@ -30,6 +31,8 @@ def export_rates(
     # A file holds the entries of a single download, in their published order.
     files = quotes.selected(latest, codes).repartition("table_id")
     files = files.sortWithinPartitions("table_id", "entry_no").select("table_id", *CSV_COLUMNS)
+    # Left to the CSV writer, a small rate would come out in exponent notation.
+    files = files.withColumn("currency_rate", F.expr("format_number(currency_rate, '0.00000000')"))
     with store.transaction() as transaction:
         transaction.replace("failed_downloads", failed)
         transaction.replace("csv", files, ["table_id"], "csv", header="true", encoding="UTF-8")
@@ -37,6 +40,12 @@ def export_rates(
         transaction.replace("written", written.agg(F.count("*").alias("records")))
 
 
+def exported_rates(store: Store) -> DataFrame:
+    """The rows of the files that ``export_rates`` wrote."""
+    rate = F.col("currency_rate").cast("decimal(18,8)")
+    return store.read("csv").withColumn("currency_rate", rate)
+
+
 def flatten_rates(tables: Tables, store: Store) -> None:
     """Flatten every download into quotes. Replaces ``quotes`` and ``quarantine``."""
     fetches = quotes.parse_fetches(tables["rate_tables"])

@@ -110,7 +110,7 @@ def account_verdicts(items: DataFrame, index: Index) -> DataFrame:
 
 def item_verdicts(items: DataFrame, index: Index) -> DataFrame:
     """The checkable items of ``with_readiness``, with verdict, ``used_hash`` and ``used_mask``."""
-    checked = checkable(items)
+    checked = checkable(items).drop("verdict")
     by_account = account_verdicts(checked, index)
     verdicts = lookup_join(checked, by_account, ACCOUNT_KEY, "left", spread_by=["objid"])
     return verdicts.fillna({"verdict": NO_LIST})

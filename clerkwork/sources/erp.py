@@ -36,6 +36,11 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _by_party(frame: DataFrame) -> DataFrame:
+    """The ERP's own ``party_type`` is a translated label; the code is in ``party_type_db``."""
+    return frame.drop("party_type").withColumnsRenamed(_PARTY)
+
+
 def parties_from(
     customers: DataFrame,
     suppliers: DataFrame,
@@ -59,15 +64,15 @@ def parties_from(
     ]
     for details, collected in lists:
         if details is not None:
-            per_party = details.withColumnsRenamed(_PARTY).groupBy(*_PARTY.values()).agg(collected)
+            per_party = _by_party(details).groupBy(*_PARTY.values()).agg(collected)
             parties = parties.join(per_party, list(_PARTY.values()), "left")
     return conform(parties, "party_info")
 
 
 def properties_from(properties: DataFrame) -> DataFrame:
     """``party_properties`` from the table of coded properties per party and company."""
-    renames = {**_PARTY, "code": "prop_code", "value": "prop_value"}
-    return conform(properties.drop("party_type").withColumnsRenamed(renames), "party_properties")
+    renames = {"code": "prop_code", "value": "prop_value"}
+    return conform(_by_party(properties).withColumnsRenamed(renames), "party_properties")
 
 
 def invoices_from(invoices: DataFrame, heads: DataFrame, steps: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clerkwork import Tables
+from clerkwork import Store, Tables
 from clerkwork.plans.statements import statement
+from clerkwork.sinks.filesystem import FileSystem
 from clerkwork.sources.schemas import SCHEMAS
 
 
@@ -46,6 +50,28 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_in_file_order(store: Store, name: str) -> list[dict]:
+    (folder,) = store.folders(name)
+    files = sorted(Path(folder).glob("*.parquet"))
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+@contextmanager
+def crash_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Raise InterruptedError just before, or just after, the n-th commit from now on."""
+    create_text, commits = FileSystem.create_text, count(1)
+
+    def interrupted(files: FileSystem, path: str, text: str) -> None:
+        due = next(commits) == number
+        if after or not due:
+            create_text(files, path, text)
+        if due:
+            raise InterruptedError(f"crash at commit {number}")
+
+    with mock.patch.object(FileSystem, "create_text", interrupted):
+        yield
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, float):
         return float(f"{value:.12g}")
