@@ -39,6 +39,7 @@ from clerkwork.plans.tax.validation import NATIONAL_REPORTS
 from clerkwork.plans.whitelist import jobs as whitelist
 from clerkwork.session import build_session
 from clerkwork.sinks.store import Store
+from clerkwork.sources.files import FILE_KINDS, read_files
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.feeds import Feed
 from clerkwork.streaming.invoices import stream_statuses
@@ -61,6 +62,13 @@ def _selections(text: str) -> dict[str, str]:
     return dict(part.strip().split("=", 1) for part in text.split(";"))
 
 
+def _file_source(text: str) -> tuple[str, str]:
+    kind, path = text.split("=", 1)
+    if kind not in FILE_KINDS:
+        raise argparse.ArgumentTypeError(f"the kind must be one of {', '.join(FILE_KINDS)}")
+    return kind, path
+
+
 def _templates(path: str) -> dict[str, Template]:
     try:
         languages = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -84,6 +92,13 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "days": {"nargs": "+", "type": date.fromisoformat},
     "declaration": {"nargs": 2, "metavar": ("TYPE", "ID")},
     "factors": {"help": "such as 'IDR:10000,JPY:1'"},
+    "files": {
+        "nargs": "+",
+        "type": _file_source,
+        "default": [],
+        "metavar": "KIND=PATH",
+        "help": "raw files to read in place of tool_files or, for 'lists', whitelist_files",
+    },
     "index_store": {"help": "the output folder of whitelist-index"},
     "rule_set": {"choices": list(RULE_SETS)},
     "run_date": {"type": date.fromisoformat},
@@ -99,6 +114,8 @@ _GROUPS = {
     "policy": AlertPolicy,
     "settings": ReportSettings,
 }
+# The tables of a few rows that tell how a run went.
+_SUMMARIES = ("agreement", "counters", "errors", "quality", "totals", "written")
 _STORES = ("store", "index_store", "watcher")
 
 
@@ -136,6 +153,7 @@ class Command:
         for name, parameter in inspect.signature(self.job).parameters.items():
             if name == "tables":
                 parser.add_argument("--input", required=True, help="the folder of Parquet tables")
+                parser.add_argument("--files", **_PARAMETERS["files"])
             elif name == "store":
                 parser.add_argument("--output", required=True, dest=name, metavar="OUTPUT")
             elif name in _GROUPS:
@@ -151,7 +169,8 @@ class Command:
             members = {member.name for member in fields(_GROUPS[name])} & given.keys()
             values[name] = _GROUPS[name](**{member: given[member] for member in members})
         if "tables" in wanted:
-            values["tables"] = Tables(spark, given["input"])
+            raw = read_files(spark, dict(given["files"]))
+            values["tables"] = Tables(spark, given["input"], **raw)
             values["tables"].check(*self.inputs.split())
         result = self.job(**{name: values[name] for name in wanted if name in values})
         if "feed" in wanted:
@@ -249,5 +268,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         log.exception("%s failed", name)
         return FAILED
     for table in store.names():
-        print(f"{table}\t{store.read(table).count()} rows\t{store.folders(table)[-1]}")
+        print(table, *store.folders(table), sep="\n    ")
+        if table in _SUMMARIES:
+            store.read(table).show(truncate=False)
     return SUCCEEDED

@@ -2,7 +2,7 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need about log(n) passes however long the chains are.
-Between the passes every task contracts the edges it holds, as a combiner would.
+Between the passes every task collapses the edges it holds, as a combiner would.
 """
 
 from __future__ import annotations

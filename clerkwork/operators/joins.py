@@ -6,12 +6,12 @@ key, or whose partitioning a later step relies on, and it goes by input bytes al
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.operators.scratch import materialize_counted
+from clerkwork.operators.scratch import materialize, materialize_counted
 from clerkwork.operators.skew import Skew
 
 MAX_BROADCAST_ROWS = 500_000
@@ -44,13 +44,14 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left or semi join of many rows per key to a table with one or a few.
 
-    A lookup table from small inputs is left to Spark, which broadcasts it. Otherwise the rows of
-    each hot key, null included, are salted by ``spread_by``, columns that tell them apart, and
-    the key's lookup rows are copied to every salt. ``outline`` is a cheaper frame with about the
-    same keys as ``rows``, to look for the hot ones in.
+    Unless the rows are few or Spark is going to broadcast the lookup table, the rows of each hot
+    key, null included, are salted by ``spread_by``, columns that tell them apart, and the key's
+    lookup rows are copied to every salt. ``outline`` is a cheaper frame with about the same keys
+    as ``rows``, to look for the hot ones in.
     """
     keys = list(keys)
-    skew = None if _has_small_inputs(lookup) else Skew.of(outline or rows, keys)
+    harmless = _has_small_inputs(rows) or _will_be_broadcast(lookup)
+    skew = None if harmless else Skew.of(rows if outline is None else outline, keys)
     if skew is None:
         return rows.join(lookup, keys, how)
     shards = broadcast_if_small(*materialize_counted(skew.pieces("_shards")))
@@ -58,6 +59,18 @@ def lookup_join(
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def probe_join(probes: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a table that may be far larger than the probes.
+
+    Spark cannot broadcast the left side of a left join and would shuffle the whole index for a
+    handful of probes. A semi join first, for which it can, leaves only the matching entries.
+    """
+    if not _has_small_inputs(index):
+        probes = materialize(probes)
+        index = index.join(probes, list(keys), "semi")
+    return probes.join(index, list(keys), "left")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
@@ -72,15 +85,25 @@ def many_to_many_join(
     if not crowded_keys:
         return left.join(right, keys)
     shards, on = broadcast_if_small(shards, crowded_keys), [*keys, "_shard"]
-    copied = across_all_cores(_copied(left, shards, keys), *on)
-    salted = across_all_cores(_salted(right, shards, keys, right.columns), *on)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copied = _copied(left, shards, keys).repartition(tasks, *on)
+    salted = _salted(right, shards, keys, right.columns).repartition(tasks, *on)
     return copied.join(salted, on).drop("_shard")
 
 
 def _has_small_inputs(frame: DataFrame) -> bool:
     """Whether all files behind the frame together are within Spark's broadcast threshold."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    return _within_threshold(frame, map(scans.apply, range(scans.size())))
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    return _within_threshold(frame, [frame._jdf.queryExecution().optimizedPlan()])
+
+
+def _within_threshold(frame: DataFrame, plans: Iterable) -> bool:
+    """Uses the size estimates that ``explain("cost")`` prints; Python has no accessor for them."""
+    size = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

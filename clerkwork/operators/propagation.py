@@ -10,6 +10,8 @@ from clerkwork.operators.scratch import materialize, materialize_counted, materi
 
 # Strides double only while the jump table stays within this multiple of the edge count.
 MAX_JUMPS_PER_EDGE = 8
+# The passes' results are merged at this count, so that the plans do not keep growing.
+MAX_LAYERS = 6
 
 
 def propagate_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -27,6 +29,8 @@ def propagate_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     layers = [materialize(labels.join(nodes, "node", "semi").withColumn("hops", F.lit(0)))]
     reached, stride, doubling = 0, 1, True
     while True:
+        if len(layers) > MAX_LAYERS:
+            layers = [materialize(union_all(layers))]
         known = union_all(layers)
         offered = (
             known.where(F.col("hops") > reached - stride)
@@ -39,7 +43,7 @@ def propagate_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
         layers.append(gained)
         reached += stride
         if figures["furthest"] != reached:
-            return union_all(layers[1:])
+            return union_all(layers).where("hops > 0")
         doubling = doubling and _two_jump_walks(jumps) <= MAX_JUMPS_PER_EDGE * edge_count
         if doubling:
             jumps, stride = materialize(_doubled(jumps)), 2 * stride

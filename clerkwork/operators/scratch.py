@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.operators.concurrency import side_by_side
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
@@ -38,12 +39,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(frame.sparkSession)(materialize), frame)
-            for frame in frames
-        ]
-    return [write.result() for write in writes]
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
 def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -128,6 +128,10 @@ class Sequences:
         """Apply a function that only adds columns or filters rows."""
         return replace(self, _rows=row_wise(self._rows))
 
+    def partitioned(self) -> Sequences:
+        """Do the shuffle now, while the rows are narrower than the following steps make them."""
+        return replace(self, _rows=self._rows.repartition(*self._partition))
+
     def with_columns(self, **columns: Column) -> Sequences:
         return replace(self, _rows=self._rows.withColumns(columns))
 

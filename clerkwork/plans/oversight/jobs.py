@@ -7,9 +7,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import functions as F
 
+from clerkwork.operators.concurrency import side_by_side
 from clerkwork.plans.catalog.jobs import fix_descriptions
 from clerkwork.plans.oversight import quality
 from clerkwork.plans.rates.jobs import export_rates
@@ -34,29 +36,34 @@ def score_suppliers(tables: Tables, store: Store) -> None:
 
 @dataclass(frozen=True)
 class _Step:
+    name: str
     run: Callable[[Tables, Store], object]
     result: str
     inputs: tuple[str, ...]
 
 
-def _night(store: Store, run_date: date) -> dict[str, _Step]:
-    """The daily jobs in the order in which they run."""
-    return {
-        "rates_export": _Step(export_rates, "csv", ("rate_tables",)),
-        "tax_number_report": _Step(report_tax_numbers, "report", ("party_info",)),
-        "registry_sync": _Step(
-            partial(sync_registry, run_time=datetime.combine(run_date, time(), UTC)),
-            "changes",
-            ("party_info", "party_properties", "tool_files", "registry_calls"),
-        ),
-        "whitelist_index_build": _Step(build_index, "hashes", ("whitelist_files",)),
-        "whitelist_payment_check": _Step(
-            partial(check_payments, index_store=store.child("whitelist_index_build")),
-            "results",
-            ("payment_items", "party_info", "whitelist_files"),
-        ),
-        "catalog_desc_fix": _Step(fix_descriptions, "changes", ("sales_catalog",)),
-    }
+def _daily_jobs(store: Store, run_date: date) -> list[list[_Step]]:
+    """The daily jobs in chains. A job needs the ones before it in its chain, and no others."""
+    index = _Step("whitelist_index_build", build_index, "hashes", ("whitelist_files",))
+    payments = _Step(
+        "whitelist_payment_check",
+        partial(check_payments, index_store=store.child(index.name)),
+        "results",
+        ("payment_items", "party_info", "whitelist_files"),
+    )
+    registry = _Step(
+        "registry_sync",
+        partial(sync_registry, run_time=datetime.combine(run_date, time(), UTC)),
+        "changes",
+        ("party_info", "party_properties", "tool_files", "registry_calls"),
+    )
+    return [
+        [index, payments],
+        [registry],
+        [_Step("rates_export", export_rates, "csv", ("rate_tables",))],
+        [_Step("tax_number_report", report_tax_numbers, "report", ("party_info",))],
+        [_Step("catalog_desc_fix", fix_descriptions, "changes", ("sales_catalog",))],
+    ]
 
 
 def run_night(
@@ -64,30 +71,33 @@ def run_night(
 ) -> None:
     """Run the daily jobs, or the named ones, that have not finished for this date yet.
 
-    Each job publishes into the subfolder of its name and then gets its row in ``ledger``. A
-    failing job publishes nothing and ends the night; starting it again continues there.
+    Each job publishes into the subfolder of its name and then gets its row in ``ledger``. A job
+    that fails publishes nothing and fails the night, once the jobs that do not need it are done.
     """
-    steps = _night(store, run_date)
-    if unknown := set(jobs or ()) - set(steps):
-        raise ValueError(f"unknown jobs {sorted(unknown)}; there are {list(steps)}")
-    steps = {name: step for name, step in steps.items() if jobs is None or name in jobs}
-    tables.check(*{table: None for step in steps.values() for table in step.inputs})
-
+    chains = _daily_jobs(store, run_date)
+    names = [step.name for chain in chains for step in chain]
+    if unknown := set(jobs or ()) - set(names):
+        raise ValueError(f"unknown jobs {sorted(unknown)}; there are {names}")
     night = f"finished on {run_date}"
-    for name, step in steps.items():
-        finished = store.mark(night) or []
-        if name in finished:
-            log.info("%s has already finished for %s", name, run_date)
-            continue
-        output = store.child(name)
-        step.run(tables, output)
-        entry = output.read(step.result).select(
-            F.lit(name).alias("job_name"),
-            F.lit(run_date).alias("run_date"),
-            F.count("*").alias("output_rows"),
-            F.lit("DONE").alias("job_state"),
-        )
-        with store.transaction() as transaction:
-            transaction.append("ledger", entry)
-            transaction.set_mark(night, [*finished, name])
-        log.info("%s finished for %s", name, run_date)
+    pending = set(names if jobs is None else jobs) - set(store.mark(night) or ())
+    chains = [[step for step in chain if step.name in pending] for chain in chains]
+    tables.check(*sorted({table for chain in chains for step in chain for table in step.inputs}))
+
+    ledger_lock = Lock()
+
+    def run_chain(chain: list[_Step]) -> None:
+        for step in chain:
+            output = store.child(step.name)
+            step.run(tables, output)
+            entry = output.read(step.result).select(
+                F.lit(step.name).alias("job_name"),
+                F.lit(run_date).alias("run_date"),
+                F.count("*").alias("output_rows"),
+                F.lit("DONE").alias("job_state"),
+            )
+            with ledger_lock, store.transaction() as transaction:
+                transaction.append("ledger", entry)
+                transaction.set_mark(night, [*(store.mark(night) or ()), step.name])
+            log.info("%s finished for %s", step.name, run_date)
+
+    side_by_side(tables.spark, *(partial(run_chain, chain) for chain in chains))

@@ -57,6 +57,23 @@ def tax_id_mismatches(items: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
+def shared_accounts(items: DataFrame) -> DataFrame:
+    """The accounts that are paid under more than one tax id: a factor, a typo or a fraud."""
+    return (
+        with_numbers(items)
+        .where("nip IS NOT NULL AND account IS NOT NULL")
+        .groupBy("account", "nip")
+        .agg(F.count("*").alias("items"), F.max("check_date").alias("last_date"))
+        .groupBy("account")
+        .agg(
+            F.count("*").alias("tax_ids"),
+            F.sum("items").alias("item_count"),
+            F.max("last_date").alias("last_date"),
+        )
+        .where("tax_ids > 1")
+    )
+
+
 def account_estimates(items: DataFrame) -> DataFrame:
     """Items and estimated distinct accounts per day and company, and per day over all companies.
 

@@ -22,6 +22,11 @@ def payment_tax_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.tax_id_mismatches(tables["payment_items"], tables["party_info"])
 
 
+def payment_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank accounts that receive payments for several tax ids."""
+    return items.shared_accounts(Tables(spark, data_dir)["payment_items"])
+
+
 def payment_account_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accounts a check run will have to hash, per day and company."""
     return items.account_estimates(Tables(spark, data_dir)["payment_items"])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators.batches import split_by_range
-from clerkwork.operators.scratch import materialize, materialize_all
+from clerkwork.operators.concurrency import side_by_side
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.registry import cache, replies, sync
 from clerkwork.plans.registry.cache import CACHE_DAYS
 from clerkwork.sinks.store import Store
@@ -93,10 +94,13 @@ def sync_registry(
     if store.has("found_numbers"):
         properties = sync.fill_properties(properties, store.read("found_numbers"))
 
-    parsed, gaps = materialize_all(
-        replies.parse_calls(tables["registry_calls"]), sync.gaps(tables["party_info"], properties)
+    parsed, gaps, entries = side_by_side(
+        tables.spark,
+        lambda: materialize(replies.parse_calls(tables["registry_calls"])),
+        lambda: materialize(sync.gaps(tables["party_info"], properties)),
+        lambda: open_cache(tables, store),
     )
-    routed = cache.route(sync.candidates(gaps), open_cache(tables, store), fresh)
+    routed = cache.route(sync.candidates(gaps), entries, fresh)
     resolved = materialize(sync.resolve(routed, replies.lookup_results(parsed)))
     with store.transaction() as transaction:
         transaction.replace("changes", sync.property_changes(gaps, resolved))

@@ -70,6 +70,12 @@ def registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("changes").drop("attr")
 
 
+def registry_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute string with which the ERP creates each number that a sync finds."""
+    store = run_fresh(jobs.sync_registry, spark, data_dir, run_time=RUN_TIME)
+    return store.read("changes").select(*sync.PROPERTY_KEY, "attr")
+
+
 def registry_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that a sync would report, without writing anything."""
     tables = Tables(spark, data_dir)

@@ -70,17 +70,20 @@ def parse_rule_lines(tool_files: DataFrame) -> DataFrame:
 
 
 def rules_of(tool_files: DataFrame) -> DataFrame:
+    return accepted_rules(parse_rule_lines(tool_files))
+
+
+def accepted_rules(lines: DataFrame) -> DataFrame:
     """The first well-formed rule of each device."""
-    rules = parse_rule_lines(tool_files).where("problem IS NULL")
-    keyed = rules.selectExpr(
+    keyed = lines.where("problem IS NULL").selectExpr(
         "upper(device_key) AS device", "upper(object_id) AS machine", "line_id", *RULE_COLUMNS
     )
     return first_per_key(keyed, ["device"], ["line_id"])
 
 
-def refused_rules(tool_files: DataFrame, rules: DataFrame) -> DataFrame:
+def refused_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """The rule lines that are malformed or repeat a device, with their ``verdict``."""
-    refused = parse_rule_lines(tool_files).join(rules, "line_id", "anti")
+    refused = lines.join(rules, "line_id", "anti")
     return refused.selectExpr("line_id", "coalesce(problem, 'DUPLICATE') AS verdict", "line_text")
 
 
@@ -110,49 +113,37 @@ def saved_states(tool_files: DataFrame) -> DataFrame:
     return latest.withColumn("last_taken", F.lit(None).cast(LAST_TAKEN))
 
 
-def restore(rules: DataFrame, states: DataFrame) -> DataFrame:
-    """Each rule with its state, and that state's ``origin``.
+def migrate(states: DataFrame, rules: DataFrame) -> DataFrame:
+    """The states under their devices' keys, with their ``origin``.
 
-    Old files key a state by the machine alone. Such a LEGACY entry goes to the machine's first
-    rule that has no entry of its OWN; the other rules start NEW.
+    Old files key a state by the machine alone. Such a LEGACY entry moves to the machine's first
+    rule that has no entry of its OWN. Entries that no rule claims stay as they are.
     """
-    state = F.struct(*STATE_COLUMNS, "last_taken")
-    own = states.select(F.col("state_key").alias("device"), state.alias("own"))
-    legacy = states.select(F.col("state_key").alias("machine"), state.alias("legacy"))
-    rules_with_own = rules.join(own, "device", "left")
+    keyed_rules = rules.selectExpr("device AS state_key", "machine", "line_id")
     heirs = (
-        rules_with_own.where("own IS NULL")
+        keyed_rules.join(states, "state_key", "anti")
         .groupBy("machine")
-        .agg(F.min("line_id").alias("line_id"))
-        .join(legacy, "machine")
-        .drop("machine")
+        .agg(F.min_by("state_key", "line_id").alias("heir"))
+        .withColumnRenamed("machine", "state_key")
+        .join(keyed_rules.selectExpr("state_key", "true AS has_owner"), "state_key", "left")
     )
-    found = rules_with_own.join(heirs, "line_id", "left")
-    origin = F.when(F.isnotnull("own"), "OWN").when(F.isnotnull("legacy"), "LEGACY")
-    found = found.select(
-        *rules.columns,
-        origin.otherwise("NEW").alias("origin"),
-        F.coalesce("own", "legacy").alias("state"),
+    claims = "stack(2, 'LEGACY', heir, 'OWN', if(heir IS NULL OR has_owner, state_key, NULL))"
+    return (
+        states.join(heirs, "state_key", "left")
+        .selectExpr(f"{claims} AS (origin, state_key)", *STATE_COLUMNS, "last_taken")
+        .where("state_key IS NOT NULL")
     )
-    return _fresh_where_missing(found.select("*", "state.*").drop("state"))
 
 
-def with_own_state(rules: DataFrame, states: DataFrame) -> DataFrame:
-    """Like ``restore``, for states that have been through ``migrate``."""
-    keyed = states.withColumnRenamed("state_key", "device")
-    return _fresh_where_missing(rules.join(keyed, "device", "left"))
+def with_state(rules: DataFrame, migrated: DataFrame) -> DataFrame:
+    """Each rule with its state; one that has none starts NEW."""
+    found = rules.join(migrated.withColumnRenamed("state_key", "device"), "device", "left")
+    return found.fillna({"origin": "NEW", "retry_qty": 0, "alert_open": False})
 
 
-def _fresh_where_missing(devices: DataFrame) -> DataFrame:
-    return devices.fillna({"retry_qty": 0, "alert_open": False})
-
-
-def migrate(states: DataFrame, restored: DataFrame) -> DataFrame:
-    """The states with each inherited entry under its device's key. Unclaimed ones stay."""
-    claimed = restored.where("origin <> 'NEW'")
-    old_keys = claimed.selectExpr("if(origin = 'OWN', device, machine) AS state_key")
-    moved = claimed.withColumnRenamed("device", "state_key").select(*states.columns)
-    return moved.unionByName(states.join(old_keys, "state_key", "anti"))
+def restore(rules: DataFrame, states: DataFrame) -> DataFrame:
+    """Each rule with the state that the ``saved_states`` give it."""
+    return with_state(rules, migrate(states, rules))
 
 
 def state_file_lines(states: DataFrame) -> DataFrame:

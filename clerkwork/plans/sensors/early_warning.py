@@ -99,6 +99,7 @@ def quality(scored: DataFrame) -> DataFrame:
     histogram = scored.groupBy(F.round(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.count_if("fault_ahead").alias("faults"), F.count_if(~F.col("fault_ahead")).alias("calm")
     )
+    # The histogram has a fixed number of rows, so one window can hold it.
     calm_below = F.sum("calm").over(Window.orderBy("step")) - F.col("calm") / 2
     return histogram.withColumn("calm_below", calm_below).selectExpr(
         "sum(faults) AS faults_ahead",

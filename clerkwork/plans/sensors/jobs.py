@@ -2,78 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.times import utc_day
+from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.sensors import devices, early_warning, faults, ranges, readings
 from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
 from clerkwork.plans.sensors.faults import ReportSettings
-from clerkwork.plans.sensors.readings import POLL_ORDER
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.tables import Tables
 
 
-def _write_rules(transaction: Transaction, tool_files: DataFrame) -> DataFrame:
-    transaction.replace("rules", devices.rules_of(tool_files))
-    rules = transaction.read("rules")
-    transaction.replace("refused_rules", devices.refused_rules(tool_files, rules))
-    return rules
-
-
 def load_rules(tables: Tables, store: Store) -> None:
     """Validate the device files. Replaces ``rules`` and ``refused_rules``."""
+    lines = devices.parse_rule_lines(tables["tool_files"])
     with store.transaction() as transaction:
-        _write_rules(transaction, tables["tool_files"])
+        transaction.replace("rules", devices.accepted_rules(lines))
+        rules = transaction.read("rules")
+        transaction.replace("refused_rules", devices.refused_rules(lines, rules))
 
 
 def load_devices(tables: Tables, store: Store) -> None:
-    """Load the rules, and give each its state: the store's, or at first that of the state files.
+    """Load the rules, and key the state by them: the store's, or at first that of the state files.
 
-    Replaces ``rules``, ``refused_rules``, ``skipped_state_lines``, ``previous_state``,
-    ``restored`` (each rule with its state) and ``state``, in which old keys are migrated.
+    Replaces ``rules``, ``refused_rules``, ``skipped_state_lines`` and ``state``.
     """
-    lines = tables["tool_files"]
-    states = store.read("state") if store.has("state") else devices.saved_states(lines)
+    tool_files = tables["tool_files"]
+    lines = devices.parse_rule_lines(tool_files)
     with store.transaction() as transaction:
-        transaction.replace("previous_state", states)
-        transaction.replace("skipped_state_lines", devices.skipped_state_lines(lines))
-        rules, states = _write_rules(transaction, lines), transaction.read("previous_state")
-        transaction.replace("restored", devices.restore(rules, states))
-        transaction.replace("state", devices.migrate(states, transaction.read("restored")))
-
-
-def _run_over(
-    source: Store | Transaction, polls: DataFrame, policy: AlertPolicy, order: Sequence[str]
-) -> WatcherRun:
-    watched = devices.with_own_state(source.read("rules"), source.read("state"))
-    return WatcherRun.over(polls, watched, policy, order)
-
-
-def advance(
-    transaction: Transaction,
-    polls: DataFrame,
-    policy: AlertPolicy,
-    settings: ReportSettings,
-    order: Sequence[str] = POLL_ORDER,
-) -> WatcherRun:
-    """Take readings into a store that has loaded its devices.
-
-    Appends to ``fault_reports`` and ``set_aside`` and upserts ``state``. As these change in one
-    commit, a report is neither lost nor raised twice.
+        transaction.replace("rules", devices.accepted_rules(lines))
+        transaction.replace("skipped_state_lines", devices.skipped_state_lines(tool_files))
+        states = store.read("state") if store.has("state") else devices.saved_states(tool_files)
+        rules = transaction.read("rules")
+        transaction.replace("state", devices.migrate(states, rules))
+        transaction.replace("refused_rules", devices.refused_rules(lines, rules))
+
+
+def watched_devices(store: Store) -> DataFrame:
+    """The rules with their current state, from a store that has loaded its devices."""
+    return devices.with_state(store.read("rules"), store.read("state"))
+
+
+def record(transaction: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
+    """Append a run's ``fault_reports``, and upsert its ``state`` and what it has ``set_aside``.
+
+    As these change in one commit, a report is neither lost nor raised twice.
     """
-    run = _run_over(transaction, polls, policy, order)
-    state = run.activity.selectExpr("device AS state_key", *STATE_COLUMNS, "last_taken")
-    transaction.upsert("state", state, ["state_key"])
-    transaction.append("set_aside", run.set_aside)
+    columns = ["'OWN' AS origin", "device AS state_key", *STATE_COLUMNS, "last_taken"]
+    transaction.upsert("state", run.activity.selectExpr(*columns), ["state_key"])
+    transaction.upsert("set_aside", run.set_aside, ["reading_id"])
     reports = faults.fault_reports(run.alerts, transaction.read("rules"), settings)
     transaction.append("fault_reports", reports)
-    return run
 
 
 def watch_sensors(
@@ -85,15 +69,23 @@ def watch_sensors(
 ) -> None:
     """Raise fault reports from the readings that the saved state has not seen yet.
 
+    Keeps ``fault_reports``, ``state`` and ``set_aside``, besides the tables of ``load_devices``.
     A dry run writes the reports it would raise to ``preview`` and does not advance the state.
     """
-    load_devices(tables, store)
+    polls = tables["sensor_readings"]
+    _, (last_arrival,) = side_by_side(
+        tables.spark,
+        lambda: load_devices(tables, store),
+        lambda: polls.agg(F.unix_micros(F.max("received_at"))).first(),
+    )
+    seen_until = store.mark("seen_until")
+    run = WatcherRun.over(polls, watched_devices(store), policy, seen_until=seen_until)
     if dry_run:
-        run = _run_over(store, tables["sensor_readings"], policy, POLL_ORDER)
         store.publish(preview=faults.fault_reports(run.alerts, store.read("rules"), settings))
         return
     with store.transaction() as transaction:
-        advance(transaction, tables["sensor_readings"], policy, settings)
+        record(transaction, run, settings)
+        transaction.set_mark("seen_until", last_arrival)
 
 
 def watch_day_by_day(
@@ -115,8 +107,9 @@ def watch_day_by_day(
             continue
         start = datetime.combine(day, time(), UTC)
         in_day = (F.col("polled_at") >= start) & (F.col("polled_at") < start + timedelta(days=1))
+        run = WatcherRun.over(polls.where(in_day), watched_devices(store), policy)
         with store.transaction() as transaction:
-            run = advance(transaction, polls.where(in_day), policy, settings)
+            record(transaction, run, settings)
             counts = run.activity.join(transaction.read("rules"), "device").select(
                 F.lit(day).alias("run_date"), "device_key", "readings", "alerts", *STATE_COLUMNS
             )

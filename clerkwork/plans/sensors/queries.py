@@ -40,7 +40,7 @@ def device_rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each device starts from, and whether it is its own, inherited or new."""
-    restored = run_fresh(jobs.load_devices, spark, data_dir).read("restored")
+    restored = jobs.watched_devices(run_fresh(jobs.load_devices, spark, data_dir))
     return restored.select("device_key", "origin", *STATE_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def alert_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that the watcher saves after all readings."""
     store = run_fresh(jobs.watch_sensors, spark, data_dir)
     jobs.export_state(store)
-    return store.read("state").drop("last_taken")
+    return store.read("state").select("state_key", *STATE_COLUMNS)
 
 
 def alert_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clerkwork.plans.sensors import readings
 
 # A quantile's rank is off by at most one in this many.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 5_000
 FEWEST_READINGS = 50
 USUAL_DEVIATIONS = 5.0
 # How many standard deviations a normal distribution's outer deciles are from its median.

@@ -19,6 +19,11 @@ def tax_number_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fresh(jobs.report_tax_numbers, spark, data_dir).read("report")
 
 
+def tax_number_report_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax number report under the published checks for Italy and Belgium."""
+    return run_fresh(jobs.report_tax_numbers, spark, data_dir, rule_set="standard").read("report")
+
+
 def pl_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polish firms with a defective tax number."""
     return run_fresh(jobs.report_national_tax_numbers, spark, data_dir, country="PL").read("report")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions import accounts
 from clerkwork.functions.attributes import attribute_string
-from clerkwork.operators.joins import across_all_cores, lookup_join
+from clerkwork.operators.joins import across_all_cores, lookup_join, probe_join
 from clerkwork.operators.rows import computed_once, first_per_key, union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.whitelist.lists import Index
@@ -75,11 +75,9 @@ def _look_up(probes: DataFrame, index: Index) -> DataFrame:
     entries = index.hashes.selectExpr(
         "list_date AS check_date", "entry_hash AS probe_hash", "true AS listed"
     )
-    return (
-        with_probe_hash(probes, index.days, "probed")
-        .join(entries, ["check_date", "probe_hash"], "left")
-        .withColumn("listed", F.isnotnull("listed") & (F.col("probed") != _NO_ACCOUNT))
-    )
+    hashed = with_probe_hash(probes, index.days, "probed")
+    found = probe_join(hashed, entries, ["check_date", "probe_hash"])
+    return found.withColumn("listed", F.isnotnull("listed") & (F.col("probed") != _NO_ACCOUNT))
 
 
 def account_verdicts(items: DataFrame, index: Index) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators import bloom
+from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import apply_changes
 from clerkwork.operators.scratch import materialize, materialize_all
@@ -82,10 +83,19 @@ def _update_index(
         transaction.set_mark(_READY_DAYS, wanted)
 
 
-def index_for(items: DataFrame, tables: Tables, index_store: Store) -> Index:
-    """The stored index for the items' days, built first where it is not ready."""
-    days = [day for (day,) in items.select("check_date").distinct().collect()]
-    return build_index(tables, index_store, days).on(days)
+def items_and_stored_index(
+    items: DataFrame, tables: Tables, index_store: Store
+) -> tuple[DataFrame, Index]:
+    """The items with their readiness, and the index of their days, built where it is not ready."""
+
+    def prepare_items() -> DataFrame:
+        return materialize(with_readiness(items, tables["party_info"]))
+
+    def prepare_index() -> Index:
+        days = [day for (day,) in items.select("check_date").distinct().collect()]
+        return build_index(tables, index_store, days).on(days)
+
+    return tuple(side_by_side(tables.spark, prepare_items, prepare_index))
 
 
 def items_and_index(tables: Tables) -> tuple[DataFrame, Index]:
@@ -116,8 +126,7 @@ def check_payments(
     if company is not None:
         items = items.where((F.col("company") == company) & (F.col("proposal_id") == proposal_id))
 
-    index = index_for(items, tables, index_store or store.child("index"))
-    items = materialize(with_readiness(items, tables["party_info"]))
+    items, index = items_and_stored_index(items, tables, index_store or store.child("index"))
     skipped = items.where("readiness = 'NO_TAX_ID'")
     with store.transaction() as transaction:
         transaction.replace("skipped", skipped.select("objid", "company", "proposal_id"))

@@ -19,27 +19,32 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clerkwork.operators.rows import last_per_key
-from clerkwork.operators.scratch import scratch_folder
+from clerkwork.operators.scratch import materialize, scratch_folder
 from clerkwork.sinks.filesystem import FileSystem
 
-# An upsert writes only its own rows; at this many parts it first merges the stored ones.
-MAX_UPSERT_PARTS = 8
+PARTS_PER_MERGE = 8
 PARALLEL_WRITES = 4
 
 _PART = "part"
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Table:
     schema: dict
-    parts: list[str]
-    key: list[str]
-    file_format: str
-    options: dict[str, str]
+    key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    file_format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    parts: list[str] = field(default_factory=list)
+    writes: int = 0
+
+    def writer(self, frame: DataFrame) -> DataFrameWriter:
+        writer = frame.write.format(self.file_format).options(**self.options)
+        return writer.partitionBy(*self.partition_by)
 
 
 @dataclass
@@ -155,7 +160,8 @@ class Transaction:
         file_format: str = "parquet",
         **options: str,
     ) -> None:
-        self._write(name, frame, [], [], partition_by, file_format, options)
+        schema = frame.schema.jsonValue()
+        self._add_part(name, frame, _Table(schema, [], list(partition_by), file_format, options))
 
     def append(
         self,
@@ -164,7 +170,10 @@ class Transaction:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        self._write(name, frame, self._parts(name), [], partition_by, file_format, {})
+        if self.has(name):
+            self._add_part(name, frame, self._compacted(name))
+        else:
+            self.replace(name, frame, partition_by, file_format)
 
     def append_new(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not have yet."""
@@ -174,11 +183,8 @@ class Transaction:
 
     def upsert(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
         """Add the rows, one per key; each takes the place of a stored row with its key."""
-        parts = self._parts(name)
-        if len(parts) >= MAX_UPSERT_PARTS:
-            parts = [_new_part(self._draft.number - 1)]
-            self.read(name).write.parquet(self._store._folder(name, parts[0]))
-        self._write(name, frame, parts, list(key), (), "parquet", {})
+        table = self._compacted(name) if self.has(name) else _Table(frame.schema.jsonValue())
+        self._add_part(name, frame, replace(table, key=list(key)))
 
     def merge(
         self,
@@ -193,8 +199,8 @@ class Transaction:
         """
         rows = fold(frame)
         if self.has(name):
-            stored = self.read(name).join(rows.select(*key), list(key), "semi")
-            rows = fold(rows.unionByName(stored))
+            rows = materialize(rows)
+            rows = fold(rows.unionByName(self.read(name).join(rows, list(key), "semi")))
         self.upsert(name, rows, key)
 
     def has(self, name: str) -> bool:
@@ -219,27 +225,32 @@ class Transaction:
         for write in self._writes.values():
             write.result()
 
-    def _parts(self, name: str) -> list[str]:
-        return self._draft.tables[name].parts if self.has(name) else []
-
-    def _write(
-        self,
-        name: str,
-        frame: DataFrame,
-        kept_parts: list[str],
-        key: list[str],
-        partition_by: Sequence[str],
-        file_format: str,
-        options: dict[str, str],
-    ) -> None:
+    def _add_part(self, name: str, frame: DataFrame, table: _Table) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is already written in this transaction")
-        part = _new_part(self._draft.number)
-        schema = self._draft.tables[name].schema if kept_parts else frame.schema.jsonValue()
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(schema)}
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
         if dict(frame.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, not {dict(frame.dtypes)}")
-        self._draft.tables[name] = _Table(schema, [*kept_parts, part], key, file_format, options)
-        writer = frame.write.format(file_format).options(**options).partitionBy(*partition_by)
-        save = inheritable_thread_target(frame.sparkSession)(writer.save)
+        part = _new_part(self._draft.number)
+        self._draft.tables[name] = replace(
+            table, parts=[*table.parts, part], writes=table.writes + 1
+        )
+        save = inheritable_thread_target(frame.sparkSession)(table.writer(frame).save)
         self._writes[name] = self._pool.submit(save, self._store._folder(name, part))
+
+    def _compacted(self, name: str) -> _Table:
+        """The table, with its newest parts merged whenever enough of like size have piled up.
+
+        Parts merge as digits carry, so a long-running stream has logarithmically many parts and
+        rewrites each row logarithmically often. Exported files are left as they are.
+        """
+        table = self._draft.tables[name]
+        carries = 0
+        while table.writes % PARTS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        if not carries or table.file_format != "parquet":
+            return table
+        count, merged = carries * (PARTS_PER_MERGE - 1) + 1, _new_part(self._draft.number - 1)
+        newest = self._store._read(name, replace(table, parts=table.parts[-count:]))
+        table.writer(newest).save(self._store._folder(name, merged))
+        return replace(table, parts=[*table.parts[:-count], merged])

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.operators.rows import union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, numbered, running_count, running_last
 from clerkwork.sinks.filesystem import FileSystem
 from clerkwork.sources.schemas import HASH_ROUNDS, HEADER, SCHEMAS
 
+FILE_KINDS = ("devices", "states", "cache", "invoice_status", "lists")
 ENTRIES_PER_DOCUMENT = 1_000
 
 _PLACE = ["block", "place_in_block"]
 
 
+def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The input tables that files make up, given a path for some of the ``FILE_KINDS``."""
+    tables = {}
+    if lines := [read_tool_files(spark, kind, paths[kind]) for kind in paths if kind != "lists"]:
+        tables["tool_files"] = union_all(lines)
+    if "lists" in paths:
+        tables["whitelist_files"] = materialize(read_account_lists(spark, paths["lists"]))
+    return tables
+
+
 def _pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The files' lines, or other pieces, with columns that sort them as they stand in the file."""
     pieces = spark.read.text(path, lineSep=separator).selectExpr(

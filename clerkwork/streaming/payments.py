@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.operators.scratch import materialize
-from clerkwork.plans.payments.items import with_readiness
 from clerkwork.plans.whitelist.checks import item_verdicts
-from clerkwork.plans.whitelist.jobs import RESULT_COLUMNS, index_for
+from clerkwork.plans.whitelist.jobs import RESULT_COLUMNS, items_and_stored_index
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.feeds import Feed, consume
@@ -24,8 +22,7 @@ def stream_checks(
     index_store = index_store or store.child("index")
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        items = materialize(with_readiness(batch, tables["party_info"]))
-        verdicts = item_verdicts(items, index_for(items, tables, index_store))
+        verdicts = item_verdicts(*items_and_stored_index(batch, tables, index_store))
         transaction.upsert("results", verdicts.select(*RESULT_COLUMNS), ["objid"])
 
     return consume(feed, "payment_items", store, take)

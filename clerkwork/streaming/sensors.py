@@ -10,7 +10,7 @@ from clerkwork.functions.documents import http_ok
 from clerkwork.functions.times import seconds_between, utc_day, utc_hour
 from clerkwork.operators.rows import union_all
 from clerkwork.plans.sensors import jobs, readings
-from clerkwork.plans.sensors.alerts import AlertPolicy
+from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
 from clerkwork.plans.sensors.faults import ReportSettings
 from clerkwork.plans.sensors.readings import ARRIVAL_ORDER, POLL_ORDER
 from clerkwork.sinks.store import Store, Transaction
@@ -38,7 +38,8 @@ def stream_alerts(
         jobs.load_devices(tables, store)
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        jobs.advance(transaction, batch, policy, settings, ARRIVAL_ORDER)
+        run = WatcherRun.over(batch, jobs.watched_devices(store), policy, ARRIVAL_ORDER)
+        jobs.record(transaction, run, settings)
 
     return consume(feed, "sensor_readings", store, take)
 

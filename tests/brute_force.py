@@ -13,7 +13,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from clerkwork.plans.orders.drafts import TEMPLATES
-from tests.support import stated_rows, stored_rows
+from tests.support import attr, stated_rows, stored_rows
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -85,8 +85,8 @@ def whitelist_write_back(data_dir: str) -> list[tuple]:
     for item in checked_payments(data_dir):
         if (verdict := item["verdict"]) != "NO_LIST":
             evidence = f"{item['check_date']}|{item['used_hash']}"
-            attr = f"CF$_BIALALISTADATA\x1f{evidence}\x1eCF$_BIALALISTAODP\x1f{verdict}\x1e"
-            rows.append((item["objid"], item["objversion"], verdict, evidence, attr))
+            change = f"CF$_BIALALISTADATA\x1f{evidence}\x1eCF$_BIALALISTAODP\x1f{verdict}\x1e"
+            rows.append((item["objid"], item["objversion"], verdict, evidence, change))
     return rows
 
 
@@ -282,6 +282,14 @@ def registry_sync(data_dir: str) -> list[tuple]:
     return rows
 
 
+def registry_write_back(data_dir: str) -> list[tuple]:
+    rows = []
+    for company, kind, party_id, code, value, *_ in registry_sync(data_dir):
+        fields = {"COMPANY": company, "IDENTITY": party_id, "PARTY_TYPE": kind}
+        rows.append((company, kind, party_id, code, attr(**fields, CODE=code, VALUE=value)))
+    return rows
+
+
 def registry_sync_summary(data_dir: str) -> list[tuple]:
     answers = _answers(data_dir).values()
     asked = Counter(answer and answer["status"] for route, answer in answers if route != "CACHED")

@@ -12,6 +12,7 @@ from clerkwork.plans.sensors import alerts, devices, faults, jobs
 from clerkwork.plans.sensors.alerts import AlertPolicy
 from clerkwork.plans.sensors.queries import LEARNING_CUTOFF
 from clerkwork.sources.files import read_tool_files
+from tests.brute_force import pick, stated
 from tests.support import assert_rows, crash_at_commit, stated_rows, tables_of, utc
 from tests.tolerances import area_under_roc
 
@@ -74,7 +75,7 @@ def test_sliced_devices_alert_as_if_watched_reading_by_reading(strained_spark, t
     jobs.watch_sensors(tables, store, policy)
     raised = [row[:1] for row in trace if row[-1] == "ALERT"]
     assert_rows(store.read("fault_reports").select("reading_id"), raised)
-    assert_rows(store.read("state").drop("last_taken"), final)
+    assert_rows(store.read("state").drop("origin", "last_taken"), final)
 
 
 def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, odd_data):
@@ -86,8 +87,6 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
     early = tables["sensor_readings"].where(F.col("polled_at") < utc("2025-10-25 06:00"))
     jobs.watch_sensors(Tables(spark, odd_data, sensor_readings=early), store)
     jobs.queue_fault_reports(store)
-    reasons = store.read("set_aside").select("outcome").distinct()
-    assert_rows(reasons, [("NO_RULE",), ("FAILED",), ("UNREADABLE",)])
     with pytest.raises(InterruptedError), crash_at_commit(2):
         jobs.watch_sensors(tables, store)
     jobs.watch_sensors(tables, store)
@@ -95,6 +94,9 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
 
     assert_rows(store.read("fault_reports").drop("polled_at"), expected)
     assert_rows(store.read("outbox"), stated_rows("fault_report_payloads", odd_data))
+    unusable = [row for row in stated("reading_evaluate", odd_data) if row["reading_value"] is None]
+    set_aside = store.read("set_aside").select("reading_id", "outcome")
+    assert_rows(set_aside, pick(unusable, "reading_id", "outcome"))
     assert_rows(store.read("skipped_state_lines").select("line_text"), [("short,1",)])
 
     jobs.export_state(store)

@@ -350,7 +350,7 @@ def _erp_rows(rng: Random) -> list[dict]:
     text = ["x;y\r\n\tz", " padded ", "ż", None]
     flag = ["TRUE", "FALSE", None]
     number = ["1", "2", "02", "10", "1.0", "x", None]
-    users = ["ann", "ANN", "bob", "cy", "di", "ed", "flo", "gus", None]
+    users = ["ann", "ANN", "bob", "cy", "di", "ed", "flo", "hal", None]
     roles = [f"R{n}" for n in range(9)] + [None]
     unit = {"LU": name, "USED_DB": flag, "PUBLISHED_DB": flag}
     typed = {"LU": name, "LU_TYPE": ["CUSTOM_FIELD", "INFO_CARD", "CUSTOM_LU", None], "PO_ID": name}

@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clerkwork import Tables, cli
+from clerkwork.plans.tax import validation
 from tests.brute_force import stated
-from tests.support import assert_rows, crash_at_commit, stated_rows
+from tests.support import assert_rows, stated_rows
 
 
 @pytest.fixture
@@ -37,6 +39,14 @@ def test_grouped_settings_reach_the_job(run, store, small_data):
     assert store.read("preview").count() > len(stated("sensor_alerts", small_data))
 
 
+def test_rules_and_state_can_come_from_text_files(run, store, tmp_path):
+    (tmp_path / "rules.csv").write_text("Door,M1,S1,http://a.example,BINARY,1\n")
+    (tmp_path / "state.csv").write_text("M1,0,3,0\n")
+    files = [f"devices={tmp_path}/rules.csv", f"states={tmp_path}/state.csv"]
+    assert run("load-devices", "--files", *files) == 0
+    assert_rows(store.read("state").drop("last_taken"), [("LEGACY", "M1::DOOR", 0.0, 3, False)])
+
+
 def test_a_stream_takes_what_is_there_and_ends(spark, store, small_data, tmp_path):
     Tables(spark, small_data)["tool_files"].write.parquet(str(tmp_path / "feed"))
     options = ["--folder", str(tmp_path / "feed"), "--output", store.root]
@@ -54,12 +64,14 @@ def test_bad_arguments_and_inputs_are_refused_before_any_write(run, store, tmp_p
     assert not Path(store.root).exists()
 
 
-def test_a_failed_night_continues_where_it_stopped(run, store, small_data):
+def test_a_failed_night_continues_where_it_stopped(run, store, small_data, monkeypatch):
     names = ["rates_export", "tax_number_report", "catalog_desc_fix"]
     night = ["nightly", "--run-date", "2025-10-27", "--jobs", *names]
-    with crash_at_commit(3):
+    with monkeypatch.context() as patch:
+        failing = F.raise_error("lost").cast("string").alias("party_id")
+        patch.setattr(validation, "report", lambda findings, _rules: findings.select(failing))
         assert run(*night) == cli.FAILED
-    assert_rows(store.read("ledger").select("job_name"), [("rates_export",)])
+    assert_rows(store.read("ledger").select("job_name"), zip(names[::2]))
     assert store.child("tax_number_report").names() == []
     exported = store.child("rates_export").folders("csv")
 

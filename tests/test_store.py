@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clerkwork import Store
 from clerkwork.operators.scratch import materialize, scratch_folder
-from clerkwork.sinks.store import MAX_UPSERT_PARTS
 from tests.support import assert_rows
 
 
@@ -49,16 +48,19 @@ def test_the_later_of_two_overlapping_writers_is_refused(spark, store):
     assert store.mark("writer") == "quick"
 
 
-def test_upserts_keep_the_last_row_per_key_across_a_compaction(spark, store):
-    expected = {}
-    for number in range(MAX_UPSERT_PARTS + 2):
-        rows = {"always": number, f"key{number // 2}": number}
-        expected |= rows
+def test_merging_parts_changes_no_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("clerkwork.sinks.store.PARTS_PER_MERGE", 2)
+    added = []
+    for number in range(11):
+        rows = [("always", number), (f"key{number // 3}", number)]
+        added += rows
         with store.transaction() as transaction:
-            transaction.upsert("table", pairs(spark, *rows.items()), ["key"])
-            assert_rows(transaction.written("table"), rows.items())
-    assert_rows(store.read("table"), expected.items())
-    assert len(store.folders("table")) < MAX_UPSERT_PARTS
+            transaction.upsert("latest", pairs(spark, *rows), ["key"])
+            transaction.append("all", pairs(spark, *rows), ["key"])
+            assert_rows(transaction.written("latest"), rows)
+        assert len(store.folders("latest")) == len(store.folders("all")) == number.bit_count() + 1
+    assert_rows(store.read("latest"), dict(added).items())
+    assert_rows(store.read("all"), added)
 
 
 def test_partitioned_appends_keep_types_and_column_order(spark, store):
