@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import empty_to_null
+from clerkwork.functions.text import empty_to_null, trimmed
 
 # The characters that count as dirt, by kind. Cleaning leaves the page breaks in place.
 LINE_CONTROLS = {"\t": "TAB", "\n": "LF", "\r": "CR"}
@@ -18,11 +21,12 @@ CONTROLS = _LINE + PAGE_BREAKS
 
 
 def contains_any(text: Column, characters: str) -> Column:
-    return text.rlike(f"[{characters}]")
+    """Several byte searches are much faster than one regular expression over these characters."""
+    return reduce(operator.or_, map(text.contains, characters))
 
 
 def has_edge_space(text: Column) -> Column:
-    return text.rlike(r"\A\s|\s\z")
+    return trimmed(text) != text
 
 
 def is_dirty(text: Column) -> Column:

@@ -92,4 +92,5 @@ def _contract_in_tasks(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return links.mapInArrow(contract, links.schema)
+    # Sorted, a task that is run again forms the same chunks and so gives the same stars.
+    return links.sortWithinPartitions("parent", "node").mapInArrow(contract, links.schema)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import broadcast_if_small
 from clerkwork.operators.rows import computed_once
-from clerkwork.operators.scratch import materialize, materialize_counted, materialize_measured
-from clerkwork.operators.skew import SAMPLES_PER_PIECE, Skew
+from clerkwork.operators.scratch import materialize_counted, materialize_measured
+from clerkwork.operators.skew import SAMPLES_PER_PIECE, Skew, min_hot_rows
 
 _SLICE = "_slice"
 _WHOLE_GROUP = 0
@@ -169,7 +169,12 @@ class Sequences:
             .where("weight > 0")
             .drop("_rank", "_inside")
         )
-        return replace(self, _rows=materialize(kept) if self.is_sliced else kept)
+        if self.is_sliced:
+            in_hot_group = F.col(_SLICE) != _WHOLE_GROUP
+            kept, figures = materialize_measured(kept, hot=F.count_if(in_hot_group))
+            if figures["hot"] <= min_hot_rows(kept.sparkSession):
+                return replace(self, _rows=kept.drop(_SLICE), _cuts=None)
+        return replace(self, _rows=kept)
 
     def scan(self, **measures: Running) -> Sequences:
         """Add one column per running value."""

@@ -54,20 +54,22 @@ def _share_of(count: Column, share: Fraction) -> Column:
 
 
 def _rare_tokens_first(sets: DataFrame) -> DataFrame:
+    """The sets with their tokens replaced by sorted codes, which begin with the frequency class."""
     tokens = sets.select("set_id", "block", F.explode("tokens").alias("token"))
-    counts = materialize(tokens.groupBy("block", "token").count())
-    counted = lookup_join(tokens, counts, ["block", "token"], spread_by=["set_id"])
-    return counted.groupBy("set_id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+    code = "shiftleft(bigint(2 * log2(count)), 56) + monotonically_increasing_id() AS code"
+    codes = materialize(tokens.groupBy("block", "token").count().selectExpr("block", "token", code))
+    coded = lookup_join(tokens, codes, ["block", "token"], spread_by=["set_id"])
+    return coded.groupBy("set_id").agg(
+        F.sort_array(F.collect_list("code")).alias("tokens"),
         F.count("*").cast("int").alias("size"),
         # Two sets differ in at least as many tokens as these words differ in bits.
-        F.expr("bit_xor(shiftleft(1L, hash(token) & 63))").alias("bits"),
+        F.expr("bit_xor(shiftleft(1L, hash(code) & 63))").alias("bits"),
     )
 
 
 def _candidates(ordered: DataFrame, wanted: Fraction, crowded: int) -> DataFrame:
     """Distinct id pairs that include every similar pair."""
-    entries = ordered.withColumns({"bucket": F.xxhash64("block"), "skipped": F.lit(0)})
+    entries = ordered.withColumns({"bucket": F.lit(0), "skipped": F.lit(0)})
     settled = []
     for depth in range(1, MAX_BUCKET_TOKENS + 1):
         entries = _split_by_next_token(entries, depth, wanted)

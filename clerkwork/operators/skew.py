@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot if it has more than one core's share of the rows, within these limits.
@@ -20,6 +20,10 @@ SAMPLES_PER_PIECE = 16
 MAX_PIECES = 200_000
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
+
 @dataclass(frozen=True)
 class Skew:
     piece_rows: int
@@ -30,7 +34,7 @@ class Skew:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Skew | None:
         """Estimate the keys' sizes from a sample. None if no key is hot."""
         spark = rows.sparkSession
-        least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        least = min_hot_rows(spark)
         most = int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
         fraction = min(1.0, 4 * PIECES_PER_SHARE * SAMPLES_PER_PIECE / least)
         sample = rows.select(*keys).sample(fraction, seed=0)

@@ -26,13 +26,15 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear with all its content at once. Never replaces a file."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)

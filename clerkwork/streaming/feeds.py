@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.operators.batches import split_by_range
+from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.scratch import scratch_folder
+from clerkwork.sinks.filesystem import FileSystem
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.schemas import SCHEMAS
 
 BACKFILL_BATCHES = 3
+FEWEST_ROWS_PER_FILE = 20_000
 
 _LAST_BATCH = "last_batch"
 
@@ -67,7 +71,16 @@ def backfill(
     The job stops after each batch and resumes from its checkpoint. That keeps the batches in
     order and whole, which files' modification times alone would not.
     """
-    feed = Feed(scratch_folder(rows.sparkSession))
-    for batch in split_by_range(rows, F.col(arrival), batches):
-        batch.write.mode("append").parquet(feed.folder)
-        start(feed).awaitTermination()
+    spark = rows.sparkSession
+    root = scratch_folder(spark)
+    parts = split_by_range(rows, F.col(arrival), batches)
+    # A table that is stored by arrival would otherwise give each batch only a few large files.
+    file_count = len(parts) * spark.sparkContext.defaultParallelism
+    rows_per_file = max(rows.count() // file_count, FEWEST_ROWS_PER_FILE)
+    writers = (part.write.option("maxRecordsPerFile", rows_per_file) for part in parts)
+    side_by_side(spark, *(partial(w.parquet, f"{root}/held-{n}") for n, w in enumerate(writers)))
+
+    files = FileSystem(spark, root)
+    for number in range(len(parts)):
+        files.move(f"{root}/held-{number}", f"{root}/arrived-{number}")
+        start(Feed(f"{root}/arrived-*")).awaitTermination()
