@@ -83,7 +83,7 @@ def many_to_many_join(
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
     shards, crowded_keys = materialize_counted(sizes.where("_shards > 1"))
     if not crowded_keys:
-        return left.join(right, keys)
+        return lookup_join(left, right, keys, spread_by=left.columns)
     shards, on = broadcast_if_small(shards, crowded_keys), [*keys, "_shard"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copied = _copied(left, shards, keys).repartition(tasks, *on)

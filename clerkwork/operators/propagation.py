@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.rows import union_all
-from clerkwork.operators.scratch import materialize, materialize_counted, materialize_measured
+from clerkwork.operators.scratch import materialize, materialize_counted
 
 # Strides double only while the jump table stays within this multiple of the edge count.
 MAX_JUMPS_PER_EDGE = 8
@@ -27,35 +30,43 @@ def propagate_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     jumps, edge_count = materialize_counted(edges.select("source", "target").distinct())
     nodes = jumps.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     layers = [materialize(labels.join(nodes, "node", "semi").withColumn("hops", F.lit(0)))]
-    reached, stride, doubling = 0, 1, True
+    reached, stride, budget = 0, 1, MAX_JUMPS_PER_EDGE * edge_count
     while True:
         if len(layers) > MAX_LAYERS:
             layers = [materialize(union_all(layers))]
-        known = union_all(layers)
-        offered = (
-            known.where(F.col("hops") > reached - stride)
-            .join(jumps, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"), "label")
-            .agg((F.min("hops") + stride).alias("hops"))
+        (gained, furthest), longer_jumps = side_by_side(
+            edges.sparkSession,
+            partial(_advance, union_all(layers), jumps, reached, stride),
+            partial(_doubled, jumps, budget),
         )
-        gained = offered.join(known, ["node", "label"], "anti")
-        gained, figures = materialize_measured(gained, furthest=F.max("hops"))
         layers.append(gained)
         reached += stride
-        if figures["furthest"] != reached:
+        if furthest != reached:
             return union_all(layers).where("hops > 0")
-        doubling = doubling and _two_jump_walks(jumps) <= MAX_JUMPS_PER_EDGE * edge_count
-        if doubling:
-            jumps, stride = materialize(_doubled(jumps)), 2 * stride
+        if longer_jumps is not None:
+            jumps, stride = longer_jumps, 2 * stride
 
 
-def _two_jump_walks(jumps: DataFrame) -> float:
-    ends = jumps.selectExpr("stack(2, target, 1D, 0D, source, 0D, 1D) AS (node, arriving, leaving)")
-    through = ends.groupBy("node").agg((F.sum("arriving") * F.sum("leaving")).alias("walks"))
-    return through.agg(F.sum("walks")).first()[0] or 0
+def _advance(
+    known: DataFrame, jumps: DataFrame, reached: int, stride: int
+) -> tuple[DataFrame, int | None]:
+    """The labels gained in the ``stride`` hops after ``reached``, and the last hop with any."""
+    offered = (
+        known.where(F.col("hops") > reached - stride)
+        .join(jumps, F.col("node") == F.col("source"))
+        .groupBy(F.col("target").alias("node"), "label")
+        .agg((F.min("hops") + stride).alias("hops"))
+    )
+    gained = materialize(offered.join(known, ["node", "label"], "anti"))
+    return gained, gained.agg(F.max("hops")).first()[0]
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
+def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
+    """The jumps of twice the length; None if the degrees show that they would be too many."""
+    ends = jumps.selectExpr("stack(2, target, 1D, 0D, source, 0D, 1D) AS (node, arriving, leaving)")
+    through = ends.groupBy("node").agg((F.sum("arriving") * F.sum("leaving")).alias("walks"))
+    if (through.agg(F.sum("walks")).first()[0] or 0) > budget:
+        return None
     first = jumps.withColumnRenamed("target", "via")
     second = jumps.withColumnRenamed("source", "via")
-    return first.join(second, "via").select("source", "target").distinct()
+    return materialize(first.join(second, "via").select("source", "target").distinct())

@@ -9,10 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import partial
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.operators.concurrency import side_by_side
 
@@ -42,13 +40,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning aggregates that are taken during the write."""
-    observation = Observation()
-    aggregates = (figure.alias(name) for name, figure in figures.items())
-    return materialize(frame.observe(observation, *aggregates)), observation.get
-
-
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    stored, figures = materialize_measured(frame, rows=F.count("*"))
-    return stored, figures["rows"]
+    stored = materialize(frame)
+    return stored, stored.count()

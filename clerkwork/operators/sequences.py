@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import broadcast_if_small
 from clerkwork.operators.rows import computed_once
-from clerkwork.operators.scratch import materialize_counted, materialize_measured
+from clerkwork.operators.scratch import materialize, materialize_counted
 from clerkwork.operators.skew import SAMPLES_PER_PIECE, Skew, min_hot_rows
 
 _SLICE = "_slice"
@@ -170,9 +170,8 @@ class Sequences:
             .drop("_rank", "_inside")
         )
         if self.is_sliced:
-            in_hot_group = F.col(_SLICE) != _WHOLE_GROUP
-            kept, figures = materialize_measured(kept, hot=F.count_if(in_hot_group))
-            if figures["hot"] <= min_hot_rows(kept.sparkSession):
+            kept = materialize(kept)
+            if kept.where(F.col(_SLICE) != _WHOLE_GROUP).count() <= min_hot_rows(kept.sparkSession):
                 return replace(self, _rows=kept.drop(_SLICE), _cuts=None)
         return replace(self, _rows=kept)
 
@@ -254,14 +253,11 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    points, figures = materialize_measured(
-        points,
-        count=F.sum(F.size("_cuts")),
-        repeats=F.expr("bool_or(size(filter(_cuts, (cut, i) -> cut = get(_cuts, i + 1))) > 0)"),
-    )
-    if not (count := figures["count"]):
-        return None
-    return _Cuts(broadcast_if_small(points, count), count, slice_rows, figures["repeats"])
+    points = materialize(points)
+    count, repeats = points.selectExpr(
+        "sum(size(_cuts))", "bool_or(size(filter(_cuts, (cut, i) -> cut = get(_cuts, i + 1))) > 0)"
+    ).first()
+    return _Cuts(broadcast_if_small(points, count), count, slice_rows, repeats) if count else None
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts, keys: list[str], order: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from clerkwork.functions.mail import addresses
 from clerkwork.operators.components import connected_components
 from clerkwork.operators.joins import lookup_join, many_to_many_join
 from clerkwork.operators.rows import computed_once
-from clerkwork.operators.scratch import materialize
+from clerkwork.operators.scratch import materialize, materialize_all
 from clerkwork.operators.similarity import similar_sets
 
 NAME_SIMILARITY = 0.8
@@ -103,8 +103,8 @@ def name_matches(parties: DataFrame, threshold: float = NAME_SIMILARITY) -> Data
     same = spellings.where("bearers > 1").select("set_id", "set_id", F.lit(1.0))
 
     spelled = lookup_join(named, spellings, ["block", "spelling"], spread_by=["party_id"])
-    bearers = materialize(spelled.select("set_id", _party()))
-    left = alike.union(same).join(bearers.toDF("left_id", "left_party"), "left_id")
+    matches, bearers = materialize_all(alike.union(same), spelled.select("set_id", _party()))
+    left = matches.join(bearers.toDF("left_id", "left_party"), "left_id")
     pairs = many_to_many_join(left, bearers.toDF("right_id", "right_party"), ["right_id"])
     return pairs.where("left_id <> right_id OR left_party < right_party").select(
         F.least("left_party", "right_party").alias("party_a"),
