@@ -85,7 +85,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     **dict.fromkeys(["apply", "dry_run", "equal_values", "keep_newest"], _SWITCH),
     **dict.fromkeys(["cache_days", "commits", "connections", "lanes", "save_every"], _INTEGER),
     **dict.fromkeys(["every_seconds", "files_per_batch", "proposal_id", "retry_count"], _INTEGER),
-    **dict.fromkeys(["per_second", "per_minute", "per_hour", "times"], _INTEGER),
+    **dict.fromkeys(["per_second", "per_minute", "per_hour", "times", "attempts"], _INTEGER),
     **dict.fromkeys(["cutoff", "run_time"], {"type": _moment, "help": "ISO time, UTC by default"}),
     **dict.fromkeys(["allowed_states", "jobs"], {"nargs": "+"}),
     "country": {"choices": list(NATIONAL_REPORTS)},
@@ -99,7 +99,9 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
         "metavar": "KIND=PATH",
         "help": "raw files to read in place of tool_files or, for 'lists', whitelist_files",
     },
+    "folder": {"help": "the folder in which the stream's Parquet files arrive"},
     "index_store": {"help": "the output folder of whitelist-index"},
+    "pause_seconds": {"type": float},
     "rule_set": {"choices": list(RULE_SETS)},
     "run_date": {"type": date.fromisoformat},
     "selections": {"type": _selections, "help": "such as 'A=EUR,USD;C=CHF'"},
@@ -108,6 +110,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
 }
 # Parameters that are groups of settings; each field becomes an option of its own.
 _GROUPS = {
+    "delivery": erp.Delivery,
     "feed": Feed,
     "limits": RequestLimits,
     "mail": MailSettings,
@@ -126,20 +129,26 @@ def _look_up_live(
     cache_days: int = registry.CACHE_DAYS,
     limits: RequestLimits = RequestLimits(),
     lanes: int = live_registry.Pace.lanes,
+    save_every: int = live_registry.SAVE_EVERY,
 ) -> None:
     """Ask the live registry about uncached tax ids, with the key in CLERKWORK_REGISTRY_KEY."""
     if not os.environ.get(REGISTRY_KEY_VARIABLE):
         raise ValueError(f"{REGISTRY_KEY_VARIABLE} is not set")
     service = registry_soap.SoapRegistry(url, os.environ[REGISTRY_KEY_VARIABLE])
     pace = live_registry.Pace(limits, lanes)
-    live_registry.look_up_missing(tables, store, service, datetime.now(UTC), cache_days, pace)
+    now = datetime.now(UTC)
+    live_registry.look_up_missing(tables, store, service, now, cache_days, pace, save_every)
 
 
 def _deliver(
-    tables: Tables, store: Store, url: str, watcher: Store | None = None, connections: int = 8
+    tables: Tables,
+    store: Store,
+    url: str,
+    watcher: Store | None = None,
+    delivery: erp.Delivery = erp.Delivery(),
 ) -> None:
     """Deliver the routine change sets, and a watcher's fault reports, to the ERP's interface."""
-    erp.deliver(erp.routine_changes(tables, watcher), store, erp.HttpInterface(url), connections)
+    erp.deliver(erp.routine_changes(tables, watcher), store, erp.HttpInterface(url), delivery)
 
 
 @dataclass(frozen=True)
@@ -180,7 +189,7 @@ class Command:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     settings = dict(_PARAMETERS.get(parameter.name, {}))
-    if isinstance(parameter.default, str | int | tuple):
+    if isinstance(parameter.default, str | int | float | tuple):
         settings.setdefault("help", f"default: {parameter.default!r}")
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.connectors import http
+from clerkwork.operators.batches import split_by_range
 from clerkwork.operators.rows import union_all
+from clerkwork.operators.scratch import materialize_counted
 from clerkwork.plans.admin import tax_lines
 from clerkwork.plans.catalog import cleaning
 from clerkwork.plans.whitelist import checks
@@ -20,8 +23,6 @@ from clerkwork.plans.whitelist.jobs import items_and_index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
-ATTEMPTS = 5
-PAUSE_SECONDS = 2.0
 # What the ERP and its database say when a row is locked.
 LOCK_MESSAGES = ("locked by another user", "ORA-00054")
 
@@ -31,6 +32,15 @@ Send = Callable[[dict[str, str | None]], str | None]
 """Applies one change, given by its columns, and returns the error message if that fails."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    connections: int = 8
+    """How many changes the ERP is given at once."""
+    attempts: int = 5
+    pause_seconds: float = 2.0
+    save_every: int = 1_000_000
+
+
 @dataclass(frozen=True)
 class HttpInterface:
     """Posts each change as a JSON object."""
@@ -79,33 +89,28 @@ def routine_changes(tables: Tables, watcher: Store | None = None) -> DataFrame:
     return union_all(addressed)
 
 
-def deliver(
-    changes: DataFrame,
-    store: Store,
-    send: Send,
-    connections: int = 8,
-    attempts: int = ATTEMPTS,
-    pause_seconds: float = PAUSE_SECONDS,
-) -> None:
+def deliver(changes: DataFrame, store: Store, send: Send, delivery: Delivery = Delivery()) -> None:
     """Send the changes that have not been delivered yet, and upsert ``outcomes`` by change.
 
     An outcome is DELIVERED, FAILED or LOCKED. The locked changes are tried again together after
-    a pause, so no connection idles on one row. A task that is lost midway sends its changes
-    again; the interface can recognize them by ``change_id``.
+    a pause, so no connection idles on one row. After a crash or the loss of a task, the changes
+    since the last save are sent again; the interface can recognize them by ``change_id``.
     """
-    pending = changes
     if store.has("outcomes"):
         delivered = store.read("outcomes").where("outcome = 'DELIVERED'")
-        pending = changes.join(delivered, "change_id", "anti")
-    for attempt in range(1, attempts + 1):
-        tried = _send_all(pending.repartition(connections, "change_id"), send)
-        outcomes = tried.withColumn("attempts", F.lit(attempt))
-        with store.transaction() as transaction:
-            transaction.upsert("outcomes", outcomes, ["change_id"])
-            pending = transaction.written("outcomes").where("outcome = 'LOCKED'")
-        if attempt == attempts or pending.isEmpty():
-            break
-        time.sleep(pause_seconds)
+        changes = changes.join(delivered, "change_id", "anti")
+    changes, count = materialize_counted(changes)
+    saves = max(1, math.ceil(count / delivery.save_every))
+    for pending in split_by_range(changes, F.hash("change_id"), saves):
+        for attempt in range(1, delivery.attempts + 1):
+            tried = _send_all(pending.repartition(delivery.connections, "change_id"), send)
+            outcomes = tried.withColumn("attempts", F.lit(attempt))
+            with store.transaction() as transaction:
+                transaction.upsert("outcomes", outcomes, ["change_id"])
+                pending = transaction.written("outcomes").where("outcome = 'LOCKED'")
+            if attempt == delivery.attempts or pending.isEmpty():
+                break
+            time.sleep(delivery.pause_seconds)
 
 
 def _send_all(changes: DataFrame, send: Send) -> DataFrame:

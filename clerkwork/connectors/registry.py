@@ -44,6 +44,7 @@ REPORT_NAMES = (
 )
 # Slots are this much longer than the limits demand, for late wake-ups and clock differences.
 SLOT_MARGIN = 1.05
+SAVE_EVERY = 200
 
 
 class Registry(Protocol):
@@ -135,7 +136,7 @@ def look_up_missing(
     run_time: datetime,
     cache_days: int = CACHE_DAYS,
     pace: Pace = Pace(),
-    save_every: int = 200,
+    save_every: int = SAVE_EVERY,
 ) -> None:
     """Ask the registry about every candidate tax id without a fresh cache entry.
 

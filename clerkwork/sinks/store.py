@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clerkwork.operators.rows import last_per_key
@@ -192,15 +192,18 @@ class Transaction:
         frame: DataFrame,
         key: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
+        nearby: Column | str = "true",
     ) -> None:
         """Upsert what ``fold`` makes of the new and the stored rows of each key in the frame.
 
         ``fold`` reduces rows to one per key, and must accept its own results among them.
+        ``nearby`` is a condition that all the frame's keys meet, by which files can be skipped.
         """
         rows = fold(frame)
         if self.has(name):
             rows = materialize(rows)
-            rows = fold(rows.unionByName(self.read(name).join(rows, list(key), "semi")))
+            stored = self.read(name).where(nearby).join(rows, list(key), "semi")
+            rows = fold(rows.unionByName(stored))
         self.upsert(name, rows, key)
 
     def has(self, name: str) -> bool:

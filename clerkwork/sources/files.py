@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.text import trimmed
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, numbered, running_count, running_last
@@ -41,23 +43,22 @@ def _pieces(spark: SparkSession, path: str, separator: str | None = None) -> Dat
     return materialize(pieces)
 
 
-def read_tool_files(
-    spark: SparkSession, kind: str, path: str, section: str | None = None
-) -> DataFrame:
+def read_tool_files(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """A file, or a folder of files, as ``tool_files`` rows of one kind. A missing path is empty.
 
-    ``section`` keeps only the lines below the heading ``[section]``, for rules that share a file
-    with settings. Line ids count all lines, so for a single file they are its line numbers.
+    If a file has the kind as a heading, such as ``[devices]``, only the lines below it count; those
+    above are settings and may hold a password. For a single file, line ids are its line numbers.
     """
     if not FileSystem(spark, path).exists(path):
         return spark.createDataFrame([], SCHEMAS["tool_files"])
     lines = numbered(_pieces(spark, path), "line_id", ["file_path", *_PLACE])
-    if section is not None:
-        heading = F.lower(F.regexp_substr("value", F.lit(r"\A\s*\[[^\]]*\]\s*\z")))
-        in_files = Sequences.of(lines.withColumn("heading", heading), ["file_path"], ["line_id"])
-        lines = in_files.scan(below=running_last(F.col("heading"))).rows.where(
-            F.isnull("heading") & F.col("below").contains(f"[{section.lower()}]")
-        )
+    headings = (
+        lines.where(F.lower(trimmed("value")) == f"[{kind}]")
+        .groupBy("file_path")
+        .agg(F.min("line_id").alias("heading_id"))
+    )
+    lines = lookup_join(lines, headings, ["file_path"], "left", spread_by=["line_id"])
+    lines = lines.where("heading_id IS NULL OR line_id > heading_id")
     text = F.col("value").alias("line_text")
     return lines.select("line_id", F.lit(kind).alias("file_kind"), "file_name", text)
 

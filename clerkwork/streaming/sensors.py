@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,15 +44,19 @@ def stream_alerts(
     return consume(feed, "sensor_readings", store, take)
 
 
-def _may_have_copies(batch: DataFrame) -> Column:
-    """The stored rows that the batch could repeat, as ranges by which files are skipped."""
-    day = utc_day("polled_at")
-    ends = batch.agg(F.min(day), F.max(day), F.min("reading_id"), F.max("reading_id")).first()
-    return F.col("poll_date").between(*ends[:2]) & F.col("reading_id").between(*ends[2:])
+def _extent(batch: DataFrame) -> Row:
+    """The batch's ranges of days, ids and hours. Stored files outside them need not be read."""
+    day, hour = utc_day("polled_at"), F.unix_seconds(utc_hour("polled_at"))
+    return batch.agg(
+        F.struct(F.min(day), F.max(day)).alias("days"),
+        F.struct(F.min("reading_id"), F.max("reading_id")).alias("ids"),
+        F.min(hour).alias("first_hour"),
+    ).first()
 
 
-def _append_unseen(transaction: Transaction, name: str, rows: DataFrame, nearby: Column) -> None:
+def _append_unseen(transaction: Transaction, name: str, rows: DataFrame, extent: Row) -> None:
     if transaction.has(name):
+        nearby = F.col("poll_date").between(*extent.days) & F.col("reading_id").between(*extent.ids)
         rows = rows.join(transaction.read(name).where(nearby), "reading_id", "anti")
     transaction.append(name, rows.withColumn("poll_date", utc_day("polled_at")), ["poll_date"])
 
@@ -61,11 +65,11 @@ def stream_ingest(store: Store, feed: Feed) -> StreamingQuery:
     """Land each reading once, by day: answered polls in ``readings``, others in ``quarantine``."""
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        nearby = _may_have_copies(batch)
+        extent = _extent(batch)
         answered = http_ok(F.col("http_status"))
         for name, belongs in {"readings": answered, "quarantine": ~answered}.items():
             once = batch.where(belongs).dropDuplicates(["reading_id"])
-            _append_unseen(transaction, name, once, nearby)
+            _append_unseen(transaction, name, once, extent)
 
     return consume(feed, "sensor_readings", store, take)
 
@@ -98,9 +102,11 @@ def stream_hourly(tables: Tables, store: Store, feed: Feed) -> StreamingQuery:
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
         judged = readings.evaluate(batch, transaction.read("rules")).where("device_key IS NOT NULL")
-        _append_unseen(transaction, "judged", judged, _may_have_copies(batch))
+        extent = _extent(batch)
+        _append_unseen(transaction, "judged", judged, extent)
         arrived = _as_figures(transaction.written("judged"))
-        transaction.merge("hourly", arrived, _HOUR_KEY, _fold_figures)
+        recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(extent.first_hour))
+        transaction.merge("hourly", arrived, _HOUR_KEY, _fold_figures, nearby=recent)
 
     return consume(feed, "sensor_readings", store, take)
 

@@ -150,10 +150,10 @@ def test_only_locked_changes_are_retried_and_none_is_delivered_twice(spark, stor
     rows = spark.createDataFrame([(n, "1", n) for n in names], ["objid", "objversion", "attr"])
     report = spark.createDataFrame([(1, "fault")], ["reading_id", "attr"])
     changes = erp.modifications(rows, "part").union(erp.creations(report, "fault", "reading_id"))
-    erp.deliver(changes, store, send, pause_seconds=0)
+    erp.deliver(changes, store, send, erp.Delivery(pause_seconds=0, save_every=3))
     outcomes = [("fine", "DELIVERED", 1), ("fault", "DELIVERED", 1), ("busy", "DELIVERED", 3)]
     outcomes += [("refused", "FAILED", 1), ("stuck", "LOCKED", 5)]
     assert_rows(store.read("outcomes").select("attr", "outcome", "attempts"), outcomes)
 
-    erp.deliver(changes, store, send, attempts=1)
+    erp.deliver(changes, store, send, erp.Delivery(attempts=1))
     assert [len((tmp_path / name).read_text()) for name in names] == [1, 3, 2, 6]

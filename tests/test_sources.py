@@ -40,8 +40,8 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
 
 def test_rules_are_read_from_their_section_and_a_missing_state_file_is_empty(spark, tmp_path):
     path = tmp_path / "watcher.conf"
-    path.write_text("retries=5\n [Devices]\nDoor,M1,S1,http://a.example,BINARY,1\n[more]\nx=1\n")
-    rules = files.read_tool_files(spark, "devices", str(path), section="devices")
+    path.write_text("retries=5\n [Devices]\nDoor,M1,S1,http://a.example,BINARY,1\n")
+    rules = files.read_tool_files(spark, "devices", str(path))
     states = files.read_tool_files(spark, "states", str(tmp_path / "none.csv"))
     assert_rows(rules.select("line_id"), [(3,)])
     restored = devices.restore(devices.rules_of(rules), devices.saved_states(states))
