@@ -31,6 +31,7 @@ from clerkwork.plans.oversight import jobs as oversight
 from clerkwork.plans.rates import jobs as rates
 from clerkwork.plans.registry import jobs as registry
 from clerkwork.plans.registry.audit import RequestLimits
+from clerkwork.plans.runs import all_queries
 from clerkwork.plans.sensors import jobs as sensors
 from clerkwork.plans.sensors.alerts import AlertPolicy
 from clerkwork.plans.sensors.faults import ReportSettings
@@ -92,6 +93,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "days": {"nargs": "+", "type": date.fromisoformat},
     "declaration": {"nargs": 2, "metavar": ("TYPE", "ID")},
     "factors": {"help": "such as 'IDR:10000,JPY:1'"},
+    "file_format": {"choices": ["parquet", "json", "csv"]},
     "files": {
         "nargs": "+",
         "type": _file_source,
@@ -101,7 +103,9 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     },
     "folder": {"help": "the folder in which the stream's Parquet files arrive"},
     "index_store": {"help": "the output folder of whitelist-index"},
+    "last_day": {"type": date.fromisoformat},
     "pause_seconds": {"type": float},
+    "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "rule_set": {"choices": list(RULE_SETS)},
     "run_date": {"type": date.fromisoformat},
     "selections": {"type": _selections, "help": "such as 'A=EUR,USD;C=CHF'"},
@@ -151,6 +155,16 @@ def _deliver(
     erp.deliver(erp.routine_changes(tables, watcher), store, erp.HttpInterface(url), delivery)
 
 
+def _run_query(tables: Tables, store: Store, query: str) -> None:
+    """Run one query on the Parquet tables, and replace the table of its name with the result."""
+    store.publish(**{query: all_queries()[query](tables.spark, tables.folder)})
+
+
+def _export_table(store: Store, table: str, to: str, file_format: str = "parquet") -> None:
+    """Copy a table's current rows from a job's output into a new, plain folder for other tools."""
+    store.read(table).write.save(to, file_format, header=True)
+
+
 @dataclass(frozen=True)
 class Command:
     """A job and the tables it reads. Its parameters are the command's options."""
@@ -162,7 +176,8 @@ class Command:
         for name, parameter in inspect.signature(self.job).parameters.items():
             if name == "tables":
                 parser.add_argument("--input", required=True, help="the folder of Parquet tables")
-                parser.add_argument("--files", **_PARAMETERS["files"])
+                if "_files" in self.inputs:
+                    parser.add_argument("--files", **_PARAMETERS["files"])
             elif name == "store":
                 parser.add_argument("--output", required=True, dest=name, metavar="OUTPUT")
             elif name in _GROUPS:
@@ -178,7 +193,7 @@ class Command:
             members = {member.name for member in fields(_GROUPS[name])} & given.keys()
             values[name] = _GROUPS[name](**{member: given[member] for member in members})
         if "tables" in wanted:
-            raw = read_files(spark, dict(given["files"]))
+            raw = read_files(spark, dict(given.get("files", ())))
             values["tables"] = Tables(spark, given["input"], **raw)
             values["tables"].check(*self.inputs.split())
         result = self.job(**{name: values[name] for name in wanted if name in values})
@@ -244,6 +259,8 @@ COMMANDS = {
     ),
     "nightly": Command(oversight.run_night),
     "deliver": Command(_deliver, f"{_PAYMENTS} sales_catalog erp_rows"),
+    "query": Command(_run_query),
+    "export-table": Command(_export_table),
     "stream-alerts": Command(stream_alerts, "tool_files"),
     "stream-hourly": Command(stream_hourly, "tool_files"),
     "stream-ingest": Command(stream_ingest),

@@ -19,11 +19,16 @@ def addresses(text: ColumnOrName) -> Column:
 def distinct_ignoring_case(texts: Column) -> Column:
     """The array without later spellings of an earlier element."""
 
-    def add(kept: Column, text: Column) -> Column:
-        known = F.exists(kept, lambda earlier: F.upper(earlier) == F.upper(text))
-        return F.when(known, kept).otherwise(F.array_append(kept, text))
+    def first_of_each(ranked: Column) -> Column:
+        return F.filter(ranked, lambda item, at: ~item.key.eqNullSafe(F.get(ranked, at - 1).key))
 
-    return F.aggregate(texts, F.array().cast("array<string>"), add)
+    def keyed(text: Column, at: Column) -> Column:
+        placed = F.struct(at.alias("at"), text.alias("text"))
+        return F.struct(F.upper(text).alias("key"), placed.alias("placed"))
+
+    # Wrapped in an array, the sorted list is computed once and not again for each element.
+    firsts = F.flatten(F.transform(F.array(F.sort_array(F.transform(texts, keyed))), first_of_each))
+    return F.sort_array(firsts["placed"])["text"]
 
 
 def joined_contacts(contacts: ColumnOrName, name: str) -> Column:

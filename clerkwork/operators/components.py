@@ -36,7 +36,7 @@ def connected_components(
         links = materialize(_contract_in_tasks(links, edges_per_contraction).distinct())
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links))).hint("rebalance", "parent")
+        links = _small_star(materialize(_large_star(links))).repartitionByRange("parent", "node")
 
 
 def _are_stars(links: DataFrame) -> bool:

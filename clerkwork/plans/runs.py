@@ -1,16 +1,32 @@
-"""Running a job for its result alone."""
+"""Finding the queries, and running a job as one."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+import clerkwork
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all ``queries`` modules, by name."""
+    found = pkgutil.walk_packages(clerkwork.__path__, "clerkwork.")
+    modules = [importlib.import_module(m.name) for m in found if m.name.endswith(".queries")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def run_fresh(job: Callable[..., Any], spark: SparkSession, data_dir: str, **options: Any) -> Store:
     """Run a job on a folder of tables, into a new store in the shared checkpoint folder."""
     store = Store.scratch(spark)

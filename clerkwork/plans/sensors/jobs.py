@@ -93,14 +93,17 @@ def watch_day_by_day(
     store: Store,
     policy: AlertPolicy = AlertPolicy(),
     settings: ReportSettings = ReportSettings(),
+    last_day: date = date.max,
 ) -> None:
     """Run the watcher once for each UTC day after the last finished one, handing the state on.
 
-    Each run also appends its devices' counts and end states to ``runs``.
+    Each run also appends its devices' counts and end states to ``runs``. A day is run only once,
+    so give ``last_day`` while a later one is still receiving readings.
     """
     load_devices(tables, store)
     polls = tables["sensor_readings"]
-    days = sorted(day for (day,) in polls.select(utc_day("polled_at")).distinct().collect())
+    poll_days = polls.select(utc_day("polled_at")).distinct().collect()
+    days = sorted(day for (day,) in poll_days if day <= last_day)
     # Without any reading, one empty run still creates the tables.
     for day in days or [date(1970, 1, 1)]:
         if day.isoformat() <= (store.mark("watched_until") or ""):

@@ -120,11 +120,12 @@ def check_payments(
     """
     if (company is None) != (proposal_id is None):
         raise ValueError("give both a company and a proposal, or neither")
-    if company is not None and not company.strip():
-        raise ValueError("the company must not be blank")
     items = tables["payment_items"]
     if company is not None:
         items = items.where((F.col("company") == company) & (F.col("proposal_id") == proposal_id))
+        # A mistyped proposal would otherwise come out as all clear.
+        if items.isEmpty():
+            raise ValueError(f"company {company!r} has no proposal {proposal_id}")
 
     items, index = items_and_stored_index(items, tables, index_store or store.child("index"))
     skipped = items.where("readiness = 'NO_TAX_ID'")

@@ -83,10 +83,10 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's current files are. Its other ``part=`` folders can be discarded."""
-        return [self._folder(name, part) for part in self._latest().tables[name].parts]
+        return [self._folder(name, part) for part in self._table(name).parts]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self._latest().tables[name])
+        return self._read(name, self._table(name))
 
     def mark(self, name: str) -> Any:
         """The progress, any JSON value, last recorded under this name; else None."""
@@ -110,6 +110,12 @@ class Store:
         self._files.create_text(self._commit_path(draft.number), json.dumps(asdict(draft)))
         self._commit = draft
 
+    def _table(self, name: str) -> _Table:
+        tables = self._latest().tables
+        if name not in tables:
+            raise ValueError(f"{self.root} has no table {name}, only {sorted(tables)}")
+        return tables[name]
+
     def _latest(self) -> _Commit:
         """The newest commit. Numbers have no gaps, so a few probes find it without a listing."""
         number, step = self._commit.number, 1

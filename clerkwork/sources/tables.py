@@ -24,7 +24,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._frames = frames
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -57,9 +57,9 @@ class Tables:
         ]
 
     def _path(self, name: str) -> str:
-        if self._folder is None:
+        if self.folder is None:
             raise InputError(f"no DataFrame and no folder was given for {name}")
-        return f"{self._folder}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
 
 def file_lines(tool_files: DataFrame, kind: str) -> DataFrame:

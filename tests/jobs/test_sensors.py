@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -110,7 +110,9 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
 
 def test_daily_runs_continue_after_a_crash(spark, store, odd_data):
     tables = Tables(spark, odd_data)
-    with pytest.raises(InterruptedError), crash_at_commit(3):
+    jobs.watch_day_by_day(tables, store, last_day=date(2025, 10, 24))
+    assert_rows(store.read("runs").select("run_date").distinct(), [(date(2025, 10, 24),)])
+    with pytest.raises(InterruptedError), crash_at_commit(2):
         jobs.watch_day_by_day(tables, store)
     jobs.watch_day_by_day(tables, store)
     assert_rows(store.read("runs"), stated_rows("alert_daily_runs", odd_data))

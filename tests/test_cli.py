@@ -47,6 +47,14 @@ def test_rules_and_state_can_come_from_text_files(run, store, tmp_path):
     assert_rows(store.read("state").drop("last_taken"), [("LEGACY", "M1::DOOR", 0.0, 3, False)])
 
 
+def test_any_query_can_be_run_and_exported(spark, run, store, small_data, tmp_path):
+    export = ["export-table", "--output", store.root, "--table", "eori_links"]
+    export += ["--to", str(tmp_path / "plain")]
+    assert cli.main(export, spark) == cli.REFUSED
+    assert run("query", "--query", "eori_links") == cli.main(export, spark) == 0
+    assert_rows(spark.read.parquet(export[-1]), stated_rows("eori_links", small_data))
+
+
 def test_a_stream_takes_what_is_there_and_ends(spark, store, small_data, tmp_path):
     Tables(spark, small_data)["tool_files"].write.parquet(str(tmp_path / "feed"))
     options = ["--folder", str(tmp_path / "feed"), "--output", store.root]
@@ -58,6 +66,7 @@ def test_bad_arguments_and_inputs_are_refused_before_any_write(run, store, tmp_p
     with pytest.raises(SystemExit, match="2"):
         run("check-payments", "--company", "K1", "--proposal-id", "first")
     assert run("check-payments", "--company", "K1") == cli.REFUSED
+    assert run("check-payments", "--company", "typo", "--proposal-id", "1") == cli.REFUSED
     assert run("watch-sensors", "--retry-count", "0") == cli.REFUSED
     assert run("nightly", "--run-date", "2025-10-27", "--jobs", "unknown") == cli.REFUSED
     assert run("nightly", "--run-date", "2025-10-27", folder=str(tmp_path)) == cli.REFUSED

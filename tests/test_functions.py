@@ -106,4 +106,6 @@ def test_very_long_texts_are_processed_whole(check):
     run = 300_000
     x = F.col("x")
     check(F.length(descriptions.with_spaces_marked(x)), {f"a{' ' * run}b": run + 2})
+    many = ",".join(f"{n % 50_000}@x" for n in range(60_000))
+    check(F.size(mail.distinct_ignoring_case(mail.addresses("x"))), {many: 50_000})
     check(F.length(documents.csv_fields("x")[1]), {'a,"' + '""b,' * run + '"': 3 * run})

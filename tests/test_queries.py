@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-import clerkwork
+from clerkwork.plans.runs import all_queries
 from clerkwork.plans.statements import has_statement
 from tests import brute_force, tolerances
 from tests.odd_tables import write_empty_tables
 from tests.support import assert_rows, stated_rows
 
-QUERIES = {
-    name: function
-    for module in pkgutil.walk_packages(clerkwork.__path__, "clerkwork.")
-    if module.name.endswith(".queries")
-    for name, function in inspect.getmembers(importlib.import_module(module.name), callable)
-    if function.__module__ == module.name and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
