@@ -22,6 +22,7 @@ from clerkwork.connectors import erp, registry_soap
 from clerkwork.connectors import registry as live_registry
 from clerkwork.connectors import sensors as live_sensors
 from clerkwork.functions.tax_numbers import RULE_SETS
+from clerkwork.operators.scratch import scratch_scope
 from clerkwork.plans.admin import jobs as admin
 from clerkwork.plans.catalog import jobs as catalog
 from clerkwork.plans.invoices import jobs as invoices
@@ -286,7 +287,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = vars(build_parser().parse_args(arguments))
     name = given.pop("command")
     try:
-        store = COMMANDS[name].run(spark or build_session(f"clerkwork {name}"), given)
+        spark = spark or build_session(f"clerkwork {name}")
+        with scratch_scope(spark):
+            store = COMMANDS[name].run(spark, given)
     except ValueError as error:
         log.error("%s was refused: %s", name, error)
         return REFUSED

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def submit(pool: ThreadPoolExecutor, spark: SparkSession, task: Callable[[], Any]) -> Future:
+    """Start the task with this thread's job group, scheduler pool and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+
+
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """The tasks' results. If one fails, the others still finish before its error is raised."""
     with ThreadPoolExecutor(max(1, len(tasks))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [submit(pool, spark, task) for task in tasks]
     return [task.result() for task in running]

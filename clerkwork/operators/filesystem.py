@@ -1,8 +1,10 @@
-"""Small files on whichever file system Spark reads from: local, HDFS or an object store."""
+"""Files on whichever file system Spark reads from: local, HDFS or an object store."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,16 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A folder that is made for the block, under a random name, and removed after it."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):

@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.operators.concurrency import side_by_side
+from clerkwork.operators.filesystem import FileSystem
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path below ``spark.checkpoint.dir``."""
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -24,7 +29,24 @@ def scratch_folder(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clerkwork-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/clerkwork-{context.applicationId}/{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/clerkwork-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path below ``spark.checkpoint.dir``."""
+    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results at its end. What must last goes to a store."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

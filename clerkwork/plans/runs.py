@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 import clerkwork
+from clerkwork.operators.scratch import scratch_scope
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -30,5 +31,6 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def run_fresh(job: Callable[..., Any], spark: SparkSession, data_dir: str, **options: Any) -> Store:
     """Run a job on a folder of tables, into a new store in the shared checkpoint folder."""
     store = Store.scratch(spark)
-    job(Tables(spark, data_dir), store, **options)
+    with scratch_scope(spark):
+        job(Tables(spark, data_dir), store, **options)
     return store

@@ -16,15 +16,16 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from clerkwork.operators.concurrency import submit
+from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.rows import last_per_key
 from clerkwork.operators.scratch import materialize, scratch_folder
-from clerkwork.sinks.filesystem import FileSystem
 
 PARTS_PER_MERGE = 8
 PARALLEL_WRITES = 4
@@ -244,8 +245,8 @@ class Transaction:
         self._draft.tables[name] = replace(
             table, parts=[*table.parts, part], writes=table.writes + 1
         )
-        save = inheritable_thread_target(frame.sparkSession)(table.writer(frame).save)
-        self._writes[name] = self._pool.submit(save, self._store._folder(name, part))
+        save = partial(table.writer(frame).save, self._store._folder(name, part))
+        self._writes[name] = submit(self._pool, frame.sparkSession, save)
 
     def _compacted(self, name: str) -> _Table:
         """The table, with its newest parts merged whenever enough of like size have piled up.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.functions.text import trimmed
+from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, numbered, running_count, running_last
-from clerkwork.sinks.filesystem import FileSystem
 from clerkwork.sources.schemas import HASH_ROUNDS, HEADER, SCHEMAS
 
 FILE_KINDS = ("devices", "states", "cache", "invoice_status", "lists")

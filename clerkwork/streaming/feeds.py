@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.operators.batches import split_by_range
 from clerkwork.operators.concurrency import side_by_side
-from clerkwork.operators.scratch import scratch_folder
-from clerkwork.sinks.filesystem import FileSystem
+from clerkwork.operators.filesystem import FileSystem
+from clerkwork.operators.scratch import scratch_folder, scratch_scope
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.schemas import SCHEMAS
 
@@ -45,7 +45,7 @@ def consume(
             return
         if last is not None and batch_id < last:
             raise RuntimeError(f"the checkpoint in {store.root} is older than its tables")
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             take(transaction, batch)
             transaction.set_mark(_LAST_BATCH, batch_id)
 
@@ -72,15 +72,16 @@ def backfill(
     order and whole, which files' modification times alone would not.
     """
     spark = rows.sparkSession
-    root = scratch_folder(spark)
     parts = split_by_range(rows, F.col(arrival), batches)
     # A table that is stored by arrival would otherwise give each batch only a few large files.
     file_count = len(parts) * spark.sparkContext.defaultParallelism
     rows_per_file = max(rows.count() // file_count, FEWEST_ROWS_PER_FILE)
     writers = (part.write.option("maxRecordsPerFile", rows_per_file) for part in parts)
-    side_by_side(spark, *(partial(w.parquet, f"{root}/held-{n}") for n, w in enumerate(writers)))
 
-    files = FileSystem(spark, root)
-    for number in range(len(parts)):
-        files.move(f"{root}/held-{number}", f"{root}/arrived-{number}")
-        start(Feed(f"{root}/arrived-*")).awaitTermination()
+    with scratch_scope(spark):
+        root = scratch_folder(spark)
+        held = [f"{root}/held-{number}" for number in range(len(parts))]
+        side_by_side(spark, *(partial(w.parquet, folder) for w, folder in zip(writers, held)))
+        for number, folder in enumerate(held):
+            FileSystem(spark, root).move(folder, f"{root}/arrived-{number}")
+            start(Feed(f"{root}/arrived-*")).awaitTermination()

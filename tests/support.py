@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clerkwork import Store, Tables
+from clerkwork.operators.filesystem import FileSystem
 from clerkwork.plans.statements import statement
-from clerkwork.sinks.filesystem import FileSystem
 from clerkwork.sources.schemas import SCHEMAS
 
 

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from clerkwork import Store
-from clerkwork.operators.scratch import materialize, scratch_folder
+from clerkwork.operators.scratch import materialize, materialize_all, scratch_folder, scratch_scope
 from tests.support import assert_rows
 
 
@@ -83,6 +84,18 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def on_disk(frame) -> bool:
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inner = materialize_all(spark.range(2), spark.range(3))
+        assert all(map(on_disk, inner))
+    assert on_disk(outer)
+    assert not any(map(on_disk, inner))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
