@@ -34,7 +34,7 @@ def results(request, spark, strained_spark, folders) -> Iterator[dict[tuple[str,
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
