@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,18 +13,17 @@ NAME_END = "\x1f"
 FIELD_END = "\x1e"
 
 
-def attribute_sql(name: str, attr: str = "attr") -> str:
-    """The SQL for the value of one field. As in the ERP, absent and empty are both null."""
-    if not re.fullmatch(r"[\w$]+", name):
-        raise ValueError(f"{name!r} is not a field name")
-    start = FIELD_END + name + NAME_END
+def value_of(name_sql: str) -> str:
+    """SQL for a field of the column ``attr``, given SQL for its name, which may vary by row."""
+    start = f"'{FIELD_END}' || {name_sql} || '{NAME_END}'"
     # With an empty field put in front, the last one of this name always exists.
-    from_value = f"substring_index('{start}{FIELD_END}' || {attr}, '{start}', -1)"
+    from_value = f"substring_index({start} || '{FIELD_END}' || attr, {start}, -1)"
     return f"nullif(substring_index({from_value}, '{FIELD_END}', 1), '')"
 
 
-def attribute(name: str, attr: str = "attr") -> Column:
-    return F.expr(attribute_sql(name, attr))
+def attribute(name: str) -> Column:
+    """The value of one field of ``attr``. As in the ERP, absent and empty are both null."""
+    return F.expr(value_of(repr(name)))
 
 
 def attribute_string(fields: Mapping[str, ColumnOrName]) -> Column:

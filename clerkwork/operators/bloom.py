@@ -2,7 +2,8 @@
 
 A value sets all its bits in one 64-bit word (Putze et al., "Cache-, Hash- and Space-Efficient
 Bloom Filters", 2007). Building is then an aggregation by word, and probing a join on the word.
-With the sizes below about 0.6% of absent values pass.
+With the sizes below about 0.6% of absent values pass. Groups are meant to be few, such as
+days: their sizes are broadcast.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def filter_sizes(values: DataFrame, group: str) -> DataFrame:
 def build_filters(values: DataFrame, sizes: DataFrame, group: str, value: str) -> DataFrame:
     """Each group's filter as rows (group, page, words)."""
     sizes = sizes.select(group, "word_count")
-    set_bits = values.join(sizes, group).select(group, _word_no(value), _bits(value).alias("word"))
+    sized = values.join(F.broadcast(sizes), group)
+    set_bits = sized.select(group, _word_no(value), _bits(value).alias("word"))
     last_word = F.col("word_count") - 1
     page_starts = F.explode(F.sequence(F.lit(0), last_word, F.lit(WORDS_PER_PAGE)))
     page_end = F.least(F.col("start") + (WORDS_PER_PAGE - 1), last_word)
@@ -55,7 +57,7 @@ def probe_filters(
     )
     bits = _bits(value)
     return (
-        probes.join(sizes.select(group, "word_count"), group)
+        probes.join(F.broadcast(sizes.select(group, "word_count")), group)
         .select("*", _word_no(value))
         .join(words, [group, "word_no"])
         .select(*probes.columns, (F.col("word").bitwiseAND(bits) == bits).alias(result))

@@ -262,10 +262,11 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts, keys: list[str], order: list[str]) -> DataFrame:
     """Number each hot group's slices from 1 by a binary search, unrolled into projections."""
-    points, passed, place = F.col("_cuts"), F.col("_passed"), F.struct(*order)
-    rows = rows.join(cuts.points, keys, "left").withColumn("_passed", F.lit(0))
+    points, passed, place = F.col("_cuts"), F.col("_passed"), F.col("_place")
+    rows = rows.join(cuts.points, keys, "left")
+    rows = rows.withColumns({"_passed": F.lit(0), "_place": F.struct(*order)})
     for bit in reversed(range(cuts.count.bit_length())):
         beyond = F.get(points, passed + (2**bit - 1)) <= place
         rows = rows.withColumn("_passed", F.when(beyond, passed + 2**bit).otherwise(passed))
     number = F.when(points.isNull(), _WHOLE_GROUP).otherwise(passed + 1)
-    return computed_once(rows, **{_SLICE: number}).drop("_cuts", "_passed")
+    return computed_once(rows, **{_SLICE: number}).drop("_cuts", "_passed", "_place")

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.attributes import attribute_sql
+from clerkwork.functions.attributes import attribute, value_of
 from clerkwork.functions.text import null_to_empty
 from clerkwork.operators.joins import lookup_join
-from clerkwork.operators.rows import union_all
+from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.sources.tables import erp_source
 
 COLUMNS = (
@@ -136,28 +136,33 @@ def _catalog(erp_rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 def _read(erp_rows: DataFrame, wanted: Sequence[tuple[Kind, Rows]], name: str) -> DataFrame:
     """The distinct wanted rows as (install_id, link, a struct of the catalogue's columns)."""
-    cases = F.coalesce(*(_case(kind, rows) for kind, rows in wanted))
-    return (
-        erp_rows.where(F.col("source_table").isin([rows.source_table for _, rows in wanted]))
-        .select("install_id", F.inline(F.array(cases)).alias("link", name))
-        .where("size(array_compact(link)) = size(link)")
-        .distinct()
-    )
+    relevant = erp_rows.where(F.col("source_table").isin([rows.source_table for _, rows in wanted]))
+    layouts = F.coalesce(*(_layout(kind, rows) for kind, rows in wanted))
+    described = computed_once(relevant, layout=layouts).where("layout IS NOT NULL")
+
+    values = {column: value_of(f"layout.fields.{column}") for column in COLUMNS}
+    values["type_db"] = "layout.type_db"
+    for flag in ("approved", "published"):
+        values[flag] = f"if(layout.always_live, 'TRUE', {values[flag]})"
+    columns = F.struct(*(F.expr(f"{sql} AS {column}") for column, sql in values.items()))
+    # A kind without partners is keyed by its content, so its rows do not share one join key.
+    link = f"""array(layout.type_db) || if(
+        size(layout.link) = 0, array(md5(attr)), transform(layout.link, n -> {value_of("n")}))"""
+    read = computed_once(described, link=F.expr(link), **{name: columns})
+    linkable = read.where("size(array_compact(link)) = size(link)")
+    return linkable.select("install_id", "link", name).distinct()
 
 
-def _case(kind: Kind, rows: Rows) -> Column:
+def _layout(kind: Kind, rows: Rows) -> Column:
+    """For the given rows, a constant that names the fields to read; null for all others."""
     condition = F.col("source_table") == rows.source_table
     for name, value in rows.having.items():
-        condition &= F.expr(attribute_sql(name)) == value
-
-    values = dict.fromkeys(COLUMNS, "string(NULL)") | {"type_db": f"'{kind.type_db}'"}
-    if kind.always_live:
-        values |= {"approved": "'TRUE'", "published": "'TRUE'"}
-    values |= {column: attribute_sql(name) for column, name in rows.columns.items()}
-    # A kind without partners is keyed by its content, so its rows do not share one join key.
-    link = [values["type_db"], *(map(attribute_sql, kind.link) if kind.link else ["md5(attr)"])]
-    columns = ", ".join(f"{sql} AS {column}" for column, sql in values.items())
-    return F.when(condition, F.expr(f"struct(array({', '.join(link)}), struct({columns}))"))
+        condition &= attribute(name) == value
+    fields = ", ".join(f"nullif('{rows.columns.get(c, '')}', '') AS {c}" for c in COLUMNS)
+    layout = f"""struct('{kind.type_db}' AS type_db, {kind.always_live} AS always_live,
+        CAST(array({", ".join(map(repr, kind.link))}) AS array<string>) AS link,
+        struct({fields}) AS fields)"""
+    return F.when(condition, F.expr(layout))
 
 
 def origins(erp_rows: DataFrame) -> DataFrame:

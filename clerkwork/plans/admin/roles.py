@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.attributes import attribute_sql
+from clerkwork.functions.attributes import attribute
 from clerkwork.operators.joins import lookup_join, many_to_many_join
 from clerkwork.operators.propagation import propagate_labels
 from clerkwork.operators.rows import computed_once
@@ -23,11 +23,11 @@ def grant_rows(erp_rows: DataFrame) -> DataFrame:
     """The distinct rows with rank and value of their first filled user and role field."""
 
     def first_filled(side: str, names: tuple[str, ...]) -> Column:
-        cases = (
-            f"WHEN {value} IS NOT NULL THEN struct({rank} AS {side}_rank, {value} AS {side}_name)"
-            for rank, value in enumerate(map(attribute_sql, names), 1)
-        )
-        return F.expr(f"CASE {' '.join(cases)} END")
+        def ranked(rank: int, value: Column) -> Column:
+            both = F.struct(F.lit(rank).alias(f"{side}_rank"), value.alias(f"{side}_name"))
+            return F.when(value.isNotNull(), both)
+
+        return F.coalesce(*(ranked(rank, attribute(name)) for rank, name in enumerate(names, 1)))
 
     rows = computed_once(
         erp_rows.where("source_table = 'user_role'"),

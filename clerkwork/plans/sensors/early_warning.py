@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from clerkwork.operators.sequences import running_count, running_sum
@@ -99,10 +99,17 @@ def quality(scored: DataFrame) -> DataFrame:
     histogram = scored.groupBy(F.round(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.count_if("fault_ahead").alias("faults"), F.count_if(~F.col("fault_ahead")).alias("calm")
     )
-    # The histogram has a fixed number of rows, so one window can hold it.
-    calm_below = F.sum("calm").over(Window.orderBy("step")) - F.col("calm") / 2
-    return histogram.withColumn("calm_below", calm_below).selectExpr(
-        "sum(faults) AS faults_ahead",
-        "sum(calm) AS calm_readings",
-        "try_divide(sum(faults * calm_below), double(sum(faults)) * sum(calm)) AS area_under_roc",
+
+    def add_step(so_far: Column, step: Column) -> Column:
+        pairs = so_far.ordered_pairs + step.faults * (so_far.calm + step.calm / 2)
+        return F.struct((so_far.calm + step.calm).alias("calm"), pairs.alias("ordered_pairs"))
+
+    # The histogram has a fixed number of rows, so it can be walked as one array.
+    steps = F.sort_array(F.collect_list(F.struct("step", "faults", "calm")))
+    walk = F.aggregate(steps, F.expr("struct(0D AS calm, 0D AS ordered_pairs)"), add_step)
+    all_pairs = F.sum("faults").cast("double") * F.sum("calm")
+    return histogram.agg(
+        F.sum("faults").alias("faults_ahead"),
+        F.sum("calm").alias("calm_readings"),
+        F.try_divide(walk.ordered_pairs, all_pairs).alias("area_under_roc"),
     )

@@ -14,10 +14,9 @@ def report_tax_numbers(tables: Tables, store: Store, rule_set: str = "report") -
     Replaces ``report``, and ``rejects`` with the numbers that are empty once cleaned or carry
     another country's prefix.
     """
-    rules = RULE_SETS[rule_set]
-    findings = validation.with_findings(tables["party_info"], rules)
-    rejects = validation.unchecked(findings).where("reason IN ('NOTHING_LEFT', 'PREFIX_MISMATCH')")
-    store.publish(report=validation.report(findings, rules), rejects=rejects)
+    parties, rules = tables["party_info"], RULE_SETS[rule_set]
+    rejects = validation.unchecked(parties).where("reason IN ('NOTHING_LEFT', 'PREFIX_MISMATCH')")
+    store.publish(rejects=rejects, report=validation.report(parties, rules))
 
 
 def report_national_tax_numbers(tables: Tables, store: Store, country: str) -> None:

@@ -57,7 +57,7 @@ def tax_check_doubling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_number_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parties that the tax number report does not judge, and why."""
-    return validation.unchecked(validation.with_findings(_parties(spark, data_dir)))
+    return validation.unchecked(_parties(spark, data_dir))
 
 
 def tax_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ def is_private_person() -> Column:
     return F.col("party_id").startswith(PRIVATE_ID_PREFIX)
 
 
+def _screen(parties: DataFrame, country: Column | None = None) -> DataFrame:
+    rows = computed_once(
+        parties,
+        country_code=tax.country_code("country_db") if country is None else country,
+        cleaned=tax.cleaned_number("association_no"),
+    )
+    code, cleaned = F.col("country_code"), F.col("cleaned")
+    dropped = code.isNotNull() & (cleaned.isNull() | tax.has_foreign_prefix(code, cleaned))
+    return rows.withColumn("dropped", dropped)
+
+
 def assess(
     parties: DataFrame, rules: RuleSet = REPORT_RULES, country: Column | None = None
 ) -> DataFrame:
@@ -51,18 +63,23 @@ def assess(
     country's), ``normalized`` (with its prefix), ``core`` (the checked digits) and ``passes``
     (null without a core). ``country`` overrides the party's own code.
     """
-    rows = computed_once(
-        parties,
-        country_code=tax.country_code("country_db") if country is None else country,
-        cleaned=tax.cleaned_number("association_no"),
-    )
-    code, cleaned = F.col("country_code"), F.col("cleaned")
-    dropped = code.isNotNull() & (cleaned.isNull() | tax.has_foreign_prefix(code, cleaned))
-    normalized = F.when(~dropped, tax.with_prefix("country_code", "cleaned", rules))
-    rows = computed_once(rows, dropped=dropped, normalized=normalized)
+    normalized = F.when(~F.col("dropped"), tax.with_prefix("country_code", "cleaned", rules))
+    rows = computed_once(_screen(parties, country), normalized=normalized)
     rows = computed_once(rows, core=tax.core_digits("country_code", "normalized", rules))
-    rows = computed_once(rows, core_number=F.col("core").try_cast("bigint"))
-    return rows.withColumn("passes", tax.passes_check("country_code", "core_number", rules))
+    rows = rows.withColumn("core_number", F.col("core").try_cast("bigint"))
+    return _with_check(rows, "passes", rules)
+
+
+def _with_check(rows: DataFrame, name: str, rules: RuleSet) -> DataFrame:
+    """Adds whether ``core_number`` passes, two countries to a step.
+
+    In a single expression the checks make a generated method so large that the JVM refuses to
+    compile it, and it runs several times slower.
+    """
+    steps = {f"{name}_{pair[0]}": tax.rules_of(*pair, rules=rules) for pair in batched(rules, 2)}
+    for step, few in steps.items():
+        rows = computed_once(rows, **{step: tax.passes_check("country_code", "core_number", few)})
+    return rows.withColumn(name, F.coalesce(*steps)).drop(*steps)
 
 
 def _with_numbers(parties: DataFrame) -> DataFrame:
@@ -73,9 +90,8 @@ def _defect() -> Column:
     return F.when(F.isnull("core"), NOT_VAT_LIKE).when(~F.col("passes"), CHECKSUM_FAIL)
 
 
-def with_findings(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
-    """Every party, assessed, with the ``reason`` why it is not checked or else its ``finding``."""
-    reason = (
+def _reason_unchecked(rules: RuleSet) -> Column:
+    return (
         F.when(F.expr("association_no IS NULL OR association_no = ''"), "NO_NUMBER")
         .when(F.isnull("country_code"), "NO_COUNTRY")
         .when(F.isnull("cleaned"), "NOTHING_LEFT")
@@ -83,14 +99,19 @@ def with_findings(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFram
         .when(~F.col("country_code").isin(*rules), "OTHER_COUNTRY")
         .when(is_private_person(), "PRIVATE_ID")
     )
-    rows = assess(parties, rules).withColumn("reason", reason)
-    return computed_once(rows, finding=F.when(F.isnull("reason"), _defect()))
 
 
-def report(findings: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
-    """The parties of ``with_findings`` whose number is malformed or fails its check."""
+def with_findings(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
+    """Every party, assessed, with the ``reason`` why it is not checked or else its ``finding``."""
+    rows = assess(parties, rules).withColumn("reason", _reason_unchecked(rules))
+    return rows.withColumn("finding", F.when(F.isnull("reason"), _defect()))
+
+
+def report(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
+    """The parties whose number is malformed or fails its check."""
     detail = F.when(F.isnull("core"), NO_CORE_DETAIL)
-    return findings.where("finding IS NOT NULL").select(
+    findings = with_findings(parties, rules).where("finding IS NOT NULL")
+    return findings.select(
         "party_id",
         "party_name",
         "party_type",
@@ -101,9 +122,10 @@ def report(findings: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
     )
 
 
-def unchecked(findings: DataFrame) -> DataFrame:
-    """The parties of ``with_findings`` that the report passes over, with the reason."""
-    passed_over = findings.where("reason IS NOT NULL")
+def unchecked(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
+    """The parties that the report passes over, with the reason."""
+    reasons = _screen(parties).withColumn("reason", _reason_unchecked(rules))
+    passed_over = reasons.where("reason IS NOT NULL")
     return passed_over.select(*_PARTY, "country_code", "association_no", "reason")
 
 
@@ -127,7 +149,7 @@ def national_report(parties: DataFrame, country: NationalReport) -> DataFrame:
     rules = {country.code: replace(REPORT_RULES[country.code], open_ended=True)}
     assessed = assess(parties, rules, F.lit(country.code)).where("NOT dropped")
     return (
-        computed_once(assessed, defect=_defect())
+        assessed.withColumn("defect", _defect())
         .where("defect IS NOT NULL")
         .selectExpr(
             "party_id",
@@ -166,10 +188,10 @@ def rule_set_differences(parties: DataFrame) -> DataFrame:
     """The numbers that the report's checks and the published checks judge differently."""
     disputed = [code for code, rule in REPORT_RULES.items() if rule != STANDARD_RULES[code]]
     standard_rules = tax.rules_of(*disputed, rules=STANDARD_RULES)
-    standard = tax.passes_check("country_code", "core_number", standard_rules)
     assessed = assess(_with_numbers(parties), tax.rules_of(*disputed))
+    assessed = _with_check(assessed, "passes_standard", standard_rules)
     passes = F.col("passes")
-    return assessed.where(passes != standard).select(
+    return assessed.where("passes <> passes_standard").select(
         *_PARTY,
         "country_code",
         "core",

@@ -160,8 +160,7 @@ def summarize_lists(tables: Tables, store: Store) -> None:
     with store.transaction() as transaction:
         sizes = bloom.filter_sizes(hashes, "list_date").join(index.days, "list_date")
         transaction.replace("sizes", sizes)
-        one_row_per_day = F.broadcast(transaction.read("sizes"))
-        pages = bloom.build_filters(hashes, one_row_per_day, "list_date", "entry_hash")
+        pages = bloom.build_filters(hashes, transaction.read("sizes"), "list_date", "entry_hash")
         transaction.replace("pages", pages, ["list_date"])
 
 
@@ -169,12 +168,10 @@ def screen_payments(items: DataFrame, summaries: Store) -> DataFrame:
     """Whether each item's own account may be listed, judged by ``summarize_lists`` alone."""
     items = with_numbers(items).where("nip IS NOT NULL AND account IS NOT NULL")
     probes = checks.with_probe_hash(items, summaries.read("sizes"), "account")
-    pages, one_row_per_day = (
+    pages, sizes = (
         summaries.read(name).withColumnRenamed("list_date", "check_date")
         for name in ("pages", "sizes")
     )
-    screened = bloom.probe_filters(
-        probes, pages, F.broadcast(one_row_per_day), "check_date", "probe_hash", "maybe_listed"
-    )
+    screened = bloom.probe_filters(probes, pages, sizes, "check_date", "probe_hash", "maybe_listed")
     answers = lookup_join(items, screened, checks.ACCOUNT_KEY, spread_by=["objid"])
     return answers.select("objid", "check_date", "probe_hash", "maybe_listed")

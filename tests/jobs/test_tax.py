@@ -65,8 +65,7 @@ def test_the_british_report_allows_any_tail_and_covers_private_persons(spark, st
 
 
 def test_the_report_is_one_scan_of_the_columns_it_needs(spark, small_data):
-    findings = validation.with_findings(Tables(spark, small_data)["party_info"])
-    plan = physical_plan(validation.report(findings))
+    plan = physical_plan(validation.report(Tables(spark, small_data)["party_info"]))
     assert "Exchange" not in plan
     assert "comm_methods" not in plan
     assert plan.count("regexp_replace") == 1

@@ -78,7 +78,7 @@ def test_a_failed_night_continues_where_it_stopped(run, store, small_data, monke
     night = ["nightly", "--run-date", "2025-10-27", "--jobs", *names]
     with monkeypatch.context() as patch:
         failing = F.raise_error("lost").cast("string").alias("party_id")
-        patch.setattr(validation, "report", lambda findings, _rules: findings.select(failing))
+        patch.setattr(validation, "report", lambda parties, _rules: parties.select(failing))
         assert run(*night) == cli.FAILED
     assert_rows(store.read("ledger").select("job_name"), zip(names[::2]))
     assert store.child("tax_number_report").names() == []
