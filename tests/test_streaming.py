@@ -89,3 +89,18 @@ def test_late_payments_use_their_own_days_index_built_once(spark, store, odd_dat
     deliver(start, "payment_items", shuffled_batches(odd_data, "payment_items"))
     assert_rows(store.read("results"), brute_force.whitelist_payment_check(odd_data))
     assert len(store.child("index").folders("hashes")) == 1
+
+
+def test_a_running_stream_takes_files_one_by_one_as_they_come(store, odd_data, tmp_path):
+    feed = Feed(str(tmp_path / "feed"), every_seconds=0, files_per_batch=1)
+    Path(feed.folder).mkdir()
+    stream = invoices.stream_statuses(store, feed)
+    try:
+        for number, batch in enumerate(shuffled_batches(odd_data, "tool_files")):
+            pq.write_table(arrow_table("tool_files", batch), tmp_path / "unfinished")
+            (tmp_path / "unfinished").rename(f"{feed.folder}/{number}.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert len(store.folders("quarantine")) == 3
+    assert_rows(store.read("statuses"), stated_rows("invoice_status_stream", odd_data))
