@@ -85,7 +85,7 @@ def watch_sensors(
         return
     with store.transaction() as transaction:
         record(transaction, run, settings)
-        transaction.set_mark("seen_until", last_arrival)
+        transaction.set_mark("seen_until", last_arrival or seen_until)
 
 
 def watch_day_by_day(
