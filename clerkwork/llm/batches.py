@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +24,34 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             yield batch.slice(start, stop - start)
 
 
-def runs(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """The consecutive rows with equal values of an integer column, which must be few enough."""
+def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
+    """The consecutive rows with equal values of integer columns. They must fit into memory."""
     held: list[pa.RecordBatch] = []
     current = None
     for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, stop in pairwise(run_bounds(keys)):
-            if held and keys[start] != current:
+        columns = [batch[key].to_numpy() for key in keys]
+        for start, stop in pairwise(run_bounds(*columns)):
+            previous, current = current, [column[start] for column in columns]
+            if held and current != previous:
                 yield pa.concat_batches(held)
                 held = []
-            current = keys[start]
             held.append(batch.slice(start, stop - start))
     if held:
         yield pa.concat_batches(held)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, 256).columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    for some in batched(rows, 1024):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, followed by where the last one ends."""
     starts = np.ones(len(columns[0]) + 1, bool)
@@ -57,6 +69,17 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest one that the links connect it with."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 of each text, valid or not. Null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

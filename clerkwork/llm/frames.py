@@ -7,14 +7,16 @@ documents. The texts are thereby shuffled once at most.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import wraps
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from clerkwork.llm.batches import Batches, batches_of
 from clerkwork.operators.components import EDGES_PER_CONTRACTION, connected_components
 from clerkwork.operators.scratch import materialize, materialize_counted
 
@@ -55,10 +57,13 @@ def join_side(frame: DataFrame) -> DataFrame:
 
     Against a stored table, unlike a freshly aggregated one, Spark can split hot keys.
     """
-    stored = materialize(frame)
+    return broadcast_if_fits(materialize(frame))
+
+
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
     row_bytes = sum(_size(F.col(field.name), field.dataType) for field in stored.schema)
     (size,) = stored.agg(F.sum(row_bytes)).first()
-    limit = int(frame.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
@@ -76,7 +81,7 @@ def _size(value: Column, kind: DataType) -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash and text. The hash tells apart rows that share an id or have none."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -87,10 +92,18 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return joined.drop("_id", "_hash", "_own_hash")
 
 
-def by_key(frame: DataFrame, key: str, *order: str) -> DataFrame:
+def by_key(frame: DataFrame, *keys: str, order: Sequence[str] = ()) -> DataFrame:
     """Partition and sort rows whose work is not in proportion to their bytes, for ``runs``."""
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(tasks, key).sortWithinPartitions(key, *order)
+    return frame.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+
+
+def map_rows(
+    frame: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields tuples."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return frame.mapInArrow(lambda batches: batches_of(function(batches), columns), schema)
 
 
 def each_of(count: Column | str, name: str) -> Column:
@@ -99,7 +112,17 @@ def each_of(count: Column | str, name: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias(name)
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every linked node but the smallest of each component."""
+def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component``: the smallest ``node`` that the links connect the row's with."""
     links, count = materialize_counted(links)
-    return connected_components(links.coalesce(max(1, ceil(count / EDGES_PER_CONTRACTION))))
+    components = connected_components(links.coalesce(max(1, ceil(count / EDGES_PER_CONTRACTION))))
+    joined = rows.join(broadcast_if_fits(components), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def with_component_id(rows: DataFrame, links: DataFrame, identifier: str) -> DataFrame:
+    """Add ``component_id``: the smallest identifier among the rows of connected nodes."""
+    placed = with_component(rows, links)
+    names = placed.groupBy("component").agg(F.min(identifier).alias("name"), F.count("*").alias("n"))
+    named = placed.join(join_side(names.where("n > 1").drop("n")), "component", "left")
+    return named.select(*rows.columns, F.coalesce("name", identifier).alias("component_id"))

@@ -9,26 +9,28 @@ balanced by differencing, and stay in one piece unless large gaps are left.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from math import ceil
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import Batches, text_chunks
 from clerkwork.llm.differencing import fit
+from clerkwork.llm.frames import map_rows
 from clerkwork.llm.tokens import ID, shared_encoder
 
 POOL_DOCUMENTS = 2048
 MIN_GAP = 32
 
-_NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
-_PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
+    "ids binary"
+)
 
 
 class _Piece(NamedTuple):
@@ -83,14 +85,9 @@ def pack_documents(
                     yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()
                     offset += len(ids)
 
-    def pack(batches: Batches) -> Batches:
-        for rows in batched(placed(batches), 1024):
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
-
     mixed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("lot"))
     pooled = mixed.withColumn("pool", F.pmod("lot", F.lit(pools))).repartition("pool")
-    schema = "".join(f"{name} long, " for name in _NUMBERS) + "ids binary"
-    return pooled.sortWithinPartitions("pool", "lot", "doc_id").mapInArrow(pack, schema)
+    return map_rows(pooled.sortWithinPartitions("pool", "lot", "doc_id"), placed, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:

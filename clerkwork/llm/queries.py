@@ -11,8 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.llm.decontamination import mark_contamination
+from clerkwork.llm.embedding_dedup import embedding_groups
+from clerkwork.llm.html_extraction import extract_main_text
+from clerkwork.llm.language_model import score_documents, train_language_model
+from clerkwork.llm.lexicon import Lexicon
 from clerkwork.llm.line_dedup import drop_repeated_lines
+from clerkwork.llm.near_dedup import near_duplicate_groups
 from clerkwork.llm.packing import pack_documents
+from clerkwork.llm.shingles import Similarity
+from clerkwork.llm.substring_dedup import remove_repeated_spans
+from clerkwork.llm.toxicity import learn_lexicon, score_toxicity
 from clerkwork.llm.url_filter import judge_urls
 
 URL_RULES = [
@@ -24,6 +32,7 @@ URL_RULES = [
 ]
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,14 +43,18 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
-def _kept_digest() -> Column:
-    return F.sha2(F.nvl("text", F.lit("")), 256).alias("kept_sha256")
+def _kept_digest(text: Column | str) -> Column:
+    return F.sha2(F.nvl(text, F.lit("")), 256).alias("kept_sha256")
+
+
+def _held_out(fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document when a line of three or more stays only in the newest."""
     cleaned = drop_repeated_lines(_texts(spark, sf_dir), keep="last")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", _kept_digest())
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _kept_digest("text"))
 
 
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +65,11 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.98."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents in sequences of 2,048 tokens. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -67,6 +85,34 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_pieces(_texts(spark, sf_dir)).drop("ids")
 
 
+def corpus_lexicon(spark: SparkSession, sf_dir: str) -> Lexicon:
+    """The lexicon that the labelled documents outside fold 0 teach."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out(0))
+    return learn_lexicon(_texts(spark, sf_dir), labels)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's score for abuse; the labels of the held-out ones were not learned from."""
+    scored = score_toxicity(_texts(spark, sf_dir), corpus_lexicon(spark, sf_dir))
+    predicted = F.col("toxic").cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(0).alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the documents outside fold 1."""
+    docs = _texts(spark, sf_dir)
+    model = train_language_model(docs.where(~_held_out(1)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _held_out(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and of which."""
     marked = mark_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
@@ -79,3 +125,23 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that share 80% of their word pairs."""
+    groups = near_duplicate_groups(_texts(spark, sf_dir), Similarity(shingle_words=2))
+    return groups.drop("text_hash")
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words left of each document without the 13-word runs that an earlier one has."""
+    cleaned = remove_repeated_spans(_texts(spark, sf_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", _kept_digest(single_spaced))
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared")

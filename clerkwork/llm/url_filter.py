@@ -22,6 +22,16 @@ MAX_RULE_SHAPES = 10_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def host_of(url: str) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
+    return ascii_lower(F.regexp_extract(F.nvl(url, F.lit("")), _HOST_AND_PATH, 1))
+
+
+def path_of(url: str) -> Column:
+    """What follows the host up to ``?`` or ``#``."""
+    return F.regexp_extract(F.nvl(url, F.lit("")), _HOST_AND_PATH, 2)
+
+
 @keeps_other_columns("url")
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Each row with ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
@@ -42,12 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if len(shapes) > MAX_RULE_SHAPES:
         raise ValueError("the rules have too many different lengths; apply them in parts")
 
-    url = F.nvl("url", F.lit(""))
-    located = computed_once(
-        pages,
-        host=ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
-        path=F.regexp_extract(url, _HOST_AND_PATH, 2),
-    )
+    located = computed_once(pages, host=host_of("url"), path=path_of("url"))
     candidates = _candidates(sorted(shapes))
     universe = located.select(F.explode(candidates).alias("key"))
     listed = Cascade.build(rules, universe, pages.count() * len(shapes))
