@@ -24,9 +24,11 @@ def complete_json(text: ColumnOrName, schema: str) -> Column:
 
     ``from_json`` alone ignores trailing junk and turns a cut-off object into one whose fields
     are null. So the text is embedded in an object with a closing marker, which the parser
-    reaches only if the text was whole.
+    reaches only if the text was whole. That an array around the text has one element rules out
+    a text that goes on with members of that object.
     """
-    embedded = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    embedded = F.when(single, F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
     parsed = F.from_json(embedded, f"value {schema}, whole boolean", _STRICT_JSON)
     # Passing the struct through a lambda keeps the optimizer from parsing once per field.
     return F.get(F.filter(F.array(parsed), lambda result: result["whole"]), 0)["value"]

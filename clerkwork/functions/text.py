@@ -53,6 +53,11 @@ def finite_number(text: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def exact_number(text: ColumnOrName, data_type: str) -> Column:
+    """The trimmed text as a decimal. Unlike a cast, this takes only the digits 0-9."""
+    return whole_match(trimmed(text), _NUMBER).try_cast(data_type)
+
+
 def plain_decimal(number: Column) -> Column:
     """A double as its shortest text without exponent or negative zero: 99, 6.5, 0.0001."""
     pattern = F.lit("0." + "#" * _DOUBLE_DECIMALS)

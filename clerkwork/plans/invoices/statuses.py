@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.documents import complete_json
+from clerkwork.functions.text import exact_number
 from clerkwork.functions.times import parse_utc_time
 from clerkwork.operators.rows import computed_once, last_per_key
 from clerkwork.sources.tables import file_lines
@@ -46,7 +47,7 @@ def valid_documents(parsed: DataFrame) -> DataFrame:
             parse_utc_time("document.accepted_at").alias("accepted_at"),
             *RECENCY,
         )
-        .withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
+        .withColumn("amount", exact_number("amount", "decimal(18,2)"))
     )
 
 

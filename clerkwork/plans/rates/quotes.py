@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.documents import complete_json, http_ok
-from clerkwork.functions.text import whole_match
+from clerkwork.functions.text import exact_number, whole_match
 from clerkwork.functions.times import parse_date
 from clerkwork.operators.rows import computed_once, last_per_key, union_all
 
@@ -19,8 +19,7 @@ HISTORY_KEY = ["table_id", "currency_code", "valid_from"]
 
 # As wide as still lets bid and ask be added and halved without losing a digit.
 _QUOTE = "decimal(35,24)"
-_ENTRY = f"struct<code: string, mid: {_QUOTE}, bid: {_QUOTE}, ask: {_QUOTE}>"
-_DOWNLOAD = f"array<struct<effectiveDate: string, rates: array<{_ENTRY}>>>"
+_QUOTE_FIELDS = ("mid", "bid", "ask")
 
 
 def parse_codes(text: str) -> set[str]:
@@ -42,20 +41,38 @@ def parse_factors(text: str) -> dict[str, int]:
     }
 
 
+def _field(value: Column | str, name: str, data_type: str = "string") -> Column:
+    return F.try_variant_get(value, f"$.{name}", data_type)
+
+
+def _entry(value: Column) -> Column:
+    """One element of ``rates``, whatever it is. A quote that is no plain number is missing."""
+    quotes = {name: exact_number(_field(value, name), _QUOTE) for name in _QUOTE_FIELDS}
+    unread = (_field(value, name).isNotNull() & quote.isNull() for name, quote in quotes.items())
+    return F.struct(
+        _field(value, "code").alias("code"),
+        *(quote.alias(name) for name, quote in quotes.items()),
+        F.greatest(*unread).alias("malformed"),
+    )
+
+
 def parse_fetches(rate_tables: DataFrame) -> DataFrame:
-    """Each download once, with ``valid_from`` and ``rates``, or the ``reason`` it is useless."""
-    table = F.get(complete_json("body", _DOWNLOAD), 0)
+    """Each download once, with ``valid_from`` and ``rates``, or the ``reason`` it is useless.
+
+    Each entry is typed on its own, so a bad one costs no other.
+    """
+    table = F.get("tables", 0)
     reason = (
         F.when(~http_ok(F.col("http_status")), "FAILED_DOWNLOAD")
-        .when(F.isnull("table"), "UNREADABLE")
-        .when(F.expr("coalesce(array_size(table.rates), 0) = 0"), "NO_RATES")
+        .when(F.isnull("tables"), "UNREADABLE")
+        .when(F.expr("coalesce(array_size(rates), 0) = 0"), "NO_RATES")
     )
-    return computed_once(rate_tables.distinct(), table=table).select(
-        *rate_tables.columns,
-        parse_date("table.effectiveDate").alias("valid_from"),
-        "table.rates",
-        reason.alias("reason"),
+    downloads = computed_once(
+        computed_once(rate_tables.distinct(), tables=complete_json("body", "array<variant>")),
+        valid_from=parse_date(_field(table, "effectiveDate")),
+        rates=F.transform(_field(table, "rates", "array<variant>"), _entry),
     )
+    return downloads.withColumn("reason", reason).drop("tables")
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -100,15 +117,14 @@ def quotes_of(fetches: DataFrame, factors: Mapping[str, int] = DEFAULT_FACTORS)
 
 
 def quarantined(fetches: DataFrame) -> DataFrame:
-    """The useless downloads and the entries with a malformed code, each with its reason."""
+    """The useless downloads and the entries with a malformed code or quote, with the reason."""
     downloads = fetches.where("reason IS NOT NULL").select(
         "fetch_id", "table_id", "reason", "http_status", "body"
     )
-    codes = _entries(fetches).where("currency_code IS NULL")
-    codes = codes.selectExpr(
-        "fetch_id", "table_id", "'MALFORMED_CODE' AS reason", "entry_no", "entry.code"
-    )
-    return union_all([downloads, codes])
+    reason = "if(currency_code IS NULL, 'MALFORMED_CODE', 'MALFORMED_QUOTE') AS reason"
+    entries = _entries(fetches).where("currency_code IS NULL OR entry.malformed")
+    entries = entries.selectExpr("fetch_id", "table_id", reason, "entry_no", "entry.code")
+    return union_all([downloads, entries])
 
 
 def selected(quotes: DataFrame, selections: Mapping[str, Collection[str]]) -> DataFrame:

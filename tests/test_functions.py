@@ -40,6 +40,7 @@ def test_json_counts_only_when_it_is_whole(check):
     whole = '{"head": {"n": "1"}, "items": ["a", null, "}"], "n": 1.5}'
     broken = [whole[:end] for end in range(len(whole))]
     broken += [whole + "}", whole + whole, f"[{whole}]", "{'n': 1}", "null", None]
+    broken += [whole + rest for rest in (',"x":1', ',"whole":true}', "]", f",{whole}")]
     parsed = documents.complete_json("x", "struct<items: array<string>, n: string>")
     check(parsed.isNotNull(), dict.fromkeys(broken, False) | {f" {whole}\n": True, "{}": True})
     check(parsed["n"], {'{"items": 3, "n": "kept"}': "kept"})
