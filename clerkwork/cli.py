@@ -25,6 +25,7 @@ from clerkwork.functions.tax_numbers import RULE_SETS
 from clerkwork.operators.scratch import scratch_scope
 from clerkwork.plans.admin import jobs as admin
 from clerkwork.plans.catalog import jobs as catalog
+from clerkwork.plans.extract.jobs import build_source_tables
 from clerkwork.plans.invoices import jobs as invoices
 from clerkwork.plans.orders import jobs as orders
 from clerkwork.plans.orders.drafts import MailSettings, Template
@@ -89,7 +90,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     **dict.fromkeys(["every_seconds", "files_per_batch", "proposal_id", "retry_count"], _INTEGER),
     **dict.fromkeys(["per_second", "per_minute", "per_hour", "times", "attempts"], _INTEGER),
     **dict.fromkeys(["cutoff", "run_time"], {"type": _moment, "help": "ISO time, UTC by default"}),
-    **dict.fromkeys(["allowed_states", "jobs"], {"nargs": "+"}),
+    **dict.fromkeys(["allowed_states", "jobs", "setup_tables"], {"nargs": "+"}),
     "country": {"choices": list(NATIONAL_REPORTS)},
     "days": {"nargs": "+", "type": date.fromisoformat},
     "declaration": {"nargs": 2, "metavar": ("TYPE", "ID")},
@@ -105,12 +106,16 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "folder": {"help": "the folder in which the stream's Parquet files arrive"},
     "index_store": {"help": "the output folder of whitelist-index"},
     "last_day": {"type": date.fromisoformat},
+    "pair": {"nargs": 3, "metavar": ("INSTALLATION", "FROM_USER", "TO_USER")},
+    "party_labels": {"type": _selections, "help": "such as 'CUSTOMER=Klient;SUPPLIER=Dostawca'"},
     "pause_seconds": {"type": float},
+    "published": {"help": "the folder of the tax office's files"},
     "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "rule_set": {"choices": list(RULE_SETS)},
     "run_date": {"type": date.fromisoformat},
     "selections": {"type": _selections, "help": "such as 'A=EUR,USD;C=CHF'"},
     "templates": {"type": _templates, "help": "JSON file: language to subject, file_name, body"},
+    "to": {"help": "a folder for the plain files, which holds nothing else"},
     "watcher": {"help": "the output folder of watch-sensors, for its fault reports"},
 }
 # Parameters that are groups of settings; each field becomes an option of its own.
@@ -220,9 +225,12 @@ _REGISTRY = "party_info party_properties tool_files"
 _SENSORS = "sensor_readings tool_files"
 
 COMMANDS = {
+    "build-source-tables": Command(build_source_tables, "src_parties src_invoices src_details"),
     "tax-report": Command(tax.report_tax_numbers, "party_info"),
     "national-tax-report": Command(tax.report_national_tax_numbers, "party_info"),
     "whitelist-index": Command(whitelist.build_index, "whitelist_files"),
+    "whitelist-import": Command(whitelist.import_lists),
+    "whitelist-audit": Command(whitelist.audit_days, "whitelist_files payment_items"),
     "whitelist-summaries": Command(whitelist.summarize_lists, "whitelist_files"),
     "check-payments": Command(whitelist.check_payments, _PAYMENTS),
     "write-back-verdicts": Command(whitelist.write_back_verdicts, _PAYMENTS),
@@ -249,6 +257,7 @@ COMMANDS = {
     "sync-approvals": Command(invoices.sync_approvals, "supplier_invoices tool_files"),
     "learn-approval-times": Command(invoices.model_delays, "supplier_invoices tool_files"),
     "draft-order-mails": Command(orders.draft_order_mails, "purchase_orders party_info erp_rows"),
+    "write-order-mails": Command(orders.write_order_mails, "purchase_orders party_info erp_rows"),
     "fix-descriptions": Command(catalog.fix_descriptions, "sales_catalog"),
     "export-artifacts": Command(admin.export_artifacts, "erp_rows"),
     "unify-grants": Command(admin.unify_grants, "erp_rows"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -13,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.connectors import http
-from clerkwork.operators.batches import split_by_range
+from clerkwork.operators.batches import in_batches
 from clerkwork.operators.rows import union_all
-from clerkwork.operators.scratch import materialize_counted
 from clerkwork.plans.admin import tax_lines
 from clerkwork.plans.catalog import cleaning
 from clerkwork.plans.whitelist import checks
@@ -26,7 +24,7 @@ from clerkwork.sources.tables import Tables
 # What the ERP and its database say when a row is locked.
 LOCK_MESSAGES = ("locked by another user", "ORA-00054")
 
-CHANGE_COLUMNS = ("change_id", "target", "action", "objid", "objversion", "attr")
+CHANGE_COLUMNS = ("change_id", "target", "action", "objid", "objversion", "attr", "call_mode")
 
 Send = Callable[[dict[str, str | None]], str | None]
 """Applies one change, given by its columns, and returns the error message if that fails."""
@@ -61,14 +59,19 @@ def modifications(changes: DataFrame, target: str) -> DataFrame:
 
 
 def creations(rows: DataFrame, target: str, *key: str) -> DataFrame:
-    """Rows to create from their ``attr``, such as fault reports; ``key`` tells them apart."""
+    """Rows to create from their ``attr``, such as fault reports; ``key`` tells them apart.
+
+    A column ``call_mode`` is passed on, so that a report queued as CHECK creates nothing.
+    """
     unaddressed = dict.fromkeys(["objid", "objversion"], F.lit(None).cast("string"))
     return _addressed(rows.withColumns(unaddressed), target, "NEW", *key)
 
 
 def _addressed(rows: DataFrame, target: str, action: str, *key: str) -> DataFrame:
     rows = rows.withColumns({"target": F.lit(target), "action": F.lit(action)})
-    identity = F.sha2(F.to_json(F.struct("target", *key, "attr")), 256)
+    if "call_mode" not in rows.columns:
+        rows = rows.withColumn("call_mode", F.lit("DO"))
+    identity = F.sha2(F.to_json(F.struct("target", *key, "attr", "call_mode")), 256)
     return rows.withColumn("change_id", identity).select(*CHANGE_COLUMNS)
 
 
@@ -96,12 +99,11 @@ def deliver(changes: DataFrame, store: Store, send: Send, delivery: Delivery = D
     a pause, so no connection idles on one row. After a crash or the loss of a task, the changes
     since the last save are sent again; the interface can recognize them by ``change_id``.
     """
+    http.refuse_speculation(store.spark)
     if store.has("outcomes"):
         delivered = store.read("outcomes").where("outcome = 'DELIVERED'")
         changes = changes.join(delivered, "change_id", "anti")
-    changes, count = materialize_counted(changes)
-    saves = max(1, math.ceil(count / delivery.save_every))
-    for pending in split_by_range(changes, F.hash("change_id"), saves):
+    for pending in in_batches(changes, "change_id", delivery.save_every):
         for attempt in range(1, delivery.attempts + 1):
             tried = _send_all(pending.repartition(delivery.connections, "change_id"), send)
             outcomes = tried.withColumn("attempts", F.lit(attempt))

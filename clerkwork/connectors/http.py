@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import time
 import urllib.request
 from collections.abc import Mapping
 from http.client import HTTPException
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import NamedTuple
 from urllib.error import HTTPError
 
+from pyspark.sql import SparkSession
+
+MAX_REPLY_BYTES = 4 << 20
+
 
 class Reply(NamedTuple):
     status: int | None
@@ -22,10 +29,23 @@ class Reply(NamedTuple):
 def request(
     url: str, timeout: float, body: str | None = None, headers: Mapping[str, str] | None = None
 ) -> Reply:
-    """GET the URL, or POST the body to it."""
+    """GET the URL, or POST the body to it. The timeout, in seconds, is for the whole exchange."""
     # URLs come from hand-edited files, and urllib would also open file: and ftp: ones.
     if not url.lower().startswith(("http://", "https://")):
         return Reply(None, f"not an HTTP URL: {url}")
+    replies: SimpleQueue[Reply] = SimpleQueue()
+    # A socket's timeout starts anew with every byte, so the exchange is awaited from outside.
+    Thread(target=lambda: replies.put(_exchange(url, timeout, body, headers)), daemon=True).start()
+    try:
+        return replies.get(timeout=timeout)
+    except Empty:
+        return Reply(None, f"TimeoutError: after {timeout}")
+
+
+def _exchange(
+    url: str, timeout: float, body: str | None, headers: Mapping[str, str] | None
+) -> Reply:
+    deadline = time.monotonic() + timeout
     try:
         call = urllib.request.Request(url, body and body.encode(), dict(headers or {}))
         try:
@@ -33,7 +53,19 @@ def request(
         except HTTPError as error_response:
             response = error_response
         with response:
+            content = bytearray()
+            while more := response.read1(1 << 16):
+                content += more
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"after {timeout}")
+                if len(content) > MAX_REPLY_BYTES:
+                    raise ValueError(f"the reply is longer than {MAX_REPLY_BYTES} bytes")
             charset = response.headers.get_content_charset("utf-8")
-            return Reply(response.status, response.read().decode(charset, "replace"))
+            return Reply(response.status, content.decode(charset, "replace"))
     except (OSError, HTTPException, ValueError, LookupError) as error:
         return Reply(None, f"{type(error).__name__}: {error}")
+
+
+def refuse_speculation(spark: SparkSession) -> None:
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise ValueError("turn spark.speculation off; it would make requests twice")

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clerkwork.connectors.http import refuse_speculation
 from clerkwork.functions.text import WHITE_SPACE
 from clerkwork.functions.xml_records import record_reader
-from clerkwork.operators.batches import split_by_range
-from clerkwork.operators.scratch import materialize_counted
+from clerkwork.operators.batches import in_batches
 from clerkwork.plans.registry import jobs, replies, sync
 from clerkwork.plans.registry.audit import SPAN_SECONDS, RequestLimits
 from clerkwork.plans.registry.cache import CACHE_DAYS
@@ -115,15 +115,26 @@ def ask(tax_ids: DataFrame, registry: Registry, pace: Pace, not_before: float =
             if record is not None:
                 break
 
+    def failed_login(call_id: int, nip: str, error: OSError) -> dict:
+        ids = {"call_id": call_id, "lookup_id": call_id, "nip": nip, "report_ord": 0}
+        moment = datetime.fromtimestamp(clock.now(), UTC)
+        return {**ids, "client_name": client, "called_at": moment, "fault": f"login: {error}"}
+
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = slots(TaskContext.get().partitionId())
         for batch in batches:
-            # Logging in and out are requests too.
-            next(turns)
-            with registry as session:
-                nips = batch["nip"].to_pylist()
-                calls = [row for nip in nips for row in look_up(nip, session, turns)]
-                next(turns)
+            nips, calls = batch["nip"].to_pylist(), []
+            while nips:
+                # Logging in and out are requests too. A failed login costs one tax id.
+                login = next(turns)
+                try:
+                    with registry as session:
+                        while nips:
+                            calls += look_up(nips.pop(), session, turns)
+                        next(turns)
+                except OSError as error:
+                    if nips:
+                        calls.append(failed_login(login, nips.pop(), error))
             yield pa.RecordBatch.from_pylist(calls, arrow_schema)
 
     return tax_ids.select("nip").repartition(lanes, "nip").mapInArrow(run_lane, schema)
@@ -144,13 +155,10 @@ def look_up_missing(
     upserted into ``cache``, so a restart asks only about the rest. A registry sync on the same
     store then finds its answers in the cache.
     """
-    if store.spark.conf.get("spark.speculation", "false") == "true":
-        raise ValueError("turn spark.speculation off, or the request limits cannot be kept")
+    refuse_speculation(store.spark)
     routed = jobs.routed_candidates(tables, jobs.open_cache(tables, store), run_time, cache_days)
     wanted = routed.where("route <> 'CACHED'").select("nip", sync.cache_effect())
-    wanted, count = materialize_counted(wanted)
-    commits = max(1, math.ceil(count / save_every))
-    for batch in split_by_range(wanted, F.col("nip").cast("bigint"), commits):
+    for batch in in_batches(wanted, "nip", save_every):
         last_call = store.mark("last_call") or 0.0
         with store.transaction() as transaction:
             transaction.append("calls", ask(batch, registry, pace, last_call))

@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clerkwork.operators.filesystem import FileSystem
+from clerkwork.operators.scratch import materialize_counted, scratch_folder
+
+
+def in_batches(frame: DataFrame, key: str, rows: int) -> Iterator[DataFrame]:
+    """Any number of batches of about so many rows, and one even if there are none.
+
+    The table is written once with a folder per batch, so each batch reads only its own rows.
+    """
+    if rows < 1:
+        raise ValueError("the size of a batch must be positive")
+    frame, total = materialize_counted(frame)
+    if total <= rows:
+        yield frame
+        return
+    spark, count = frame.sparkSession, ceil(total / rows)
+    files = FileSystem(spark, root := scratch_folder(spark))
+    dealt = frame.withColumn("batch_no", F.pmod(F.xxhash64(key), F.lit(count)))
+    dealt.repartition("batch_no").write.partitionBy("batch_no").parquet(root)
+    for number in range(count):
+        if files.exists(folder := f"{root}/batch_no={number}"):
+            yield spark.read.schema(frame.schema).parquet(folder)
+
 
 def split_by_range(frame: DataFrame, value: Column, count: int) -> list[DataFrame]:
-    """Up to ``count`` batches of similar size, by rising value. Equal values stay together.
+    """A few batches of similar size, up to ``count``, by rising value. Equal values stay together.
 
     The value is a number, date or time and never null. Every row is in exactly one batch.
     """

@@ -19,6 +19,19 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def has_entries(self, folder: str) -> bool:
+        return self.exists(folder) and self._files.listStatusIterator(self._path(folder)).hasNext()
+
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -40,7 +53,7 @@ class FileSystem:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A folder that is made for the block, under a random name, and removed after it."""
         folder = f"{parent}/{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        self.make_folder(folder)
         try:
             yield folder
         finally:

@@ -23,14 +23,14 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
 
 
-def across_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are small but costly to process.
+def across_all_cores(frame: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
+    """Partition rows that are small but costly to process, into at least so many ``tasks``.
 
     Adaptive execution sizes partitions by bytes and would hand such rows to a few tasks. It
     leaves an explicit partition count alone.
     """
     spark = frame.sparkSession
-    return frame.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def lookup_join(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators.concurrency import side_by_side
+from clerkwork.operators.joins import many_to_many_join
 from clerkwork.operators.rows import union_all
 from clerkwork.operators.scratch import materialize, materialize_counted
 
@@ -51,9 +52,9 @@ def _advance(
     known: DataFrame, jumps: DataFrame, reached: int, stride: int
 ) -> tuple[DataFrame, int | None]:
     """The labels gained in the ``stride`` hops after ``reached``, and the last hop with any."""
+    recent = known.where(F.col("hops") > reached - stride).withColumnRenamed("node", "source")
     offered = (
-        known.where(F.col("hops") > reached - stride)
-        .join(jumps, F.col("node") == F.col("source"))
+        many_to_many_join(recent, jumps, ["source"])
         .groupBy(F.col("target").alias("node"), "label")
         .agg((F.min("hops") + stride).alias("hops"))
     )

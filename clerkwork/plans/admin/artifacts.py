@@ -60,6 +60,8 @@ class Kind:
     partner: Rows | None = None
     link: tuple[str, ...] = ()
     always_live: bool = False
+    applies: str = "true"
+    """A condition on the rows. Each is read as the first kind that applies to it."""
 
 
 def _menus(language: str, **more: str) -> Kind:
@@ -121,20 +123,22 @@ def full_catalog(erp_rows: DataFrame, language: str = MENU_LANGUAGE) -> DataFram
     return _catalog(erp_rows, [menus, *_events_and_reports(), *_units_and_attributes()])
 
 
-def _catalog(erp_rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    own = _read(erp_rows, [(kind, kind.rows) for kind in kinds], "own")
+def _catalog(erp_rows: DataFrame, kinds: Sequence[Kind], *keep: str) -> DataFrame:
+    own = _read(erp_rows, [(kind, kind.rows) for kind in kinds], "own", *keep)
     partners = _read(erp_rows, [(kind, kind.partner) for kind in kinds if kind.partner], "partner")
     merged = (f"coalesce(own.{name}, partner.{name}) AS {name}" for name in COLUMNS)
     stand_alone = F.col("own.type_db").isin([kind.type_db for kind in kinds if not kind.partner])
     return (
         lookup_join(own, partners, ["install_id", "link"], "left", spread_by=["own"])
         .where(stand_alone | F.isnotnull("partner"))
-        .selectExpr("install_id", *merged)
+        .selectExpr("install_id", *keep, *merged)
         .distinct()
     )
 
 
-def _read(erp_rows: DataFrame, wanted: Sequence[tuple[Kind, Rows]], name: str) -> DataFrame:
+def _read(
+    erp_rows: DataFrame, wanted: Sequence[tuple[Kind, Rows]], name: str, *keep: str
+) -> DataFrame:
     """The distinct wanted rows as (install_id, link, a struct of the catalogue's columns)."""
     relevant = erp_rows.where(F.col("source_table").isin([rows.source_table for _, rows in wanted]))
     layouts = F.coalesce(*(_layout(kind, rows) for kind, rows in wanted))
@@ -150,12 +154,12 @@ def _read(erp_rows: DataFrame, wanted: Sequence[tuple[Kind, Rows]], name: str) -
         size(layout.link) = 0, array(md5(attr)), transform(layout.link, n -> {value_of("n")}))"""
     read = computed_once(described, link=F.expr(link), **{name: columns})
     linkable = read.where("size(array_compact(link)) = size(link)")
-    return linkable.select("install_id", "link", name).distinct()
+    return linkable.select("install_id", "link", name, *keep).distinct()
 
 
 def _layout(kind: Kind, rows: Rows) -> Column:
     """For the given rows, a constant that names the fields to read; null for all others."""
-    condition = F.col("source_table") == rows.source_table
+    condition = (F.col("source_table") == rows.source_table) & F.expr(kind.applies)
     for name, value in rows.having.items():
         condition &= attribute(name) == value
     fields = ", ".join(f"nullif('{rows.columns.get(c, '')}', '') AS {c}" for c in COLUMNS)
@@ -179,11 +183,17 @@ def export_lines(
     erp_rows: DataFrame, chosen: DataFrame, language: str = MENU_LANGUAGE
 ) -> DataFrame:
     """Each installation's artifacts as semicolon-separated lines, from its ``chosen`` origin."""
-    parts = [_from_view(erp_rows).withColumn("origin", F.lit("VIEW"))]
-    for origin, catalog in {"FULL": full_catalog, "MINIMAL": minimal_catalog}.items():
-        installations = chosen.where(F.col("origin") == origin)
-        rows = lookup_join(erp_rows, installations, ["install_id"], "semi", spread_by=["objid"])
-        parts.append(catalog(rows, language).withColumn("origin", F.lit(origin)))
+    without_view = chosen.where("origin <> 'VIEW'")
+    rows = lookup_join(erp_rows, without_view, ["install_id"], spread_by=["objid"])
+    further = [replace(kind, applies="origin = 'FULL'") for kind in _units_and_attributes()]
+    kinds = [
+        replace(_menus(language), applies="origin = 'MINIMAL'"),
+        _menus(language, po_id="PO_ID"),
+        *_events_and_reports(),
+        *further,
+    ]
+    viewed = _from_view(erp_rows).withColumn("origin", F.lit("VIEW"))
+    parts = [viewed, _catalog(rows, kinds, "origin")]
     one_line_info = F.translate("info", "\n;\r\t", " ,")
     line = F.concat_ws(";", *map(null_to_empty, [*LINE_FIELDS, "package"]))
     artifacts = union_all(parts).withColumn("info", one_line_info)

@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.rows import apply_changes
 from clerkwork.plans.admin import artifacts, enumerations, roles, tax_lines
+from clerkwork.sinks.exports import replacing
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
-def export_artifacts(tables: Tables, store: Store, language: str = artifacts.MENU_LANGUAGE) -> None:
+def export_artifacts(
+    tables: Tables, store: Store, language: str = artifacts.MENU_LANGUAGE, to: str | None = None
+) -> None:
     """Export each installation's custom artifacts from the richest source that it has.
 
-    Replaces ``origins``, the table ``artifacts``, and ``lines``, the same as UTF-8 text files in
-    a folder per installation.
+    Replaces the tables ``origins`` and ``artifacts``, and the folder ``to``, by default the
+    subfolder ``lines``, which has the same as UTF-8 text files in a folder per installation.
     """
-    erp_rows = tables["erp_rows"]
-    with store.transaction() as transaction:
+    erp_rows, export = tables["erp_rows"], replacing(tables.spark, to or f"{store.root}/lines")
+    with export as folder, store.transaction() as transaction:
         transaction.replace("origins", artifacts.origins(erp_rows))
         lines = artifacts.export_lines(erp_rows, transaction.read("origins"), language)
         transaction.replace("artifacts", lines)
-        # Ranges keep a small installation in one file and still divide a large one.
-        tasks = tables.spark.sparkContext.defaultParallelism
-        files = transaction.read("artifacts").drop("origin")
-        files = files.repartitionByRange(tasks, "install_id", "line_text")
-        transaction.replace("lines", files, ["install_id"], "text")
+        # This keeps a small installation in one file and still divides a large one.
+        files = transaction.read("artifacts").drop("origin").hint("rebalance", "install_id")
+        files.write.partitionBy("install_id").text(folder)
 
 
 def unify_grants(tables: Tables, store: Store) -> None:
@@ -39,15 +40,22 @@ def unify_grants(tables: Tables, store: Store) -> None:
     )
 
 
-def copy_roles(tables: Tables, store: Store, apply: bool = False) -> None:
+def copy_roles(
+    tables: Tables, store: Store, apply: bool = False, pair: tuple[str, str, str] | None = None
+) -> None:
     """Plan all requests to copy a user's roles; a dry run unless told to apply.
 
+    ``pair``, an installation with a source and a target user, takes the requests' place.
     Replaces ``plan``, ``rejects`` and, when applying, ``grants`` with the extended copy.
     """
-    requests = roles.requests_of(tables["erp_rows"])
+    erp_rows = tables["erp_rows"]
+    requests = roles.requests_of(erp_rows)
+    if pair is not None:
+        erp_rows = erp_rows.where(F.col("install_id") == pair[0])
+        requests = roles.screened(tables.spark.range(1).select(*map(F.lit, pair)))
     with store.transaction() as transaction:
         transaction.replace("rejects", requests.where("refusal IS NOT NULL"))
-        grants = roles.grants_of(roles.grant_rows(tables["erp_rows"]))
+        grants = roles.grants_of(roles.grant_rows(erp_rows))
         transaction.replace("plan", roles.copy_plan(grants, requests))
         if apply:
             transaction.replace("grants", roles.apply_plan(grants, transaction.read("plan")))

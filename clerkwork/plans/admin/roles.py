@@ -72,12 +72,16 @@ def unreadable_installations(rows: DataFrame) -> DataFrame:
 
 
 def requests_of(erp_rows: DataFrame) -> DataFrame:
-    """The distinct copy requests; ``refusal`` is null for those that can be carried out."""
+    rows = erp_source(erp_rows, "role_copy_request", src_user="SRC_USER", dst_user="DST_USER")
+    return screened(rows.select("install_id", "src_user", "dst_user").distinct())
+
+
+def screened(requests: DataFrame) -> DataFrame:
+    """Rows of installation, source and target user; ``refusal`` is null if they can be served."""
     refusal = F.when(F.expr("src_user IS NULL OR dst_user IS NULL"), "MISSING_USER").when(
         F.upper("src_user") == F.upper("dst_user"), "SAME_USER"
     )
-    rows = erp_source(erp_rows, "role_copy_request", src_user="SRC_USER", dst_user="DST_USER")
-    return rows.select("install_id", "src_user", "dst_user", refusal.alias("refusal")).distinct()
+    return requests.toDF("install_id", "src_user", "dst_user").withColumn("refusal", refusal)
 
 
 def copy_plan(grants: DataFrame, requests: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ OPEN_STEP = "Unacknowledged"
 AUTHORIZED_STEP = "Acknowledged"
 
 REQUEST_KEY = ["objid", "issuer"]
+COPIES_PER_BUNDLE = 64
 
 
 def _head_waits() -> Column:
@@ -48,7 +49,8 @@ def awaiting_list(invoices: DataFrame, parties: DataFrame) -> DataFrame:
     """One row per open step, waiting head and invoice that have the same ``invoice_id``.
 
     The established list does not compare companies, so an id that several use multiplies its
-    rows. Steps and heads are counted rather than joined, and rows are repeated only at the end.
+    rows. Steps and heads are counted rather than joined. The rows are sorted, highest id first, in
+    bundles of a few copies, which spreads a much-used id over the tasks before it is written out.
     """
     steps = (
         invoices.where(F.array_contains("auth_steps.objstate", OPEN_STEP))
@@ -60,8 +62,9 @@ def awaiting_list(invoices: DataFrame, parties: DataFrame) -> DataFrame:
     details = ["invoice_no", "objid", "gross_dom_amount", "invoice_recipient"]
     return (
         many_to_many_join(waiting, invoices.select("invoice_id", *details), ["invoice_id"])
-        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
-        .withColumn("head", F.explode(F.sequence(F.lit(1), "heads")))
+        .withColumn("left", F.expr(f"explode(sequence(steps * heads, 1, -{COPIES_PER_BUNDLE}))"))
+        .orderBy(F.desc("invoice_id"), "objid", "supplier_id", "left")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(`left`, {COPIES_PER_BUNDLE})))"))
         .select("invoice_id", "provider_name", *details)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.times import SECONDS_PER_HOUR
+from clerkwork.operators.joins import lookup_join
 
 # A quantile's rank is off by at most one in this many.
 QUANTILE_ACCURACY = 1_000
@@ -94,7 +95,7 @@ class DelayModel:
         overall = self.overall.first().asDict()
         hours = F.expm1(_by_amount(overall) + F.coalesce("pace", F.lit(0.0)))
         bounded = F.least(F.greatest(hours, F.lit(0.0)), F.lit(LONGEST_PREDICTION_HOURS))
-        return examples.join(self.paces, "recipient", "left").select(
+        return lookup_join(examples, self.paces, ["recipient"], "left", spread_by=["objid"]).select(
             *examples.columns,
             bounded.alias("predicted_hours"),
             F.lit(overall["median_hours"]).alias("median_hours"),

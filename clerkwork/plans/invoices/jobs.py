@@ -10,6 +10,7 @@ from clerkwork.operators.scratch import materialize
 from clerkwork.plans.invoices import authorization, delays, statuses
 from clerkwork.plans.invoices.authorization import REQUEST_KEY
 from clerkwork.plans.invoices.delays import DelayModel
+from clerkwork.sinks.exports import posting
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -17,7 +18,7 @@ from clerkwork.sources.tables import Tables
 def list_awaiting_invoices(tables: Tables, store: Store) -> None:
     """List the invoices that wait for an authorizer. Replaces ``awaiting``, newest id first."""
     rows = authorization.awaiting_list(tables["supplier_invoices"], tables["party_info"])
-    store.publish(awaiting=rows.orderBy(F.desc("invoice_id"), "objid"))
+    store.publish(awaiting=rows)
 
 
 def load_statuses(tables: Tables, store: Store) -> None:
@@ -28,19 +29,19 @@ def load_statuses(tables: Tables, store: Store) -> None:
     )
 
 
-def request_approvals(tables: Tables, store: Store) -> None:
+def request_approvals(tables: Tables, store: Store, to: str | None = None) -> None:
     """Prepare requests for the waiting invoices that the approval service does not know.
 
-    Appends those not prepared before to ``requests``, and their JSON lines to ``outbox``.
+    Appends those not prepared before to ``requests``. Once that is committed, their JSON lines
+    appear in a new folder within ``to``, by default the subfolder ``outbox``.
     """
     documents = statuses.valid_documents(statuses.parse_documents(tables["tool_files"]))
     requests = authorization.approval_requests(
         tables["supplier_invoices"], tables["party_info"], documents
     )
-    with store.transaction() as transaction:
+    with posting(store, to or f"{store.root}/outbox") as (transaction, folder):
         transaction.append_new("requests", requests, REQUEST_KEY)
-        bodies = transaction.written("requests").select("request_body")
-        transaction.append("outbox", bodies, file_format="text")
+        transaction.written("requests").select("request_body").write.text(folder)
 
 
 def sync_approvals(tables: Tables, store: Store) -> None:

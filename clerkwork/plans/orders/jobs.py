@@ -1,20 +1,54 @@
-"""The job that fills the outbox with order mails."""
+"""The jobs that draft order mails. Neither sends anything."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from clerkwork.plans.orders.drafts import MailSettings, drafts, mailable_orders, passed_over
+from clerkwork.plans.orders.messages import messages
+from clerkwork.sinks.exports import adding_to, replacing, write_files
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
-def draft_order_mails(tables: Tables, store: Store, mail: MailSettings = MailSettings()) -> None:
-    """Draft a mail with the printed order for each order that may be sent. Sends nothing.
+def draft_order_mails(
+    tables: Tables, store: Store, mail: MailSettings = MailSettings(), order_no: str | None = None
+) -> None:
+    """Draft a mail with the printed order for each order that may be sent, or for one.
 
     Replaces ``outbox``, one draft per order with its attachment, and ``passed_over``.
     """
     orders = tables["purchase_orders"]
+    if order_no is not None:
+        orders = orders.where(F.col("order_no") == order_no)
+        if orders.isEmpty():
+            raise ValueError(f"there is no order {order_no!r}")
     mailable = mailable_orders(orders, tables["party_info"], tables["erp_rows"], mail)
     with store.transaction() as transaction:
         transaction.replace("outbox", drafts(mailable, mail))
         drafted = transaction.read("outbox")
         transaction.replace("passed_over", passed_over(orders, drafted, mail))
+
+
+def write_order_mails(
+    tables: Tables,
+    store: Store,
+    mail: MailSettings = MailSettings(),
+    order_no: str | None = None,
+    to: str | None = None,
+) -> None:
+    """Write the drafts as unsent .eml files into ``to``, by default the subfolder ``mail``.
+
+    A run for all orders replaces that folder, and one for a single order writes just its file.
+    Besides the drafts' tables, replaces ``messages``, and ``unwritten`` with the drafts whose PDF
+    cannot be decoded or whose name is no plain file name.
+    """
+    export = replacing if order_no is None else adding_to
+    with export(tables.spark, to or f"{store.root}/mail") as folder:
+        draft_order_mails(tables, store, mail, order_no)
+        with store.transaction() as transaction:
+            transaction.replace("messages", messages(store.read("outbox")))
+            built = transaction.read("messages")
+            unwritten = built.where("problem IS NOT NULL")
+            transaction.replace("unwritten", unwritten.select("order_no", "eml_name", "problem"))
+            write_files(built.where("problem IS NULL").select("eml_name", "eml_text"), folder)

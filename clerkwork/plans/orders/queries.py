@@ -24,3 +24,9 @@ def order_print_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_mail_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft in the order's language for each printed, confirmed or released order."""
     return run_fresh(jobs.draft_order_mails, spark, data_dir).read("outbox")
+
+
+def order_mail_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unsent message for each draft whose PDF can be decoded."""
+    built = run_fresh(jobs.write_order_mails, spark, data_dir).read("messages")
+    return built.where("NOT problem <=> 'BAD_PDF'").drop("problem")

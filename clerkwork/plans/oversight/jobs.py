@@ -19,6 +19,7 @@ from clerkwork.plans.registry.jobs import sync_registry
 from clerkwork.plans.tax.jobs import report_tax_numbers
 from clerkwork.plans.whitelist.checks import item_verdicts
 from clerkwork.plans.whitelist.jobs import build_index, check_payments, items_and_index
+from clerkwork.plans.whitelist.lists import Index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -37,7 +38,7 @@ def score_suppliers(tables: Tables, store: Store) -> None:
 @dataclass(frozen=True)
 class _Step:
     name: str
-    run: Callable[[Tables, Store], object]
+    run: Callable[[Tables, Store], Index | None]
     result: str
     inputs: tuple[str, ...]
 
@@ -60,7 +61,7 @@ def _daily_jobs(store: Store, run_date: date) -> list[list[_Step]]:
     return [
         [index, payments],
         [registry],
-        [_Step("rates_export", export_rates, "csv", ("rate_tables",))],
+        [_Step("rates_export", export_rates, "rates", ("rate_tables",))],
         [_Step("tax_number_report", report_tax_numbers, "report", ("party_info",))],
         [_Step("catalog_desc_fix", fix_descriptions, "changes", ("sales_catalog",))],
     ]
@@ -88,8 +89,9 @@ def run_night(
     def run_chain(chain: list[_Step]) -> None:
         for step in chain:
             output = store.child(step.name)
-            step.run(tables, output)
-            entry = output.read(step.result).select(
+            index = step.run(tables, output)
+            rows = output.read(step.result) if index is None else getattr(index, step.result)
+            entry = rows.select(
                 F.lit(step.name).alias("job_name"),
                 F.lit(run_date).alias("run_date"),
                 F.count("*").alias("output_rows"),

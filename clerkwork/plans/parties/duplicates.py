@@ -104,7 +104,7 @@ def name_matches(parties: DataFrame, threshold: float = NAME_SIMILARITY) -> Data
 
     spelled = lookup_join(named, spellings, ["block", "spelling"], spread_by=["party_id"])
     matches, bearers = materialize_all(alike.union(same), spelled.select("set_id", _party()))
-    left = matches.join(bearers.toDF("left_id", "left_party"), "left_id")
+    left = many_to_many_join(matches, bearers.toDF("left_id", "left_party"), ["left_id"])
     pairs = many_to_many_join(left, bearers.toDF("right_id", "right_party"), ["right_id"])
     return pairs.where("left_id <> right_id OR left_party < right_party").select(
         F.least("left_party", "right_party").alias("party_a"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clerkwork.functions.text import fill_template, null_to_empty
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.rates import quotes
+from clerkwork.sinks.exports import replacing, write_files
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -16,34 +19,47 @@ CSV_COLUMNS = ("currency_code", "valid_from", "currency_rate", "conv_factor")
 
 
 def export_rates(
-    tables: Tables, store: Store, selections: Mapping[str, str] | None = None, factors: str = ""
+    tables: Tables,
+    store: Store,
+    selections: Mapping[str, str] | None = None,
+    factors: str = "",
+    to: str | None = None,
+    file_name: str = "rates_{table}.csv",
 ) -> None:
     """Write the latest version of each rate table as a CSV file for the ERP.
 
     ``selections`` limits tables to currencies, as in {'A': 'EUR, USD'}; ``factors`` changes unit
-    factors, as in 'IDR:10000'. Replaces ``csv``, which has one file in a folder per table,
-    ``written`` with the record counts, and ``failed_downloads``.
+    factors, as in 'IDR:10000'. Replaces the folder ``to``, by default the subfolder ``csv``, and
+    the tables ``rates``, ``written`` with the record counts, and ``failed_downloads``. A table
+    without a selected currency gives a file with just the header.
     """
-    fetches = quotes.parse_fetches(tables["rate_tables"])
-    failed = fetches.where("reason IS NOT NULL").drop("valid_from", "rates")
+    if "{table}" not in file_name:
+        raise ValueError("the file name must hold {table}")
+    fetches = materialize(quotes.parse_fetches(tables["rate_tables"]))
     codes = {table_id: quotes.parse_codes(text) for table_id, text in (selections or {}).items()}
-    latest = quotes.quotes_of(quotes.latest_fetches(fetches), quotes.parse_factors(factors))
+    latest = quotes.latest_fetches(fetches)
+    chosen = quotes.selected(quotes.quotes_of(latest, quotes.parse_factors(factors)), codes)
     # A file holds the entries of a single download, in their published order.
-    files = quotes.selected(latest, codes).repartition("table_id")
-    files = files.sortWithinPartitions("table_id", "entry_no").select("table_id", *CSV_COLUMNS)
-    # Left to the CSV writer, a small rate would come out in exponent notation.
-    files = files.withColumn("currency_rate", F.expr("format_number(currency_rate, '0.00000000')"))
-    with store.transaction() as transaction:
-        transaction.replace("failed_downloads", failed)
-        transaction.replace("csv", files, ["table_id"], "csv", header="true", encoding="UTF-8")
-        written = transaction.read("csv").groupBy("table_id")
-        transaction.replace("written", written.agg(F.count("*").alias("records")))
+    in_order = F.sort_array(F.collect_list(F.struct("entry_no", _csv_line())))["line"]
+    per_table = chosen.groupBy("table_id").agg(in_order.alias("lines"))
+    files = latest.select("table_id").join(per_table, "table_id", "left")
+    content = F.concat_ws("\n", F.lit(",".join(CSV_COLUMNS)), "lines", F.lit(""))
+    records = F.zeroifnull(F.array_size("lines")).cast("long").alias("records")
+    failed = fetches.where("reason IS NOT NULL").drop("valid_from", "rates")
+    export = replacing(tables.spark, to or f"{store.root}/csv")
+    with export as folder, store.transaction() as commit:
+        commit.replace("rates", chosen.select("table_id", *CSV_COLUMNS))
+        commit.replace("written", files.select("table_id", records))
+        commit.replace("failed_downloads", failed)
+        name = fill_template(F.lit(file_name), table=F.url_encode("table_id"))
+        write_files(files.select(name, content), folder)
 
 
-def exported_rates(store: Store) -> DataFrame:
-    """The rows of the files that ``export_rates`` wrote."""
-    rate = F.col("currency_rate").cast("decimal(18,8)")
-    return store.read("csv").withColumn("currency_rate", rate)
+def _csv_line() -> Column:
+    day = null_to_empty(F.col("valid_from").cast("string"))
+    # A cast could give a small rate in exponent notation.
+    rate = F.expr("nvl(format_number(currency_rate, '0.00000000'), '')")
+    return F.concat_ws(",", "currency_code", day, rate, "conv_factor").alias("line")
 
 
 def flatten_rates(tables: Tables, store: Store) -> None:

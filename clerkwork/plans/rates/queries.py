@@ -18,13 +18,13 @@ HISTORY_LOADS = 3
 
 def rates_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the CSV files with every currency of the latest tables."""
-    return jobs.exported_rates(run_fresh(jobs.export_rates, spark, data_dir))
+    return run_fresh(jobs.export_rates, spark, data_dir).read("rates")
 
 
 def rates_selected_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the CSV files with a currency selection and changed unit factors."""
     store = run_fresh(jobs.export_rates, spark, data_dir, selections=SELECTIONS, factors=FACTORS)
-    return jobs.exported_rates(store)
+    return store.read("rates")
 
 
 def rates_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -79,17 +80,21 @@ def refresh_cache(
 
 
 def sync_registry(
-    tables: Tables, store: Store, run_time: datetime, cache_days: int = CACHE_DAYS
+    tables: Tables,
+    store: Store,
+    run_time: datetime,
+    cache_days: int = CACHE_DAYS,
+    party_labels: Mapping[str, str] = sync.PARTY_LABELS,
 ) -> None:
     """Fill in missing REGON and KRS numbers from the cache and from the registry's replies.
 
     One commit upserts ``cache`` and replaces ``changes``, ``counters``, ``unreadable_replies``
-    and ``party_properties``, a copy of the input with all numbers found so far. Repeating a
-    finished run, known by its run time, does nothing.
+    and ``party_properties``, a copy of the input with all numbers found so far. A run that is
+    repeated with the same run time takes in new replies and adds to its ``changes``.
+    ``party_labels`` are the party types' names in the language of the ERP session.
     """
     fresh = cache.is_fresh(run_time, cache_days)
-    if store.mark("synced_at") == run_time.isoformat():
-        return
+    repeated = store.mark("synced_at") == run_time.isoformat()
     properties = tables["party_properties"]
     if store.has("found_numbers"):
         properties = sync.fill_properties(properties, store.read("found_numbers"))
@@ -103,11 +108,12 @@ def sync_registry(
     routed = cache.route(sync.candidates(gaps), entries, fresh)
     resolved = materialize(sync.resolve(routed, replies.lookup_results(parsed)))
     with store.transaction() as transaction:
-        transaction.replace("changes", sync.property_changes(gaps, resolved))
+        write = transaction.append if repeated else transaction.replace
+        write("changes", sync.property_changes(gaps, resolved, party_labels))
         transaction.upsert("cache", sync.cache_updates(resolved), ["nip"])
         transaction.replace("counters", sync.counters(resolved))
         transaction.replace("unreadable_replies", replies.unreadable_replies(parsed))
-        changes = transaction.read("changes").select(*sync.PROPERTY_KEY, "prop_value")
+        changes = transaction.written("changes").select(*sync.PROPERTY_KEY, "prop_value")
         transaction.upsert("found_numbers", changes, sync.PROPERTY_KEY)
         transaction.replace("party_properties", sync.fill_properties(properties, changes))
         transaction.set_mark("synced_at", run_time.isoformat())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,13 @@ PROPERTY_KEY = [*IDENTITY, "prop_code"]
 
 # The property codes, and the columns that hold their values side by side.
 NUMBERS = {"REGON": "regon", "KRS": "krs"}
+# The ERP takes a party type by its label, not by its code.
+PARTY_LABELS = {"CUSTOMER": "Customer", "SUPPLIER": "Supplier"}
 # The fields with which the ERP creates a property.
 _PROPERTY_FIELDS = {
     "COMPANY": "company",
     "IDENTITY": "party_id",
-    "PARTY_TYPE": "party_type",
+    "PARTY_TYPE": "party_label",
     "CODE": "prop_code",
     "VALUE": "prop_value",
 }
@@ -94,18 +98,24 @@ def cache_updates(resolved: DataFrame) -> DataFrame:
     return looked_up.select("answer.*", cache_effect())
 
 
-def property_changes(gap_rows: DataFrame, resolved: DataFrame) -> DataFrame:
+def property_changes(
+    gap_rows: DataFrame, resolved: DataFrame, labels: Mapping[str, str] = PARTY_LABELS
+) -> DataFrame:
     """The properties to write: each answer goes to every identity that has its tax id."""
     numbers = _with_found_numbers(resolved).selectExpr(
         "nip", *NUMBERS.values(), "if(route = 'CACHED', 'CACHE', 'LOOKUP') AS origin"
     )
     numbers = numbers.where("coalesce(regon, krs) IS NOT NULL")
     offers = ", ".join(f"'{code}', if(wants_{n}, {n}, NULL)" for code, n in NUMBERS.items())
+    known = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    label = known[F.col("party_type")]
     return (
         lookup_join(gap_rows, numbers, ["nip"], spread_by=IDENTITY)
         .selectExpr(*IDENTITY, f"stack(2, {offers}) AS (prop_code, prop_value)", "nip", "origin")
         .where("prop_value IS NOT NULL")
+        .withColumn("party_label", F.coalesce(label, "party_type"))
         .withColumn("attr", attribute_string(_PROPERTY_FIELDS))
+        .drop("party_label")
     )
 
 

@@ -10,15 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-import clerkwork
+from clerkwork import plans, streaming
 from clerkwork.operators.scratch import scratch_scope
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    found = pkgutil.walk_packages(clerkwork.__path__, "clerkwork.")
+    """The public functions of the plans' and the streams' ``queries`` modules, by name."""
+    packages = (plans, streaming)
+    found = (m for p in packages for m in pkgutil.walk_packages(p.__path__, f"{p.__name__}."))
     modules = [importlib.import_module(m.name) for m in found if m.name.endswith(".queries")]
     return {
         name: function

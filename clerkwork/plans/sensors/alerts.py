@@ -99,13 +99,10 @@ def trace(
     return _with_alert_state(sequences, policy)
 
 
-def _without_stale(sequences: Sequences, order: Sequence[str], seen_until: int | None) -> Sequences:
+def _without_stale(sequences: Sequences, order: Sequence[str]) -> Sequences:
     """Blank the readings that the state is past, or that were polled before a taken one."""
     reached = F.struct(*(F.col(f"last_taken.{name}") for name in order))
     stale = (F.struct(*order) <= reached) | F.expr("polled_at < last_taken.polled_at")
-    if seen_until is not None:
-        seen_before = stale & (F.unix_micros("received_at") <= seen_until)
-        sequences = sequences.where(~seen_before.eqNullSafe(True))
     if tuple(order) != POLL_ORDER:
         taken_at = F.when(F.isnull("abnormal") | stale, None).otherwise(F.col("polled_at"))
         sequences = sequences.scan(polled_until=max_before(taken_at))
@@ -130,18 +127,16 @@ class WatcherRun:
         devices: DataFrame,
         policy: AlertPolicy = AlertPolicy(),
         order: Sequence[str] = POLL_ORDER,
-        seen_until: int | None = None,
     ) -> WatcherRun:
         """Take the readings in ``order``.
 
-        A reading is stale, and changes nothing, if the state is already past it or if it was
-        polled before one that has been taken. So readings can be offered again without harm.
-        Stale ones that had arrived by ``seen_until``, in microseconds, are not even set aside.
+        A reading is stale, and is set aside, if the state is already past it or if it was polled
+        before one that has been taken. So readings can be offered again without harm.
         """
         judged = polls.judged_sequences(readings, devices.withColumnsRenamed(_SAVED), order, "left")
         times = [name for name in ARRIVAL_ORDER if name not in order]
         sequences = (
-            _without_stale(judged, order, seen_until)
+            _without_stale(judged, order)
             .select(*times, "outcome", "reading_value", "abnormal", *_SAVED.values())
             .without_copies(uneventful=F.expr("abnormal IS FALSE"))
         )

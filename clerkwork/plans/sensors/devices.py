@@ -109,6 +109,9 @@ def saved_states(tool_files: DataFrame) -> DataFrame:
             integer(flag).eqNullSafe(1).alias("alert_open"),
         )
     )
+    record = F.from_json("line_text", entries.drop("line_id").schema).alias("record")
+    records = file_lines(tool_files, "state_records").select("line_id", record)
+    entries = entries.union(records.select("line_id", "record.*").where("state_key IS NOT NULL"))
     latest = last_per_key(entries, ["state_key"], ["line_id"]).drop("line_id")
     return latest.withColumn("last_taken", F.lit(None).cast(LAST_TAKEN))
 
@@ -146,17 +149,15 @@ def restore(rules: DataFrame, states: DataFrame) -> DataFrame:
     return with_state(rules, migrate(states, rules))
 
 
-def state_file_lines(states: DataFrame) -> DataFrame:
-    """The lines of a state file, sorted by key.
+def state_snapshot(states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of a state file, sorted by key, and the records of the other states.
 
-    The format has no quoting, so a key with a comma, which would be misread, is commented out.
+    Lines have no quoting, so they cannot hold a key that has a comma or a line break, or that
+    would be taken for a comment.
     """
     key = F.col("state_key")
-    line = F.concat_ws(
-        ",",
-        F.when(key.contains(","), F.concat(F.lit("# "), key)).otherwise(key),
-        null_to_empty(plain_decimal(F.col("last_value"))),
-        F.col("retry_qty"),
-        F.col("alert_open").cast("int"),
-    )
-    return states.orderBy(key).select(line.alias("line_text"))
+    awkward = key.rlike(r"[,\r\n]|\A[#;\s\uFEFF]|\s\z")
+    value, flag = null_to_empty(plain_decimal(F.col("last_value"))), F.col("alert_open").cast("int")
+    line = F.concat_ws(",", key, value, "retry_qty", flag).alias("line_text")
+    lines = states.where(~awkward).orderBy(key).select(line)
+    return lines, states.where(awkward).select(key, *STATE_COLUMNS)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.times import utc_day
 from clerkwork.operators.concurrency import side_by_side
-from clerkwork.operators.scratch import materialize
+from clerkwork.operators.joins import broadcast_if_small
+from clerkwork.operators.scratch import materialize, materialize_counted
 from clerkwork.plans.sensors import devices, early_warning, faults, ranges, readings
 from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
 from clerkwork.plans.sensors.faults import ReportSettings
+from clerkwork.sinks.exports import replacing
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.tables import Tables
 
+_RUN_STATE = (*STATE_COLUMNS, "last_taken")
+_TAKEN_ORDER = [f"last_taken.{name}" for name in readings.POLL_ORDER]
+
 
 def load_rules(tables: Tables, store: Store) -> None:
     """Validate the device files. Replaces ``rules`` and ``refused_rules``."""
@@ -37,15 +42,42 @@ def load_devices(tables: Tables, store: Store) -> None:
     with store.transaction() as transaction:
         transaction.replace("rules", devices.accepted_rules(lines))
         transaction.replace("skipped_state_lines", devices.skipped_state_lines(tool_files))
-        states = store.read("state") if store.has("state") else devices.saved_states(tool_files)
         rules = transaction.read("rules")
-        transaction.replace("state", devices.migrate(states, rules))
+        transaction.replace("state", devices.migrate(_states(tables, store), rules))
         transaction.replace("refused_rules", devices.refused_rules(lines, rules))
 
 
-def watched_devices(store: Store) -> DataFrame:
-    """The rules with their current state, from a store that has loaded its devices."""
-    return devices.with_state(store.read("rules"), store.read("state"))
+def _states(tables: Tables, store: Store) -> DataFrame:
+    return store.read("state") if store.has("state") else devices.saved_states(tables["tool_files"])
+
+
+def watched_devices(store: Store, polls: DataFrame | None = None) -> DataFrame:
+    """The rules with their current state: all, or only those of the devices in ``polls``."""
+    rules, state = store.read("rules"), store.read("state")
+    if polls is not None:
+        keys = readings.with_device(polls).select("device").distinct()
+        polled = broadcast_if_small(*materialize_counted(keys))
+        rules = rules.join(polled, "device", "semi")
+        state = state.join(polled.toDF("state_key"), "state_key", "semi")
+    return devices.with_state(rules, state)
+
+
+def _new_readings(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The readings that no run has ``seen``, and the files to note as read when they are done.
+
+    Files that were read are not opened again. Of the ids seen, only those from the new readings'
+    span of time are read, and only those among the new readings are shuffled.
+    """
+    files_read = store.read("files_read") if store.has("files_read") else None
+    polls, files = tables.unread("sensor_readings", files_read)
+    if store.has("seen"):
+        micros = F.unix_micros("polled_at")
+        ends = polls.agg(F.min(micros), F.max(micros)).first()
+        span = [F.timestamp_micros(F.lit(end)) for end in ends]
+        nearby = store.read("seen").where(F.col("polled_at").between(*span))
+        repeated = materialize(nearby.join(polls, "reading_id", "semi"))
+        polls = polls.join(repeated, "reading_id", "anti")
+    return polls, files
 
 
 def record(transaction: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
@@ -67,25 +99,25 @@ def watch_sensors(
     settings: ReportSettings = ReportSettings(),
     dry_run: bool = False,
 ) -> None:
-    """Raise fault reports from the readings that the saved state has not seen yet.
+    """Raise fault reports from the readings that no run has seen yet.
 
-    Keeps ``fault_reports``, ``state`` and ``set_aside``, besides the tables of ``load_devices``.
-    A dry run writes the reports it would raise to ``preview`` and does not advance the state.
+    Each is either taken or, with the reason, ``set_aside``. Keeps ``fault_reports`` and ``state``,
+    besides the tables of ``load_devices``. A dry run writes nothing but ``preview``, the reports
+    that it would raise.
     """
-    polls = tables["sensor_readings"]
-    _, (last_arrival,) = side_by_side(
-        tables.spark,
-        lambda: load_devices(tables, store),
-        lambda: polls.agg(F.unix_micros(F.max("received_at"))).first(),
-    )
-    seen_until = store.mark("seen_until")
-    run = WatcherRun.over(polls, watched_devices(store), policy, seen_until=seen_until)
     if dry_run:
-        store.publish(preview=faults.fault_reports(run.alerts, store.read("rules"), settings))
+        rules = materialize(devices.rules_of(tables["tool_files"]))
+        polls, _ = _new_readings(tables, store)
+        run = WatcherRun.over(polls, devices.restore(rules, _states(tables, store)), policy)
+        store.publish(preview=faults.fault_reports(run.alerts, rules, settings))
         return
+    _, (polls, files) = side_by_side(
+        tables.spark, lambda: load_devices(tables, store), lambda: _new_readings(tables, store)
+    )
     with store.transaction() as transaction:
-        record(transaction, run, settings)
-        transaction.set_mark("seen_until", last_arrival or seen_until)
+        transaction.append("files_read", files)
+        transaction.append("seen", polls.select(*readings.POLL_ORDER))
+        record(transaction, WatcherRun.over(polls, watched_devices(store), policy), settings)
 
 
 def watch_day_by_day(
@@ -95,29 +127,38 @@ def watch_day_by_day(
     settings: ReportSettings = ReportSettings(),
     last_day: date = date.max,
 ) -> None:
-    """Run the watcher once for each UTC day after the last finished one, handing the state on.
+    """Run the watcher once for each UTC day that has unseen readings, handing the state on.
 
-    Each run also appends its devices' counts and end states to ``runs``. A day is run only once,
-    so give ``last_day`` while a later one is still receiving readings.
+    Keeps each day's counts and end states per device in ``runs``. Readings that arrive after their
+    day's run are added to it, or set aside if their device has gone on. Those after ``last_day``
+    wait for a later call.
     """
     load_devices(tables, store)
-    polls = tables["sensor_readings"]
-    poll_days = polls.select(utc_day("polled_at")).distinct().collect()
-    days = sorted(day for (day,) in poll_days if day <= last_day)
+    polls, files = _new_readings(tables, store)
+    days = sorted(day for (day,) in polls.select(utc_day("polled_at")).distinct().collect())
+    due = [day for day in days if day <= last_day]
     # Without any reading, one empty run still creates the tables.
-    for day in days or [date(1970, 1, 1)]:
-        if day.isoformat() <= (store.mark("watched_until") or ""):
-            continue
+    for day in due or [date(1970, 1, 1)]:
         start = datetime.combine(day, time(), UTC)
         in_day = (F.col("polled_at") >= start) & (F.col("polled_at") < start + timedelta(days=1))
-        run = WatcherRun.over(polls.where(in_day), watched_devices(store), policy)
         with store.transaction() as transaction:
+            transaction.append("seen", polls.where(in_day).select(*readings.POLL_ORDER))
+            run = WatcherRun.over(polls.where(in_day), watched_devices(store), policy)
             record(transaction, run, settings)
             counts = run.activity.join(transaction.read("rules"), "device").select(
-                F.lit(day).alias("run_date"), "device_key", "readings", "alerts", *STATE_COLUMNS
+                F.lit(day).alias("run_date"), "device_key", "readings", "alerts", *_RUN_STATE
             )
-            transaction.append("runs", counts)
-            transaction.set_mark("watched_until", day.isoformat())
+            same_day = F.col("run_date") == day
+            transaction.merge("runs", counts, ["run_date", "device_key"], _fold_runs, same_day)
+            if day >= max(days, default=day):
+                transaction.append("files_read", files)
+
+
+def _fold_runs(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("run_date", "device_key").agg(
+        *(F.sum(name).alias(name) for name in ("readings", "alerts")),
+        *(F.max_by(name, F.struct(*_TAKEN_ORDER)).alias(name) for name in _RUN_STATE),
+    )
 
 
 def queue_fault_reports(store: Store, settings: ReportSettings = ReportSettings()) -> None:
@@ -127,11 +168,16 @@ def queue_fault_reports(store: Store, settings: ReportSettings = ReportSettings(
         transaction.append_new("outbox", payloads, ["reading_id"])
 
 
-def export_state(store: Store) -> None:
-    """Replace ``state_file`` with the store's state as sorted, comma-separated lines."""
-    with store.transaction() as transaction:
-        lines = devices.state_file_lines(store.read("state"))
-        transaction.replace("state_file", lines, file_format="text")
+def export_state(store: Store, to: str | None = None) -> None:
+    """Write the state as a snapshot that a first run can take for its state files.
+
+    Replaces the folder ``to``, by default the subfolder ``state_files``. It holds sorted,
+    comma-separated lines, and JSON records for the keys that no line can hold.
+    """
+    lines, records = devices.state_snapshot(materialize(store.read("state")))
+    with replacing(store.spark, to or f"{store.root}/state_files") as folder:
+        lines.write.text(folder)
+        records.write.mode("append").json(folder)
 
 
 def learn_sensor_ranges(tables: Tables, store: Store, cutoff: datetime) -> None:

@@ -81,7 +81,7 @@ def alert_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's readings, alerts and end state per day when the watcher runs daily."""
-    return run_fresh(jobs.watch_day_by_day, spark, data_dir).read("runs")
+    return run_fresh(jobs.watch_day_by_day, spark, data_dir).read("runs").drop("last_taken")
 
 
 def alerts_any_abnormal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,12 +98,10 @@ def judged_sequences(
     readings: DataFrame, rules: DataFrame, order: Sequence[str], how: str
 ) -> Sequences:
     """Each device's readings in order, copies included, joined to their rule and judged."""
-    unless_error_page = F.when(http_ok(F.col("http_status")), F.col("body"))
     return (
         Sequences.of(with_device(readings), ["device"], order)
-        .with_columns(body=unless_error_page)
-        .partitioned()
         .transform(with_number)
+        .partitioned()
         .join(rules, how)
         .transform(with_judgement)
     )

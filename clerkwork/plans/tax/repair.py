@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions import checksums
 from clerkwork.functions.tax_numbers import rules_of
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.tax.validation import assess
 
 # With the check digit weighted too, a valid number sums to a multiple of 11.
@@ -18,22 +20,24 @@ def suggest_repairs(parties: DataFrame) -> DataFrame:
     """For each failing Polish number, the valid numbers on file that are one slip away.
 
     A slip is one wrong digit or two exchanged neighbours. Instead of comparing numbers in pairs,
-    each failing number lists its slips that pass the check, at most 19, and those are looked up.
+    each distinct failing number lists its slips that pass the check, at most 19, to look them up.
     """
-    cores = assess(parties, rules_of("PL")).where("core IS NOT NULL")
+    assessed = assess(parties, rules_of("PL")).where("core IS NOT NULL")
+    cores = materialize(assessed.select("party_type", "party_id", "core", "core_number", "passes"))
+    failing = cores.where("NOT passes")
     on_file = cores.where("passes").groupBy(F.col("core_number").alias("candidate"))
-    return (
-        _one_slip_away(cores.where("NOT passes"))
+    suggestions = (
+        _one_slip_away(failing.select("core_number").distinct())
         .where(checksums.polish("candidate"))
         .join(on_file.agg(F.count("*").alias("holders")), "candidate")
-        .select(
-            "party_type",
-            "party_id",
-            "core",
-            F.lpad(F.col("candidate").cast("string"), len(_WEIGHTS), "0").alias("suggestion"),
-            "slip",
-            "holders",
-        )
+    )
+    return lookup_join(failing, suggestions, ["core_number"], spread_by=["party_id"]).select(
+        "party_type",
+        "party_id",
+        "core",
+        F.lpad(F.col("candidate").cast("string"), len(_WEIGHTS), "0").alias("suggestion"),
+        "slip",
+        "holders",
     )
 
 
@@ -61,4 +65,4 @@ def _one_slip_away(cores: DataFrame) -> DataFrame:
     has_neighbour = f"unit < {10 ** (len(_WEIGHTS) - 1)}"
     swapped = f"if({has_neighbour}, core_number + 9 * unit * (digit - neighbour), NULL)"
     slips = f"stack(2, 'DIGIT', {mended}, 'SWAP', {swapped}) AS (slip, candidate)"
-    return digits.selectExpr("party_type", "party_id", "core", slips)
+    return digits.selectExpr("core_number", slips)

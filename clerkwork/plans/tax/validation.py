@@ -110,7 +110,9 @@ def with_findings(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFram
 def report(parties: DataFrame, rules: RuleSet = REPORT_RULES) -> DataFrame:
     """The parties whose number is malformed or fails its check."""
     detail = F.when(F.isnull("core"), NO_CORE_DETAIL)
-    findings = with_findings(parties, rules).where("finding IS NOT NULL")
+    in_scope = F.isnotnull("country_db") & tax.country_code("country_db").isin(*rules)
+    covered = _with_numbers(parties).where(in_scope & ~is_private_person())
+    findings = with_findings(covered, rules).where("finding IS NOT NULL")
     return findings.select(
         "party_id",
         "party_name",

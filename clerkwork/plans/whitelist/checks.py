@@ -23,6 +23,9 @@ NO_LIST = "NO_LIST"
 EVIDENCE_FIELD = "CF$_BIALALISTADATA"
 VERDICT_FIELD = "CF$_BIALALISTAODP"
 
+# About a minute of hashing.
+ROUNDS_PER_TASK = 50_000_000
+
 ACCOUNT_KEY = ["check_date", "nip", "account"]
 _PROBE_KEY = ["check_date", "nip", "probed"]
 _NO_ACCOUNT = ""
@@ -64,7 +67,9 @@ def with_probe_hash(rows: DataFrame, days: DataFrame, account: str) -> DataFrame
     """The distinct day, tax id and account of the rows, hashed. Days without a list drop out."""
     key = ["check_date", "nip", account]
     one_row_per_day = F.broadcast(_by_check_date(days).select("check_date", "rounds"))
-    probes = across_all_cores(rows.select(*key).distinct(), "nip", account, "check_date")
+    (rounds,) = rows.join(one_row_per_day, "check_date").agg(F.sum("rounds")).first()
+    tasks = (rounds or 0) // ROUNDS_PER_TASK
+    probes = across_all_cores(rows.select(*key).distinct(), *reversed(key), tasks=tasks)
     digest = accounts.list_hash(*map(F.col, [*key, "rounds"]))
     hashed = computed_once(probes.join(one_row_per_day, "check_date"), probe_hash=digest)
     return hashed.drop("rounds")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,14 +15,18 @@ from pyspark.sql import functions as F
 from clerkwork.operators import bloom
 from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.joins import lookup_join
-from clerkwork.operators.rows import apply_changes
-from clerkwork.operators.scratch import materialize, materialize_all
+from clerkwork.operators.rows import apply_changes, union_all
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.payments.items import with_numbers, with_readiness
 from clerkwork.plans.whitelist import checks, lists, reports
 from clerkwork.plans.whitelist.lists import Index
 from clerkwork.sinks.store import Store
+from clerkwork.sources.files import read_account_lists
+from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 RESULT_COLUMNS = (
     "objid",
     "company",
@@ -30,7 +38,7 @@ RESULT_COLUMNS = (
     "used_mask",
 )
 
-_READY_DAYS = "ready_days"
+_READY_DAYS = "indexed_days"
 
 
 def build_index(
@@ -38,20 +46,45 @@ def build_index(
 ) -> Index:
     """Index the daily lists of registered accounts, for all days or the given ones.
 
-    Keeps ``hashes``, ``masks``, ``days`` and ``quarantine``. A day is marked ready in the commit
-    that publishes its tables, and is built again only if its documents have changed since.
-    With ``keep_newest`` all earlier days are retired.
+    The days that are new, or whose documents have changed, are parsed once into a new folder of
+    ``builds``; the other days' files stay as they are. One commit then marks them ready. With
+    ``keep_newest`` only the newest day that has hashes stays ready.
     """
     files = tables["whitelist_files"]
     if days is not None:
         files = files.where(F.col("list_date").isin(*days))
-    ready = store.mark(_READY_DAYS)
-    wanted = (ready or {}) | _fingerprints(files)
-    if keep_newest:
-        wanted = dict(sorted(wanted.items())[-1:])
-    if wanted != ready:
-        _update_index(files, store, ready or {}, wanted)
-    return Index(store.read("hashes"), store.read("masks"), store.read("days"))
+    before = store.mark(_READY_DAYS) or {}
+    found = _fingerprints(files)
+    pending = [day for day in found if before.get(day, {}).get("documents") != found[day]]
+    ready = dict(before)
+    if pending:
+        build = f"builds/{uuid.uuid4().hex}"
+        own = files.where(F.col("list_date").isin(*map(date.fromisoformat, pending)))
+        filled = _build(own, store.child(build))
+        for day in pending:
+            ready[day] = {"documents": found[day], "build": build, "has_hashes": day in filled}
+    if keep_newest and ready:
+        newest = max(ready, key=lambda day: (ready[day]["has_hashes"], day))
+        ready = {newest: ready[newest]}
+    if ready != before:
+        with store.transaction() as transaction:
+            transaction.set_mark(_READY_DAYS, ready)
+    return stored_index(store, days)
+
+
+def stored_index(store: Store, days: Collection[date] | None = None) -> Index:
+    """The index of all ready days, or of the given ones. Only their folders are read."""
+    builds = defaultdict(list)
+    for name, state in (store.mark(_READY_DAYS) or {}).items():
+        if days is None or date.fromisoformat(name) in days:
+            builds[state["build"]].append(date.fromisoformat(name))
+    if not builds:
+        none = lists.parse_documents(store.spark.createDataFrame([], SCHEMAS["whitelist_files"]))
+        masks = lists.distinct_masks(none).withColumn("mask_ord", F.lit(0))
+        return Index(lists.listed_hashes(none), masks, lists.outlines(none))
+    parts = [(store.child(build), F.col("list_date").isin(own)) for build, own in builds.items()]
+    names = (field.name for field in fields(Index))
+    return Index(*(union_all(part.read(name).where(own) for part, own in parts) for name in names))
 
 
 def _fingerprints(files: DataFrame) -> dict[str, str]:
@@ -61,26 +94,48 @@ def _fingerprints(files: DataFrame) -> dict[str, str]:
     return {day.isoformat(): f"{count}:{digest}" for day, count, digest in per_day.collect()}
 
 
-def _update_index(
-    files: DataFrame, store: Store, ready: dict[str, str], wanted: dict[str, str]
-) -> None:
-    reused = [date.fromisoformat(day) for day in wanted if ready.get(day) == wanted[day]]
-    pending = [date.fromisoformat(day) for day in wanted if ready.get(day) != wanted[day]]
-    files = files.where(F.col("list_date").isin(pending))
-    built = {
-        "hashes": (lists.listed_hashes, ["list_date"]),
-        "days": (lists.list_days, []),
-        "quarantine": (lists.unreadable_documents, []),
-        "masks": (lists.numbered_masks, ["list_date"]),
-    }
-    with store.transaction() as transaction:
-        for name, (build, partitions) in built.items():
-            if len(reused) == len(ready):
-                transaction.append(name, build(files), partitions)
-            else:
-                kept = store.read(name).where(F.col("list_date").isin(reused))
-                transaction.replace(name, kept.unionByName(build(files)), partitions)
-        transaction.set_mark(_READY_DAYS, wanted)
+def _build(files: DataFrame, build: Store) -> set[str]:
+    """Write the documents' index, and tell which of their days have hashes."""
+    documents = materialize(lists.parse_documents(files))
+    with build.transaction() as transaction:
+        transaction.replace("hashes", lists.listed_hashes(documents), ["list_date"])
+        transaction.replace("documents", lists.outlines(documents))
+        _, days = side_by_side(
+            build.spark,
+            lambda: transaction.replace("masks", lists.numbered_masks(documents), ["list_date"]),
+            documents.select("list_date", "has_hashes", lists.misdated()).distinct().collect,
+        )
+    for day in sorted({day for day, _, misdated in days if misdated}):
+        log.warning("the list filed under %s states another date", day)
+    return {day.isoformat() for day, has_hashes, _ in days if has_hashes}
+
+
+def import_lists(store: Store, published: str, keep_newest: bool = False) -> Index:
+    """Index a folder of lists as the tax office publishes them: one file yyyyMMdd.json a day.
+
+    The store is an index for the payment check. Also replaces ``refused``, the files that are no
+    complete JSON object and leave their day as it was, and ``misdated``.
+    """
+    documents = materialize(read_account_lists(store.spark, published))
+    whole = F.col("body").startswith("{")
+    tables = Tables(store.spark, whitelist_files=documents.where(whole))
+    index = build_index(tables, store, keep_newest=keep_newest)
+    store.publish(
+        refused=documents.where(~whole).selectExpr("list_date", "body AS reason"),
+        misdated=index.misdated.drop("file_id").distinct(),
+    )
+    return index
+
+
+def audit_days(tables: Tables, store: Store, index_store: Store | None = None) -> None:
+    """Tell for each day whether its list can be trusted for checking payments.
+
+    Replaces ``days``, ``misdated`` with the date that each such document states, and
+    ``quarantine`` with the unreadable documents.
+    """
+    index = build_index(tables, index_store or store.child("index"))
+    days = lists.day_audit(index, tables["payment_items"])
+    store.publish(days=days, misdated=index.misdated, quarantine=index.quarantine)
 
 
 def items_and_stored_index(
@@ -93,17 +148,14 @@ def items_and_stored_index(
 
     def prepare_index() -> Index:
         days = [day for (day,) in items.select("check_date").distinct().collect()]
-        return build_index(tables, index_store, days).on(days)
+        return build_index(tables, index_store, days)
 
     return tuple(side_by_side(tables.spark, prepare_items, prepare_index))
 
 
 def items_and_index(tables: Tables) -> tuple[DataFrame, Index]:
-    """The items with their readiness, and an index straight from the documents, for one use."""
-    index = Index.of(tables["whitelist_files"])
-    items = with_readiness(tables["payment_items"], tables["party_info"])
-    items, masks, days = materialize_all(items, index.masks, index.days)
-    return items, Index(index.hashes, masks, days)
+    """The items with their readiness, and an index of their days that is built for one use."""
+    return items_and_stored_index(tables["payment_items"], tables, Store.scratch(tables.spark))
 
 
 def check_payments(
@@ -155,8 +207,8 @@ def summarize_lists(tables: Tables, store: Store) -> None:
 
     Replaces ``pages``, the filters, and ``sizes``, each day's size and round count.
     """
-    index = Index.of(tables["whitelist_files"])
-    hashes = materialize(index.hashes.select("list_date", "entry_hash"))
+    index = build_index(tables, Store.scratch(tables.spark))
+    hashes = index.hashes.select("list_date", "entry_hash")
     with store.transaction() as transaction:
         sizes = bloom.filter_sizes(hashes, "list_date").join(index.days, "list_date")
         transaction.replace("sizes", sizes)

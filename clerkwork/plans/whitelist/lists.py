@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.accounts import valid_mask
 from clerkwork.functions.documents import complete_json
-from clerkwork.functions.text import integer, trimmed
-from clerkwork.operators.rows import computed_once
+from clerkwork.functions.text import blank_to_null, integer, trimmed
+from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences, running_count
-from clerkwork.sources.schemas import ACTIVE_HASHES, EXEMPT_HASHES, HASH_ROUNDS, HEADER, MASK_ARRAYS
+from clerkwork.sources.schemas import (
+    ACTIVE_HASHES,
+    EXEMPT_HASHES,
+    HASH_ROUNDS,
+    HEADER,
+    LIST_DOCUMENT,
+    MASK_ARRAYS,
+    STATED_DATE,
+)
 
 
 @dataclass(frozen=True)
@@ -24,37 +30,62 @@ class Index:
     """(list_date, entry_hash, active, exempt), one row per day and hash."""
     masks: DataFrame
     """(list_date, mask, mask_ord), where ``mask_ord`` sorts in the published order."""
-    days: DataFrame
-    """(list_date, rounds), one row per day that has hashes."""
+    documents: DataFrame
+    """The ``outlines`` of the documents."""
 
-    @classmethod
-    def of(cls, files: DataFrame) -> Index:
-        return cls(listed_hashes(files), distinct_masks(files), list_days(files))
+    @property
+    def days(self) -> DataFrame:
+        """(list_date, rounds), one row per day that has hashes."""
+        rounds = F.greatest(F.max("rounds"), F.lit(1)).alias("rounds")
+        days = self.documents.groupBy("list_date").agg(rounds, F.bool_or("has_hashes").alias("any"))
+        return days.where("any").drop("any")
 
-    def on(self, days: Collection[date]) -> Index:
-        """The part for some days. A stored index then reads only their folders."""
-        wanted = F.col("list_date").isin(*days)
-        return Index(self.hashes.where(wanted), self.masks.where(wanted), self.days.where(wanted))
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.documents.where("NOT readable").select("file_id", "list_date", "body")
 
+    @property
+    def misdated(self) -> DataFrame:
+        """The documents filed under another day than they state. No payment can match them."""
+        return self.documents.where(misdated()).select("file_id", "list_date", "stated_date")
 
-def _documents(files: DataFrame, *arrays: str) -> DataFrame:
-    """Adds ``document``: the header and the given arrays, or null if the body is unreadable."""
-    fields = [f"{HEADER}: struct<{HASH_ROUNDS}: string>", *(f"{a}: array<string>" for a in arrays)]
-    return computed_once(files, document=complete_json("body", f"struct<{', '.join(fields)}>"))
 
+def misdated() -> Column:
+    return blank_to_null("stated_date") != F.date_format("list_date", "yyyyMMdd")
 
-def unreadable_documents(files: DataFrame) -> DataFrame:
-    return _documents(files).where("document IS NULL").drop("document").distinct()
 
-
-def listed_hashes(files: DataFrame) -> DataFrame:
-    arrays = _documents(files, ACTIVE_HASHES, EXEMPT_HASHES).selectExpr(
+def parse_documents(files: DataFrame) -> DataFrame:
+    """Each row's header fields and arrays. Only an unreadable one keeps its ``body``."""
+    document = F.col("document")
+    active, exempt = document[ACTIVE_HASHES], document[EXEMPT_HASHES]
+    masks = F.array(*(document[name] for name in MASK_ARRAYS))
+    return computed_once(files, document=complete_json("body", LIST_DOCUMENT)).select(
+        "file_id",
         "list_date",
-        f"stack(2, true, document.{ACTIVE_HASHES}, false, document.{EXEMPT_HASHES})"
-        " AS (is_active, entries)",
+        document.isNotNull().alias("readable"),
+        F.when(document.isNull(), F.col("body")).alias("body"),
+        integer(trimmed(document[HEADER][HASH_ROUNDS])).alias("rounds"),
+        document[HEADER][STATED_DATE].alias("stated_date"),
+        active.alias("active"),
+        exempt.alias("exempt"),
+        F.flatten(F.array_compact(masks)).alias("masks"),
+        (_has_entry(active) | _has_entry(exempt)).alias("has_hashes"),
     )
+
+
+def _has_entry(entries: Column) -> Column:
+    return F.exists(entries, lambda entry: trimmed(entry) != "").eqNullSafe(True)
+
+
+def outlines(documents: DataFrame) -> DataFrame:
+    """Each parsed document once, without its arrays."""
+    return documents.drop("active", "exempt", "masks").distinct()
+
+
+def listed_hashes(documents: DataFrame) -> DataFrame:
     return (
-        arrays.select("list_date", "is_active", F.explode("entries").alias("entry"))
+        documents.selectExpr("*", "stack(2, true, active, false, exempt) AS (is_active, all)")
+        .select("list_date", "is_active", F.explode("all").alias("entry"))
         .withColumn("entry_hash", trimmed("entry"))
         .where("entry_hash <> ''")
         .groupBy("list_date", "entry_hash")
@@ -62,31 +93,10 @@ def listed_hashes(files: DataFrame) -> DataFrame:
     )
 
 
-def list_days(files: DataFrame) -> DataFrame:
-    """The days that list at least one hash, with the largest round count that they state."""
-    in_active, in_exempt = (
-        F.exists(f"document.{name}", lambda entry: trimmed(entry) != "")
-        for name in (ACTIVE_HASHES, EXEMPT_HASHES)
-    )
-    stated = integer(trimmed(f"document.{HEADER}.{HASH_ROUNDS}"))
-    return (
-        _documents(files, ACTIVE_HASHES, EXEMPT_HASHES)
-        .groupBy("list_date")
-        .agg(
-            F.greatest(F.max(stated), F.lit(1)).alias("rounds"),
-            F.bool_or(in_active | in_exempt).alias("has_hashes"),
-        )
-        .where("has_hashes")
-        .drop("has_hashes")
-    )
-
-
-def distinct_masks(files: DataFrame) -> DataFrame:
+def distinct_masks(documents: DataFrame) -> DataFrame:
     """Each day's valid masks, with the place of their first appearance as ``mask_ord``."""
-    published = F.flatten(F.array_compact(F.array(*(f"document.{a}" for a in MASK_ARRAYS))))
     return (
-        _documents(files, *MASK_ARRAYS)
-        .select("list_date", "file_id", F.posexplode(published).alias("position", "entry"))
+        documents.select("list_date", "file_id", F.posexplode("masks").alias("position", "entry"))
         .withColumn("mask", valid_mask("entry"))
         .where("mask IS NOT NULL")
         .groupBy("list_date", "mask")
@@ -94,8 +104,47 @@ def distinct_masks(files: DataFrame) -> DataFrame:
     )
 
 
-def numbered_masks(files: DataFrame) -> DataFrame:
+def numbered_masks(documents: DataFrame) -> DataFrame:
     """Each day's distinct valid masks, numbered from 1 by their first appearance."""
-    masks = Sequences.of(materialize(distinct_masks(files)), ["list_date"], ["mask_ord"])
+    masks = Sequences.of(materialize(distinct_masks(documents)), ["list_date"], ["mask_ord"])
     numbered = masks.scan(number=running_count()).rows
     return numbered.selectExpr("list_date", "mask", "int(number) AS mask_ord")
+
+
+def entries(index: Index) -> DataFrame:
+    """All hashes and masks by kind, each with its day's round count and stated date."""
+    kinds = F.array_compact(F.expr("array(if(active, 'ACTIVE', NULL), if(exempt, 'EXEMPT', NULL))"))
+    hashes = index.hashes.select(
+        "list_date", F.explode(kinds).alias("entry_kind"), F.col("entry_hash").alias("entry_text")
+    )
+    masks = index.masks.selectExpr("*", "'MASK' AS entry_kind", "mask AS entry_text").drop("mask")
+    one_row_per_day = index.documents.groupBy("list_date").agg(
+        F.greatest(F.max("rounds"), F.lit(1)).alias("rounds"),
+        F.min("stated_date").alias("stated_date"),
+    )
+    return union_all([hashes, masks]).join(F.broadcast(one_row_per_day), "list_date")
+
+
+def day_audit(index: Index, items: DataFrame) -> DataFrame:
+    """For each day with a list or with payments, its counts and the gravest ``finding``."""
+    counted = [
+        index.documents.groupBy("list_date").agg(
+            F.count("*").alias("documents"),
+            F.count_if(~F.col("readable")).alias("unreadable"),
+            F.count_if(F.col("readable") & blank_to_null("stated_date").isNull()).alias("undated"),
+            F.count_if(misdated()).alias("misdated"),
+            F.count_distinct(F.when(F.col("rounds") > 0, F.col("rounds"))).alias("round_values"),
+        )
+    ]
+    payments = items.selectExpr("check_date AS list_date")
+    for name, rows in {"hashes": index.hashes, "masks": index.masks, "payments": payments}.items():
+        counted.append(rows.groupBy("list_date").agg(F.count("*").alias(name)))
+    stacked = union_all(counted).fillna(0)
+    finding = """CASE WHEN documents = 0 THEN 'MISSING'
+                      WHEN hashes = 0 THEN 'EMPTY'
+                      WHEN misdated > 0 THEN 'WRONG_DATE'
+                      WHEN round_values > 1 THEN 'MIXED_ROUNDS'
+                      WHEN unreadable > 0 THEN 'DAMAGED'
+                      ELSE 'OK' END"""
+    sums = (F.sum(name).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("list_date").agg(*sums).withColumn("finding", F.expr(finding))

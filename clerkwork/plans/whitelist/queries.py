@@ -21,16 +21,21 @@ def whitelist_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.hashes.join(one_row_per_day, "list_date")
 
 
+def whitelist_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's list is sound, or missing, empty, damaged or filed under a wrong date."""
+    return run_fresh(jobs.audit_days, spark, data_dir).read("days")
+
+
 def whitelist_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's masks for virtual accounts, numbered in the order in which they are tried."""
-    return lists.numbered_masks(Tables(spark, data_dir)["whitelist_files"])
+    return lists.numbered_masks(lists.parse_documents(Tables(spark, data_dir)["whitelist_files"]))
 
 
 def whitelist_mask_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's account as it looks through every mask that fits its bank."""
     tables = Tables(spark, data_dir)
     items = with_numbers(tables["payment_items"]).where("account IS NOT NULL")
-    masks = lists.distinct_masks(tables["whitelist_files"])
+    masks = lists.distinct_masks(lists.parse_documents(tables["whitelist_files"]))
     candidates = checks.mask_candidates(items.select("objid", "check_date", "account"), masks)
     return candidates.select("objid", "mask", "masked_account")
 

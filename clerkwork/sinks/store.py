@@ -38,14 +38,11 @@ class _Table:
     schema: dict
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
-    file_format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     writes: int = 0
 
     def writer(self, frame: DataFrame) -> DataFrameWriter:
-        writer = frame.write.format(self.file_format).options(**self.options)
-        return writer.partitionBy(*self.partition_by)
+        return frame.write.format("parquet").partitionBy(*self.partition_by)
 
 
 @dataclass
@@ -134,10 +131,9 @@ class Store:
     def _read(self, name: str, table: _Table) -> DataFrame:
         columns = StructType.fromJson(table.schema).names
         rows = (
-            self.spark.read.format(table.file_format)
-            .schema(StructType.fromJson(table.schema).add(_PART, "string"))
-            .options(basePath=f"{self.root}/{name}", **table.options)
-            .load([self._folder(name, part) for part in table.parts])
+            self.spark.read.schema(StructType.fromJson(table.schema).add(_PART, "string"))
+            .option("basePath", f"{self.root}/{name}")
+            .parquet(*(self._folder(name, part) for part in table.parts))
         )
         if table.key and len(table.parts) > 1:
             rows = last_per_key(rows, table.key, [_PART])
@@ -159,28 +155,14 @@ class Transaction:
         self._pool = pool
         self._writes: dict[str, Future] = {}
 
-    def replace(
-        self,
-        name: str,
-        frame: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        **options: str,
-    ) -> None:
-        schema = frame.schema.jsonValue()
-        self._add_part(name, frame, _Table(schema, [], list(partition_by), file_format, options))
+    def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._add_part(name, frame, _Table(frame.schema.jsonValue(), [], list(partition_by)))
 
-    def append(
-        self,
-        name: str,
-        frame: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
+    def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if self.has(name):
             self._add_part(name, frame, self._compacted(name))
         else:
-            self.replace(name, frame, partition_by, file_format)
+            self.replace(name, frame, partition_by)
 
     def append_new(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not have yet."""
@@ -252,13 +234,13 @@ class Transaction:
         """The table, with its newest parts merged whenever enough of like size have piled up.
 
         Parts merge as digits carry, so a long-running stream has logarithmically many parts and
-        rewrites each row logarithmically often. Exported files are left as they are.
+        rewrites each row logarithmically often.
         """
         table = self._draft.tables[name]
         carries = 0
         while table.writes % PARTS_PER_MERGE ** (carries + 1) == 0:
             carries += 1
-        if not carries or table.file_format != "parquet":
+        if not carries:
             return table
         count, merged = carries * (PARTS_PER_MERGE - 1) + 1, _new_part(self._draft.number - 1)
         newest = self._store._read(name, replace(table, parts=table.parts[-count:]))

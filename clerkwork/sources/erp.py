@@ -3,7 +3,7 @@
 Example::
 
     erp = partial(spark.read.jdbc, url, properties=login)
-    parties = parties_from(erp("customer_info"), erp("supplier_info"))
+    parties = parties_from(masters_from(erp("customer_info"), erp("supplier_info")))
     report_tax_numbers(Tables(spark, party_info=parties), store)
 """
 
@@ -11,14 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clerkwork.functions.attributes import attribute_string
+from clerkwork.functions.attributes import FIELD_END, NAME_END
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import union_all
 from clerkwork.sources.schemas import SCHEMAS
 
+# The kinds of row in src_details, and what their owner_id is.
+DETAIL_OWNERS = {
+    "INVOICING": "identity",
+    "CONTACT": "identity",
+    "HEAD": "invoice_id",
+    "STEP": "invoice_id",
+}
+
 _PARTY = {"party_type_db": "party_type", "identity": "party_id"}
 _INVOICE = ["company", "invoice_id"]
 
@@ -38,35 +47,51 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
 
 def _by_party(frame: DataFrame) -> DataFrame:
     """The ERP's own ``party_type`` is a translated label; the code is in ``party_type_db``."""
-    return frame.drop("party_type").withColumnsRenamed(_PARTY)
+    keyed = frame.drop("party_type").withColumnsRenamed(_PARTY)
+    return keyed.withColumn("party_id", F.col("party_id").cast("string"))
+
+
+def masters_from(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The customer and the supplier master as one, keyed by ``party_type_db`` and ``identity``."""
+    return union_all(
+        frame.withColumn("identity", F.col(f"{kind}_id").cast("string"))
+        .withColumn("party_type_db", F.lit(kind.upper()))
+        .drop(f"{kind}_id")
+        for kind, frame in {"customer": customers, "supplier": suppliers}.items()
+    )
+
+
+def _in_order(details: DataFrame, *fields: str) -> Column:
+    """The fields of a group's details as a list, by ``detail_id`` if they have one."""
+    row = F.struct(_place(details), F.struct(*fields).alias("fields"))
+    return F.sort_array(F.collect_list(row))["fields"]
+
+
+def _place(details: DataFrame) -> Column:
+    return F.col("detail_id") if "detail_id" in map(str.lower, details.columns) else F.lit(0)
+
+
+def _with_empty_lists(frame: DataFrame, *names: str) -> DataFrame:
+    return frame.withColumns({name: F.coalesce(name, F.array()) for name in names})
 
 
 def parties_from(
-    customers: DataFrame,
-    suppliers: DataFrame,
-    invoicing: DataFrame | None = None,
-    contacts: DataFrame | None = None,
+    masters: DataFrame, invoicing: DataFrame | None = None, contacts: DataFrame | None = None
 ) -> DataFrame:
-    """``party_info`` from the two master tables.
+    """``party_info`` from the master rows.
 
     ``invoicing`` has a row per party and company, and ``contacts`` one per party, name and value.
     The tax number reports need neither.
     """
-    parties = union_all(
-        frame.withColumnsRenamed({f"{kind}_id": "party_id", "name": "party_name"})
-        .withColumn("party_id", F.col("party_id").cast("string"))
-        .withColumn("party_type", F.lit(kind.upper()))
-        for kind, frame in {"customer": customers, "supplier": suppliers}.items()
-    )
-    lists = [
-        (invoicing, F.collect_set("company").alias("companies")),
-        (contacts, F.collect_list(F.struct("name", "value")).alias("comm_methods")),
-    ]
-    for details, collected in lists:
-        if details is not None:
-            per_party = _by_party(details).groupBy(*_PARTY.values()).agg(collected)
-            parties = parties.join(per_party, list(_PARTY.values()), "left")
-    return conform(parties, "party_info")
+    key = list(_PARTY.values())
+    parties = _by_party(masters).withColumnRenamed("name", "party_name")
+    if invoicing is not None:
+        companies = F.sort_array(F.collect_set("company")).alias("companies")
+        parties = parties.join(_by_party(invoicing).groupBy(key).agg(companies), key, "left")
+    if contacts is not None:
+        methods = _in_order(contacts, "name", "value").alias("comm_methods")
+        parties = parties.join(_by_party(contacts).groupBy(key).agg(methods), key, "left")
+    return _with_empty_lists(conform(parties, "party_info"), "companies", "comm_methods")
 
 
 def properties_from(properties: DataFrame) -> DataFrame:
@@ -76,35 +101,69 @@ def properties_from(properties: DataFrame) -> DataFrame:
 
 
 def invoices_from(invoices: DataFrame, heads: DataFrame, steps: DataFrame) -> DataFrame:
-    """``supplier_invoices`` from the invoices, their posting heads and authorization steps."""
-    step_lists = steps.groupBy(*_INVOICE).agg(
-        F.collect_list(F.struct("authorizer", "objstate")).alias("auth_steps")
-    )
+    """``supplier_invoices`` from the invoices, their first posting heads and their steps."""
+    message = F.min_by("message_id", _place(heads)).alias("message_id")
+    step_list = _in_order(steps, "authorizer", "objstate").alias("auth_steps")
     joined = (
         invoices.withColumnRenamed("identity", "supplier_id")
-        .join(heads.select(*_INVOICE, "message_id"), _INVOICE, "left")
-        .join(step_lists, _INVOICE, "left")
+        .join(heads.groupBy(*_INVOICE).agg(message), _INVOICE, "left")
+        .join(steps.groupBy(*_INVOICE).agg(step_list), _INVOICE, "left")
+    )
+    return _with_empty_lists(conform(joined, "supplier_invoices"), "auth_steps")
+
+
+def orphans(details: DataFrame, masters: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The ``src_details`` rows that belong to no party or invoice, or are of no known kind."""
+    kinds = F.map_from_arrays(F.lit(list(DETAIL_OWNERS)), F.lit(list(DETAIL_OWNERS.values())))
+    keyed = details.withColumn("owner", kinds[F.col("detail_kind")]).withColumn(
+        "scope", F.expr("if(owner = 'identity', party_type_db, company)")
+    )
+    parties = masters.selectExpr("'identity'", "party_type_db", "identity", "true")
+    owners = parties.union(invoices.selectExpr("'invoice_id'", *_INVOICE, "true").distinct())
+    key = ["owner", "scope", "owner_id"]
+    found = lookup_join(keyed, owners.toDF(*key, "known"), key, "left", spread_by=["detail_id"])
+    return found.where("known IS NULL").select(*details.columns)
+
+
+def encoded_setup(rows: DataFrame) -> DataFrame:
+    """``erp_rows`` from rows with install_id, source_table, row_id, objversion and any fields.
+
+    Null fields are left out, and integer fields must come as integer types. A row that holds a
+    separator of the attribute string is not ``encodable``.
+    """
+    texts = {name.upper(): F.col(f"`{name}`").cast("string") for name in rows.columns}
+    fields = (
+        F.concat(F.lit(name + NAME_END), value, F.lit(FIELD_END))
+        for name, value in texts.items()
+        if name not in ("INSTALL_ID", "SOURCE_TABLE", "ROW_ID", "OBJVERSION")
+    )
+    return rows.select(
+        F.concat_ws("/", "install_id", "source_table", texts["ROW_ID"]).alias("objid"),
+        "install_id",
+        "source_table",
+        F.concat_ws("", *fields).alias("attr"),
+        texts["OBJVERSION"].alias("objversion"),
+        (~F.concat_ws("", *texts.values()).rlike(f"[{NAME_END}{FIELD_END}]")).alias("encodable"),
     )
-    return conform(joined, "supplier_invoices")
 
 
 def erp_rows_from(install_id: str, sources: Mapping[str, DataFrame]) -> DataFrame:
     """``erp_rows`` from whichever set-up tables an installation has, with whichever columns.
 
-    Integer fields must come as integer types. A view without ``objid`` gets a row digest for it.
+    A row's address is installation/table/objid. In a view without ``objid`` a digest of the row
+    stands for it, and equal rows are one. A row that cannot be encoded fails the job.
     """
 
     def encoded(source_table: str, rows: DataFrame) -> DataFrame:
-        names = {name.upper() for name in rows.columns}
-        fields = sorted(names - {"OBJID", "OBJVERSION"})
-        attr = attribute_string({name: F.col(f"`{name}`").cast("string") for name in fields})
-        objid = F.col("objid") if "OBJID" in names else F.md5(attr)
-        return rows.select(
-            objid.cast("string").alias("objid"),
-            F.lit(install_id).alias("install_id"),
-            F.lit(source_table).alias("source_table"),
-            attr.alias("attr"),
-            F.expr("string(objversion)" if "OBJVERSION" in names else "''").alias("objversion"),
-        )
-
-    return union_all(encoded(name, rows) for name, rows in sources.items())
+        names = {name.lower() for name in rows.columns}
+        if "objid" not in names:
+            rows = rows.distinct().withColumn("objid", F.md5(F.to_json(F.struct("*"))))
+        if "objversion" not in names:
+            rows = rows.withColumn("objversion", F.lit(""))
+        origin = {"install_id": F.lit(install_id), "source_table": F.lit(source_table)}
+        return encoded_setup(rows.withColumns(origin).withColumnRenamed("objid", "row_id"))
+
+    refusal = F.raise_error(F.format_string("%s holds U+001E or U+001F", "objid"))
+    attr = F.when(F.col("encodable"), F.col("attr")).otherwise(refusal)
+    rows = union_all(encoded(name, rows) for name, rows in sources.items())
+    return rows.withColumn("attr", attr).drop("encodable")

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
+import logging
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import date
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.documents import complete_json
 from clerkwork.functions.text import trimmed
 from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.joins import lookup_join
-from clerkwork.operators.rows import union_all
+from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.operators.scratch import materialize
-from clerkwork.operators.sequences import Sequences, numbered, running_count, running_last
-from clerkwork.sources.schemas import HASH_ROUNDS, HEADER, SCHEMAS
+from clerkwork.operators.sequences import numbered
+from clerkwork.sources.schemas import HEADER, LIST_ARRAYS, LIST_DOCUMENT, SCHEMAS
+from clerkwork.sources.tables import InputError
+
+log = logging.getLogger(__name__)
 
 FILE_KINDS = ("devices", "states", "cache", "invoice_status", "lists")
+# The kinds of file that a first run does not have yet.
+OPTIONAL_KINDS = ("states", "cache")
 ENTRIES_PER_DOCUMENT = 1_000
 
+# Between two commas of valid JSON, this can only be a whole element of an array. Were the commas
+# inside strings, the quotes would enclose the gap between two strings, and that has a colon.
+_STRING_ELEMENT = re.compile(
+    r'[ \t\r\n]*+"(?:[^"\\:\x00-\x1f]++|\\[\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"[ \t\r\n]*+'
+)
 _PLACE = ["block", "place_in_block"]
 
 
@@ -31,74 +49,136 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataF
     return tables
 
 
-def _pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """The files' lines, or other pieces, with columns that sort them as they stand in the file."""
-    pieces = spark.read.text(path, lineSep=separator).selectExpr(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files' lines, with columns that sort them as they stand in the file."""
+    lines = spark.read.text(path).selectExpr(
         "value",
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place_in_block",
     )
-    return materialize(pieces)
+    return materialize(lines)
 
 
 def read_tool_files(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """A file, or a folder of files, as ``tool_files`` rows of one kind. A missing path is empty.
+    """A file, or a folder of files, as ``tool_files`` rows of one kind.
+
+    A missing path is empty for states and cache, and else refused. The ``.json`` files of a folder
+    of states, which hold the keys that no state line can, get the kind ``state_records``.
 
     If a file has the kind as a heading, such as ``[devices]``, only the lines below it count; those
     above are settings and may hold a password. For a single file, line ids are its line numbers.
     """
     if not FileSystem(spark, path).exists(path):
+        if kind not in OPTIONAL_KINDS:
+            raise InputError(f"there are no {kind} at {path}")
         return spark.createDataFrame([], SCHEMAS["tool_files"])
-    lines = numbered(_pieces(spark, path), "line_id", ["file_path", *_PLACE])
+    lines = numbered(_lines(spark, path), "line_id", ["file_path", *_PLACE])
     headings = (
         lines.where(F.lower(trimmed("value")) == f"[{kind}]")
         .groupBy("file_path")
         .agg(F.min("line_id").alias("heading_id"))
     )
     lines = lookup_join(lines, headings, ["file_path"], "left", spread_by=["line_id"])
+    if kind == "devices" and not lines.where("line_id < heading_id AND value LIKE '%=%'").isEmpty():
+        log.warning("the settings at the top of %s are not read; give them as options", path)
     lines = lines.where("heading_id IS NULL OR line_id > heading_id")
-    text = F.col("value").alias("line_text")
-    return lines.select("line_id", F.lit(kind).alias("file_kind"), "file_name", text)
+    records = F.lit(kind == "states") & F.col("file_name").endswith(".json")
+    own_kind = F.when(records, "state_records").otherwise(kind).alias("file_kind")
+    return lines.select("line_id", own_kind, "file_name", F.col("value").alias("line_text"))
 
 
 def read_account_lists(spark: SparkSession, path: str) -> DataFrame:
     """The tax office's files ``yyyyMMdd.json`` as ``whitelist_files`` rows of bounded size.
 
     A published list is one JSON document of gigabytes, which a JSON reader would hand to a single
-    task. But none of its strings has a comma or a bracket, so the text can be split at commas,
-    in parallel, and each value belongs to the last key before it. The values are regrouped into
-    small documents in their original order. A cut-off file gives one unreadable document.
+    task. Here all tasks split it at commas and replace runs of array elements by placeholders.
+    The outline that remains is a thousand times smaller, and is valid exactly if the file is. It
+    tells each run's array and place. Any other file gives one unreadable document.
     """
-    key = F.regexp_substr("value", F.lit(r'"\w+"(?=\s*+:\s*+(?!\{))'))
-    entry = F.regexp_extract("value", r'("[^"]*+"|[0-9]++)[\s\]}]*+\z', 1)
-    pieces = _pieces(spark, path, ",").withColumn(
-        "list_date", F.expr("to_date(regexp_substr(file_name, '[0-9]{8}'), 'yyyyMMdd')")
+    text = spark.read.text(path, lineSep=",")
+    names = [file.rpartition("/")[2] for file in text.inputFiles()]
+    dated = [(name, _day_of(name)) for name in names]
+    days = spark.createDataFrame(dated, "file_name string, list_date date")
+    located = text.selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_size",
+        "unix_micros(_metadata.file_modification_time) AS changed_at",
+        "_metadata.file_block_start AS block",
+        "binary(value) AS value",
     )
-    files = pieces.groupBy("file_path", "list_date").agg(
-        F.expr(r"sum(regexp_count(value, r'\{')) AS opened"),
-        F.expr(r"sum(regexp_count(value, r'\}')) AS closed"),
-        # Ids follow from the content, so that a corrected file counts as new documents.
-        F.expr("shiftleft(shiftrightunsigned(bit_xor(xxhash64(value)), 33), 32) AS first_id"),
+    schema = f"{located.drop('value').schema.toDDL()}, place long, is_run boolean, content binary"
+    pieces = materialize(located.mapInArrow(_condensed, schema)).withColumns(
+        {
+            "content": F.col("content").cast("string"),
+            "entry": F.concat_ws("-", F.lit(uuid.uuid4().hex), "block", "place"),
+        }
     )
-    files = materialize(files.withColumn("whole", F.expr("opened > 0 AND opened = closed")))
-
-    entries = Sequences.of(pieces, ["file_path"], _PLACE).scan(
-        key=running_last(key), keys=running_count(key.isNotNull()), place=running_count()
+    shown = F.when(F.col("is_run"), F.format_string('"%s"', "entry")).otherwise(F.col("content"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", shown.alias("shown"))))
+    # The reader skips a byte order mark, which is harmless, and a final comma, which is not.
+    skipped_bytes = F.max("file_size") - (F.sum(F.octet_length("content") + 1) - 1)
+    outlines = pieces.groupBy("file_name").agg(
+        F.when(skipped_bytes.isin(0, 3), F.array_join(in_order["shown"], ",")).alias("outline"),
+        F.max(F.xxhash64("file_size", "changed_at")).alias("version"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
-    chunks = (
-        entries.rows.withColumn("entry", entry)
-        .where("entry <> '' AND key IS NOT NULL")
-        .groupBy("file_path", "key", F.expr(f"keys + place div {ENTRIES_PER_DOCUMENT} AS chunk"))
-        .agg(F.array_join(in_order, ",").alias("entries"))
+    files = materialize(
+        computed_once(
+            days.join(outlines, "file_name", "left"),
+            document=complete_json("outline", LIST_DOCUMENT),
+            # A corrected file gets new ids, so that its day is indexed again.
+            file_id=F.expr("shiftleft(shiftrightunsigned(xxhash64(file_name, version), 33), 32)"),
+        ).drop("outline")
     )
-    header = F.format_string(f'{{"{HEADER}":{{%s:%s}}}}', "key", "entries")
-    body = F.when(F.col("key") == f'"{HASH_ROUNDS}"', header)
-    body = body.otherwise(F.format_string("{%s:[%s]}", "key", "entries"))
-    documents = chunks.join(files.where("whole"), "file_path").select(
-        F.expr("first_id + chunk AS file_id"), "list_date", body.alias("body")
+    header = F.nvl(F.to_json(f"document.{HEADER}"), F.lit("null")).alias("header")
+    arrays = F.posexplode(F.array(*(f"document.{name}" for name in LIST_ARRAYS)))
+    elements = F.coalesce(F.concat(F.lit("["), "content", F.lit("]")), F.to_json(F.array("entry")))
+    key = F.lit(list(LIST_ARRAYS))[F.col("array_no")]
+    parts = (
+        files.select("file_name", "file_id", "list_date", header, arrays.alias("array_no", "all"))
+        .select("*", F.posexplode("all").alias("entry_no", "entry"))
+        .join(pieces.where("is_run"), ["file_name", "entry"], "left")
+        .select(
+            F.expr("file_id + shiftleft(bigint(array_no + 1), 29) + entry_no AS file_id"),
+            "list_date",
+            F.format_string(f'{{"{HEADER}":%s,"%s":%s}}', "header", key, elements).alias("body"),
+        )
+    )
+    head = F.when(F.isnull("document"), F.format_string("%s is no JSON object", "file_name"))
+    head = head.otherwise(F.format_string(f'{{"{HEADER}":%s}}', header))
+    return parts.union(files.select("file_id", "list_date", head))
+
+
+def _day_of(file_name: str) -> date:
+    if not re.fullmatch(r"[0-9]{8}\.json", file_name):
+        raise InputError(f"{file_name} is not named yyyyMMdd.json")
+    return date.fromisoformat(file_name[:8])
+
+
+def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the pieces of each block of a file, with runs of array elements as one piece."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    pieces = (
+        (*block, place, *piece)
+        for block, own in groupby(rows, itemgetter(slice(-1)))
+        for place, piece in enumerate(_with_runs(map(itemgetter(-1), own)))
     )
-    cut_off = files.where("NOT whole")
-    return documents.union(cut_off.selectExpr("first_id", "list_date", "'cut off: ' || file_path"))
+    names = ["file_name", "file_size", "changed_at", "block", "place", "is_run", "content"]
+    for some in batched(pieces, 100):
+        yield pa.record_batch(list(zip(*some)), names)
+
+
+def _with_runs(pieces: Iterable[bytes]) -> Iterator[tuple[bool, bytes]]:
+    run: list[bytes] = []
+    for piece in pieces:
+        element = _STRING_ELEMENT.fullmatch(piece.decode("latin-1")) or run and piece == b"null"
+        if run and (not element or len(run) == ENTRIES_PER_DOCUMENT):
+            yield True, b",".join(run)
+            run = []
+        if element:
+            run.append(piece)
+        else:
+            yield False, piece
+    if run:
+        yield True, b",".join(run)

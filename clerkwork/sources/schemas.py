@@ -34,11 +34,29 @@ SCHEMAS = {
         objversion string""",
     "erp_rows": """
         objid string, install_id string, source_table string, attr string, objversion string""",
+    "src_parties": """
+        identity bigint, party_type_db string, name string, association_no string, country string,
+        country_db string, eori_no string""",
+    "src_invoices": """
+        objid string, company string, invoice_id bigint, identity bigint, invoice_no string,
+        gross_dom_amount decimal(18,2), invoice_recipient string, arrived_at timestamp""",
+    "src_details": """
+        detail_id bigint, detail_kind string, owner_id bigint, party_type_db string, company string,
+        name string, value string, message_id string, authorizer string, objstate string""",
+    "src_setup": """
+        row_id bigint, install_id string, source_table string, objversion string, lu string,
+        client_value string, config_type_id string, config_id string, company_id string,
+        seq_no int, id string""",
 }
 
 # The keys of a document in whitelist_files, as the tax office names them.
 HEADER = "naglowek"
+STATED_DATE = "dataGenerowaniaDanych"
 HASH_ROUNDS = "liczbaTransformacji"
 ACTIVE_HASHES = "skrotyPodatnikowCzynnych"
 EXEMPT_HASHES = "skrotyPodatnikowZwolnionych"
 MASK_ARRAYS = ("maski", "maskiRachunkowWirtualnych", "maskiRachunkiWirtualne")
+LIST_ARRAYS = (ACTIVE_HASHES, EXEMPT_HASHES, *MASK_ARRAYS)
+LIST_DOCUMENT = f"""struct<
+    {HEADER}: struct<{STATED_DATE}: string, {HASH_ROUNDS}: string>,
+    {", ".join(f"{name}: array<string>" for name in LIST_ARRAYS)}>"""

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.functions.attributes import attribute
+from clerkwork.operators.scratch import materialize
 from clerkwork.sources.schemas import SCHEMAS
 
+_FILE_LIST = "path string, length long, modificationTime timestamp"
+
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared schema."""
@@ -32,6 +35,27 @@ class Tables:
             return self._frames[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def undeclared(self, name: str) -> DataFrame:
+        """A table with whichever columns it has."""
+        return self[name] if name in self._frames else self.spark.read.parquet(self._path(name))
+
+    def unread(self, name: str, files_read: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows in the table's files that are new or changed, and the list of these files.
+
+        A table that was given as a DataFrame comes back whole.
+        """
+        if name in self._frames:
+            return self[name], self.spark.createDataFrame([], _FILE_LIST)
+        columns = StructType.fromDDL(_FILE_LIST).names
+        listing = self.spark.read.format("binaryFile").load(self._path(name))
+        files = listing.select(*columns)
+        if files_read is None:
+            return self[name], files
+        files = materialize(files.join(files_read, columns, "anti"))
+        reader = self.spark.read.schema(SCHEMAS[name])
+        paths = [row.path for row in files.collect()]
+        return reader.parquet(*paths) if paths else self[name].limit(0), files
+
     def check(self, *names: str) -> None:
         """Raise InputError unless the tables exist and have all their declared columns.
 

@@ -14,20 +14,28 @@ from clerkwork.streaming.feeds import Feed, consume
 def stream_results(store: Store, feed: Feed) -> StreamingQuery:
     """Keep the current result per tax id in ``results``.
 
-    The best ``searches`` and ``reports`` so far are kept apart, so either may come first. A batch
-    joins them again only for the lookups that it mentions.
+    The best ``searches`` and ``reports`` so far are kept apart, so either may come first, and
+    ``lookups`` tells which tax id a report is about. A batch takes from each table only the keys
+    that it touches, before any shuffle.
     """
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
+        def with_stored(name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+            if not transaction.has(name):
+                return rows
+            return rows.unionByName(transaction.read(name).join(keys, keys.columns, "semi"))
+
         parsed = materialize(replies.parse_calls(batch))
-        transaction.merge("searches", replies.searches(parsed), ["nip"], replies.latest_searches)
-        reports = replies.reports(parsed)
-        transaction.merge("reports", reports, ["lookup_id"], replies.preferred_reports)
-        mentioned = parsed.select("lookup_id").distinct()
-        searches, reports = (
-            transaction.read(name).join(mentioned, "lookup_id", "semi")
-            for name in ("searches", "reports")
-        )
-        transaction.upsert("results", replies.completed(searches, reports), ["nip"])
+        searches, mentioned = replies.searches(parsed), parsed.select("lookup_id")
+        lookups = searches.select("lookup_id", "nip").distinct()
+        tax_ids = materialize(with_stored("lookups", lookups, mentioned).select("nip"))
+        searches = with_stored("searches", searches, tax_ids)
+        reports = with_stored("reports", replies.reports(parsed), mentioned)
+        transaction.append("lookups", lookups)
+        transaction.upsert("searches", replies.latest_searches(searches), ["nip"])
+        transaction.upsert("reports", replies.preferred_reports(reports), ["lookup_id"])
+        touched = transaction.written("searches").join(mentioned, "lookup_id", "semi")
+        results = replies.completed(touched, transaction.written("reports"))
+        transaction.upsert("results", results, ["nip"])
 
     return consume(feed, "registry_calls", store, take)

@@ -38,7 +38,7 @@ def stream_alerts(
         jobs.load_devices(tables, store)
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        run = WatcherRun.over(batch, jobs.watched_devices(store), policy, ARRIVAL_ORDER)
+        run = WatcherRun.over(batch, jobs.watched_devices(store, batch), policy, ARRIVAL_ORDER)
         jobs.record(transaction, run, settings)
 
     return consume(feed, "sensor_readings", store, take)

@@ -285,7 +285,7 @@ def registry_sync(data_dir: str) -> list[tuple]:
 def registry_write_back(data_dir: str) -> list[tuple]:
     rows = []
     for company, kind, party_id, code, value, *_ in registry_sync(data_dir):
-        fields = {"COMPANY": company, "IDENTITY": party_id, "PARTY_TYPE": kind}
+        fields = {"COMPANY": company, "IDENTITY": party_id, "PARTY_TYPE": kind.title()}
         rows.append((company, kind, party_id, code, attr(**fields, CODE=code, VALUE=value)))
     return rows
 

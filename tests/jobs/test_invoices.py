@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from clerkwork import Tables
 from clerkwork.plans.invoices import jobs
 from clerkwork.plans.invoices.queries import MODEL_CUTOFF
 from tests.brute_force import by, stated
-from tests.support import assert_rows, rows_in_file_order, stated_rows, stored_rows
+from tests.support import assert_rows, crash_at_commit, rows_in_file_order, stated_rows, stored_rows
 
 
 def test_the_waiting_list_is_written_highest_id_first(spark, store, odd_data):
@@ -20,9 +22,13 @@ def test_the_waiting_list_is_written_highest_id_first(spark, store, odd_data):
 def test_a_rerun_adds_only_new_requests_to_the_outbox(spark, store, odd_data):
     tables = Tables(spark, odd_data)
     first = tables["supplier_invoices"].where("company = 'K1'")
-    for inputs in (Tables(spark, odd_data, supplier_invoices=first), tables, tables):
-        jobs.request_approvals(inputs, store)
-    bodies = [json.loads(line) for (line,) in store.read("outbox").collect()]
+    jobs.request_approvals(Tables(spark, odd_data, supplier_invoices=first), store)
+    for after in (False, True):
+        with pytest.raises(InterruptedError), crash_at_commit(1, after):
+            jobs.request_approvals(tables, store)
+    jobs.request_approvals(tables, store)
+    files = Path(store.root, "outbox").rglob("*.txt")
+    bodies = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     expected = stated_rows("invoice_approval_requests", odd_data)
     assert_rows(bodies, expected.drop_columns("request_body"))
 

@@ -9,7 +9,7 @@ from clerkwork.plans.admin import enumerations
 from clerkwork.plans.admin import jobs as admin
 from clerkwork.plans.catalog.jobs import fix_descriptions
 from clerkwork.plans.orders.drafts import MailSettings, Template
-from clerkwork.plans.orders.jobs import draft_order_mails
+from clerkwork.plans.orders.jobs import draft_order_mails, write_order_mails
 from tests.support import assert_rows, attr, tables_of
 
 
@@ -45,6 +45,8 @@ def test_roles_are_copied_only_when_told_to_and_only_once(spark, store):
     for _ in range(2):
         admin.copy_roles(tables, store, apply=True)
         assert_rows(store.read("grants").drop("install_id"), [*grants, ("bob", "A")])
+    admin.copy_roles(tables, store, pair=("test", "ann", "cy"))
+    assert_rows(store.read("plan").select("role_name", "outcome"), [("A", "SKIP"), ("B", "GRANT")])
 
 
 def test_an_installation_without_a_known_user_field_is_reported(spark, store):
@@ -84,8 +86,10 @@ def test_artifacts_are_exported_as_text_by_installation(spark, store):
         ("custom_menu", attr(MENU_ID="5", WINDOW="Okno")),
         ("custom_menu_text", attr(MENU_ID="5", TITLE="Wyślij", LANGUAGE_CODE="pl")),
     )
-    admin.export_artifacts(tables_of(spark, erp_rows=rows), store, language="pl")
-    (file,) = Path(store.folders("lines")[0]).glob("install_id=test/*.txt")
+    for _ in range(2):
+        admin.export_artifacts(tables_of(spark, erp_rows=rows), store, language="pl")
+    (file,) = Path(store.root, "lines").rglob("*.txt")
+    assert file.parent.name == "install_id=test"
     assert file.read_text(encoding="utf-8") == "5;;Okno;CUSTOM_MENU;Wyślij;TRUE;TRUE;;\n"
 
 
@@ -108,3 +112,25 @@ def test_drafts_follow_the_settings_and_a_rerun_leaves_one_per_order(spark, stor
     assert_rows(store.read("outbox"), [draft])
     reasons = store.read("passed_over").drop("objstate")
     assert_rows(reasons, [("2", "STATE_NOT_ALLOWED"), ("3", "NO_PDF")])
+
+
+def test_one_mail_file_per_order_and_none_for_a_bad_pdf_or_name(spark, store):
+    run_tag = attr(PARAMETER_NAME="RUN_TAG")
+    archive = [
+        row
+        for key, pdf in enumerate(["UERG", "UER G"])
+        for row in [
+            ("archive_parameter", attr(RESULT_KEY=key, PARAMETER_VALUE=key) + run_tag),
+            ("pdf_archive", attr(RESULT_KEY=key, PDF=pdf)),
+        ]
+    ]
+    tags = {"1": "0", "2": "0", "3": "1", "/../4": "0"}
+    orders = [{"order_no": no, "objstate": "Released", "run_tag": tag} for no, tag in tags.items()]
+    tables = tables_of(spark, party_info=[], purchase_orders=orders, erp_rows=erp_rows(*archive))
+    for order_no, expected in [("2", "2"), (None, "12"), ("1", "12"), (None, "12")]:
+        write_order_mails(tables, store, order_no=order_no)
+        names = sorted(file.name for file in Path(store.root, "mail").iterdir())
+        assert names == [f"Purchase_Order_{number}.eml" for number in expected]
+    assert_rows(store.read("unwritten").drop("eml_name"), [("3", "BAD_PDF"), ("/../4", "BAD_NAME")])
+    message = store.read("messages").where("order_no = '1'").first()
+    assert Path(store.root, "mail", message.eml_name).read_bytes() == message.eml_text.encode()

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
-from pathlib import Path
+from decimal import Decimal
+
+import pytest
 
 from clerkwork import Tables
 from clerkwork.plans.rates import jobs, quotes
-from tests.support import assert_rows, stated_rows, tables_of, utc
+from tests.support import assert_rows, crash_at_commit, stated_rows, tables_of, utc
 
 HEADER = "currency_code,valid_from,currency_rate,conv_factor\n"
 TABLE_A = """[{"effectiveDate": "2025-10-24", "rates": [
@@ -21,18 +23,25 @@ def downloads(spark, *fetches: tuple[str, int, str]) -> Tables:
     return tables_of(spark, rate_tables=rows)
 
 
-def test_the_export_is_one_plain_csv_file_per_table(spark, store):
-    jobs.export_rates(downloads(spark, ("B", 200, TABLE_A)), store)
+def test_the_export_is_one_plain_csv_file_per_table(spark, store, tmp_path):
+    def export(*fetches: tuple[str, int, str]) -> dict[str, str]:
+        tables = downloads(spark, *fetches)
+        jobs.export_rates(tables, store, {"D": "GBP"}, to=str(to), file_name="{table}.csv")
+        return {file.name: file.read_text() for file in to.iterdir()}
+
+    to = tmp_path / "for the ERP"
+    assert list(export(("B", 200, TABLE_A))) == ["B.csv"]
+    with pytest.raises(InterruptedError), crash_at_commit(1):
+        export(("A", 200, TABLE_A))
+    assert [file.name for file in to.iterdir()] == ["B.csv"]
     # The second download of table A is cut off on purpose.
     fetches = [("A", 200, TABLE_A), ("A", 200, TABLE_A[:-2]), ("B", 503, ""), ("C", 200, TABLE_C)]
-    jobs.export_rates(downloads(spark, *fetches), store)
-
-    files = Path(store.folders("csv")[0]).glob("*/*.csv")
-    assert sorted((file.parent.name, file.read_text()) for file in files) == [
-        ("table_id=A", HEADER + "USD,2025-10-24,3.60000000,1\nJPY,2025-10-24,0.00000025,100\n"),
-        ("table_id=C", HEADER + "EUR,,2.00000000,1\nCHF,,0.00000000,1\n"),
-    ]
-    assert_rows(store.read("written"), [("A", 2), ("C", 2)])
+    assert export(*fetches, ("D", 200, TABLE_A)) == {
+        "A.csv": HEADER + "USD,2025-10-24,3.60000000,1\nJPY,2025-10-24,0.00000025,100\n",
+        "C.csv": HEADER + "EUR,,2.00000000,1\nCHF,,0.00000000,1\n",
+        "D.csv": HEADER,
+    }
+    assert_rows(store.read("written"), [("A", 2), ("C", 2), ("D", 0)])
     failures = store.read("failed_downloads").select("fetch_id", "reason")
     assert_rows(failures, [(1, "UNREADABLE"), (2, "FAILED_DOWNLOAD")])
 
@@ -43,6 +52,28 @@ def test_bad_downloads_and_codes_are_quarantined_with_the_reason(spark, store):
     assert_rows(quarantine, [(0, "MALFORMED_CODE", 2, "usd"), (1, "NO_RATES", None, None)])
 
 
+def test_an_export_leaves_a_folder_with_other_files_alone(spark, store, tmp_path):
+    (tmp_path / "letter.txt").write_text("mine")
+    with pytest.raises(ValueError, match="folder of its own"):
+        jobs.export_rates(downloads(spark), store, to=str(tmp_path))
+    assert (tmp_path / "letter.txt").exists()
+
+
+def test_a_bad_entry_costs_only_itself(spark, store):
+    # Malformed downloads, made up for the test.
+    bodies = [
+        '[{"rates": ["x", {"code": "USD", "mid": 4.1}]}]',
+        '[{"rates": [{"code": "EUR", "mid": "4,25"}, {"code": "CHF", "mid": "4.25"}]}, 7]',
+        '[{"rates": [{"code": "GBP", "mid": 5}]}],"x":1',
+    ]
+    jobs.flatten_rates(downloads(spark, *(("A", 200, body) for body in bodies)), store)
+    found = store.read("quotes").select("entry_no", "currency_code", "currency_rate", "complete")
+    expected = [(2, "USD", Decimal("4.1"), True), (1, "EUR", 0, False), (2, "CHF", 4.25, True)]
+    assert_rows(found, expected)
+    reasons = [(0, "MALFORMED_CODE"), (1, "MALFORMED_QUOTE"), (2, "UNREADABLE")]
+    assert_rows(store.read("quarantine").select("fetch_id", "reason"), reasons)
+
+
 def test_the_history_does_not_depend_on_the_order_or_repetition_of_loads(spark, store, odd_data):
     fetches = Tables(spark, odd_data)["rate_tables"]
     for load in ("fetch_id >= 50", "fetch_id < 20", "fetch_id BETWEEN 10 AND 60", "fetch_id < 20"):

@@ -45,3 +45,11 @@ def test_without_a_cache_every_candidate_is_on_the_work_list_in_order(spark, sto
     jobs.plan_lookups(Tables(spark, small_data, tool_files=no_lines), store, RUN_TIME)
     candidates = sorted(row["nip"] for row in brute_force.stated("registry_candidates", small_data))
     assert [row["nip"] for row in rows_in_file_order(store, "work_list")] == candidates
+
+
+def test_a_repeated_sync_takes_in_the_replies_that_came_since(spark, store, small_data):
+    tables = Tables(spark, small_data)
+    no_replies = Tables(spark, small_data, registry_calls=tables["registry_calls"].limit(0))
+    for inputs in (no_replies, tables):
+        jobs.sync_registry(inputs, store, RUN_TIME)
+    assert_rows(store.read("changes").drop("attr"), brute_force.registry_sync(small_data))

@@ -82,7 +82,7 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
     tables, expected = Tables(spark, odd_data), stated_rows("sensor_alerts", odd_data)
     jobs.watch_sensors(tables, store, dry_run=True)
     assert_rows(store.read("preview").drop("polled_at"), expected)
-    assert not store.has("fault_reports")
+    assert store.names() == ["preview"]
 
     early = tables["sensor_readings"].where(F.col("polled_at") < utc("2025-10-25 06:00"))
     jobs.watch_sensors(Tables(spark, odd_data, sensor_readings=early), store)
@@ -100,7 +100,7 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
     assert_rows(store.read("skipped_state_lines").select("line_text"), [("short,1",)])
 
     jobs.export_state(store)
-    (folder,) = store.folders("state_file")
+    folder = f"{store.root}/state_files"
     text = "".join(file.read_text() for file in sorted(Path(folder).glob("*.txt")))
     keys = [line.split(",")[0] for line in text.splitlines()]
     assert keys == sorted(keys)
@@ -120,6 +120,32 @@ def test_daily_runs_continue_after_a_crash(spark, store, odd_data):
     assert_rows(reports, stated_rows("sensor_alerts", odd_data))
 
 
+@pytest.mark.parametrize("watch", [jobs.watch_sensors, jobs.watch_day_by_day])
+def test_every_reading_of_a_late_file_is_taken_or_set_aside(spark, store, tmp_path, watch):
+    source = plant(spark, {"Late": [70] * 6, "Prompt": [50, 50]})
+    folder = tmp_path / "arrived 100%"
+    tables = Tables(spark, str(folder), tool_files=source["tool_files"])
+    for arrived in ("reading_id IN (0, 7)", "reading_id < 7", "false"):
+        polls = source["sensor_readings"].where(arrived).coalesce(1)
+        polls.write.mode("append").parquet(f"{folder}/sensor_readings.parquet")
+        watch(tables, store)
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
+    assert_rows(store.read("set_aside").select("reading_id", "outcome"), [(6, "STALE")])
+    if store.has("runs"):
+        runs = store.read("runs").select("device_key", "readings", "alerts", "alert_open")
+        assert_rows(runs, [("Late::Heat", 6, 1, True), ("Prompt::Heat", 1, 0, False)])
+
+
+def test_every_state_key_survives_a_snapshot(spark, store, tmp_path):
+    keys = ["M::HEAT", "M::HEAT, TOP", "#7::HEAT", ";::A", "M::TWO\nLINES"]
+    states = [(key, value, 3, True) for key, value in zip(keys, [0.1, None, 1e-9, 2.0, 3.0])]
+    for saved in (states[:2], states):
+        store.publish(state=spark.createDataFrame(saved, ["state_key", *devices.STATE_COLUMNS]))
+        jobs.export_state(store, f"{tmp_path}/snapshot")
+    read_back = devices.saved_states(read_tool_files(spark, "states", f"{tmp_path}/snapshot"))
+    assert_rows(read_back.drop("last_taken"), states)
+
+
 def test_only_the_optional_payload_fields_are_left_out_when_empty(spark):
     names = ["reading_id", "reg_date", "contract", "err_descr", "object_id", "err_descr_lo"]
     settings = faults.ReportSettings(reported_by="ANN", pm_type="", connection_type="")

@@ -28,21 +28,29 @@ def entries(index: lists.Index):
 
 
 def test_ready_days_are_reused_and_changed_ones_rebuilt(spark, store):
-    jobs.build_index(listing(spark, (FIRST, "a")), store)
-    first_build = store.folders("hashes")
-    jobs.build_index(listing(spark, (FIRST, "a")), store)
-    assert store.folders("hashes") == first_build
-
-    published = [(FIRST, "a"), (SECOND, "b")]
-    assert_rows(entries(jobs.build_index(listing(spark, *published), store)), published)
-    assert store.folders("hashes")[:1] == first_build
-
-    published.append((FIRST, "late"))
-    assert_rows(entries(jobs.build_index(listing(spark, *published), store)), published)
-    assert_rows(store.read("quarantine").select("body"), [("<html>",)])
-
-    newest = jobs.build_index(listing(spark, *published), store, keep_newest=True)
-    assert_rows(entries(newest), [(SECOND, "b")])
+    first_build = jobs.build_index(listing(spark, (FIRST, "a")), store).hashes.inputFiles()
+    published = [(FIRST, "a")]
+    for more in ([], [(SECOND, "b")], [(SECOND, "late")]):
+        published += more
+        index = jobs.build_index(listing(spark, *published), store)
+        assert_rows(entries(index), published)
+        assert jobs.stored_index(store, [FIRST]).hashes.inputFiles() == first_build
+    assert_rows(index.quarantine.select("body"), [("<html>",)])
+
+    without_hashes = (date(2025, 10, 25), " ")
+    newest = jobs.build_index(listing(spark, *published, without_hashes), store, keep_newest=True)
+    assert_rows(entries(newest), published[1:])
+
+
+def test_a_list_filed_under_the_wrong_day_is_reported(spark, store, caplog):
+    body = {"naglowek": {"dataGenerowaniaDanych": " 20251023"}, "skrotyPodatnikowCzynnych": ["a"]}
+    days = enumerate([FIRST, SECOND])
+    files = [{"file_id": n, "list_date": day, "body": json.dumps(body)} for n, day in days]
+    jobs.audit_days(tables_of(spark, whitelist_files=files, payment_items=[]), store)
+    findings = store.read("days").select("list_date", "finding")
+    assert_rows(findings, [(FIRST, "OK"), (SECOND, "WRONG_DATE")])
+    assert_rows(store.read("misdated"), [(1, SECOND, " 20251023")])
+    assert str(SECOND) in caplog.text
 
 
 def test_a_day_whose_build_stopped_is_built_again(spark, store, monkeypatch):

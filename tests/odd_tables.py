@@ -404,6 +404,44 @@ def _erp_rows(rng: Random) -> list[dict]:
     return rows
 
 
+def _extract(rng: Random) -> dict[str, list[dict]]:
+    def rows(count: int, key: str, **choices) -> list[dict]:
+        return [
+            {key: n} | {name: rng.choice(options) for name, options in choices.items()}
+            for n in range(count)
+        ]
+
+    kinds, texts = ["CUSTOMER", "SUPPLIER", "supplier"], [None, "", "a", "B", "ż"]
+    details = rows(
+        400,
+        "detail_id",
+        detail_kind=["INVOICING", "CONTACT", "HEAD", "STEP", "note"],
+        owner_id=[1] * 10 + list(range(25)),
+        party_type_db=[*kinds, None],
+        **dict.fromkeys("company name value message_id authorizer objstate".split(), texts),
+    )
+    setup = rows(
+        60,
+        "row_id",
+        install_id=["one", "two"],
+        source_table=["custom_field_enum_values", "tax_config_det"],
+        objversion=["1"],
+        seq_no=[None, -1, 10],
+        client_value=[*texts, "a\x1eb", "\x1f"],
+        **dict.fromkeys(["lu", "company_id", "id"], texts),
+    )
+    invoices = rows(40, "identity", company=["a", "B"], invoice_id=range(20), invoice_no=["F/1"])
+    return {
+        "src_parties": rows(20, "identity", party_type_db=kinds, name=NAMES, country_db=texts),
+        "src_invoices": [
+            row | {"objid": f"i{n}", "arrived_at": utc("2025-10-24")}
+            for n, row in enumerate(invoices)
+        ],
+        "src_details": details + details[:40],
+        "src_setup": setup + setup[:9],
+    }
+
+
 def write_odd_tables(folder: Path, seed: int = 1) -> None:
     rng = Random(seed)
 
@@ -425,6 +463,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "sales_catalog": _catalog(rng),
         "erp_rows": _erp_rows(rng),
     }
+    tables |= _extract(Random(seed))
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rng.sample(rows, len(rows))), folder / f"{name}.parquet")
 

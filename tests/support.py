@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -120,3 +120,18 @@ def stated_rows(name: str, data_dir: str) -> pa.Table:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all Spark jobs of the action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages_so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        latest = context.statusStore().jobsList(None).head().jobId()
+        return max(spark.sparkContext.statusTracker().getJobInfo(latest).stageIds) + 1
+
+    first = stages_so_far()
+    action()
+    stages = map(context.statusStore().lastStageAttempt, range(first, stages_so_far()))
+    return sum(stage.shuffleWriteRecords() for stage in stages)

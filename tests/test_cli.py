@@ -29,9 +29,10 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_options_reach_the_job_and_the_results_are_listed(run, store, capsys):
     assert run("export-rates", "--selections", "A=eur,USD;B=ZZZ;C=EUR", "--factors", "USD:10") == 0
-    exported = store.read("csv").select("table_id", "currency_code", "conv_factor").distinct()
+    exported = store.read("rates").select("table_id", "currency_code", "conv_factor").distinct()
     assert_rows(exported, [("A", "EUR", 1), ("A", "USD", 10), ("C", "EUR", 1)])
-    assert store.folders("csv")[0] in capsys.readouterr().out
+    assert_rows(store.read("written"), [("A", 2), ("B", 0), ("C", 1)])
+    assert store.folders("rates")[0] in capsys.readouterr().out
 
 
 def test_grouped_settings_reach_the_job(run, store, small_data):
@@ -82,9 +83,9 @@ def test_a_failed_night_continues_where_it_stopped(run, store, small_data, monke
         assert run(*night) == cli.FAILED
     assert_rows(store.read("ledger").select("job_name"), zip(names[::2]))
     assert store.child("tax_number_report").names() == []
-    exported = store.child("rates_export").folders("csv")
+    exported = store.child("rates_export").folders("rates")
 
     assert run(*night) == cli.SUCCEEDED
-    assert store.child("rates_export").folders("csv") == exported
+    assert store.child("rates_export").folders("rates") == exported
     ledger = [(name, date(2025, 10, 27), len(stated(name, small_data)), "DONE") for name in names]
     assert_rows(store.read("ledger"), ledger)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import io
+import time
 from dataclasses import dataclass
 from email.message import Message
 from pathlib import Path
@@ -39,6 +40,19 @@ def test_http_failures_become_replies(monkeypatch):
     assert http.request("file:///etc/hostname", 8).status is None
 
 
+@pytest.mark.parametrize(("pause", "error"), [(0.05, "TimeoutError"), (0, "longer than")])
+def test_an_endless_reply_is_given_up(monkeypatch, pause, error):
+    class Endless(io.BytesIO):
+        def read1(self, size):
+            time.sleep(pause)
+            return b"7" * (1 if pause else size)
+
+    response = addinfourl(Endless(), Message(), "")
+    monkeypatch.setattr("urllib.request.urlopen", lambda *_, **__: response)
+    reply = http.request("http://slow.example", 1)
+    assert reply.status is None and error in reply.body
+
+
 def test_every_device_is_polled_each_time_under_new_ids(spark, store, odd_data, tmp_path):
     def fetch(url: str, timeout: float):
         return (None, "timed out") if url == "http://a.example" else (200, f"within {timeout}")
@@ -104,6 +118,24 @@ def test_lookups_keep_the_shared_limits_and_resume_after_a_crash(spark, store, s
     assert_rows(cache.select("nip", "status", "krs"), results)
 
 
+class ShyRegistry(MoodyRegistry):
+    """Refuses the first login."""
+
+    logins = 0
+
+    def __enter__(self) -> ShyRegistry:
+        self.logins += 1
+        if self.logins == 1:
+            raise RegistryError("refused")
+        return self
+
+
+def test_a_failed_login_is_recorded_and_the_lane_goes_on(spark):
+    tax_ids = spark.range(3).selectExpr("concat(id, '1') AS nip")
+    calls = registry.ask(tax_ids, ShyRegistry(), registry.Pace(lanes=1, clock=JumpingClock(0)))
+    assert_rows(calls.select("fault"), [("login: refused",), (None,), (None,)])
+
+
 def test_parallel_lanes_wait_for_their_slots_on_the_real_clock(spark):
     pace = registry.Pace(RequestLimits(20, 1200, 72_000), lanes=3)
     tax_ids = spark.range(24).selectExpr("concat(id, '1') AS nip")
@@ -141,14 +173,14 @@ def test_a_soap_session_logs_in_asks_and_logs_out():
 def test_only_locked_changes_are_retried_and_none_is_delivered_twice(spark, store, tmp_path):
     def send(change: dict) -> str | None:
         with open(Path(tmp_path, change["attr"]), "a") as attempts:
-            attempts.write("x")
+            attempts.write(change["call_mode"][0])
             errors = {"refused": "no such field", "stuck": "Row is LOCKED BY ANOTHER USER"}
             errors["busy"] = "ORA-00054: resource busy" if attempts.tell() < 3 else None
         return errors.get(change["attr"])
 
     names = ["fine", "busy", "refused", "stuck"]
     rows = spark.createDataFrame([(n, "1", n) for n in names], ["objid", "objversion", "attr"])
-    report = spark.createDataFrame([(1, "fault")], ["reading_id", "attr"])
+    report = spark.createDataFrame([(1, "fault", "CHECK")], ["reading_id", "attr", "call_mode"])
     changes = erp.modifications(rows, "part").union(erp.creations(report, "fault", "reading_id"))
     erp.deliver(changes, store, send, erp.Delivery(pause_seconds=0, save_every=3))
     outcomes = [("fine", "DELIVERED", 1), ("fault", "DELIVERED", 1), ("busy", "DELIVERED", 3)]
@@ -157,3 +189,4 @@ def test_only_locked_changes_are_retried_and_none_is_delivered_twice(spark, stor
 
     erp.deliver(changes, store, send, erp.Delivery(attempts=1))
     assert [len((tmp_path / name).read_text()) for name in names] == [1, 3, 2, 6]
+    assert [(tmp_path / name).read_text() for name in ("fine", "fault")] == ["D", "C"]

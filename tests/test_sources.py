@@ -5,13 +5,13 @@ from datetime import date
 
 import pytest
 
-from clerkwork import Tables
+from clerkwork import Store, Tables
 from clerkwork.plans.admin import roles
 from clerkwork.plans.invoices.authorization import awaiting_list
 from clerkwork.plans.orders.drafts import mail_lists
 from clerkwork.plans.registry.sync import identities
 from clerkwork.plans.sensors import devices
-from clerkwork.plans.whitelist import lists
+from clerkwork.plans.whitelist.jobs import import_lists
 from clerkwork.sources import erp, files
 from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import InputError
@@ -38,39 +38,63 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     assert_rows(lines.select("line_id", "line_text"), enumerate(texts, 1))
 
 
-def test_rules_are_read_from_their_section_and_a_missing_state_file_is_empty(spark, tmp_path):
+def test_rules_come_from_their_section_and_a_missing_state_file_is_empty(spark, tmp_path, caplog):
     path = tmp_path / "watcher.conf"
     path.write_text("retries=5\n [Devices]\nDoor,M1,S1,http://a.example,BINARY,1\n")
     rules = files.read_tool_files(spark, "devices", str(path))
     states = files.read_tool_files(spark, "states", str(tmp_path / "none.csv"))
     assert_rows(rules.select("line_id"), [(3,)])
+    assert "settings" in caplog.text and "retries" not in caplog.text
     restored = devices.restore(devices.rules_of(rules), devices.saved_states(states))
     assert_rows(restored.select("device_key", "origin"), [("M1::Door", "NEW")])
 
 
+@pytest.mark.parametrize("kind", ["devices", "invoice_status"])
+def test_a_mistyped_path_is_refused(spark, tmp_path, kind):
+    with pytest.raises(InputError, match=kind):
+        files.read_tool_files(spark, kind, str(tmp_path / "typo"))
+
+
 @pytest.mark.parametrize("indent", [None, 2])
-def test_one_large_list_document_is_read_in_pieces(strained_spark, tmp_path, indent):
-    active, exempt = [f"{n:0128x}" for n in range(2500)], ["e" * 128, f"{7:0128x}"]
-    masks = [f"XX{bank}YYYYXXXXXXXXXXXX" for bank in (99999999, 11111111)]
+def test_one_large_list_document_is_read_in_pieces(spark, tmp_path, indent):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150000")
+    active, exempt = [f"{n:0128x}" for n in range(2500)], ['a,"b",]}', ":", ",null,", f"{7:0128x}"]
+    masks = [f"XX{bank}YYYYXXXXXXXXXXXX" for bank in (99999999, 11111111, 55555555)]
     document = {
-        "naglowek": {"liczbaTransformacji": "5000", "schemat": "Hashes, masks and more"},
-        "skrotyPodatnikowCzynnych": active,
-        "maskiRachunkiWirtualne": [],
+        "maskiRachunkiWirtualne": masks[2:],
+        "skrotyPodatnikowCzynnych": [*active, None, "\t"],
+        "other": {"skrotyPodatnikowCzynnych": ["x", "y", "z"], "a,": ",b"},
         "skrotyPodatnikowZwolnionych": exempt,
-        "maski": masks,
+        "maski": masks[:2],
+        "naglowek": {"liczbaTransformacji": "5000", "dataGenerowaniaDanych": "20251022"},
     }
-    (tmp_path / "20251023.json").write_text(json.dumps(document, indent=indent))
-    # A download that is cut off, made up for the test.
-    (tmp_path / "20251024.json").write_text(json.dumps(document)[:900])
-
-    documents = files.read_account_lists(strained_spark, str(tmp_path)).cache()
-    day = date(2025, 10, 23)
-    assert documents.select("file_id").distinct().count() == documents.count() > 5
+    text, folder = json.dumps(document, indent=indent), tmp_path / "published"
+    folder.mkdir()
+    (folder / "20251023.json").write_text(text, "utf-8-sig" if indent else "utf-8")
+    # Damaged downloads, made up for the test.
+    damaged = [text[:900], text + ",", text + text, text.replace(f'{active[9]}",', '"'), ""]
+    for day, content in enumerate(damaged, 1):
+        (folder / f"2025110{day}.json").write_text(content)
+
+    store, day = Store(session, str(tmp_path / "index")), date(2025, 10, 23)
+    import_lists(store, str(folder))
+    (folder / "20251023.json").write_text(text[:-1])
+    index = import_lists(store, str(folder))
     hashes = [(day, digest, digest in active, digest in exempt) for digest in {*active, *exempt}]
-    assert_rows(lists.listed_hashes(documents), hashes)
-    assert_rows(lists.numbered_masks(documents), [(day, masks[0], 1), (day, masks[1], 2)])
-    assert_rows(lists.list_days(documents), [(day, 5000)])
-    assert_rows(lists.unreadable_documents(documents).select("list_date"), [(date(2025, 10, 24),)])
+    assert index.documents.count() > 5
+    assert_rows(index.hashes, hashes)
+    assert_rows(index.masks, [(day, mask, n) for n, mask in enumerate(masks, 1)])
+    assert_rows(index.days, [(day, 5000)])
+    assert_rows(store.read("misdated"), [(day, "20251022")])
+    refused = [day, *(date(2025, 11, n) for n in range(1, 6))]
+    assert_rows(store.read("refused").select("list_date"), zip(refused))
+
+
+def test_equal_rows_of_two_installations_have_different_addresses(spark):
+    view = {"user_role": spark.createDataFrame([("ann", "R1")], ["identity", "role"])}
+    rows = erp.erp_rows_from("one", view).union(erp.erp_rows_from("two", view))
+    assert rows.select("objid").distinct().count() == 2
 
 
 def test_the_erps_own_tables_feed_the_plans(spark):
@@ -79,8 +103,10 @@ def test_the_erps_own_tables_feed_the_plans(spark):
 
     party = "party_type_db identity"
     parties = erp.parties_from(
-        erp_table("customer_id name", (7, "Buyer")),
-        erp_table("supplier_id name", ("7", "Seller")),
+        erp.masters_from(
+            erp_table("customer_id name", (7, "Buyer")),
+            erp_table("supplier_id name", ("7", "Seller")),
+        ),
         erp_table(f"{party} party_type company", ("CUSTOMER", "7", "Customer", "K1")),
         erp_table(f"{party} name value", ("SUPPLIER", "7", "PO_MAIL", "a@x.example")),
     )

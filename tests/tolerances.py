@@ -1,14 +1,17 @@
-"""Checks of the queries that estimate or predict, against exact values and held-out rows."""
+"""Checks of the queries whose rows are not fixed: estimates, predictions and mail messages."""
 
 from __future__ import annotations
 
+import email
+import email.policy
 import math
+from base64 import b64decode, b64encode
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import datetime
 from statistics import mean, median
 
-from tests.brute_force import by, list_hash, pick, stated
+from tests.brute_force import by, list_hash, order_mail_drafts, pick, stated
 from tests.support import assert_rows, stored_rows, utc
 
 
@@ -156,3 +159,19 @@ def alert_early_warning(rows: list[dict], data_dir: str) -> None:
     faults = sum(row["fault_ahead"] for row in rows)
     if min(faults, len(rows) - faults) >= 100:
         assert area_under_roc(rows) >= 0.85
+
+
+def order_mail_files(rows: list[dict], data_dir: str) -> None:
+    drafts = {draft[0]: draft for draft in order_mail_drafts(data_dir)}
+    assert sorted(row["order_no"] for row in rows) == sorted(drafts)
+    for row in rows:
+        _, _, recipients, _, subject, file_name, body, pdf = drafts[row["order_no"]]
+        assert row["eml_name"] == file_name.removesuffix(".pdf") + ".eml"
+        assert row["subject_header"] == f"=?UTF-8?B?{b64encode(subject.encode()).decode()}?="
+        assert (row["to_header"], row["pdf_bytes"]) == (", ".join(recipients), len(b64decode(pdf)))
+        lines = row["eml_text"].split("\r\n")
+        assert lines[-1] == "" and all(len(line) <= 76 or ": " in line for line in lines)
+        message = email.message_from_string(row["eml_text"], policy=email.policy.default)
+        text, attachment = message.iter_parts()
+        assert (message["Subject"], message["X-Unsent"], text.get_content()) == (subject, "1", body)
+        assert (attachment.get_filename(), attachment.get_content()) == (file_name, b64decode(pdf))
