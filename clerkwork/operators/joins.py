@@ -23,6 +23,11 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
 
 
+def distinct_keys(frame: DataFrame, *keys: str) -> DataFrame:
+    """The keys as a stored table to pick rows by, which is broadcast if they are few."""
+    return broadcast_if_small(*materialize_counted(frame.select(*keys).distinct()))
+
+
 def across_all_cores(frame: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
     """Partition rows that are small but costly to process, into at least so many ``tasks``.
 

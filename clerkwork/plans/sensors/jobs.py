@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.times import utc_day
 from clerkwork.operators.concurrency import side_by_side
-from clerkwork.operators.joins import broadcast_if_small
-from clerkwork.operators.scratch import materialize, materialize_counted
+from clerkwork.operators.joins import distinct_keys
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.sensors import devices, early_warning, faults, ranges, readings
 from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
@@ -53,13 +53,11 @@ def _states(tables: Tables, store: Store) -> DataFrame:
 
 def watched_devices(store: Store, polls: DataFrame | None = None) -> DataFrame:
     """The rules with their current state: all, or only those of the devices in ``polls``."""
-    rules, state = store.read("rules"), store.read("state")
-    if polls is not None:
-        keys = readings.with_device(polls).select("device").distinct()
-        polled = broadcast_if_small(*materialize_counted(keys))
-        rules = rules.join(polled, "device", "semi")
-        state = state.join(polled.toDF("state_key"), "state_key", "semi")
-    return devices.with_state(rules, state)
+    if polls is None:
+        return devices.with_state(store.read("rules"), store.read("state"))
+    polled = distinct_keys(readings.with_device(polls), "device")
+    state = store.read("state", polled.toDF("state_key"))
+    return devices.with_state(store.read("rules", polled), state)
 
 
 def _new_readings(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 
 from clerkwork.operators.concurrency import submit
 from clerkwork.operators.filesystem import FileSystem
+from clerkwork.operators.joins import broadcast_if_small
 from clerkwork.operators.rows import last_per_key
-from clerkwork.operators.scratch import materialize, scratch_folder
+from clerkwork.operators.scratch import materialize_counted, scratch_folder
 
 PARTS_PER_MERGE = 8
 PARALLEL_WRITES = 4
@@ -83,8 +84,9 @@ class Store:
         """Where a table's current files are. Its other ``part=`` folders can be discarded."""
         return [self._folder(name, part) for part in self._table(name).parts]
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self._table(name))
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table, or only its rows with the keys in ``among``, picked before any shuffle."""
+        return self._read(name, self._table(name), among)
 
     def mark(self, name: str) -> Any:
         """The progress, any JSON value, last recorded under this name; else None."""
@@ -128,13 +130,15 @@ class Store:
             self._commit = _Commit(number, tables, saved["marks"])
         return self._commit
 
-    def _read(self, name: str, table: _Table) -> DataFrame:
+    def _read(self, name: str, table: _Table, among: DataFrame | None = None) -> DataFrame:
         columns = StructType.fromJson(table.schema).names
         rows = (
             self.spark.read.schema(StructType.fromJson(table.schema).add(_PART, "string"))
             .option("basePath", f"{self.root}/{name}")
             .parquet(*(self._folder(name, part) for part in table.parts))
         )
+        if among is not None:
+            rows = rows.join(among, among.columns, "semi")
         if table.key and len(table.parts) > 1:
             rows = last_per_key(rows, table.key, [_PART])
         return rows.select(*columns)
@@ -190,19 +194,19 @@ class Transaction:
         """
         rows = fold(frame)
         if self.has(name):
-            rows = materialize(rows)
-            stored = self.read(name).where(nearby).join(rows, list(key), "semi")
+            rows, count = materialize_counted(rows)
+            stored = self.read(name, broadcast_if_small(rows.select(*key), count)).where(nearby)
             rows = fold(rows.unionByName(stored))
         self.upsert(name, rows, key)
 
     def has(self, name: str) -> bool:
         return name in self._draft.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table with this transaction's write to it, if there is one so far."""
         if name in self._writes:
             self._writes[name].result()
-        return self._store._read(name, self._draft.tables[name])
+        return self._store._read(name, self._draft.tables[name], among)
 
     def written(self, name: str) -> DataFrame:
         """Just the rows that this transaction wrote to the table, read back from their files."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.registry import replies
 from clerkwork.sinks.store import Store, Transaction
@@ -21,14 +22,12 @@ def stream_results(store: Store, feed: Feed) -> StreamingQuery:
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
         def with_stored(name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
-            if not transaction.has(name):
-                return rows
-            return rows.unionByName(transaction.read(name).join(keys, keys.columns, "semi"))
+            return rows.unionByName(transaction.read(name, keys)) if transaction.has(name) else rows
 
         parsed = materialize(replies.parse_calls(batch))
-        searches, mentioned = replies.searches(parsed), parsed.select("lookup_id")
+        searches, mentioned = replies.searches(parsed), distinct_keys(parsed, "lookup_id")
         lookups = searches.select("lookup_id", "nip").distinct()
-        tax_ids = materialize(with_stored("lookups", lookups, mentioned).select("nip"))
+        tax_ids = distinct_keys(with_stored("lookups", lookups, mentioned), "nip")
         searches = with_stored("searches", searches, tax_ids)
         reports = with_stored("reports", replies.reports(parsed), mentioned)
         transaction.append("lookups", lookups)
