@@ -120,7 +120,8 @@ class Words:
         words, bounds = split.flatten(), split.offsets.to_numpy().astype(np.int64)
         empty = pc.binary_length(words).to_numpy() == 0
         if empty.any():
-            words, bounds = words.filter(~empty), bounds - np.flatnonzero(empty).searchsorted(bounds)
+            words = words.filter(~empty)
+            bounds -= np.flatnonzero(empty).searchsorted(bounds)
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 

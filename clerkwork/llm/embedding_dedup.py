@@ -49,7 +49,7 @@ def embedding_groups(
     Vectors of equal label and length are linked if their cosine, in double precision, is at least
     ``min_cosine``. ``component_id`` is the smallest id reachable over links, and ``kept`` says that
     it is the row's own. A larger ``margin`` misses fewer links and costs more. The cliques' centres
-    are sought among about ``centre_sample`` vectors, which like ``tile_rows`` only affects the speed.
+    are sought among about ``centre_sample`` vectors. That and ``tile_rows`` lose no link.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or has a
     null or non-finite part. Every row counts as a vector of its own, also a repeated one. A null id
@@ -167,7 +167,9 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         visits.drop("host_blocks")
         .join(visited, _HOSTS)
         .join(placed.drop("space"), "node")
-        .select(*columns, each_of("host_blocks", "host_block"), own_block("guest_blocks", "guest_block"))
+        .select(
+            *columns, each_of("host_blocks", "host_block"), own_block("guest_blocks", "guest_block")
+        )
     )
     return by_key(hosts.unionByName(guests, allowMissingColumns=True), *_TILE, order=["node"])
 

@@ -123,6 +123,7 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 def with_component_id(rows: DataFrame, links: DataFrame, identifier: str) -> DataFrame:
     """Add ``component_id``: the smallest identifier among the rows of connected nodes."""
     placed = with_component(rows, links)
-    names = placed.groupBy("component").agg(F.min(identifier).alias("name"), F.count("*").alias("n"))
+    name, size = F.min(identifier).alias("name"), F.count("*").alias("n")
+    names = placed.groupBy("component").agg(name, size)
     named = placed.join(join_side(names.where("n > 1").drop("n")), "component", "left")
     return named.select(*rows.columns, F.coalesce("name", identifier).alias("component_id"))

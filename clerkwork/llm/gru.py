@@ -160,11 +160,12 @@ class Network:
             through = error * (1 - keep)
             fed[2, step] = through * (1 - fresh * fresh)
             gated = fed[2, step] * reset
-            at_echo = np.stack([through * keep * (before - fresh), gated * echo * (1 - reset), gated])
+            at_keep, at_reset = through * keep * (before - fresh), gated * echo * (1 - reset)
+            at_echo = np.stack([at_keep, at_reset, gated])
             fed[:2, step] = at_echo[:2]
             recurrent_slope += before.T @ at_echo
             carried = error * keep + (at_echo @ backwards).sum(0)
             carried[inputs[step] == END] = 0
-        cells = (inputs.astype(np.int64).reshape(-1, 1) * self.hidden + np.arange(self.hidden)).ravel()
+        cells = ranges(inputs.ravel() * np.int64(self.hidden), np.full(inputs.size, self.hidden))
         for slope, values in zip(embedding_slope, fed):
             np.add.at(slope.ravel(), cells, values.ravel())

@@ -92,11 +92,13 @@ def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Each page with the one before and after it in its host, wherever the ranges are cut."""
     order = ["host", "path", *_KEY]
-    ranged = materialize(outlines.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    in_ranges = outlines.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     row = F.struct(*outlines.columns)
     ends = ranged.groupBy("range").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     lent = ends.selectExpr("stack(2, first, range - 1, last, range + 1) AS (row, range)")
-    window, page = Window.partitionBy("range", "host").orderBy(*order), F.struct("path", "outline.*")
+    window = Window.partitionBy("range", "host").orderBy(*order)
+    page = F.struct("path", "outline.*")
     return (
         ranged.withColumn("at_home", F.lit(True))
         .union(lent.select("row.*", "range", F.lit(False)))
@@ -140,7 +142,8 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         )
         for lines, zone in _parsed(htmls)
     ]
-    return pa.array(outlines, pa.struct({"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}))
+    fields = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+    return pa.array(outlines, pa.struct(fields))
 
 
 def _main_texts(htmls: pa.Array, shared_lines: pa.Array) -> pa.Array:

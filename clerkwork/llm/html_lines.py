@@ -25,7 +25,8 @@ BLOCKS = FURNITURE | PROSE | LAYOUT | set("ul ol dl table tr br hr".split())
 FURNITURE_WORDS = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination banner masthead footer
     contentinfo sidebar complementary related share social cookie cookies consent notice popup
-    newsletter subscribe ad ads advert advertisement sponsor sponsored promo comment comments""".split()
+    newsletter subscribe ad ads advert advertisement sponsor sponsored promo comment
+    comments""".split()
 )
 
 _MARKUP = re.compile(
@@ -122,7 +123,8 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
         return outer
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
     words = set(re.findall("[a-z]+", _NEGATED_NAME.sub("", names))) if names else set()
-    if tag == "article" and not words & {"comment", "related", "sponsored"} or "articlebody" in words:
+    own_article = tag == "article" and not words & {"comment", "related", "sponsored"}
+    if own_article or "articlebody" in words:
         return Zone.ARTICLE
     if tag == "main" or given.get("role", "").strip("'\"") == "main":
         return max(outer, Zone.MAIN)

@@ -103,7 +103,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared, network = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.network)
 
     def score(batches: Batches) -> Batches:
-        for stream, parts in _streams(_tallied(chunk, shared.value) for chunk in text_chunks(batches)):
+        tallied = (_tallied(chunk, shared.value) for chunk in text_chunks(batches))
+        for stream, parts in _streams(tallied):
             rows = pa.concat_batches(parts)
             logs = network.value.log_likelihoods(stream, rows["n_tokens"].to_numpy())
             yield rows.append_column("log_symbols", pa.array(logs / log(10)))
@@ -145,7 +146,8 @@ def _count_words(batches: Batches) -> Batches:
             words = Words.of(chunk["text"], lower=True)
             counts = np.bincount(words.codes)
             parts.append(pa.table({"word": words.vocabulary.cast(pa.string()), "n": counts}))
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
+        summed = grouped.aggregate([("n", "sum")])
         for rows in summed.rename_columns(["word", "n"]).to_batches():
             yield rows.append_column("ending", pa.array(_endings(rows["word"])))
 

@@ -128,7 +128,7 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
     whole = partial.sortWithinPartitions("word_no").mapInArrow(merge_sorted, _FILTER_WORDS)
     can_pass = " AND ".join(f"(shiftright(twice, {lane}) & 65535) <> 0" for lane in _LANES)
     live, count = materialize_counted(whole.where(can_pass).drop("once"))
-    folded = np.zeros(min(size, _power_of_two(count // 2), _power_of_two(max_bytes // 16)), np.int64)
+    folded = np.zeros(min(size, _power_of_two(min(count // 2, max_bytes // 16))), np.int64)
     words = live.groupBy(F.col("word_no") % len(folded)).agg(F.bit_or("twice")).toArrow()
     folded[words[0].to_numpy()] = words[1].to_numpy()
     return folded

@@ -56,12 +56,13 @@ class Similarity:
         return max(1, min(certain, floor(sample * share - DEVIATIONS * sqrt(variance))))
 
     def links(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The index pairs of the similar ones among a bounded number of texts. Nothing is hashed."""
+        """The index pairs of the similar ones among a bounded number of texts, without hashing."""
         words = Words.of(texts, lower=True)
         counts, columns = self._shingles(words)
         ids = next(columns).astype(np.int64)
         for codes in columns:
-            ids = pa.array(ids << 32 | codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+            numbered = pa.array(ids << 32 | codes).dictionary_encode()
+            ids = numbered.indices.to_numpy().astype(np.int64)
         entries = np.sort(ids * len(texts) + np.repeat(np.arange(len(texts)), counts))
         ids, owners = np.divmod(entries[run_bounds(entries)[:-1]], len(texts))
         sizes = np.bincount(owners, minlength=len(texts))

@@ -113,7 +113,8 @@ class _Seeding:
         A window is named by the position of its first word among all the words.
         """
         counts = np.maximum(words.counts - self.window + 1, 0)
-        starts, owners = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+        starts = ranges(words.bounds[:-1], counts)
+        owners = np.repeat(np.arange(len(counts)), counts)
         grams = hash_sequences(_shifted(words.hashes(), self.gram))
         seeds = reduce(np.minimum, _shifted(grams, self.window - self.gram + 1))[starts]
         bounds = run_bounds(owners, seeds)
@@ -147,7 +148,8 @@ def _matched(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> Data
             automaton = pickle.loads(built) if built else SuffixAutomaton()
             for _, streamed, doc_id, text_hash, start, text in rows:
                 if streamed:
-                    for first, stop, rest in _spans(automaton, text.split(), doc_id, seeding.window):
+                    spans = _spans(automaton, text.split(), doc_id, seeding.window)
+                    for first, stop, rest in spans:
                         yield doc_id, text_hash, start + first, start + stop, rest
                 else:
                     automaton.add(text.split(), doc_id)
@@ -157,18 +159,19 @@ def _matched(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> Data
 
 
 def _routes(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> DataFrame:
-    """Each document's shared seeds with their routes: twice the shard, plus 1 unless it is first."""
+    """Each passage's shared seeds with a route: twice the shard, plus 1 unless it is the first."""
 
     def seeds_of(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             words = Words.of(chunk["text"])
             owners, seeds, firsts, _ = seeding.stretches(words)
-            places = chunk["start"].to_numpy()[owners] + firsts - words.bounds[owners]
-            columns = [seeds, chunk["doc_id"].take(owners), places // _SECTION_WORDS]
-            yield pa.record_batch(columns, ["seed", "doc_id", "section"])
+            starts = chunk["start"].to_numpy()[owners]
+            sections = (starts + firsts - words.bounds[owners]) // _SECTION_WORDS
+            columns = [seeds, chunk["doc_id"].take(owners), starts, sections]
+            yield pa.record_batch(columns, ["seed", "doc_id", "start", "section"])
 
     seeds = passages.select("doc_id", "start", "text").mapInArrow(
-        seeds_of, "seed long, doc_id long, section long"
+        seeds_of, "seed long, doc_id long, start long, section long"
     )
     shared, count = materialize_counted(
         seeds.groupBy("seed")
@@ -184,7 +187,8 @@ def _routes(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> DataF
     shard = F.pmod(F.xxhash64("first", "first_section"), F.lit(shards))
     route = 2 * shard + (F.col("doc_id") > F.col("first")).cast("long")
     routes = F.collect_set(F.struct("seed", route.alias("route"))).alias("routes")
-    return materialize(seeds.join(shared, "seed").repartition("doc_id").groupBy("doc_id").agg(routes))
+    by_passage = seeds.join(shared, "seed").repartition("doc_id", "start")
+    return materialize(by_passage.groupBy("doc_id", "start").agg(routes))
 
 
 def _routed(passages: DataFrame, routes: DataFrame, seeding: _Seeding) -> DataFrame:
@@ -214,7 +218,7 @@ def _routed(passages: DataFrame, routes: DataFrame, seeding: _Seeding) -> DataFr
 
     concerned = passages.join(broadcast_if_fits(routes.select("doc_id")), "doc_id", "semi")
     schema = f"{_PASSAGE}, shard long, streamed boolean, words long, text binary"
-    return concerned.join(routes, "doc_id").mapInArrow(cut_out, schema)
+    return concerned.join(routes, ["doc_id", "start"]).mapInArrow(cut_out, schema)
 
 
 def _look_up(lists: pa.Array, owners: np.ndarray, seeds: np.ndarray) -> np.ndarray:

@@ -31,9 +31,9 @@ class SuffixAutomaton:
                 continue
             target = fallback[new] = moves[state][word]
             if longest[target] > longest[state] + 1:
-                fallback[new] = fallback[target] = shorter = self._state(
-                    dict(moves[target]), fallback[target], longest[state] + 1, self._first_owner[target]
-                )
+                length, first = longest[state] + 1, self._first_owner[target]
+                shorter = self._state(dict(moves[target]), fallback[target], length, first)
+                fallback[new] = fallback[target] = shorter
                 while state >= 0 and moves[state][word] == target:
                     moves[state][word] = shorter
                     state = fallback[state]

@@ -96,12 +96,14 @@ def _telling_terms(labelled: DataFrame) -> list[str]:
                 holders[toxic].update(set(fold(text).split()))
             for toxic, counter in holders.items():
                 counts = np.fromiter(counter.values(), np.int64)
-                columns = [pa.array(list(counter), pa.string()), counts * toxic, counts * (not toxic)]
+                words = pa.array(list(counter), pa.string())
+                columns = [words, counts * toxic, counts * (not toxic)]
                 yield pa.record_batch(columns, ["word", "toxic", "clean"])
 
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     partial = labelled.mapInArrow(count_words, "word string, toxic long, clean long")
-    words = materialize(partial.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").agg(*sums))
+    short = partial.where(F.length("word") <= MAX_WORD_LENGTH)
+    words = materialize(short.groupBy("word").agg(*sums))
     all_toxic, all_clean = words.agg(*sums).first()
     if not (all_toxic and all_clean):
         return []
@@ -139,7 +141,7 @@ def _matches(labelled: DataFrame, lexicon: Lexicon, limit: int) -> list[Row]:
                     terms_at[start].append(term)
                 yield *key, word_count(text), list(Counter(map(tuple, terms_at.values())).items())
 
-    schema = "lot long, toxic boolean, words long, hits array<struct<terms: array<string>, n: long>>"
+    schema = "lot long, toxic boolean, words long, hits array<struct<terms array<string>, n long>>"
     matched = map_rows(labelled.withColumn("lot", F.xxhash64("doc_id", "text")), match, schema)
     return materialize(matched).orderBy("lot").take(limit)
 

@@ -82,7 +82,7 @@ def _keyed(rules: DataFrame) -> DataFrame:
 
 def _candidates(shapes: list[tuple[int, int]]) -> Column:
     """The row's keys. Where it is shorter than a shape, the key is a shorter one that fits too."""
-    labels, path_lengths = (F.lit([shape[n] for shape in shapes]).cast("array<int>") for n in (0, 1))
+    labels, path_lengths = (F.lit([row[n] for row in shapes]).cast("array<int>") for n in (0, 1))
 
     def key(count: Column, length: Column) -> Column:
         suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -count)

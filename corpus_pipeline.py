@@ -37,8 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three or more documents have only in the first. No document is dropped."""
-    cleaned = _applied(docs, drop_repeated_lines)
+    """Leave a line that three or more documents have only in the first.
+
+    A document that loses all its words that way is dropped.
+    """
+    cleaned = _applied(docs, drop_repeated_lines, keep=r"n_dropped = 0 OR text RLIKE r'\S'")
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

@@ -15,6 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (3, story + " the end" + notice),
         *[(4, prose(4, 3000) + notice)] * 2,
         (5, f"{prose(5, 50)} {prose(9, 10)}"),
+        (9, notice),
         (6, None),
         (7, ""),
         (None, prose(8, 30)),
@@ -33,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     kept = [rows[1], (4, prose(4, 3000)), *rows[-3:]]
     cleaned = spark.read.parquet(f"{tmp_path}/out/decontamination")
     assert cleaned.columns == tables["documents"].columns
-    assert_rows(cleaned, [(n, text, None if text is None else len(text), *extra) for n, text in kept])
+    sized = [(n, text, None if text is None else len(text), *extra) for n, text in kept]
+    assert_rows(cleaned, sized)
     lengths = {doc_id: len(ids) for doc_id, ids in token_ids(kept).items()}
     assert_rows(pieces.groupBy("doc_id").sum("length"), lengths.items())
 

@@ -47,7 +47,8 @@ def test_the_query_matches_brute_force(spark, medium_data):
 
 def test_odd_rows(spark):
     ten = "a b c d e f g h i j"
-    items = [(10, f"{ten} k"), (9, ten), (9, ten), (2, "Émile?"), (None, "x y"), (3, None), (4, "?")]
+    items = [(10, f"{ten} k"), (9, ten), (9, ten), (2, "Émile?")]
+    items += [(None, "x y"), (3, None), (4, "?")]
     expected = [
         (1, "z A-b_c,d\ne f g h i J z", 12, list(range(1, 11)), [9, 10], True),
         (1, "b c d e f g h i j", 9, [], [], False),

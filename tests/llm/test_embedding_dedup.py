@@ -21,7 +21,8 @@ def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     first = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(n, links - 1, first[n], first[n] == n) for n, links in zip(first, linked.sum(1).tolist())]
+    links = (linked.sum(1) - 1).tolist()
+    return [(n, count, first[n], first[n] == n) for n, count in zip(first, links)]
 
 
 def test_decoding_lists_exactly_the_filters_above_the_bound():
@@ -55,7 +56,8 @@ def test_hot_groups_in_small_tiles_match_brute_force(shuffling_spark):
     vectors = np.concatenate([vectors, vectors[random.integers(380, 420, size=200)]])
     rows = [(n * 37 % 1000, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors.tolist())]
     vectors = frame(shuffling_spark, rows, VECTOR)
-    assert_rows(embedding_groups(vectors, margin=4, tile_rows=40, centre_sample=200), brute_force(rows))
+    groups = embedding_groups(vectors, margin=4, tile_rows=40, centre_sample=200)
+    assert_rows(groups, brute_force(rows))
 
 
 def test_odd_rows(spark):

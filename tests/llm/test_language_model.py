@@ -53,7 +53,8 @@ def test_the_next_symbols_probabilities_sum_to_one(network):
 
 def test_lanes_and_windows_give_the_likelihood_of_one_unbroken_pass(network):
     random = np.random.default_rng(2)
-    texts = [np.append(random.integers(1, 12, size=n), END) for n in [0, 5000, 3, *range(0, 900, 40)]]
+    sizes = [0, 5000, 3, *range(0, 900, 40)]
+    texts = [np.append(random.integers(1, 12, size), END) for size in sizes]
     unbroken = [network.run(np.append(END, t)[:, None], np.zeros((1, 3)))[0].sum() for t in texts]
     lengths = np.array([len(text) for text in texts])
     assert network.log_likelihoods(np.concatenate(texts), lengths) == pytest.approx(unbroken)
@@ -73,10 +74,12 @@ def test_the_query_counts_exactly_and_beats_the_unigrams_on_held_out_text(spark,
 
 
 def test_word_order_is_learned_and_odd_rows_are_scored(shuffling_spark):
-    training = ["one two three four five six"] * 300 + [prose(n, 5, 50) for n in range(200)] + [None]
+    training = ["one two three four five six"] * 300
+    training += [*(prose(n, 5, 50) for n in range(200)), None]
     docs = with_clashes(frame(shuffling_spark, enumerate(training)), "word", "n")
     model = train_language_model(docs, head_words=8)
-    texts = [training[0], "six five four three two one", None, "", "É w7 unseen", prose(0, 30_000, 60)]
+    texts = [training[0], "six five four three two one", None, "", "É w7 unseen"]
+    texts.append(prose(0, 30_000, 60))
     rows = [(None, texts[0]), *enumerate(texts), (5, texts[5])]
     docs = with_clashes(frame(shuffling_spark, rows), "row", "score")
     scored = score_documents(docs, model).orderBy("doc_id").collect()

@@ -71,7 +71,8 @@ def test_a_full_filter_a_hot_line_and_a_long_text_change_nothing(shuffling_spark
 
 
 def test_few_single_lines_are_suspected(spark):
-    rows = [(n, "\n".join([NOTICE, *(prose(10 * n + k, 6) for k in range(10))])) for n in range(999)]
+    own_lines = ([prose(10 * n + k, 6) for k in range(10)] for n in range(999))
+    rows = [(n, "\n".join([NOTICE, *lines])) for n, lines in enumerate(own_lines)]
     suspects = line_dedup._suspects(keyed_texts(frame(spark, rows)), 20, 1 << 20)
     keys = suspects.toArrow()["key"].to_pylist()
     assert keys.count(NOTICE.lower()) == 999

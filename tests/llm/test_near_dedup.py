@@ -25,7 +25,7 @@ def brute_force(rows, size):
         if 0 < 4 * len(a) <= 5 * len(b) and 9 * len(a & b) >= 4 * (len(a) + len(b))
     )
     first = smallest_reachable(sets, links)
-    return [(doc_id, len(own), first[doc_id], first[doc_id] == doc_id) for doc_id, own in sets.items()]
+    return [(n, len(own), first[n], first[n] == n) for n, own in sets.items()]
 
 
 def edited(text, edits, seed):

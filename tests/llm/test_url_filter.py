@@ -32,7 +32,7 @@ def test_odd_urls_and_rules(spark):
         ("org", "/", None),
     ]
     expected = [
-        ("http://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("a://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/#x/y", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
