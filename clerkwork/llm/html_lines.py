@@ -117,17 +117,18 @@ def _decoded(text: str) -> str:
 def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
     given = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
     unseen = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    if unseen or tag in INVISIBLE:
+    if unseen or tag in INVISIBLE or outer == Zone.HIDDEN:
         return Zone.HIDDEN
-    if outer <= Zone.FURNITURE or tag in ("html", "body"):
+    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+    if tag == "main" or given.get("role", "").strip("'\"") == "main":
+        return max(outer, Zone.MAIN)
+    if outer == Zone.FURNITURE or tag in ("html", "body"):
         return outer
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
     words = set(re.findall("[a-z]+", _NEGATED_NAME.sub("", names))) if names else set()
     own_article = tag == "article" and not words & {"comment", "related", "sponsored"}
     if own_article or "articlebody" in words:
         return Zone.ARTICLE
-    if tag == "main" or given.get("role", "").strip("'\"") == "main":
-        return max(outer, Zone.MAIN)
     page_header = outer < Zone.MAIN and (tag == "header" or "header" in words)
     if tag in FURNITURE or page_header or words & FURNITURE_WORDS:
         return Zone.FURNITURE if tag in BLOCKS else Zone.HIDDEN

@@ -38,10 +38,11 @@ def test_the_subsequence_is_common_and_longest():
         ('<script>"</p>x"</SCRIPT><!-- <p>x --><a title="a>b">y</a><style>x', ["y"]),
         ('<p class="ad">x<p>a<span class="share-bar">x</span> b<p hidden>x', ["a b"]),
         ("<header>x</header><nav><p>x</nav><div id=comments>x</div><form>x</form>a", ["a"]),
+        ("<form>x<main>a<nav>x</nav></main></form>", ["a"]),
         ('<div class="page has-sidebar">a<aside>x</aside></i></div><svg/>b<a href="', ["a", "b"]),
         ("<b>" * 50_000 + "</i>" * 50_000 + f"&#{'9' * 5000};" + "<a " * 50_000, ["�"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_lines_outside_the_furniture(html, expected):
     assert [line.text.decode() for line in lines_of(html) if line.zone > Zone.FURNITURE] == expected
