@@ -11,6 +11,8 @@ hits is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from clerkwork.llm.frames import ascii_lower, attach, join_side, keeps_other_col
 from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MAX_WINDOW = 256
 
+# All of ASCII but letters and digits. Java tests a list of characters much faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+
 
 @keeps_other_columns("doc_id", "text")
 def mark_contamination(
@@ -30,9 +33,10 @@ def mark_contamination(
     """Each row with ``n_words``, ``hit_words``, ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has item_id and text. An item's windows are its runs of ``window`` words; a
-    shorter item is one window. Words compare with A-Z lower-cased. ``hit_words`` are the rising
-    positions, from 0, of the words inside any occurrence of a window, and ``item_ids`` the sorted
-    ids of these windows' items. ``gram`` only affects the speed.
+    shorter item is one window. A word is a run of ASCII letters, digits and characters beyond
+    ASCII, with A-Z lower-cased. ``hit_words`` are the rising positions, from 0, of the words inside
+    any occurrence of a window, and ``item_ids`` the sorted ids of these windows' items. ``gram``
+    only affects the speed.
 
     Null and empty texts have no words on either side. Items that share an id are listed once, and
     one without an id hits but is not listed. Every row of ``docs`` is judged by its own text,
@@ -42,28 +46,27 @@ def mark_contamination(
         raise ValueError(f"gram must be positive and window from 1 to {MAX_WINDOW}")
     items = materialize(
         _with_words(benchmark.select("item_id", "text"))
-        .withColumn("length", F.least(F.size("words"), F.lit(window)))
-        .where("length > 0")
+        .withColumn("own_length", F.least(F.size("words"), F.lit(window)))
+        .where("own_length > 0")
     )
-    lengths = sorted(length for (length,) in items.select("length").distinct().collect())
-    item_prints = _fingerprints(items, gram).select("fingerprint").distinct()
-    item_windows = items.select("item_id", _phrases(_window_starts())).drop("start").distinct()
+    lengths = sorted({window, *(row[0] for row in items.select("own_length").distinct().collect())})
+    item_prints = _fingerprints(items, lengths, gram).where("length = own_length")
+    item_starts = F.sequence(F.lit(0), F.size("words") - F.col("own_length"))
+    item_windows = items.select("item_id", _phrases(item_starts, "own_length")).drop("start")
 
     texts = keyed_texts(docs)
-    each_length = F.explode(F.lit(lengths).cast("array<int>"))
-    sought = _with_words(texts).withColumn("length", each_length).where("size(words) >= length")
     hits = (
-        _fingerprints(sought, gram)
-        .join(join_side(item_prints), "fingerprint", "semi")
+        _fingerprints(_with_words(texts), lengths, gram)
+        .join(join_side(item_prints.select("fingerprint").distinct()), "fingerprint", "semi")
         .groupBy("doc_id", "text_hash", "length")
         .agg(F.collect_set("position").alias("positions"))
     )
     extended = _with_words(attach(texts, hits, "inner")).select(
-        "doc_id", "text_hash", "length", _phrases(_starts_around_hits(gram))
+        "doc_id", "text_hash", "length", _phrases(_starts_around_hits(gram), "length")
     )
     last_word = F.col("start") + F.col("length") - 1
     confirmed = (
-        extended.join(join_side(item_windows), "phrase")
+        extended.join(join_side(item_windows.distinct()), "phrase")
         .groupBy("doc_id", "text_hash")
         .agg(
             F.collect_set(F.sequence("start", last_word)).alias("hit_words"),
@@ -71,7 +74,7 @@ def mark_contamination(
         )
         .withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten("hit_words"))))
     )
-    word_count = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
+    word_count = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+"))).cast("long")
     return attach(docs.withColumn("n_words", word_count), confirmed).withColumns(
         {
             "hit_words": F.coalesce("hit_words", F.array()),
@@ -82,39 +85,49 @@ def mark_contamination(
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(F.nvl("text", F.lit(""))), F.lit(WORD), 0)
-    return computed_once(texts, words=words).drop("text")
-
+    parts = F.split(ascii_lower(F.nvl("text", F.lit(""))), f"[{_SEPARATORS}]+")
+    return computed_once(texts, words=F.array_remove(parts, "")).drop("text")
 
-def _window_starts() -> Column:
-    return F.sequence(F.lit(0), F.size("words") - F.col("length"))
 
-
-def _fingerprints(texts: DataFrame, gram: int) -> DataFrame:
-    """Replace ``words`` by rows of position and fingerprint, for windows of ``length`` words.
+def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
+    """Replace ``words`` by rows of length, position and fingerprint, for windows of each length.
 
     The lowest byte of each hash is its position modulo 256, so a minimum also tells where it is.
     """
-    size = F.least("length", F.lit(gram))
-    per_window = F.col("length") - size + 1
-    hashes = F.col("hashes")
 
-    def hash_at(position: Column) -> Column:
-        value = F.xxhash64("length", F.slice("words", position + 1, size))
-        return value.bitwiseAND(-MAX_WINDOW) + position % MAX_WINDOW
+    def gram_hashes(length: int) -> Column:
+        def hash_at(position: Column, *word_hashes: Column) -> Column:
+            value = F.xxhash64(F.lit(length), *word_hashes)
+            return value.bitwiseAND(-MAX_WINDOW) + position % MAX_WINDOW
+
+        return _sliding(F.col("hashes"), min(length, gram), hash_at)
 
-    def smallest_from(start: Column) -> Column:
-        smallest = F.array_min(F.slice(hashes, start + 1, per_window))
-        return start + F.pmod(smallest.bitwiseAND(MAX_WINDOW - 1).cast("int") - start, MAX_WINDOW)
+    def winnowed(length: int) -> Column:
+        grams = F.col(f"grams_{length}")
 
-    def row(position: Column) -> Column:
-        fingerprint = hashes[position].bitwiseAND(-MAX_WINDOW)
-        return F.struct(position.alias("position"), fingerprint.alias("fingerprint"))
+        def smallest(start: Column, *hashes: Column) -> Column:
+            low_byte = F.array_min(F.array(*hashes)).bitwiseAND(MAX_WINDOW - 1).cast("int")
+            return start + (low_byte - start).bitwiseAND(MAX_WINDOW - 1)
 
-    gram_starts = F.sequence(F.lit(0), F.size("words") - size)
-    chosen = F.array_distinct(F.transform(_window_starts(), smallest_from))
-    hashed = computed_once(texts, hashes=F.transform(gram_starts, hash_at))
-    return hashed.select(*texts.drop("words").columns, F.inline(F.transform(chosen, row)))
+        def row(position: Column) -> Column:
+            fingerprint = grams[position].bitwiseAND(-MAX_WINDOW).alias("fingerprint")
+            return F.struct(F.lit(length).alias("length"), position.alias("position"), fingerprint)
+
+        chosen = _sliding(grams, max(length - gram, 0) + 1, smallest)
+        return F.transform(F.array_distinct(chosen), row)
+
+    hashed = computed_once(texts, hashes=F.transform("words", lambda word: F.xxhash64(word)))
+    with_grams = computed_once(hashed, **{f"grams_{n}": gram_hashes(n) for n in lengths})
+    rows = F.inline(F.concat(*map(winnowed, lengths)))
+    return with_grams.select(*texts.drop("words").columns, rows)
+
+
+def _sliding(values: Column, size: int, function: Callable[..., Column]) -> Column:
+    """The function of the start and the values of each run of ``size`` values."""
+    firsts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
+    return F.transform(
+        firsts, lambda first, n: function(n, first, *(values[n + k] for k in range(1, size)))
+    )
 
 
 def _starts_around_hits(gram: int) -> Column:
@@ -128,11 +141,11 @@ def _starts_around_hits(gram: int) -> Column:
     return F.array_distinct(F.flatten(F.transform("positions", around)))
 
 
-def _phrases(starts: Column) -> Column:
+def _phrases(starts: Column, length: str) -> Column:
     """Rows of start and phrase for the windows that begin at the starts."""
 
     def row(start: Column) -> Column:
-        phrase = F.array_join(F.slice("words", start + 1, "length"), " ")
+        phrase = F.array_join(F.slice("words", start + 1, length), " ")
         return F.struct(start.alias("start"), phrase.alias("phrase"))
 
     return F.inline(F.transform(starts, row))
