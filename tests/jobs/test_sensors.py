@@ -115,7 +115,7 @@ def test_daily_runs_continue_after_a_crash(spark, store, odd_data):
     with pytest.raises(InterruptedError), crash_at_commit(2):
         jobs.watch_day_by_day(tables, store)
     jobs.watch_day_by_day(tables, store)
-    assert_rows(store.read("runs"), stated_rows("alert_daily_runs", odd_data))
+    assert_rows(store.read("runs").drop("last_taken"), stated_rows("alert_daily_runs", odd_data))
     reports = store.read("fault_reports").drop("polled_at")
     assert_rows(reports, stated_rows("sensor_alerts", odd_data))
 

@@ -88,7 +88,7 @@ def test_late_payments_use_their_own_days_index_built_once(spark, store, odd_dat
     start = partial(payments.stream_checks, Tables(spark, odd_data), store)
     deliver(start, "payment_items", shuffled_batches(odd_data, "payment_items"))
     assert_rows(store.read("results"), brute_force.whitelist_payment_check(odd_data))
-    assert len(store.child("index").folders("hashes")) == 1
+    assert len(list(Path(store.root, "index", "builds").iterdir())) == 1
 
 
 def test_a_running_stream_takes_files_one_by_one_as_they_come(store, odd_data, tmp_path):
