@@ -100,10 +100,13 @@ class Lexicon:
     threshold: float = 0.15
     length_power: float = 0.5
 
+    def weight_needed(self, words: int) -> float:
+        return self.threshold * max(words, 1) ** self.length_power
+
     def score(self, terms: Sequence[str], words: int) -> float:
         """From 0 to 1, and 0.5 at the threshold."""
         weight = sum(self.weights[term] for term in terms)
-        return weight / (weight + self.threshold * max(words, 1) ** self.length_power)
+        return weight / (weight + self.weight_needed(words))
 
 
 class Matcher:

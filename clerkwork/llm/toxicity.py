@@ -7,9 +7,9 @@ documents, so that a lexicon also covers the languages and the slang of a corpus
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from math import ceil
 
 import numpy as np
@@ -24,13 +24,17 @@ from clerkwork.operators.scratch import materialize, materialize_counted
 
 MAX_FIT_DOCUMENTS = 20_000
 MAX_CANDIDATES = 5_000
-STEM_LENGTHS = range(4, 10)
+STEM_LENGTHS = range(3, 10)
 MAX_WORD_LENGTH = 40
 # A candidate is so many times as frequent in toxic texts, with at least this G statistic.
-MIN_RATE_RATIO = 10
+MIN_RATE_RATIO = 4
 MIN_SIGNIFICANCE = 20
-# A term is taken if it explains so many toxic documents that no other term does.
-MIN_GAIN = 1.2
+# While terms are chosen, a text's odds are BASE_ODDS + (weight / weight needed) ** STEEPNESS.
+# A term is taken if one of the WEIGHTS raises the labels' log-likelihood by MIN_GAIN.
+BASE_ODDS = 0.02
+STEEPNESS = 4
+WEIGHTS = (0.25, 0.35, 0.5, 0.7, 1.0)
+MIN_GAIN = 6
 LENGTH_POWERS = (0.5, 0.75, 0.25, 1.0)
 
 
@@ -81,8 +85,7 @@ def learn_lexicon(
     candidates = dict.fromkeys(_telling_terms(labelled), 1.0)
     drawn = labelled.where(F.xxhash64("doc_id") % ceil(count / max_fit_documents) == 0)
     sample = _matches(drawn, replace(base, weights=candidates | base.weights), max_fit_documents)
-    chosen = [*base.weights, *_explaining_terms(sample, set(base.weights))]
-    weights = _weights(sample, {term: base.weights.get(term, 0.5) for term in chosen})
+    weights = _extended(_reweighted(base.weights, sample), sample, base)
     return _calibrated(replace(base, weights=weights), sample)
 
 
@@ -146,41 +149,46 @@ def _matches(labelled: DataFrame, lexicon: Lexicon, limit: int) -> list[Row]:
     return materialize(matched).orderBy("lot").take(limit)
 
 
-def _explaining_terms(sample: list[Row], given: set[str]) -> list[str]:
-    """Choose greedily. Each hit in a toxic document halves what is left to explain of it."""
-    hits: dict[str, Counter] = defaultdict(Counter)
-    for number, row in enumerate(sample):
-        for terms, count in row.hits if row.toxic else ():
-            for term in terms:
-                hits[term][number, tuple(terms)] += count
-    unexplained, claimed = np.ones(len(sample)), set()
-
-    def halvings(term: str) -> tuple[list[int], np.ndarray]:
-        per_document = Counter()
-        for place in hits[term].keys() - claimed:
-            per_document[place[0]] += hits[term][place]
-        numbers = sorted(per_document)
-        return numbers, 0.5 ** np.array([per_document[number] for number in numbers])
-
-    def gain(term: str) -> float:
-        numbers, factors = halvings(term)
-        return np.inf if term in given else unexplained[numbers] @ (1 - factors)
-
-    queue, chosen = [(-gain(term), -len(term), term) for term in list(hits)], []
-    heapify(queue)
+def _extended(given: dict[str, float], sample: list[Row], base: Lexicon) -> dict[str, float]:
+    """Add terms one by one, each with the weight under which the labels become likeliest."""
+    hits = [(number, n, terms) for number, row in enumerate(sample) for terms, n in row.hits]
+    documents, counts = (np.array([hit[k] for hit in hits], np.int64) for k in (0, 1))
+    heaviest = np.array([max(given.get(term, 0.0) for term in terms) for *_, terms in hits])
+    hits_of = defaultdict(list)
+    for place, (*_, terms) in enumerate(hits):
+        for term in terms:
+            hits_of[term].append(place)
+    toxic = np.array([row.toxic for row in sample])
+    needed = np.array([base.weight_needed(row.words) for row in sample])
+    totals = np.bincount(documents, counts * heaviest, len(sample))
+
+    def log_likelihood(numbers: np.ndarray, more: np.ndarray | int) -> float:
+        odds = BASE_ODDS + ((totals[numbers] + more) / needed[numbers]) ** STEEPNESS
+        return np.log(np.where(toxic[numbers], odds, 1) / (1 + odds)).sum()
+
+    def offer(term: str) -> tuple[float, int, str, float]:
+        """Sorts by the gain in likelihood, and then prefers the longer term."""
+        own = hits_of[term]
+        numbers, slots = np.unique(documents[own], return_inverse=True)
+        raises = (counts[own] * np.maximum(weight - heaviest[own], 0) for weight in WEIGHTS)
+        reached = [log_likelihood(numbers, np.bincount(slots, more)) for more in raises]
+        gain = max(reached) - log_likelihood(numbers, 0)
+        return -gain, -len(term), term, WEIGHTS[np.argmax(reached)]
+
+    queue, weights = sorted(map(offer, hits_of.keys() - given.keys())), dict(given)
     while queue and -queue[0][0] >= MIN_GAIN:
-        promised, rank, term = heappop(queue)
-        if gain(term) < -promised:
-            heappush(queue, (-gain(term), rank, term))
+        promised = heappop(queue)
+        if (current := offer(promised[2]))[0] > promised[0]:
+            heappush(queue, current)
             continue
-        numbers, factors = halvings(term)
-        unexplained[numbers] *= factors
-        claimed.update(hits[term])
-        chosen.append(term)
-    return [term for term in chosen if term not in given]
+        _, _, term, weight = current
+        weights[term] = weight
+        heaviest[hits_of[term]] = np.maximum(heaviest[hits_of[term]], weight)
+        totals = np.bincount(documents, counts * heaviest, len(sample))
+    return weights
 
 
-def _weights(sample: list[Row], priors: dict[str, float]) -> dict[str, float]:
+def _reweighted(priors: Mapping[str, float], sample: list[Row]) -> dict[str, float]:
     """The share of toxic documents among those with each term; its prior counts as two more."""
     holders = {True: Counter(), False: Counter()}
     for row in sample:
