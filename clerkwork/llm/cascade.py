@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clerkwork.operators.scratch import materialize_counted
 
 MAX_CASCADE_BYTES = 64 << 20
+WORDS_PER_PAGE = 4096
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,19 @@ class _Level:
     @classmethod
     def of(cls, keys: DataFrame, depth: int, probes: int, words: int) -> _Level:
         places = F.transform(_each(probes), lambda n: _place(F.col("key"), depth, n, 64 * words))
-        set_words = (
-            keys.select(F.explode(places).alias("place"))
-            .groupBy(F.expr("place div 64"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
+        # A word is written highest byte first, so its bytes are filled in reverse.
+        set_bits = keys.select(F.explode(places).alias("place")).selectExpr(
+            "place div 64 AS number", "shiftleft(1L, int(place % 64) ^ 56) AS word"
         )
-        bits = bytearray(8 * words)
-        for number, word in set_words.collect():
-            bits[8 * number : 8 * number + 8] = word.to_bytes(8, "little", signed=True)
-        return cls(depth, probes, bytes(bits))
+        pages = (
+            set_bits.union(keys.sparkSession.range(words).withColumn("word", F.lit(0)))
+            .groupBy("number")
+            .agg(F.lpad(F.hex(F.bit_or("word")), 16, "0").alias("digits"))
+            .groupBy(F.expr(f"number div {WORDS_PER_PAGE} AS page"))
+            .agg(F.sort_array(F.collect_list(F.struct("number", "digits"))).alias("words"))
+            .select("page", F.unhex(F.array_join("words.digits", "")))
+        )
+        return cls(depth, probes, b"".join(bits for _, bits in sorted(pages.collect())))
 
     def passes(self, key: Column) -> Column:
         def is_set(probe: Column) -> Column:
