@@ -111,7 +111,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 def _decoded(text: str) -> str:
     # Python refuses to convert thousands of digits, and no character has nine.
-    return unescape(re.sub(r"&#[0-9]{9,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#[0-9]{9,};?", "\ufffd", text)) if "&" in text else text
 
 
 def _zone(tag: str, attributes: str, outer: Zone) -> Zone:

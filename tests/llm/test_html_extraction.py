@@ -40,7 +40,7 @@ def test_the_subsequence_is_common_and_longest():
         ("<header>x</header><nav><p>x</nav><div id=comments>x</div><form>x</form>a", ["a"]),
         ("<form>x<main>a<nav>x</nav></main></form>", ["a"]),
         ('<div class="page has-sidebar">a<aside>x</aside></i></div><svg/>b<a href="', ["a", "b"]),
-        ("<b>" * 50_000 + "</i>" * 50_000 + f"&#{'9' * 5000};" + "<a " * 50_000, ["�"]),
+        ("<b>" * 50_000 + "</i>" * 50_000 + f"&#{'9' * 5000};" + "<a " * 50_000, ["\ufffd"]),
     ],
     ids=range(7),
 )

@@ -17,7 +17,7 @@ LABEL = "doc_id long, toxic int"
     ("text", "terms"),
     [
         ("You 1D10T, you L0$ER! c1own", ["idiot*", "loser*", "clown"]),
-        ("mоrοns ｓｃｕｍ stu​pid", ["moron*", "scum*", "stupid"]),
+        ("mоrοns ｓｃｕｍ stu\u200bpid", ["moron*", "scum*", "stupid"]),
         ("kill,\n yourself", ["kill yourself"]),
         ("an oxymoron, a dumbbell and two trash cans", []),
         ("trash trash can trash", ["trash", "trash"]),
