@@ -190,7 +190,8 @@ def test_an_attribute_is_listed_with_each_parent_and_not_without_one(query):
 
 
 def test_only_dirty_descriptions_are_cleaned_into_a_collision(query):
-    texts = ["a b", ' "a"\u00a0 b', "a\u200b b", "a b", "a  b", "A b ", "a\x0bb", "\u2003", " ", None]
+    texts = ["a b", ' "a"\u00a0 b', "a\u200b b", "a b", "a  b", "A b "]
+    texts += ["a\x0bb", "\u2003", " ", None]
     numbered = ((str(n + 8), text) for n, text in enumerate(texts))
     catalog = rows("catalog_no catalog_desc", *numbered, contract="S")
     collisions = query("catalog_desc_collisions", sales_catalog=catalog)
