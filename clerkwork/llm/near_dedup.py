@@ -88,8 +88,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each of the ``near_duplicate_groups``, with all columns.
 
-    Of rows that tie, one stays: that with the smallest text hash, then the smallest hash of its
-    other columns. Texts without words all stay, but a repeated id and text only once.
+    Rows that share that id all stay, and so do texts without words. But of rows that are equal in
+    id and text, only that with the smallest hash of its other columns stays.
     """
     groups = materialize(near_duplicate_groups(docs, similarity))
     kept = attach(docs, groups.where("NOT kept").select("doc_id", "text_hash"), "anti")
@@ -119,27 +119,33 @@ def _candidates(texts: DataFrame, similarity: Similarity, max_paired: int) -> Da
     postings = materialize(_rarest_values(texts))
     lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("node").alias("group"))
     listed = materialize(postings.join(materialize(lists.where("n > 1")), "value"))
-    short_lists = (
-        listed.where(F.col("n") <= max_paired)
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), F.min("needed").alias("needed"))
-        .groupBy("nodes", "needed")
-        .count()
+    overlapping = materialize(_overlapping(listed.where(F.col("n") <= max_paired), similarity))
+    likely = _estimated_similar(overlapping, texts, similarity.sketch_size)
+    crowded = listed.where(F.col("n") > max_paired).select("group", "node")
+    return crowded.union(likely.select("group", _both_nodes()))
+
+
+def _overlapping(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that share enough short lists, and whose sizes allow them to be similar."""
+    by_size = F.sort_array(F.collect_list(F.struct("n_shingles", "node"))).alias("texts")
+    lists = postings.groupBy("value").agg(by_size, F.min("needed").alias("needed"))
+    partners = F.filter(
+        F.slice("texts", F.col("place") + 2, F.size("texts")),
+        lambda text: similarity.percent * text["n_shingles"] <= 100 * F.col("own.n_shingles"),
     )
-    overlapping = materialize(
-        short_lists.withColumn("one", F.explode("nodes"))
-        .withColumn("other", F.explode("nodes"))
-        .where("one < other")
-        .groupBy("one", "other")
+    return (
+        lists.groupBy("texts", "needed")
+        .count()
+        .select("*", F.posexplode("texts").alias("place", "own"))
+        .withColumn("group", F.array_min("texts.node"))
+        .withColumn("other", F.explode(partners["node"]))
+        .groupBy(F.col("own.node").alias("one"), "other")
         .agg(
-            F.min(F.col("nodes")[0]).alias("group"),
+            F.min("group").alias("group"),
             (F.sum("count") >= F.least(F.min("needed"), F.lit(MIN_OVERLAP))).alias("enough"),
         )
         .where("enough")
     )
-    likely = _estimated_similar(overlapping, texts, similarity.sketch_size)
-    crowded = listed.where(F.col("n") > max_paired).select("group", "node")
-    return crowded.union(likely.select("group", _both_nodes()))
 
 
 def _rarest_values(texts: DataFrame) -> DataFrame:
@@ -147,17 +153,18 @@ def _rarest_values(texts: DataFrame) -> DataFrame:
 
     Values that only one sketch has are the rarest of all, and are left out as they pair nothing.
     """
-    postings = texts.select("node", "needed", F.explode("sketch").alias("value"))
+    own = ["node", "n_shingles", "needed"]
+    postings = texts.select(*own, F.explode("sketch").alias("value"))
     shared = materialize(postings.groupBy("value").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     length = F.greatest(F.size("values") - F.col("needed") + MIN_OVERLAP, F.lit(0))
     return (
         postings.join(shared, "value")
         .repartition("node")
-        .groupBy("node", "needed")
+        .groupBy(*own)
         .agg(by_rarity.alias("values"))
         .where("size(values) >= needed")
-        .select("node", "needed", F.explode(F.slice("values", 1, length)).alias("value"))
+        .select(*own, F.explode(F.slice("values", 1, length)).alias("value"))
     )
 
 
@@ -189,7 +196,8 @@ def _verified(members: DataFrame, similarity: Similarity, block_bytes: int) -> D
     large = join_side(sizes.where("blocks > 1"))
     sized = members.join(large, "group", "left").fillna({"blocks": 1})
     # Each text is in two blocks, which ties the blocks' large components together.
-    dealt = sized.withColumn("block", F.explode(F.array_distinct(F.array(lot(0, "blocks"), lot(1, "blocks")))))
+    own_blocks = F.array_distinct(F.array(lot(0, "blocks"), lot(1, "blocks")))
+    dealt = sized.withColumn("block", F.explode(own_blocks))
     links = _spanning_links(dealt, similarity, "group", "block")
     if large.isEmpty():
         return links
