@@ -22,6 +22,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         for start, stop in pairwise(run_bounds((np.cumsum(sizes) - sizes) // max_bytes)):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow would hold on to the memory of their largest task.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:

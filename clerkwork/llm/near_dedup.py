@@ -36,7 +36,7 @@ from clerkwork.llm.shingles import Similarity
 from clerkwork.operators.scratch import materialize
 
 MAX_PAIRED = 16
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 MIN_OVERLAP = 3
 
 # A shorter text counts as this long, which bounds the number of texts in a block.
@@ -104,7 +104,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per row, numbered as ``node``. It is stored, so the numbers are drawn once."""
 
     def sketch(batches: Batches) -> Iterator[tuple]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, BLOCK_BYTES):
             keys, texts = rows_of([chunk.drop_columns("text")]), chunk["text"]
             for key, text, (size, values) in zip(keys, as_bytes(texts), similarity.sketches(texts)):
                 weight, needed = max(len(text), _LEAST_WEIGHT), similarity.least_agreement(size)
