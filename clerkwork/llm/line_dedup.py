@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import Batches, hash_each, run_bounds, text_chunks
 from clerkwork.llm.frames import attach, join_side, keeps_other_columns, keyed_texts
+from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize, materialize_counted
 
 MAX_FILTER_BYTES = 64 << 20
@@ -74,7 +75,7 @@ def drop_repeated_lines(
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.zeroifnull(F.array_size("dropped")).cast("long"),
     }
-    split = attach(docs, dropped).withColumn("lines", F.split(F.nvl("text", F.lit("")), "\n"))
+    split = computed_once(attach(docs, dropped), lines=F.split(F.nvl("text", F.lit("")), "\n"))
     return split.withColumns(outputs).drop("lines", "dropped")
 
 

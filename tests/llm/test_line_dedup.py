@@ -7,7 +7,7 @@ from clerkwork.llm import line_dedup, queries
 from clerkwork.llm.frames import keyed_texts
 from clerkwork.llm.line_dedup import drop_repeated_lines
 from tests.llm.support import frame, lower, prose, stated, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 NOTICE = "All rights are reserved."
 
@@ -68,6 +68,7 @@ def test_a_full_filter_a_hot_line_and_a_long_text_change_nothing(shuffling_spark
     rows.append((-1, "\n".join(pick.choices(lines, k=40_000))))
     cleaned = drop_repeated_lines(frame(shuffling_spark, rows), keep="last", max_filter_bytes=8)
     assert_rows(cleaned, brute_force(rows, max))
+    assert physical_plan(cleaned.where("text <> ''")).count("split(") == 1
 
 
 def test_few_single_lines_are_suspected(spark):
