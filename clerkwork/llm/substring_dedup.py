@@ -52,8 +52,6 @@ from clerkwork.llm.frames import (
 from clerkwork.llm.suffix_automaton import SuffixAutomaton
 from clerkwork.operators.scratch import materialize, materialize_counted
 
-# The reference text of a long document is spread over shards in sections of so many words.
-_SECTION_WORDS = 16_384
 _PASSAGE = "doc_id long, text_hash long, start long"
 
 
@@ -163,29 +161,23 @@ def _routes(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> DataF
 
     def seeds_of(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            words = Words.of(chunk["text"])
-            owners, seeds, firsts, _ = seeding.stretches(words)
-            starts = chunk["start"].to_numpy()[owners]
-            sections = (starts + firsts - words.bounds[owners]) // _SECTION_WORDS
-            columns = [seeds, chunk["doc_id"].take(owners), starts, sections]
-            yield pa.record_batch(columns, ["seed", "doc_id", "start", "section"])
-
-    seeds = passages.select("doc_id", "start", "text").mapInArrow(
-        seeds_of, "seed long, doc_id long, start long, section long"
-    )
-    shared, count = materialize_counted(
-        seeds.groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("first"),
-            F.max("doc_id").alias("last"),
-            F.min_by("section", "doc_id").alias("first_section"),
-        )
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
-    )
-    shards = max(1, ceil(count / sharding.seeds_per_shard))
-    shard = F.pmod(F.xxhash64("first", "first_section"), F.lit(shards))
-    route = 2 * shard + (F.col("doc_id") > F.col("first")).cast("long")
+            owners, seeds, _, _ = seeding.stretches(Words.of(chunk["text"]))
+            _, distinct = np.unique(seeds + owners, return_index=True)
+            distinct.sort()
+            keys = chunk.drop_columns("text").take(owners[distinct])
+            yield keys.append_column("seed", pa.array(seeds[distinct]))
+
+    texts = passages.select("doc_id", "start", "text")
+    seeds = texts.mapInArrow(seeds_of, "doc_id long, start long, seed long")
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    shared, count = materialize_counted(holders.where("n > 1").drop("n"))
+    # A document's reference text stays together, unless it alone would overfill a shard.
+    parts = F.ceil(F.count("*") / sharding.seeds_per_shard).alias("parts")
+    divided = join_side(shared.groupBy("first").agg(parts).where("parts > 1"))
+    part = F.pmod("seed", F.nvl("parts", F.lit(1)))
+    shard = F.pmod(F.xxhash64("first", part), F.lit(max(1, ceil(count / sharding.seeds_per_shard))))
+    shared = shared.join(divided, "first", "left").select("seed", "first", shard.alias("shard"))
+    route = 2 * F.col("shard") + (F.col("doc_id") > F.col("first")).cast("long")
     routes = F.collect_set(F.struct("seed", route.alias("route"))).alias("routes")
     by_passage = seeds.join(shared, "seed").repartition("doc_id", "start")
     return materialize(by_passage.groupBy("doc_id", "start").agg(routes))
