@@ -70,11 +70,12 @@ def pack_documents(
     pools = max(1, ceil(docs.count() / pool_documents))
 
     def tokenized(batches: Batches) -> Iterator[tuple[int, _Piece]]:
-        encoder, end = shared_encoder(definition.value, by_word), np.array([end_id], ID)
-        for chunk in text_chunks(batches):
-            keys = zip(chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist())
-            for (pool, doc_id), ids in zip(keys, encoder.encode(chunk["text"])):
-                yield pool, _Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+        end = np.array([end_id], ID)
+        with shared_encoder(definition.value, by_word) as encoder:
+            for chunk in text_chunks(batches):
+                keys = zip(chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist())
+                for (pool, doc_id), ids in zip(keys, encoder.encode(chunk["text"])):
+                    yield pool, _Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
     def placed(batches: Batches) -> Iterator[tuple]:
         for pool, members in groupby(tokenized(batches), itemgetter(0)):

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import batched, pairwise
 from struct import pack
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from clerkwork.llm.batches import Words, as_bytes, bounds_of
 
 ID = np.dtype("<u4")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHE_BYTES = 40 << 20
+IDLE_SECONDS = 15
 
 
 class Encoder:
@@ -31,27 +36,28 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._by_word:
             return [np.frombuffer(ids, ID) for ids in self._packed(as_bytes(texts))]
         words = Words.of(texts)
-        spelled = self._remembered(as_bytes(words.vocabulary))
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID.itemsize
-        bounds = bounds_of(sizes[words.codes])[words.bounds]
-        content = pa.array(spelled, pa.large_binary()).take(words.codes).buffers()[2]
-        ids = np.frombuffer(content or b"", ID, bounds[-1])
+        spelled = self._remembered(words.vocabulary.cast(pa.large_binary())).take(words.codes)
+        bounds = bounds_of(pc.binary_length(spelled).to_numpy())[words.bounds] // ID.itemsize
+        ids = np.frombuffer(spelled.buffers()[2] or b"", ID, bounds[-1])
         return [ids[start:stop] for start, stop in pairwise(bounds)]
 
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        spelled = list(map(self._known.get, words))
-        missing = [n for n, ids in enumerate(spelled) if ids is None]
-        for n, ids in zip(missing, self._packed([words[n] for n in missing])):
-            spelled[n] = ids
-            if len(self._known) < MAX_CACHED_WORDS and len(words[n]) <= 32:
-                self._known[words[n]] = ids
-        return spelled
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The first words met stay, the frequent among them."""
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, pa.array(self._packed(as_bytes(new)), self._ids.type)])
+        if ids.nbytes + self._words.nbytes + new.nbytes <= MAX_CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
     def _packed(self, texts: list[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
@@ -62,7 +68,24 @@ class Encoder:
         ]
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str, by_word: bool) -> Encoder:
-    """The encoder of this worker process, whose memory of words serves all its tasks."""
-    return Encoder(definition, by_word)
+_encoder = lru_cache(maxsize=1)(Encoder)
+_expiries: list[Timer] = []
+
+
+@contextmanager
+def shared_encoder(definition: str, by_word: bool) -> Iterator[Encoder]:
+    """This worker process's encoder. It lives as long as tasks that use it follow each other."""
+    while _expiries:
+        _expiries.pop().cancel()
+    try:
+        yield _encoder(definition, by_word)
+    finally:
+        _expiries.append(expiry := Timer(IDLE_SECONDS, _forget))
+        expiry.daemon = True
+        expiry.start()
+
+
+def _forget() -> None:
+    _encoder.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
