@@ -11,8 +11,6 @@ hits is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,9 @@ from clerkwork.operators.rows import computed_once
 from clerkwork.operators.scratch import materialize
 
 MAX_WINDOW = 256
+WINDOWS_PER_BLOCK = 256
 
+_PLACES = MAX_WINDOW + WINDOWS_PER_BLOCK
 # All of ASCII but letters and digits. Java tests a list of characters much faster than ranges.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
@@ -92,42 +92,64 @@ def _with_words(texts: DataFrame) -> DataFrame:
 def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
     """Replace ``words`` by rows of length, position and fingerprint, for windows of each length.
 
-    The lowest byte of each hash is its position modulo 256, so a minimum also tells where it is.
+    Spark interprets lambdas over arrays but compiles expressions over rows, so each window becomes
+    a row. The low bits of a k-gram's hash are its place in the block, so a minimum also tells
+    where it is.
     """
+    start, steps = F.col("start"), range(-1, lengths[-1])
+    words = {step: f"word_{step + 1}" for step in steps}
+    grams = {step: f"gram_{step + 1}" for step in steps if step + gram <= lengths[-1]}
+
+    def gram_at(step: int, size: int) -> Column:
+        value = F.col(words[step])
+        for later in range(step + 1, step + size):
+            value = F.shiftleft(value, 1).bitwiseXOR(F.col(words[later]))
+        return value.bitwiseAND(-_PLACES).bitwiseOR(start + step)
+
+    def new_minimum(length: int) -> Column:
+        """A minimum changes only if it has just left the window, or a smaller one has entered."""
+        if length <= gram:
+            return F.array(gram_at(0, length))
+        left, *stayed, entered = (F.col(grams[step]) for step in range(-1, length - gram + 1))
+        moved = (start == 0) | (F.least(left, entered) < _least(stayed))
+        return F.when(moved, F.array(F.least(*stayed, entered)))
+
+    chosen = new_minimum(lengths[-1])
+    for length in lengths[:-1]:
+        chosen = F.when(F.col("length") == length, new_minimum(length)).otherwise(chosen)
+    place = F.col("chosen").bitwiseAND(_PLACES - 1)
+    return (
+        _hash_blocks(texts, overlap=lengths[-1] - 1)
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .where("size(block) >= length")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("block") - F.col("length"))))
+        .withColumns({words[step]: F.zeroifnull(F.get("block", start + step)) for step in steps})
+        .withColumns({name: gram_at(step, gram) for step, name in grams.items()})
+        # Unlike a filter, a generator is not pushed below these columns to compute them again.
+        .withColumn("chosen", F.explode(chosen))
+        .select(
+            *texts.drop("words").columns,
+            "length",
+            (F.col("offset") + place.cast("int")).alias("position"),
+            (F.col("chosen") - place + F.col("length")).alias("fingerprint"),
+        )
+    )
 
-    def gram_hashes(length: int) -> Column:
-        def hash_at(position: Column, *word_hashes: Column) -> Column:
-            value = F.xxhash64(F.lit(length), *word_hashes)
-            return value.bitwiseAND(-MAX_WINDOW) + position % MAX_WINDOW
-
-        return _sliding(F.col("hashes"), min(length, gram), hash_at)
-
-    def winnowed(length: int) -> Column:
-        grams = F.col(f"grams_{length}")
-
-        def smallest(start: Column, *hashes: Column) -> Column:
-            low_byte = F.array_min(F.array(*hashes)).bitwiseAND(MAX_WINDOW - 1).cast("int")
-            return start + (low_byte - start).bitwiseAND(MAX_WINDOW - 1)
 
-        def row(position: Column) -> Column:
-            fingerprint = grams[position].bitwiseAND(-MAX_WINDOW).alias("fingerprint")
-            return F.struct(F.lit(length).alias("length"), position.alias("position"), fingerprint)
+def _hash_blocks(texts: DataFrame, overlap: int) -> DataFrame:
+    """Replace ``words`` by rows of an ``offset`` and the ``block`` of word hashes from there on."""
 
-        chosen = _sliding(grams, max(length - gram, 0) + 1, smallest)
-        return F.transform(F.array_distinct(chosen), row)
+    def block(offset: Column) -> Column:
+        hashes = F.slice("hashes", offset + 1, WINDOWS_PER_BLOCK + overlap)
+        return F.struct(offset.alias("offset"), hashes.alias("block"))
 
     hashed = computed_once(texts, hashes=F.transform("words", lambda word: F.xxhash64(word)))
-    with_grams = computed_once(hashed, **{f"grams_{n}": gram_hashes(n) for n in lengths})
-    rows = F.inline(F.concat(*map(winnowed, lengths)))
-    return with_grams.select(*texts.drop("words").columns, rows)
+    offsets = F.sequence(F.lit(0), F.size("hashes"), F.lit(WINDOWS_PER_BLOCK))
+    return hashed.select(*texts.drop("words").columns, F.inline(F.transform(offsets, block)))
 
 
-def _sliding(values: Column, size: int, function: Callable[..., Column]) -> Column:
-    """The function of the start and the values of each run of ``size`` values."""
-    firsts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, n: function(n, first, *(values[n + k] for k in range(1, size)))
-    )
+def _least(values: list[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
 
 
 def _starts_around_hits(gram: int) -> Column:

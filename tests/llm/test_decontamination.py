@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 
 from clerkwork.llm import queries
-from clerkwork.llm.decontamination import mark_contamination
+from clerkwork.llm.decontamination import MAX_WINDOW, WINDOWS_PER_BLOCK, mark_contamination
 from tests.llm.support import frame, lower, prose, with_clashes
 from tests.support import assert_rows, stored_rows
 
@@ -73,6 +73,18 @@ def test_tied_hashes_and_long_texts_lose_no_window(shuffling_spark, gram):
     assert_rows(marked.drop("text"), brute_force(docs, items))
 
 
+@pytest.mark.parametrize(("window", "gram"), [(10, 5), (6, 5), (3, 5), (MAX_WINDOW, 5)])
+def test_a_window_is_found_wherever_the_blocks_cut_it(spark, window, gram):
+    items = [(1, prose(1, window)), (2, prose(2, window - 1)), (3, "alone")]
+    leads = [*range(WINDOWS_PER_BLOCK - 11, WINDOWS_PER_BLOCK + 2), 0, 2 * WINDOWS_PER_BLOCK - 1]
+    texts = [f"{prose(9, n)} {text}{end}" for n in leads for _, text in items for end in ("", " z")]
+    docs = list(enumerate(texts))
+    marked = mark_contamination(
+        frame(spark, docs), frame(spark, items, ITEM), window=window, gram=gram
+    )
+    assert_rows(marked.drop("text"), brute_force(docs, items, window))
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "a b")]), frame(spark, [(1, "a b")], ITEM)
     assert mark_contamination(docs.limit(0), items).collect() == []
