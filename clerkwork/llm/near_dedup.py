@@ -89,15 +89,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The row with the smallest id of each of the ``near_duplicate_groups``, with all columns.
 
     Rows that share that id all stay, and so do texts without words. But of rows that are equal in
-    id and text, only that with the smallest hash of its other columns stays.
+    id and text, only that with the smallest hash of its other columns stays. No other rows are
+    regrouped for that.
     """
-    groups = materialize(near_duplicate_groups(docs, similarity))
-    kept = attach(docs, groups.where("NOT kept").select("doc_id", "text_hash"), "anti")
-    if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
+    key = ["doc_id", "text_hash"]
+    verdicts = near_duplicate_groups(docs, similarity).groupBy(*key, "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    single = attach(docs, affected.select(*key), "anti")
+    repeated = affected.where("kept").select(*key)
+    if repeated.isEmpty():
+        return single
     whole = F.struct(*docs.columns)
     chosen = F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("row")
-    return kept.groupBy("doc_id", F.xxhash64("text")).agg(chosen).select("row.*")
+    merged = attach(docs, repeated, "semi").groupBy("doc_id", F.xxhash64("text")).agg(chosen)
+    return single.union(merged.select("row.*"))
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
