@@ -71,7 +71,9 @@ def test_differencing_removes_templates_that_no_markup_reveals(spark):
     assert_rows(extract_main_text(frame(session, [row[:2] for row in rows], PAGE)), rows)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_odd_rows(request, session):
+    spark = request.getfixturevalue(session)
     quoting = "<article><p>{}<p>A saying<div>Print this</div></article>".format
     expected = [
         ("http://a.test/1", quoting("one"), "one\nA saying", 2),
