@@ -50,8 +50,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
-        for texts in batches:
-            folded = map(fold, as_bytes(texts))
+        for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+            folded = map(fold, as_bytes(chunk["text"]))
             scores = [lexicon.score(matcher.terms(text), word_count(text)) for text in folded]
             yield pa.array(scores, pa.float64())
 
@@ -93,7 +93,7 @@ def _telling_terms(labelled: DataFrame) -> list[str]:
     """The words and stems whose use is most clearly tied to toxic texts."""
 
     def count_words(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, 16 << 20):
+        for chunk in text_chunks(batches):
             holders = {True: Counter(), False: Counter()}
             for text, toxic in zip(as_bytes(chunk["text"]), chunk["toxic"].to_pylist()):
                 holders[toxic].update(set(fold(text).split()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clerkwork.llm import queries
+from clerkwork.llm.batches import CHUNK_BYTES
 from clerkwork.llm.lexicon import Lexicon, Matcher, fold
 from clerkwork.llm.toxicity import learn_lexicon, score_toxicity
 from tests.llm.support import frame, prose, with_clashes
@@ -57,6 +58,13 @@ def test_odd_rows(spark):
     assert_rows(score_toxicity(docs, lexicon), [(*row[:2], "terms", *row[2:]) for row in expected])
 
 
+def test_scores_stay_with_their_rows_when_a_batch_is_cut(spark):
+    filler = "x" * (CHUNK_BYTES // 3)
+    docs = frame(spark, [(n, filler + " idiot" * (n % 3 == 0)) for n in range(10)]).coalesce(1)
+    verdicts = score_toxicity(docs).select("doc_id", "toxic")
+    assert_rows(verdicts, [(n, n % 3 == 0) for n in range(10)])
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), frame(spark, [(1, 0), (2, 1)], LABEL)
     assert learn_lexicon(docs, labels.limit(0)) == learn_lexicon(docs, labels) == Lexicon()
