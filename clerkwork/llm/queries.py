@@ -10,12 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.llm.alignment import align_tokenizers
 from clerkwork.llm.decontamination import mark_contamination
 from clerkwork.llm.embedding_dedup import embedding_groups
 from clerkwork.llm.html_extraction import extract_main_text
+from clerkwork.llm.interval_trees import siblings
 from clerkwork.llm.language_model import score_documents, train_language_model
+from clerkwork.llm.layout import laid_out
 from clerkwork.llm.lexicon import Lexicon
 from clerkwork.llm.line_dedup import drop_repeated_lines
+from clerkwork.llm.manifest import build_manifest, verify_documents
+from clerkwork.llm.mixing import mix_sources
 from clerkwork.llm.near_dedup import near_duplicate_groups
 from clerkwork.llm.packing import pack_documents
 from clerkwork.llm.shingles import Similarity
@@ -31,6 +36,7 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 FOLDS = 5
 
@@ -145,3 +151,38 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_shared")
+
+
+def merkle_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof in the corpus's manifest, and whether a copy of it still verifies.
+
+    In the copy, the documents with an even checksum of their id have lost their line breaks.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    even = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(even, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    checked = verify_documents(docs.withColumn("text", text), build_manifest(docs))
+    proof = F.sha2(F.array_join(siblings("proof"), ""), 256).alias("proof_sha256")
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified", "copies"
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens of each document line up. The folder defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ALIGNED_TOKENIZERS)
+    summaries = align_tokenizers(_texts(spark, sf_dir), *files, by_word=True).summaries()
+    digest = F.expr("if(n_a = 0, '', sha2(groups, 256)) AS groups_sha256")
+    sizes = summaries.drop("groups", "n_group_links").columns
+    return summaries.select(*sizes, digest, "n_group_links")
+
+
+def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words taken of each document when the sources, in order, weigh 1, 2, 3, 1 and so on."""
+    docs = read_table(spark, sf_dir, "documents")
+    sources = docs.select("source").distinct().withColumn("is_null", F.isnull("source"))
+    ranked = laid_out(sources, ["is_null", "source"])
+    return mix_sources(docs, ranked.selectExpr("source", "start % 3 + 1 AS weight")).usage()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from itertools import batched, pairwise
@@ -22,6 +22,27 @@ MAX_CACHE_BYTES = 40 << 20
 IDLE_SECONDS = 15
 
 
+class WordCache:
+    """The packed ids of the first words met, the frequent among them, up to so many bytes."""
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def look_up(self, words: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """The packed ids of distinct words; ``encode`` gives those that are not known yet."""
+        words = words.cast(pa.large_binary())
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, pa.array(encode(as_bytes(new)), self._ids.type)])
+        if ids.nbytes + self._words.nbytes + new.nbytes <= self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
 class Encoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
@@ -36,29 +57,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._cache = WordCache(MAX_CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._by_word:
             return [np.frombuffer(ids, ID) for ids in self._packed(as_bytes(texts))]
         words = Words.of(texts)
-        spelled = self._remembered(words.vocabulary.cast(pa.large_binary())).take(words.codes)
+        spelled = self._cache.look_up(words.vocabulary, self._packed).take(words.codes)
         bounds = bounds_of(pc.binary_length(spelled).to_numpy())[words.bounds] // ID.itemsize
         ids = np.frombuffer(spelled.buffers()[2] or b"", ID, bounds[-1])
         return [ids[start:stop] for start, stop in pairwise(bounds)]
 
-    def _remembered(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words. The first words met stay, the frequent among them."""
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, pa.array(self._packed(as_bytes(new)), self._ids.type)])
-        if ids.nbytes + self._words.nbytes + new.nbytes <= MAX_CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
-
     def _packed(self, texts: list[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
         return [
