@@ -276,4 +276,5 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, by_word: bool =
     lengths = context.broadcast([load_tokenizer(file).lengths for file in files.value])
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     tokens = texts.mapInArrow(tokenized, "doc_id long, a_ids binary, b_ids binary")
-    return Alignment(materialize(tokens.withColumn("row", F.monotonically_increasing_id())), lengths)
+    numbered = tokens.withColumn("row", F.monotonically_increasing_id())
+    return Alignment(materialize(numbered), lengths)

@@ -80,7 +80,9 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int =
     sources = leaves.where("first = 0").selectExpr("source", "size AS documents", "tree")
     sources = sources.join(_roots(leaves, nodes), "tree").withColumnRenamed("tree", "own_tree")
     ranked = laid_out(sources, ["own_tree"])
-    subroots = ranked.selectExpr(*sources.columns, *_leaf_label(_TOP_TREE, ranked.count(), "start"))
+    label = _leaf_label(_TOP_TREE, ranked.count(), "start")
+    # Stored, as Spark would fold a constant tree out of the keys of its joins.
+    subroots = materialize(ranked.selectExpr(*sources.columns, *label))
     top_nodes = inner_nodes(subroots, arity)
     top = _roots(subroots, top_nodes).first()
     root = None if top is None else top.digest

@@ -153,15 +153,9 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "n_shared")
 
 
-def merkle_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's proof in the corpus's manifest, and whether a copy of it still verifies.
-
-    In the copy, the documents with an even checksum of their id have lost their line breaks.
-    """
-    docs = read_table(spark, sf_dir, "documents")
-    even = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
-    text = F.when(even, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
-    checked = verify_documents(docs.withColumn("text", text), build_manifest(docs))
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document of a copy with its proof in the originals' manifest, and if it verifies."""
+    checked = verify_documents(copy, build_manifest(docs))
     proof = F.sha2(F.array_join(siblings("proof"), ""), 256).alias("proof_sha256")
     return checked.select(
         "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified", "copies"

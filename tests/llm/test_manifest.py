@@ -1,9 +1,9 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import batched
-from zlib import crc32
 
 import pytest
 
@@ -69,19 +69,23 @@ def proofs_of(rows: list[tuple], arity: int = 3) -> tuple[str, list[tuple]]:
     ]
 
 
-def test_the_query_matches_trees_built_in_memory(spark, medium_data):
-    rows = [tuple(map(row.get, FIELDS)) for row in stored_rows(medium_data, "documents")]
+def audit_of(rows: list[tuple], copy_of: Callable[[tuple], tuple]) -> Iterator[tuple]:
     root, proofs = proofs_of(rows)
-    expected = []
     for row, subroot, path in proofs:
-        tampered = crc32(str(row[0]).encode()) % 2 == 0 and row[-1] is not None
-        reached = leaf_of((*row[:-1], row[-1].replace("\n", "")) if tampered else row)
+        reached = leaf_of(copy_of(row))
         for before, after in path:
             reached = digest(*before, reached, *after)
         proof = digest(*(sibling for before, after in path for sibling in before + after))
-        expected.append((row[0], leaf_of(row), subroot, root, proof, reached, reached == root, 1))
-    assert {row[-2] for row in expected} == {True, False}
-    assert_rows(queries.merkle_manifest(spark, medium_data), expected)
+        yield row[0], leaf_of(row), subroot, root, proof, reached, reached == root, 1
+
+
+def test_the_audit_matches_trees_built_in_memory(spark, medium_data):
+    def copy_of(row: tuple) -> tuple:
+        return row if row[0] % 7 else (*row[:-1], "changed for the test")
+
+    rows = [tuple(map(row.get, FIELDS)) for row in stored_rows(medium_data, "documents")]
+    docs, copy = (frame(spark, own, SCHEMA) for own in (rows, map(copy_of, rows)))
+    assert_rows(queries.manifest_audit(docs, copy), audit_of(rows, copy_of))
 
 
 @pytest.mark.parametrize("arity", [2, 3])
