@@ -75,12 +75,15 @@ def _addressed(rows: DataFrame, target: str, action: str, *key: str) -> DataFram
     return rows.withColumn("change_id", identity).select(*CHANGE_COLUMNS)
 
 
-def routine_changes(tables: Tables, watcher: Store | None = None) -> DataFrame:
+def routine_changes(
+    tables: Tables, watcher: Store | None = None, index_store: Store | None = None
+) -> DataFrame:
     """The payment verdicts, cleaned descriptions and tax line ids that the tables call for.
 
     Given a watcher's store, the fault reports queued in its outbox are added.
     """
-    verdicts = checks.item_verdicts(*items_and_index(tables))
+    index_store = index_store or Store.scratch(tables.spark)
+    verdicts = checks.item_verdicts(*items_and_index(tables, index_store))
     change_sets = {
         "payment_items": checks.write_back_changes(verdicts),
         "sales_catalog": cleaning.fixes(tables["sales_catalog"]),

@@ -4,11 +4,35 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Entry:
+    path: str
+    size: int
+    changed_at: int
+    is_folder: bool
+
+    @classmethod
+    def of(cls, status: Any) -> Entry:
+        path = status.getPath().toString()
+        return cls(path, status.getLen(), status.getModificationTime(), status.isDirectory())
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def hidden(self) -> bool:
+        """Whether Spark's readers pass it over."""
+        return self.name.startswith(("_", "."))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -22,6 +46,14 @@ class FileSystem:
     def has_entries(self, folder: str) -> bool:
         return self.exists(folder) and self._files.listStatusIterator(self._path(folder)).hasNext()
 
+    def entry(self, path: str) -> Entry:
+        return Entry.of(self._files.getFileStatus(self._path(path)))
+
+    def entries(self, path: str) -> list[Entry]:
+        """What a folder holds, or a file itself, or nothing if the path is missing."""
+        found = self._files.listStatus(self._path(path)) if self.exists(path) else []
+        return [Entry.of(status) for status in found]
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
@@ -39,6 +71,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, path: str, size: int) -> bytes:
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear with all its content at once. Never replaces a file."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -21,7 +21,8 @@ from clerkwork.operators.filesystem import FileSystem
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -34,13 +35,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the block's intermediate results at its end. What must last goes to a store."""
-    parent = _application_folder(spark)
+    parent = application_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         outer = _scope.set(folder)
         try:

@@ -18,6 +18,7 @@ from clerkwork.plans.rates.jobs import export_rates
 from clerkwork.plans.registry.jobs import sync_registry
 from clerkwork.plans.tax.jobs import report_tax_numbers
 from clerkwork.plans.whitelist.checks import item_verdicts
+from clerkwork.plans.whitelist.index import is_imported
 from clerkwork.plans.whitelist.jobs import build_index, check_payments, items_and_index
 from clerkwork.plans.whitelist.lists import Index
 from clerkwork.sinks.store import Store
@@ -25,10 +26,12 @@ from clerkwork.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_INDEX_JOB = "whitelist_index_build"
 
-def score_suppliers(tables: Tables, store: Store) -> None:
+
+def score_suppliers(tables: Tables, store: Store, index_store: Store | None = None) -> None:
     """Gather all findings per supplier. Replaces ``scorecard``."""
-    verdicts = item_verdicts(*items_and_index(tables))
+    verdicts = item_verdicts(*items_and_index(tables, index_store or store.child("index")))
     scorecard = quality.supplier_scorecard(
         tables["party_info"], tables["party_properties"], verdicts, tables["supplier_invoices"]
     )
@@ -43,14 +46,15 @@ class _Step:
     inputs: tuple[str, ...]
 
 
-def _daily_jobs(store: Store, run_date: date) -> list[list[_Step]]:
+def _daily_jobs(index_store: Store, run_date: date) -> list[list[_Step]]:
     """The daily jobs in chains. A job needs the ones before it in its chain, and no others."""
-    index = _Step("whitelist_index_build", build_index, "hashes", ("whitelist_files",))
+    lists = () if is_imported(index_store) else ("whitelist_files",)
+    index = _Step(_INDEX_JOB, lambda tables, _: build_index(tables, index_store), "hashes", lists)
     payments = _Step(
         "whitelist_payment_check",
-        partial(check_payments, index_store=store.child(index.name)),
+        partial(check_payments, index_store=index_store),
         "results",
-        ("payment_items", "party_info", "whitelist_files"),
+        ("payment_items", "party_info", *lists),
     )
     registry = _Step(
         "registry_sync",
@@ -68,14 +72,18 @@ def _daily_jobs(store: Store, run_date: date) -> list[list[_Step]]:
 
 
 def run_night(
-    tables: Tables, store: Store, run_date: date, jobs: Collection[str] | None = None
+    tables: Tables,
+    store: Store,
+    run_date: date,
+    jobs: Collection[str] | None = None,
+    index_store: Store | None = None,
 ) -> None:
     """Run the daily jobs, or the named ones, that have not finished for this date yet.
 
     Each job publishes into the subfolder of its name and then gets its row in ``ledger``. A job
     that fails publishes nothing and fails the night, once the jobs that do not need it are done.
     """
-    chains = _daily_jobs(store, run_date)
+    chains = _daily_jobs(index_store or store.child(_INDEX_JOB), run_date)
     names = [step.name for chain in chains for step in chain]
     if unknown := set(jobs or ()) - set(names):
         raise ValueError(f"unknown jobs {sorted(unknown)}; there are {names}")

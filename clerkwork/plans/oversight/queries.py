@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.plans.oversight import jobs, quality
 from clerkwork.plans.runs import run_fresh
+from clerkwork.plans.whitelist.index import shared_index
 from clerkwork.sources.tables import Tables
 
 RUN_DATE = date(2025, 10, 27)
@@ -15,7 +16,8 @@ RUN_DATE = date(2025, 10, 27)
 
 def supplier_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's findings on tax number, registry, accounts, mail address and invoices."""
-    return run_fresh(jobs.score_suppliers, spark, data_dir).read("scorecard")
+    index = shared_index(Tables(spark, data_dir))
+    return run_fresh(jobs.score_suppliers, spark, data_dir, index_store=index).read("scorecard")
 
 
 def company_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions import accounts
 from clerkwork.functions.attributes import attribute_string
-from clerkwork.operators.joins import across_all_cores, lookup_join, probe_join
+from clerkwork.operators.joins import MAX_BROADCAST_ROWS, across_all_cores, lookup_join
 from clerkwork.operators.rows import computed_once, first_per_key, union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.whitelist.lists import Index
@@ -64,25 +64,29 @@ def mask_candidates(rows: DataFrame, masks: DataFrame) -> DataFrame:
 
 
 def with_probe_hash(rows: DataFrame, days: DataFrame, account: str) -> DataFrame:
-    """The distinct day, tax id and account of the rows, hashed. Days without a list drop out."""
+    """The distinct day, tax id and account of the rows, hashed. Days without a list drop out.
+
+    If they are few, a join builds its hash table from them, and need not sort its other side.
+    """
     key = ["check_date", "nip", account]
     one_row_per_day = F.broadcast(_by_check_date(days).select("check_date", "rounds"))
-    (rounds,) = rows.join(one_row_per_day, "check_date").agg(F.sum("rounds")).first()
+    dated = rows.join(one_row_per_day, "check_date")
+    count, rounds = dated.agg(F.count("*"), F.sum("rounds")).first()
     tasks = (rounds or 0) // ROUNDS_PER_TASK
     probes = across_all_cores(rows.select(*key).distinct(), *reversed(key), tasks=tasks)
     digest = accounts.list_hash(*map(F.col, [*key, "rounds"]))
     hashed = computed_once(probes.join(one_row_per_day, "check_date"), probe_hash=digest)
-    return hashed.drop("rounds")
+    hashed = hashed.drop("rounds")
+    return hashed.hint("shuffle_hash") if count <= MAX_BROADCAST_ROWS else hashed
 
 
 def _look_up(probes: DataFrame, index: Index) -> DataFrame:
     """Hash the ``probed`` texts and say whether they are ``listed``. No account never is."""
-    entries = index.hashes.selectExpr(
-        "list_date AS check_date", "entry_hash AS probe_hash", "true AS listed"
-    )
     hashed = with_probe_hash(probes, index.days, "probed")
-    found = probe_join(hashed, entries, ["check_date", "probe_hash"])
-    return found.withColumn("listed", F.isnotnull("listed") & (F.col("probed") != _NO_ACCOUNT))
+    # The hash alone must be the key, as it is of the buckets, or Spark would shuffle the index.
+    same = F.expr("probe_hash = entry_hash AND datediff(check_date, list_date) = 0")
+    listed = F.isnotnull("entry_hash") & (F.col("probed") != _NO_ACCOUNT)
+    return hashed.join(index.hashes, same, "left").select(*hashed.columns, listed.alias("listed"))
 
 
 def account_verdicts(items: DataFrame, index: Index) -> DataFrame:

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,17 +11,21 @@ from pyspark.sql import functions as F
 from clerkwork.operators import bloom
 from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.joins import lookup_join
-from clerkwork.operators.rows import apply_changes, union_all
+from clerkwork.operators.rows import apply_changes
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.payments.items import with_numbers, with_readiness
 from clerkwork.plans.whitelist import checks, lists, reports
+from clerkwork.plans.whitelist.index import (
+    add_days,
+    is_imported,
+    keep_newest_day,
+    ready_days,
+    stored_index,
+    writing,
+)
 from clerkwork.plans.whitelist.lists import Index
 from clerkwork.sinks.store import Store
-from clerkwork.sources.files import read_account_lists
-from clerkwork.sources.schemas import SCHEMAS
-from clerkwork.sources.tables import Tables
-
-log = logging.getLogger(__name__)
+from clerkwork.sources.tables import Tables, with_keys
 
 RESULT_COLUMNS = (
     "objid",
@@ -38,93 +38,37 @@ RESULT_COLUMNS = (
     "used_mask",
 )
 
-_READY_DAYS = "indexed_days"
-
 
 def build_index(
-    tables: Tables, store: Store, days: Collection[date] | None = None, keep_newest: bool = False
+    tables: Tables,
+    store: Store,
+    days: Collection[date] | None = None,
+    keep_newest: bool = False,
+    buckets: int | None = None,
 ) -> Index:
     """Index the daily lists of registered accounts, for all days or the given ones.
 
-    The days that are new, or whose documents have changed, are parsed once into a new folder of
-    ``builds``; the other days' files stay as they are. One commit then marks them ready. With
-    ``keep_newest`` only the newest day that has hashes stays ready.
+    Only the days that are new, or whose documents have changed, are parsed; the others' files stay
+    as they are. With ``keep_newest`` only the newest day that has hashes stays ready. An index that
+    was imported from published files is taken as it is.
     """
-    files = tables["whitelist_files"]
-    if days is not None:
-        files = files.where(F.col("list_date").isin(*days))
-    before = store.mark(_READY_DAYS) or {}
-    found = _fingerprints(files)
-    pending = [day for day in found if before.get(day, {}).get("documents") != found[day]]
-    ready = dict(before)
-    if pending:
-        build = f"builds/{uuid.uuid4().hex}"
-        own = files.where(F.col("list_date").isin(*map(date.fromisoformat, pending)))
-        filled = _build(own, store.child(build))
-        for day in pending:
-            ready[day] = {"documents": found[day], "build": build, "has_hashes": day in filled}
-    if keep_newest and ready:
-        newest = max(ready, key=lambda day: (ready[day]["has_hashes"], day))
-        ready = {newest: ready[newest]}
-    if ready != before:
-        with store.transaction() as transaction:
-            transaction.set_mark(_READY_DAYS, ready)
-    return stored_index(store, days)
-
-
-def stored_index(store: Store, days: Collection[date] | None = None) -> Index:
-    """The index of all ready days, or of the given ones. Only their folders are read."""
-    builds = defaultdict(list)
-    for name, state in (store.mark(_READY_DAYS) or {}).items():
-        if days is None or date.fromisoformat(name) in days:
-            builds[state["build"]].append(date.fromisoformat(name))
-    if not builds:
-        none = lists.parse_documents(store.spark.createDataFrame([], SCHEMAS["whitelist_files"]))
-        masks = lists.distinct_masks(none).withColumn("mask_ord", F.lit(0))
-        return Index(lists.listed_hashes(none), masks, lists.outlines(none))
-    parts = [(store.child(build), F.col("list_date").isin(own)) for build, own in builds.items()]
-    names = (field.name for field in fields(Index))
-    return Index(*(union_all(part.read(name).where(own) for part, own in parts) for name in names))
-
-
-def _fingerprints(files: DataFrame) -> dict[str, str]:
-    """Per day, a text that changes whenever its set of documents does."""
+    with writing(store):
+        if not is_imported(store):
+            files = tables["whitelist_files"]
+            if days is not None:
+                files = files.where(F.col("list_date").isin(*days))
+            ready = {(day, state.version) for day, state in ready_days(store, days).items()}
+            add_days(store, files, dict(_fingerprints(files) - ready), buckets)
+        if keep_newest:
+            keep_newest_day(store)
+        return stored_index(store, days)
+
+
+def _fingerprints(files: DataFrame) -> set[tuple[date, str]]:
+    """Each day with a text that changes whenever its set of documents does."""
     documents = files.select("list_date", "file_id").distinct()
     per_day = documents.groupBy("list_date").agg(F.count("*"), F.bit_xor(F.xxhash64("file_id")))
-    return {day.isoformat(): f"{count}:{digest}" for day, count, digest in per_day.collect()}
-
-
-def _build(files: DataFrame, build: Store) -> set[str]:
-    """Write the documents' index, and tell which of their days have hashes."""
-    documents = materialize(lists.parse_documents(files))
-    with build.transaction() as transaction:
-        transaction.replace("hashes", lists.listed_hashes(documents), ["list_date"])
-        transaction.replace("documents", lists.outlines(documents))
-        _, days = side_by_side(
-            build.spark,
-            lambda: transaction.replace("masks", lists.numbered_masks(documents), ["list_date"]),
-            documents.select("list_date", "has_hashes", lists.misdated()).distinct().collect,
-        )
-    for day in sorted({day for day, _, misdated in days if misdated}):
-        log.warning("the list filed under %s states another date", day)
-    return {day.isoformat() for day, has_hashes, _ in days if has_hashes}
-
-
-def import_lists(store: Store, published: str, keep_newest: bool = False) -> Index:
-    """Index a folder of lists as the tax office publishes them: one file yyyyMMdd.json a day.
-
-    The store is an index for the payment check. Also replaces ``refused``, the files that are no
-    complete JSON object and leave their day as it was, and ``misdated``.
-    """
-    documents = materialize(read_account_lists(store.spark, published))
-    whole = F.col("body").startswith("{")
-    tables = Tables(store.spark, whitelist_files=documents.where(whole))
-    index = build_index(tables, store, keep_newest=keep_newest)
-    store.publish(
-        refused=documents.where(~whole).selectExpr("list_date", "body AS reason"),
-        misdated=index.misdated.drop("file_id").distinct(),
-    )
-    return index
+    return {(day, f"{count}:{digest}") for day, count, digest in per_day.collect()}
 
 
 def audit_days(tables: Tables, store: Store, index_store: Store | None = None) -> None:
@@ -138,10 +82,11 @@ def audit_days(tables: Tables, store: Store, index_store: Store | None = None) -
     store.publish(days=days, misdated=index.misdated, quarantine=index.quarantine)
 
 
-def items_and_stored_index(
-    items: DataFrame, tables: Tables, index_store: Store
+def items_and_index(
+    tables: Tables, index_store: Store, items: DataFrame | None = None
 ) -> tuple[DataFrame, Index]:
-    """The items with their readiness, and the index of their days, built where it is not ready."""
+    """The items, by default all, with their readiness; and their days' index, built if need be."""
+    items = tables["payment_items"] if items is None else items
 
     def prepare_items() -> DataFrame:
         return materialize(with_readiness(items, tables["party_info"]))
@@ -153,11 +98,6 @@ def items_and_stored_index(
     return tuple(side_by_side(tables.spark, prepare_items, prepare_index))
 
 
-def items_and_index(tables: Tables) -> tuple[DataFrame, Index]:
-    """The items with their readiness, and an index of their days that is built for one use."""
-    return items_and_stored_index(tables["payment_items"], tables, Store.scratch(tables.spark))
-
-
 def check_payments(
     tables: Tables,
     store: Store,
@@ -172,14 +112,12 @@ def check_payments(
     """
     if (company is None) != (proposal_id is None):
         raise ValueError("give both a company and a proposal, or neither")
-    items = tables["payment_items"]
-    if company is not None:
-        items = items.where((F.col("company") == company) & (F.col("proposal_id") == proposal_id))
-        # A mistyped proposal would otherwise come out as all clear.
-        if items.isEmpty():
-            raise ValueError(f"company {company!r} has no proposal {proposal_id}")
+    items = with_keys(tables["payment_items"], company=company, proposal_id=proposal_id)
+    # A mistyped proposal would otherwise come out as all clear.
+    if company is not None and items.isEmpty():
+        raise ValueError(f"company {company!r} has no proposal {proposal_id}")
 
-    items, index = items_and_stored_index(items, tables, index_store or store.child("index"))
+    items, index = items_and_index(tables, index_store or store.child("index"), items)
     skipped = items.where("readiness = 'NO_TAX_ID'")
     with store.transaction() as transaction:
         transaction.replace("skipped", skipped.select("objid", "company", "proposal_id"))
@@ -188,26 +126,26 @@ def check_payments(
         transaction.replace("totals", reports.outcome_counts(items, transaction.written("results")))
 
 
-def write_back_verdicts(tables: Tables, store: Store) -> None:
+def write_back_verdicts(tables: Tables, store: Store, index_store: Store | None = None) -> None:
     """Record each payment's verdict and proof on its item.
 
     Replaces ``changes``, the change set for the ERP, and ``payment_items``, a copy of the items
     with the columns ``verdict`` and ``evidence``.
     """
     items = tables["payment_items"]
-    verdicts = checks.item_verdicts(*items_and_index(tables))
+    verdicts = checks.item_verdicts(*items_and_index(tables, index_store or store.child("index")))
     with store.transaction() as transaction:
         transaction.replace("changes", checks.write_back_changes(verdicts))
         changes = transaction.read("changes").drop("attr")
         transaction.replace("payment_items", apply_changes(items, changes, ["objid", "objversion"]))
 
 
-def summarize_lists(tables: Tables, store: Store) -> None:
+def summarize_lists(tables: Tables, store: Store, index_store: Store | None = None) -> None:
     """Condense each day's list into a Bloom filter of under two bytes per hash.
 
     Replaces ``pages``, the filters, and ``sizes``, each day's size and round count.
     """
-    index = build_index(tables, Store.scratch(tables.spark))
+    index = build_index(tables, index_store or store.child("index"))
     hashes = index.hashes.select("list_date", "entry_hash")
     with store.transaction() as transaction:
         sizes = bloom.filter_sizes(hashes, "list_date").join(index.days, "list_date")

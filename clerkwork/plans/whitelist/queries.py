@@ -10,10 +10,16 @@ from clerkwork.plans.payments.items import with_numbers
 from clerkwork.plans.rates.quotes import history_of
 from clerkwork.plans.runs import run_fresh
 from clerkwork.plans.whitelist import checks, jobs, lists, reports
+from clerkwork.plans.whitelist.index import shared_index
+from clerkwork.plans.whitelist.remedies import remedies
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
 
+def _items_and_index(tables: Tables) -> tuple[DataFrame, lists.Index]:
+    return jobs.items_and_index(tables, shared_index(tables))
+
+
 def whitelist_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: each day's distinct hashes with payer status and round count."""
     index = jobs.build_index(Tables(spark, data_dir), Store.scratch(spark))
@@ -47,31 +53,39 @@ def whitelist_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitelist_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change set that records verdict and proof on the ERP's payment items."""
-    return run_fresh(jobs.write_back_verdicts, spark, data_dir).read("changes")
+    index = shared_index(Tables(spark, data_dir))
+    return run_fresh(jobs.write_back_verdicts, spark, data_dir, index_store=index).read("changes")
 
 
 def whitelist_proposal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment proposal, its items by outcome and whether it can be released."""
-    items, index = jobs.items_and_index(Tables(spark, data_dir))
+    items, index = _items_and_index(Tables(spark, data_dir))
     verdicts = checks.item_verdicts(items, index)
     return reports.outcome_counts(items, verdicts, "company", "proposal_id")
 
 
 def whitelist_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were taken off the list, or put on it, since they were last paid."""
-    return reports.verdict_changes(*jobs.items_and_index(Tables(spark, data_dir)))
+    return reports.verdict_changes(*_items_and_index(Tables(spark, data_dir)))
 
 
 def whitelist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments screened against Bloom filters of the lists: no listed account is missed."""
-    summaries = run_fresh(jobs.summarize_lists, spark, data_dir)
-    return jobs.screen_payments(Tables(spark, data_dir)["payment_items"], summaries)
+    tables = Tables(spark, data_dir)
+    summaries = run_fresh(jobs.summarize_lists, spark, data_dir, index_store=shared_index(tables))
+    return jobs.screen_payments(tables["payment_items"], summaries)
 
 
 def unlisted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's twenty suppliers with the most money going to unlisted accounts."""
     tables = Tables(spark, data_dir)
-    verdicts = checks.item_verdicts(*jobs.items_and_index(tables))
+    verdicts = checks.item_verdicts(*_items_and_index(tables))
     history = history_of(tables["rate_tables"])
     converted = in_home_currency(verdicts, history, outline=tables["payment_items"])
     return reports.largest_exposures(converted)
+
+
+def unlisted_payment_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unlisted payment, the tax id or the other known account that would clear it."""
+    tables = Tables(spark, data_dir)
+    return remedies(*_items_and_index(tables), tables["party_info"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clerkwork.operators.rows import union_all
 from clerkwork.plans.whitelist import checks
 from clerkwork.plans.whitelist.checks import LISTED, NO_LIST, UNLISTED
 from clerkwork.plans.whitelist.lists import Index
@@ -32,6 +35,26 @@ def outcome_counts(items: DataFrame, verdicts: DataFrame, *keys: str) -> DataFra
     )
 
 
+def archive_days(
+    archives: DataFrame, index: Index, items: DataFrame, verdicts: DataFrame, run_date: date
+) -> DataFrame:
+    """Per day with an archive or items: its list's size, its verdicts, and if it is retired."""
+    counted = {"listed": LISTED, "unlisted": UNLISTED, "no_list": NO_LIST}
+    outcomes = (F.count_if(F.col("verdict") == kind).alias(name) for name, kind in counted.items())
+    day, rounds = F.col("check_date").alias("list_date"), F.greatest(F.max("rounds"), F.lit(1))
+    figures = [
+        index.hashes.groupBy("list_date").agg(F.count("*").alias("hashes")),
+        index.masks.groupBy("list_date").agg(F.count("*").alias("masks")),
+        index.documents.groupBy("list_date").agg(rounds.alias("rounds")),
+        verdicts.groupBy(day).agg(*outcomes, F.count_distinct("used_hash").alias("proofs")),
+        archives.withColumn("retired", F.col("list_date") != run_date),
+        items.select(day).distinct(),
+    ]
+    stacked = union_all(figures)
+    days = stacked.groupBy("list_date").agg(*(F.max(c).alias(c) for c in stacked.columns[1:]))
+    return days.fillna(0, ["hashes", "masks", *counted, "proofs"]).fillna({"retired": False})
+
+
 def verdict_changes(items: DataFrame, index: Index) -> DataFrame:
     """The days on which an account's verdict differs from that of its previous payment day."""
     # An account has one row per day here, however many payments go to it.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,15 +15,39 @@ from clerkwork.operators.filesystem import FileSystem
 from clerkwork.sinks.store import Store, Transaction
 
 _UNPOSTED = "unposted"
+_BEFORE = "-before"
 
 
-def _staging_path(files: FileSystem, folder: str) -> str:
-    """An unused path in ``_<name>.history`` beside the folder, which marks it as an export's."""
+def _history(files: FileSystem, folder: str) -> str:
     parent, _, name = files.qualified(folder).rpartition("/")
-    history = f"{parent}/_{name}.history"
+    return f"{parent}/_{name}.history"
+
+
+def last_export(spark: SparkSession, folder: str) -> str:
+    """Where the newest complete export to a folder is: there, unless a crash cut its swap short.
+
+    A swap sets the old export aside as ``<new one's path>-before`` only once the new one is
+    complete. So if the folder is missing and such a pair exists, the new one is still waiting.
+    """
+    files = FileSystem(spark, folder)
+    if files.exists(folder):
+        return folder
+    kept = {entry.path for entry in files.entries(_history(files, folder))}
+    return max((path for path in kept if path + _BEFORE in kept), default=folder)
+
+
+def _staging_path(spark: SparkSession, folder: str) -> str:
+    """An unused path in ``_<name>.history`` beside the folder, which marks it as an export's.
+
+    First finishes a swap that was cut short.
+    """
+    files = FileSystem(spark, folder)
+    history = _history(files, folder)
     if not files.exists(history) and files.has_entries(folder):
         raise ValueError(f"{folder} holds other files; an export needs a folder of its own")
     files.make_folder(history)
+    if (waiting := last_export(spark, folder)) != folder:
+        files.move(waiting, folder)
     return f"{history}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
@@ -31,25 +55,40 @@ def _staging_path(files: FileSystem, folder: str) -> str:
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new path to write to, which takes the folder's place if the block succeeds.
 
-    So the folder never mixes two runs or shows half of one. The export before is not deleted but
-    kept in ``_<name>.history``.
+    So the folder never mixes two runs or shows half of one, and after a crash at any step
+    ``last_export`` finds the old or the new one. The old is kept in ``_<name>.history``.
     """
-    files = FileSystem(spark, folder)
-    staged = _staging_path(files, folder)
+    files, staged = FileSystem(spark, folder), _staging_path(spark, folder)
     yield staged
     files.make_folder(staged)
     if files.exists(folder):
-        files.move(folder, f"{staged}-before")
+        files.move(folder, staged + _BEFORE)
     files.move(staged, folder)
 
 
 @contextmanager
 def adding_to(spark: SparkSession, folder: str) -> Iterator[str]:
     """The export folder itself, for a run that leaves its other files in place."""
-    _staging_path(FileSystem(spark, folder), folder)
+    _staging_path(spark, folder)
     yield folder
 
 
+def supersede(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Keep those of the named files that an export folder has in its history instead."""
+    files, kept = FileSystem(spark, folder), _staging_path(spark, folder)
+    for name in names:
+        if files.exists(f"{folder}/{name}"):
+            files.make_folder(kept)
+            files.move(f"{folder}/{name}", f"{kept}/{name}")
+
+
+def write_whole(rows: DataFrame, folder: str) -> None:
+    """Make a new Parquet folder appear at once, so that a stream takes all its files or none."""
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    FileSystem(rows.sparkSession, folder).move(draft, folder)
+
+
 @contextmanager
 def posting(store: Store, outbox: str) -> Iterator[tuple[Transaction, str]]:
     """A transaction, and a path that moves into the outbox once that is committed.
@@ -63,7 +102,7 @@ def posting(store: Store, outbox: str) -> Iterator[tuple[Transaction, str]]:
             files.make_folder(outbox)
             files.move(committed, f"{outbox}/run={committed.rpartition('/')[2]}")
 
-    staged = _staging_path(files, outbox)
+    staged = _staging_path(store.spark, outbox)
     post()
     with store.transaction() as transaction:
         yield transaction, staged

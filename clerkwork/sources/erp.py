@@ -118,7 +118,8 @@ def orphans(details: DataFrame, masters: DataFrame, invoices: DataFrame) -> Data
     keyed = details.withColumn("owner", kinds[F.col("detail_kind")]).withColumn(
         "scope", F.expr("if(owner = 'identity', party_type_db, company)")
     )
-    parties = masters.selectExpr("'identity'", "party_type_db", "identity", "true")
+    identity = "try_cast(identity AS bigint)"
+    parties = masters.selectExpr("'identity'", "party_type_db", identity, "true")
     owners = parties.union(invoices.selectExpr("'invoice_id'", *_INVOICE, "true").distinct())
     key = ["owner", "scope", "owner_id"]
     found = lookup_join(keyed, owners.toDF(*key, "known"), key, "left", spread_by=["detail_id"])

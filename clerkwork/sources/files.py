@@ -6,7 +6,6 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from datetime import date
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -21,6 +20,8 @@ from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import numbered
+from clerkwork.sinks.exports import last_export
+from clerkwork.sources.published import PLAIN, Published, day_of
 from clerkwork.sources.schemas import HEADER, LIST_ARRAYS, LIST_DOCUMENT, SCHEMAS
 from clerkwork.sources.tables import InputError
 
@@ -45,7 +46,13 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataF
     if lines := [read_tool_files(spark, kind, paths[kind]) for kind in paths if kind != "lists"]:
         tables["tool_files"] = union_all(lines)
     if "lists" in paths:
-        tables["whitelist_files"] = materialize(read_account_lists(spark, paths["lists"]))
+        published = Published.at(spark, paths["lists"], PLAIN)
+        for stray in published.strays:
+            log.warning("%s is passed over: it is not named yyyyMMdd.json", stray.name)
+        if not published.lists:
+            raise InputError(f"there are no lists at {paths['lists']}")
+        lists = [entry.path for entry in published.lists.values()]
+        tables["whitelist_files"] = materialize(read_account_lists(spark, lists))
     return tables
 
 
@@ -65,11 +72,13 @@ def read_tool_files(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """A file, or a folder of files, as ``tool_files`` rows of one kind.
 
     A missing path is empty for states and cache, and else refused. The ``.json`` files of a folder
-    of states, which hold the keys that no state line can, get the kind ``state_records``.
+    of states, which hold the keys that no state line can, get the kind ``state_records``. A
+    snapshot whose replacement was cut short is not missing, but read from where it waits.
 
     If a file has the kind as a heading, such as ``[devices]``, only the lines below it count; those
     above are settings and may hold a password. For a single file, line ids are its line numbers.
     """
+    path = last_export(spark, path)
     if not FileSystem(spark, path).exists(path):
         if kind not in OPTIONAL_KINDS:
             raise InputError(f"there are no {kind} at {path}")
@@ -89,7 +98,7 @@ def read_tool_files(spark: SparkSession, kind: str, path: str) -> DataFrame:
     return lines.select("line_id", own_kind, "file_name", F.col("value").alias("line_text"))
 
 
-def read_account_lists(spark: SparkSession, path: str) -> DataFrame:
+def read_account_lists(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The tax office's files ``yyyyMMdd.json`` as ``whitelist_files`` rows of bounded size.
 
     A published list is one JSON document of gigabytes, which a JSON reader would hand to a single
@@ -97,10 +106,10 @@ def read_account_lists(spark: SparkSession, path: str) -> DataFrame:
     The outline that remains is a thousand times smaller, and is valid exactly if the file is. It
     tells each run's array and place. Any other file gives one unreadable document.
     """
-    text = spark.read.text(path, lineSep=",")
-    names = [file.rpartition("/")[2] for file in text.inputFiles()]
-    dated = [(name, _day_of(name)) for name in names]
-    days = spark.createDataFrame(dated, "file_name string, list_date date")
+    text = spark.read.text(paths, lineSep=",")
+    names = [path.rpartition("/")[2] for path in paths]
+    dated = {"file_name": names, "list_date": [day_of(name, PLAIN) for name in names]}
+    days = spark.createDataFrame(pa.table(dated))
     located = text.selectExpr(
         "_metadata.file_name",
         "_metadata.file_size",
@@ -150,12 +159,6 @@ def read_account_lists(spark: SparkSession, path: str) -> DataFrame:
     return parts.union(files.select("file_id", "list_date", head))
 
 
-def _day_of(file_name: str) -> date:
-    if not re.fullmatch(r"[0-9]{8}\.json", file_name):
-        raise InputError(f"{file_name} is not named yyyyMMdd.json")
-    return date.fromisoformat(file_name[:8])
-
-
 def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the pieces of each block of a file, with runs of array elements as one piece."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))

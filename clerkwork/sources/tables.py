@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.functions.attributes import attribute
-from clerkwork.operators.scratch import materialize
 from clerkwork.sources.schemas import SCHEMAS
 
-_FILE_LIST = "path string, length long, modificationTime timestamp"
-
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared schema."""
@@ -39,22 +36,9 @@ class Tables:
         """A table with whichever columns it has."""
         return self[name] if name in self._frames else self.spark.read.parquet(self._path(name))
 
-    def unread(self, name: str, files_read: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """The rows in the table's files that are new or changed, and the list of these files.
-
-        A table that was given as a DataFrame comes back whole.
-        """
-        if name in self._frames:
-            return self[name], self.spark.createDataFrame([], _FILE_LIST)
-        columns = StructType.fromDDL(_FILE_LIST).names
-        listing = self.spark.read.format("binaryFile").load(self._path(name))
-        files = listing.select(*columns)
-        if files_read is None:
-            return self[name], files
-        files = materialize(files.join(files_read, columns, "anti"))
-        reader = self.spark.read.schema(SCHEMAS[name])
-        paths = [row.path for row in files.collect()]
-        return reader.parquet(*paths) if paths else self[name].limit(0), files
+    def location(self, name: str) -> str | None:
+        """The table's file or folder; None if it was given as a DataFrame."""
+        return None if name in self._frames else self._path(name)
 
     def check(self, *names: str) -> None:
         """Raise InputError unless the tables exist and have all their declared columns.
@@ -86,6 +70,16 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
+def with_keys(rows: DataFrame, **keys: object) -> DataFrame:
+    """The rows whose columns have the given values; None stands for any.
+
+    The values are bound as parameters, so no text that a user gives is read as SQL. They reach a
+    Parquet or JDBC source as filters, and the condition of a None is optimized away.
+    """
+    condition = " AND ".join(f"(:{name} IS NULL OR {name} = :{name})" for name in keys)
+    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} WHERE {condition}", args=keys, rows=rows)
+
+
 def file_lines(tool_files: DataFrame, kind: str) -> DataFrame:
     """The lines of all tool files of one kind."""
     return tool_files.where(F.col("file_kind") == kind).drop("file_kind")

@@ -127,6 +127,38 @@ def unlisted_exposure(data_dir: str) -> list[tuple]:
     return rows
 
 
+def unlisted_payment_remedies(data_dir: str) -> list[tuple]:
+    index = stated("whitelist_index_build", data_dir)
+    listed, rounds = by(index, "list_date", "entry_hash"), dict(pick(index, "list_date", "rounds"))
+    masks = pick(stated("whitelist_masks", data_dir), "list_date", "mask")
+    uses = Counter(pick(stated("payment_account_normalize", data_dir), "nip", "account"))
+    parties = by(stored_rows(data_dir, "party_info"), "party_type", "party_id")
+
+    @cache
+    def passes(day: date, nip: str | None, account: str | None) -> bool:
+        if not (nip and account):
+            return False
+        texts = [account] + [
+            "".join(digit if sign == "Y" else sign for sign, digit in zip(mask, account))
+            for own, mask in masks
+            if own == day and re.match(re.sub("[XY]", ".", mask[2:10]), account[2:])
+        ]
+        return any((day, list_hash(day, nip, text, rounds[day])) in listed for text in texts)
+
+    rows = []
+    for item in checked_payments(data_dir):
+        if item["verdict"] == "NIE FIGURUJE":
+            day, nip, account = item["check_date"], item["nip"], item["account"]
+            known = ((-count, other) for (own, other), count in uses.items() if own == nip)
+            others = sorted(entry for entry in known if passes(day, nip, entry[1]))
+            master = parties["SUPPLIER", item["supplier_id"]]["association_no"]
+            master = re.sub("[^0-9]", "", master or "")
+            remedy = ("ACCOUNT", nip, others[0][1]) if others else ("NONE", None, None)
+            remedy = ("TAX_ID", master, account) if passes(day, master, account) else remedy
+            rows.append((item["objid"], nip, account, len(others), *remedy))
+    return rows
+
+
 def supplier_compliance_scorecard(data_dir: str) -> list[tuple]:
     findings = by(stated("tax_number_report", data_dir), "party_type", "party_id")
     identities = stated("party_property_pivot", data_dir)
@@ -282,6 +314,23 @@ def registry_sync(data_dir: str) -> list[tuple]:
     return rows
 
 
+def registry_gap_outcomes(data_dir: str) -> list[tuple]:
+    nips, answers = _nips(data_dir), _answers(data_dir)
+    written = {row[:4]: row[4] for row in registry_sync(data_dir)}
+    rows = []
+    for pivoted in stated("party_property_pivot", data_dir):
+        *identity, regon, krs, has_gap = pivoted.values()
+        if has_gap and (nip := nips[*identity[1:]]) in answers:
+            route, answer = answers[nip]
+            origin = answer and ("CACHE" if route == "CACHED" else "LOOKUP")
+            new = [written.get((*identity, code)) for code in ("REGON", "KRS")]
+            complete = all(filled(old) or found for old, found in zip((regon, krs), new))
+            outcomes = {"NOT_FOUND": "NOT_FOUND", "FOUND": "COMPLETE" if complete else "INCOMPLETE"}
+            outcome = answer and outcomes.get((answer["status"] or "").upper(), "ERROR")
+            rows.append((*identity, nip, regon, krs, origin, *new, outcome or "UNANSWERED"))
+    return rows
+
+
 def registry_write_back(data_dir: str) -> list[tuple]:
     rows = []
     for company, kind, party_id, code, value, *_ in registry_sync(data_dir):

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 
 import pytest
 
-from clerkwork import Tables
+from clerkwork import Store, Tables
 from clerkwork.plans.whitelist import checks, jobs, lists
+from clerkwork.plans.whitelist.index import stored_index
 from tests import brute_force
 from tests.support import assert_rows, physical_plan, tables_of
 
@@ -28,13 +30,13 @@ def entries(index: lists.Index):
 
 
 def test_ready_days_are_reused_and_changed_ones_rebuilt(spark, store):
-    first_build = jobs.build_index(listing(spark, (FIRST, "a")), store).hashes.inputFiles()
+    first_build = jobs.build_index(listing(spark, (FIRST, "a")), store).documents.inputFiles()
     published = [(FIRST, "a")]
     for more in ([], [(SECOND, "b")], [(SECOND, "late")]):
         published += more
         index = jobs.build_index(listing(spark, *published), store)
         assert_rows(entries(index), published)
-        assert jobs.stored_index(store, [FIRST]).hashes.inputFiles() == first_build
+        assert stored_index(store, [FIRST]).documents.inputFiles() == first_build
     assert_rows(index.quarantine.select("body"), [("<html>",)])
 
     without_hashes = (date(2025, 10, 25), " ")
@@ -86,11 +88,41 @@ def test_writing_back_twice_changes_nothing_more(spark, store, odd_data):
     assert_rows(store.read("payment_items"), once)
 
 
-def test_masks_meet_accounts_in_an_equi_join_and_a_probe_is_hashed_once(spark, small_data):
-    items, index = jobs.items_and_index(Tables(spark, small_data))
+def test_masks_meet_accounts_in_an_equi_join_and_a_probe_is_hashed_once(spark, store, odd_data):
+    items, index = jobs.items_and_index(Tables(spark, odd_data), store)
     plan = physical_plan(checks.mask_candidates(items, index.masks))
     assert "NestedLoop" not in plan
     assert "Cartesian" not in plan
     probes = checks.with_probe_hash(items, index.days, "account")
     hits = probes.join(index.hashes, probes.probe_hash == index.hashes.entry_hash)
     assert physical_plan(hits).count("sha2(") == 1
+
+
+def test_a_second_application_reuses_a_ready_day_and_parses_nothing(
+    spark, store, odd_data, monkeypatch
+):
+    jobs.build_index(Tables(spark, odd_data), store.child("shared"), buckets=5)
+    (table,) = (table.name for table in spark.catalog.listTables(pattern="account_index_*_5"))
+    layout = {c.name: (c.isPartition, c.isBucket) for c in spark.catalog.listColumns(table)}
+    assert (layout["list_date"], layout["entry_hash"]) == ((True, False), (False, True))
+
+    spark.sql(f"DROP TABLE {table}")
+    monkeypatch.delattr(lists, "parse_documents")
+    later = Store(spark.newSession(), store.root)
+    jobs.check_payments(Tables(later.spark, odd_data), later, index_store=later.child("shared"))
+    assert_rows(later.read("results"), brute_force.whitelist_payment_check(odd_data))
+
+
+def test_the_index_is_never_shuffled(strained_spark, odd_data, tmp_path, monkeypatch):
+    tables, store = Tables(strained_spark, odd_data), Store(strained_spark, str(tmp_path))
+    jobs.build_index(tables, store, buckets=3)
+    items, index = jobs.items_and_index(tables, store)
+    monkeypatch.setattr(checks, "materialize", lambda rows: rows)
+    monkeypatch.setattr(checks, "lookup_join", lambda rows, *given, **_: rows.join(*given))
+    for few_probes, join in [(10**6, "ShuffledHashJoin"), (0, "SortMergeJoin")]:
+        monkeypatch.setattr(checks, "MAX_BROADCAST_ROWS", few_probes)
+        plan = physical_plan(checks.account_verdicts(checks.checkable(items), index))
+        scans = re.findall(r"FileScan parquet \S*account_index.*", plan)
+        assert len(scans) == plan.count(f"{join} [probe_hash") >= 2
+        assert all("Bucketed: true" in scan for scan in scans)
+        assert not re.search(r"Exchange.*entry_hash", plan)

@@ -11,7 +11,7 @@ from clerkwork.plans.invoices.authorization import awaiting_list
 from clerkwork.plans.orders.drafts import mail_lists
 from clerkwork.plans.registry.sync import identities
 from clerkwork.plans.sensors import devices
-from clerkwork.plans.whitelist.jobs import import_lists
+from clerkwork.plans.whitelist.imports import import_lists
 from clerkwork.sources import erp, files
 from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import InputError
