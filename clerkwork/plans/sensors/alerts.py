@@ -29,6 +29,11 @@ from clerkwork.plans.sensors import readings as polls
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
 from clerkwork.plans.sensors.readings import ARRIVAL_ORDER, POLL_ORDER
 
+SET_ASIDE_COLUMNS = ("device", *ARRIVAL_ORDER, "outcome")
+CONDENSED = """device string, received_at timestamp, polled_at timestamp, reading_id long,
+    outcome string, reading_value double, rule string, taken long, last_value double, retry_qty int,
+    alert_open boolean, settled boolean, in_first_run boolean, is_alert boolean, is_step boolean"""
+
 _SAVED = dict(zip(STATE_COLUMNS, ("saved_value", "saved_retries", "saved_open")))
 
 
@@ -101,8 +106,8 @@ def trace(
 
 def _without_stale(sequences: Sequences, order: Sequence[str]) -> Sequences:
     """Blank the readings that the state is past, or that were polled before a taken one."""
-    reached = F.struct(*(F.col(f"last_taken.{name}") for name in order))
-    stale = (F.struct(*order) <= reached) | F.expr("polled_at < last_taken.polled_at")
+    place = list(dict.fromkeys(["polled_at", *order]))
+    stale = F.struct(*place) <= F.struct(*(F.col(f"last_taken.{name}") for name in place))
     if tuple(order) != POLL_ORDER:
         taken_at = F.when(F.isnull("abnormal") | stale, None).otherwise(F.col("polled_at"))
         sequences = sequences.scan(polled_until=max_before(taken_at))
@@ -114,6 +119,48 @@ def _without_stale(sequences: Sequences, order: Sequence[str]) -> Sequences:
     )
 
 
+def _taken(numbers: DataFrame, devices: DataFrame, order: Sequence[str], *keep: str) -> Sequences:
+    """The ``parsed`` readings, once each and judged, with the stale and unusable ones blanked."""
+    judged = polls.judged(Sequences.of(numbers, ["device"], order), devices, "left")
+    times = [name for name in ARRIVAL_ORDER if name not in order]
+    return (
+        _without_stale(judged, order)
+        .select(*times, "outcome", "reading_value", "abnormal", *keep)
+        .without_copies(uneventful=F.expr("abnormal IS FALSE"))
+    )
+
+
+def condensed(numbers: DataFrame, devices: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """What matters of ``parsed`` readings, in the order of arrival, whatever state they meet.
+
+    From a device's first normal reading on, its state is ``settled`` and ``is_alert`` is certain.
+    Before, the state matters to a few readings only: the start of the first run of equal values,
+    which may complete an earlier count, and the first full count after it. These and the device's
+    last reading are marked ``is_step``. The readings that are set aside have no value.
+
+    ``devices`` have their rule, also as the text ``rule``, their ``last_taken``, and as ``backlog``
+    how far their count can be below zero.
+    """
+    # A count above the limit never fills, which leaves the first run to whoever knows the state.
+    unknown = (F.col("reading_value"), F.lit(policy.retry_count + 1), F.lit(False))
+    sequences = _taken(numbers, devices, ARRIVAL_ORDER, "rule", "backlog")
+    sequences = sequences.with_columns(**dict(zip(_SAVED.values(), unknown)))
+    traced = _with_alert_state(sequences, policy)
+    may_complete = f"abnormal AND in_first_run AND taken <= {policy.retry_count} + backlog"
+    rows = traced.mark_slice_ends("at_end").rows.selectExpr(
+        *SET_ASIDE_COLUMNS,
+        "reading_value",
+        "if(abnormal, rule, NULL) AS rule",
+        "taken",
+        *STATE_COLUMNS,
+        "normal_at > 0 AS settled",
+        "zero_at IS NULL AS in_first_run",
+        "decision <=> 'ALERT' AND settled AS is_alert",
+        f"{may_complete} OR decision = 'ALERT' AND NOT settled OR at_end AND taken > 0 AS is_step",
+    )
+    return rows.where("reading_value IS NULL OR is_alert OR is_step")
+
+
 @dataclass(frozen=True)
 class WatcherRun:
     """One pass over some readings, kept as the few rows that its outputs need."""
@@ -122,24 +169,15 @@ class WatcherRun:
 
     @classmethod
     def over(
-        cls,
-        readings: DataFrame,
-        devices: DataFrame,
-        policy: AlertPolicy = AlertPolicy(),
-        order: Sequence[str] = POLL_ORDER,
+        cls, numbers: DataFrame, devices: DataFrame, policy: AlertPolicy = AlertPolicy()
     ) -> WatcherRun:
-        """Take the readings in ``order``.
+        """Take ``parsed`` readings in the order of polling.
 
-        A reading is stale, and is set aside, if the state is already past it or if it was polled
-        before one that has been taken. So readings can be offered again without harm.
+        A reading is stale, and is set aside, if the state is already past it. So readings can be
+        offered again without harm.
         """
-        judged = polls.judged_sequences(readings, devices.withColumnsRenamed(_SAVED), order, "left")
-        times = [name for name in ARRIVAL_ORDER if name not in order]
-        sequences = (
-            _without_stale(judged, order)
-            .select(*times, "outcome", "reading_value", "abnormal", *_SAVED.values())
-            .without_copies(uneventful=F.expr("abnormal IS FALSE"))
-        )
+        devices = devices.withColumnsRenamed(_SAVED)
+        sequences = _taken(numbers, devices, POLL_ORDER, *_SAVED.values())
         place = F.when(F.isnotnull("abnormal"), F.struct(*ARRIVAL_ORDER))
         traced = _with_alert_state(sequences, policy, last_taken=running_last(place))
         noteworthy = traced.mark_slice_ends("at_end").rows.where(
@@ -157,7 +195,7 @@ class WatcherRun:
     def set_aside(self) -> DataFrame:
         """The readings that were not taken, with the reason as ``outcome``."""
         unused = self._noteworthy.where("reading_value IS NULL")
-        return unused.select("device", *ARRIVAL_ORDER, "outcome")
+        return unused.select(*SET_ASIDE_COLUMNS)
 
     @property
     def activity(self) -> DataFrame:

@@ -39,6 +39,11 @@ def fault_reports(
     alerts: DataFrame, rules: DataFrame, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
     """The alerts with their machine, local time and descriptions."""
+    return worded(join_devices(alerts, rules), settings)
+
+
+def worded(alerts: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The ``fault_reports`` of alerts that already have the fields of their rule."""
     description = fill_template(
         F.coalesce("template", F.lit(DEFAULT_TEMPLATE)),
         name="device_name",
@@ -50,7 +55,7 @@ def fault_reports(
         limit=plain_decimal(F.col("limit_value")),
     )
     detail = F.when(F.col("alert_type") == BINARY, BINARY_DETAIL).otherwise(threshold)
-    return join_devices(alerts, rules).select(
+    return alerts.select(
         "reading_id",
         "device_key",
         "polled_at",

@@ -2,92 +2,107 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.times import utc_day
 from clerkwork.operators.concurrency import side_by_side
-from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.sensors import devices, early_warning, faults, ranges, readings
 from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
 from clerkwork.plans.sensors.faults import ReportSettings
+from clerkwork.plans.sensors.intake import Intake
 from clerkwork.sinks.exports import replacing
 from clerkwork.sinks.store import Store, Transaction
-from clerkwork.sources.tables import Tables
+from clerkwork.sources.tables import Tables, file_lines
 
 _RUN_STATE = (*STATE_COLUMNS, "last_taken")
 _TAKEN_ORDER = [f"last_taken.{name}" for name in readings.POLL_ORDER]
 
+# The marks of a watcher's store.
+_RULES_FROM, _STATE_KEYED_BY = "rules_from", "state_keyed_by"
+_LAST_RUN, _LAST_QUEUED_RUN = "last_run", "last_queued_run"
+
+
+def _fingerprint(tool_files: DataFrame) -> str:
+    """A text that changes whenever the rule lines do."""
+    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("line_id", "line_text"))))
+    return file_lines(tool_files, "devices").agg(F.concat_ws("x", F.count("*"), digest)).first()[0]
+
+
+def rules_fingerprint(store: Store) -> str | None:
+    """Stands for the lines that the stored rules were loaded from."""
+    return store.mark(_RULES_FROM)
+
+
+def _write_rules(transaction: Transaction, tool_files: DataFrame, fingerprint: str) -> DataFrame:
+    lines = devices.parse_rule_lines(tool_files)
+    transaction.replace("rules", devices.accepted_rules(lines))
+    rules = transaction.read("rules")
+    transaction.replace("refused_rules", devices.refused_rules(lines, rules))
+    transaction.set_mark(_RULES_FROM, fingerprint)
+    return rules
+
 
 def load_rules(tables: Tables, store: Store) -> None:
-    """Validate the device files. Replaces ``rules`` and ``refused_rules``."""
-    lines = devices.parse_rule_lines(tables["tool_files"])
-    with store.transaction() as transaction:
-        transaction.replace("rules", devices.accepted_rules(lines))
-        rules = transaction.read("rules")
-        transaction.replace("refused_rules", devices.refused_rules(lines, rules))
+    """Validate the device files. Replaces ``rules`` and ``refused_rules`` if the files changed."""
+    if (fingerprint := _fingerprint(tables["tool_files"])) != store.mark(_RULES_FROM):
+        with store.transaction() as transaction:
+            _write_rules(transaction, tables["tool_files"], fingerprint)
 
 
 def load_devices(tables: Tables, store: Store) -> None:
     """Load the rules, and key the state by them: the store's, or at first that of the state files.
 
-    Replaces ``rules``, ``refused_rules``, ``skipped_state_lines`` and ``state``.
+    Replaces ``rules``, ``refused_rules``, ``skipped_state_lines`` and ``state``. If the rule lines
+    are as they were last time, nothing is written.
     """
     tool_files = tables["tool_files"]
-    lines = devices.parse_rule_lines(tool_files)
+    fingerprint = _fingerprint(tool_files)
+    if fingerprint == store.mark(_RULES_FROM) == store.mark(_STATE_KEYED_BY):
+        return
     with store.transaction() as transaction:
-        transaction.replace("rules", devices.accepted_rules(lines))
         transaction.replace("skipped_state_lines", devices.skipped_state_lines(tool_files))
-        rules = transaction.read("rules")
-        transaction.replace("state", devices.migrate(_states(tables, store), rules))
-        transaction.replace("refused_rules", devices.refused_rules(lines, rules))
+        rules = _write_rules(transaction, tool_files, fingerprint)
+        transaction.replace("state", devices.migrate(saved_state(tables, store), rules))
+        transaction.set_mark(_STATE_KEYED_BY, fingerprint)
 
 
-def _states(tables: Tables, store: Store) -> DataFrame:
+def saved_state(tables: Tables, store: Store) -> DataFrame:
+    """The batch watcher's state, or before its first run that of the state files."""
     return store.read("state") if store.has("state") else devices.saved_states(tables["tool_files"])
 
 
-def watched_devices(store: Store, polls: DataFrame | None = None) -> DataFrame:
-    """The rules with their current state: all, or only those of the devices in ``polls``."""
-    if polls is None:
-        return devices.with_state(store.read("rules"), store.read("state"))
-    polled = distinct_keys(readings.with_device(polls), "device")
-    state = store.read("state", polled.toDF("state_key"))
-    return devices.with_state(store.read("rules", polled), state)
+def watched_devices(store: Store) -> DataFrame:
+    """The rules with their current state."""
+    return devices.with_state(store.read("rules"), store.read("state"))
 
 
-def _new_readings(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The readings that no run has ``seen``, and the files to note as read when they are done.
+def record_reports(
+    store: Store, transaction: Transaction, reports: DataFrame, set_aside: DataFrame
+) -> None:
+    """Append ``fault_reports`` under the next ``run_no``, and upsert what was ``set_aside``."""
+    number = (store.mark(_LAST_RUN) or 0) + 1
+    transaction.upsert("set_aside", set_aside, ["reading_id"])
+    transaction.append("fault_reports", reports.withColumn("run_no", F.lit(number)))
+    transaction.set_mark(_LAST_RUN, number)
 
-    Files that were read are not opened again. Of the ids seen, only those from the new readings'
-    span of time are read, and only those among the new readings are shuffled.
-    """
-    files_read = store.read("files_read") if store.has("files_read") else None
-    polls, files = tables.unread("sensor_readings", files_read)
-    if store.has("seen"):
-        micros = F.unix_micros("polled_at")
-        ends = polls.agg(F.min(micros), F.max(micros)).first()
-        span = [F.timestamp_micros(F.lit(end)) for end in ends]
-        nearby = store.read("seen").where(F.col("polled_at").between(*span))
-        repeated = materialize(nearby.join(polls, "reading_id", "semi"))
-        polls = polls.join(repeated, "reading_id", "anti")
-    return polls, files
-
-
-def record(transaction: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
-    """Append a run's ``fault_reports``, and upsert its ``state`` and what it has ``set_aside``.
-
-    As these change in one commit, a report is neither lost nor raised twice.
-    """
+
+def _record(store: Store, commit: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
+    """As reports and state change in one commit, a report is neither lost nor raised twice."""
     columns = ["'OWN' AS origin", "device AS state_key", *STATE_COLUMNS, "last_taken"]
-    transaction.upsert("state", run.activity.selectExpr(*columns), ["state_key"])
-    transaction.upsert("set_aside", run.set_aside, ["reading_id"])
-    reports = faults.fault_reports(run.alerts, transaction.read("rules"), settings)
-    transaction.append("fault_reports", reports)
+    commit.upsert("state", run.activity.selectExpr(*columns), ["state_key"])
+    reports = faults.fault_reports(run.alerts, commit.read("rules"), settings)
+    record_reports(store, commit, reports, run.set_aside)
+
+
+def _prepared(tables: Tables, store: Store, bytes_per_batch: int | None) -> Intake:
+    intake = Intake(tables, store)
+    steps = (lambda: load_devices(tables, store), lambda: intake.land(bytes_per_batch))
+    side_by_side(tables.spark, *steps)
+    return intake
 
 
 def watch_sensors(
@@ -96,26 +111,25 @@ def watch_sensors(
     policy: AlertPolicy = AlertPolicy(),
     settings: ReportSettings = ReportSettings(),
     dry_run: bool = False,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Raise fault reports from the readings that no run has seen yet.
 
     Each is either taken or, with the reason, ``set_aside``. Keeps ``fault_reports`` and ``state``,
-    besides the tables of ``load_devices``. A dry run writes nothing but ``preview``, the reports
-    that it would raise.
+    besides the tables of ``load_devices``. New files are read ``bytes_per_batch`` at a time, which
+    changes no report. A dry run writes nothing but ``preview``, the reports that it would raise.
     """
     if dry_run:
         rules = materialize(devices.rules_of(tables["tool_files"]))
-        polls, _ = _new_readings(tables, store)
-        run = WatcherRun.over(polls, devices.restore(rules, _states(tables, store)), policy)
+        restored = devices.restore(rules, saved_state(tables, store))
+        run = WatcherRun.over(materialize(Intake(tables, store).preview()), restored, policy)
         store.publish(preview=faults.fault_reports(run.alerts, rules, settings))
         return
-    _, (polls, files) = side_by_side(
-        tables.spark, lambda: load_devices(tables, store), lambda: _new_readings(tables, store)
-    )
+    intake = _prepared(tables, store, bytes_per_batch)
+    run = WatcherRun.over(intake.pending(), watched_devices(store), policy)
     with store.transaction() as transaction:
-        transaction.append("files_read", files)
-        transaction.append("seen", polls.select(*readings.POLL_ORDER))
-        record(transaction, WatcherRun.over(polls, watched_devices(store), policy), settings)
+        _record(store, transaction, run, settings)
+        intake.mark_taken(transaction)
 
 
 def watch_day_by_day(
@@ -124,6 +138,7 @@ def watch_day_by_day(
     policy: AlertPolicy = AlertPolicy(),
     settings: ReportSettings = ReportSettings(),
     last_day: date = date.max,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Run the watcher once for each UTC day that has unseen readings, handing the state on.
 
@@ -131,25 +146,22 @@ def watch_day_by_day(
     day's run are added to it, or set aside if their device has gone on. Those after ``last_day``
     wait for a later call.
     """
-    load_devices(tables, store)
-    polls, files = _new_readings(tables, store)
-    days = sorted(day for (day,) in polls.select(utc_day("polled_at")).distinct().collect())
+    intake = _prepared(tables, store, bytes_per_batch)
+    polls = intake.pending()
+    days = sorted(day for (day,) in polls.select("poll_date").distinct().collect())
     due = [day for day in days if day <= last_day]
     # Without any reading, one empty run still creates the tables.
     for day in due or [date(1970, 1, 1)]:
-        start = datetime.combine(day, time(), UTC)
-        in_day = (F.col("polled_at") >= start) & (F.col("polled_at") < start + timedelta(days=1))
+        own = polls.where(F.col("poll_date") == day)
+        run = WatcherRun.over(own, watched_devices(store), policy)
         with store.transaction() as transaction:
-            transaction.append("seen", polls.where(in_day).select(*readings.POLL_ORDER))
-            run = WatcherRun.over(polls.where(in_day), watched_devices(store), policy)
-            record(transaction, run, settings)
+            _record(store, transaction, run, settings)
             counts = run.activity.join(transaction.read("rules"), "device").select(
                 F.lit(day).alias("run_date"), "device_key", "readings", "alerts", *_RUN_STATE
             )
             same_day = F.col("run_date") == day
             transaction.merge("runs", counts, ["run_date", "device_key"], _fold_runs, same_day)
-            if day >= max(days, default=day):
-                transaction.append("files_read", files)
+            intake.mark_taken(transaction, day if day < max(days, default=day) else None)
 
 
 def _fold_runs(runs: DataFrame) -> DataFrame:
@@ -160,20 +172,32 @@ def _fold_runs(runs: DataFrame) -> DataFrame:
 
 
 def queue_fault_reports(store: Store, settings: ReportSettings = ReportSettings()) -> None:
-    """Append the ERP payloads of a watcher's reports to ``outbox``, each only once."""
-    payloads = faults.payloads(store.read("fault_reports"), settings)
+    """Append the ERP payloads of a watcher's or alert stream's new reports to ``outbox``.
+
+    The number of the last run queued is committed with its payloads. So a restart repeats none,
+    and the files of earlier runs are skipped by their statistics.
+    """
+    queued, last = store.mark(_LAST_QUEUED_RUN) or 0, store.mark(_LAST_RUN)
+    if queued == last:
+        return
+    new = store.read("fault_reports").where(F.col("run_no").between(queued + 1, last))
     with store.transaction() as transaction:
-        transaction.append_new("outbox", payloads, ["reading_id"])
+        transaction.append("outbox", faults.payloads(new, settings))
+        transaction.set_mark(_LAST_QUEUED_RUN, last)
 
 
 def export_state(store: Store, to: str | None = None) -> None:
-    """Write the state as a snapshot that a first run can take for its state files.
+    """Write the batch watcher's state as a snapshot that a first run can take for its state files.
 
-    Replaces the folder ``to``, by default the subfolder ``state_files``. It holds sorted,
-    comma-separated lines, and JSON records for the keys that no line can hold.
+    Replaces the folder ``to``, by default the subfolder ``state_files``.
     """
-    lines, records = devices.state_snapshot(materialize(store.read("state")))
-    with replacing(store.spark, to or f"{store.root}/state_files") as folder:
+    write_snapshot(store.read("state"), to or f"{store.root}/state_files")
+
+
+def write_snapshot(states: DataFrame, to: str) -> None:
+    """Sorted, comma-separated lines, and JSON records for the keys that no line can hold."""
+    lines, records = devices.state_snapshot(materialize(states))
+    with replacing(states.sparkSession, to) as folder:
         lines.write.text(folder)
         records.write.mode("append").json(folder)
 

@@ -62,7 +62,8 @@ def alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault reports that one run of the watcher raises from all readings."""
-    return run_fresh(jobs.watch_sensors, spark, data_dir).read("fault_reports").drop("polled_at")
+    reports = run_fresh(jobs.watch_sensors, spark, data_dir).read("fault_reports")
+    return reports.drop("polled_at", "run_no")
 
 
 def fault_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

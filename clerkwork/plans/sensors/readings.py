@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.documents import http_ok
 from clerkwork.functions.text import null_to_empty, trimmed
-from clerkwork.operators.joins import lookup_join
+from clerkwork.functions.times import utc_day
+from clerkwork.operators.joins import broadcast_if_small, lookup_join
 from clerkwork.operators.rows import computed_once
+from clerkwork.operators.scratch import materialize
 from clerkwork.operators.sequences import Sequences
 from clerkwork.plans.sensors.devices import BINARY, UP
 
 POLL_ORDER = ("polled_at", "reading_id")
 ARRIVAL_ORDER = ("received_at", *POLL_ORDER)
+# Whether a number is one that a binary sensor can give; null without a number.
+IS_BIT = "if(number IS NULL, NULL, number IN (0, 1) AND NOT has_point)"
 
 # Captures the last run of digits, points and minus signs, in one pass without backtracking.
 _LAST_RUN = r"\A(?:[^0-9.-]*+([0-9.-]++))*+"
@@ -37,6 +39,29 @@ def with_number(readings: DataFrame) -> DataFrame:
     )
 
 
+def parsed(readings: DataFrame) -> DataFrame:
+    """All that the watcher needs of the readings, without their text."""
+    numbers = with_number(with_device(readings))
+    return numbers.select("device", *ARRIVAL_ORDER, "answered", "number", "has_point")
+
+
+def with_poll_date(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("poll_date", utc_day("polled_at"))
+
+
+def not_yet_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings whose id is not in a table that is partitioned by ``poll_date``.
+
+    Only their own days and range of ids are read of it, and if they are few, none is shuffled.
+    """
+    ids = F.col("reading_id")
+    extent = readings.agg(F.count("*"), F.collect_set(utc_day("polled_at")), F.min(ids), F.max(ids))
+    count, days, *id_range = extent.first()
+    nearby = stored.where(F.col("poll_date").isin(days) & ids.between(*id_range)).select(ids)
+    repeated = nearby.join(broadcast_if_small(readings.select(ids), count), "reading_id", "semi")
+    return readings.join(materialize(repeated), "reading_id", "anti")
+
+
 def join_devices(
     readings: DataFrame, per_device: DataFrame, how: str = "inner", outline: DataFrame | None = None
 ) -> DataFrame:
@@ -50,7 +75,7 @@ def with_judgement(ruled: DataFrame) -> DataFrame:
     return ruled.selectExpr(
         "*",
         f"""CASE WHEN alert_type IS NULL THEN NULL
-                 WHEN alert_type <> '{BINARY}' OR number IN (0, 1) AND NOT has_point THEN number
+                 WHEN alert_type <> '{BINARY}' OR {IS_BIT} THEN number
             END AS reading_value""",
         f"""CASE alert_type WHEN '{BINARY}' THEN reading_value <> limit_value
                             WHEN '{UP}' THEN reading_value > limit_value
@@ -94,17 +119,9 @@ def evaluate(readings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def judged_sequences(
-    readings: DataFrame, rules: DataFrame, order: Sequence[str], how: str
-) -> Sequences:
-    """Each device's readings in order, copies included, joined to their rule and judged."""
-    return (
-        Sequences.of(with_device(readings), ["device"], order)
-        .transform(with_number)
-        .partitioned()
-        .join(rules, how)
-        .transform(with_judgement)
-    )
+def judged(numbers: Sequences, rules: DataFrame, how: str) -> Sequences:
+    """Each device's numbers, copies included, joined to their rule and judged."""
+    return numbers.partitioned().join(rules, how).transform(with_judgement)
 
 
 def usable_sequences(
@@ -114,8 +131,9 @@ def usable_sequences(
 
     Unless ``all_normal`` is set, normal readings between two others may be left out.
     """
+    numbers = Sequences.of(with_device(readings), ["device"], POLL_ORDER).transform(with_number)
     return (
-        judged_sequences(readings, rules, POLL_ORDER, "inner")
+        judged(numbers, rules, "inner")
         .where("reading_value IS NOT NULL")
         .select("reading_value", "abnormal", *rule_columns)
         .without_copies(uneventful=None if all_normal else ~F.col("abnormal"))

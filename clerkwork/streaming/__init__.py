@@ -1,6 +1,7 @@
 """The jobs that run continuously on files as they arrive.
 
 Every micro-batch goes through the same plans as the batch jobs and is committed, together with
-its batch id, to a store. State lives in the store's tables rather than in per-key state, because
-rows must count however late they come and one key may have a large share of a batch.
+its batch id, to a store. The sensor streams keep their working state, the devices' rules and
+counters and the ids of recent readings, in Spark's state store. For the others the result tables
+are the state, since a row must count however late it comes.
 """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +17,21 @@ from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.scratch import scratch_folder, scratch_scope
 from clerkwork.sinks.store import Store, Transaction
-from clerkwork.sources.schemas import SCHEMAS
 
 BACKFILL_BATCHES = 3
 FEWEST_ROWS_PER_FILE = 20_000
 
 _LAST_BATCH = "last_batch"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads the keys that it changed, not the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so state may as well expire with the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -29,35 +40,114 @@ class Feed:
     every_seconds: int | None = None
     """How often to look for new files. None takes what is there and then stops."""
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.files_per_batch is not None and self.bytes_per_batch is not None:
+            raise ValueError("limit a batch by its files or by its bytes, not by both")
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        # By default Spark passes over a file that is a week older than the newest one.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader.parquet(self.folder)
+
+    def start(
+        self, rows: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Run a stream at this feed's pace. Any state that it has is kept in RocksDB."""
+        writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+        if self.every_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
+        with _state_settings(rows.sparkSession):
+            return writer.start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need not outlast that."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def discard(batch: DataFrame) -> None:
+    """Compute a batch whose effects are stored already, as only that advances a stream's state."""
+    batch.write.format("noop").mode("append").save()
+
+
+def checkpoint_of(store: Store) -> str:
+    return f"{store.root}/_checkpoint"
+
+
+def last_batch(store: Store) -> int | None:
+    """The id of the last batch that ``consume`` has committed to the store."""
+    return store.mark(_LAST_BATCH)
 
 
 def consume(
-    feed: Feed, table: str, store: Store, take: Callable[[Transaction, DataFrame], object]
+    feed: Feed,
+    rows: DataFrame,
+    store: Store,
+    take: Callable[[Transaction, DataFrame], object],
+    name: str = "",
 ) -> StreamingQuery:
-    """Stream files with the schema of ``table``; ``take`` writes each batch's effects.
+    """Run a stream of ``rows`` made from the feed; ``take`` writes each batch's effects.
 
     After a crash Spark offers the last batch again. If that had been committed, it is skipped.
+    Streams that fill one store in turn need a ``name`` each.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        last = store.mark(_LAST_BATCH)
+        last = store.mark(_LAST_BATCH + name)
         if batch_id == last:
+            discard(batch)
             return
         if last is not None and batch_id < last:
             raise RuntimeError(f"the checkpoint in {store.root} is older than its tables")
         with scratch_scope(store.spark), store.transaction() as transaction:
             take(transaction, batch)
-            transaction.set_mark(_LAST_BATCH, batch_id)
-
-    reader = store.spark.readStream.schema(SCHEMAS[table])
-    if feed.files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
-    writer = reader.parquet(feed.folder).writeStream.foreachBatch(commit)
-    if feed.every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{feed.every_seconds} seconds")
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+            transaction.set_mark(_LAST_BATCH + name, batch_id)
+
+    return feed.start(rows, checkpoint_of(store) + name, commit)
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Two running streams, the second fed by the first, that are handled like one."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        self.first.processAllAvailable()
+        self.second.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until either stream ends or fails, and then stop the other."""
+        try:
+            while not (self.first.awaitTermination(1) or self.second.awaitTermination(1)):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
 
 
 def backfill(

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.plans.invoices import statuses
 from clerkwork.sinks.store import Store, Transaction
+from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.streaming.feeds import Feed, consume
 
 
@@ -20,7 +21,7 @@ def stream_statuses(store: Store, feed: Feed) -> StreamingQuery:
         documents = statuses.valid_documents(parsed).withColumn("documents", F.lit(1))
         transaction.merge("statuses", documents, ["objid"], _fold)
 
-    return consume(feed, "tool_files", store, take)
+    return consume(feed, feed.read(store.spark, SCHEMAS["tool_files"]), store, take)
 
 
 def _fold(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.plans.whitelist.checks import item_verdicts
-from clerkwork.plans.whitelist.jobs import RESULT_COLUMNS, items_and_stored_index
+from clerkwork.plans.whitelist.jobs import RESULT_COLUMNS, items_and_index
 from clerkwork.sinks.store import Store, Transaction
+from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.feeds import Feed, consume
 
@@ -22,7 +23,7 @@ def stream_checks(
     index_store = index_store or store.child("index")
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        verdicts = item_verdicts(*items_and_stored_index(batch, tables, index_store))
+        verdicts = item_verdicts(*items_and_index(tables, index_store, batch))
         transaction.upsert("results", verdicts.select(*RESULT_COLUMNS), ["objid"])
 
-    return consume(feed, "payment_items", store, take)
+    return consume(feed, feed.read(store.spark, SCHEMAS["payment_items"]), store, take)

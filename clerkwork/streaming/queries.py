@@ -6,17 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clerkwork.plans.whitelist.index import shared_index
 from clerkwork.plans.whitelist.jobs import build_index
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
-from clerkwork.streaming import invoices, payments, registry, sensors
+from clerkwork.streaming import alerts, invoices, payments, registry, sensors
 from clerkwork.streaming.feeds import backfill
 
 
 def sensor_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that open an alert when all are taken in the order of their arrival."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    start = partial(sensors.stream_alerts, tables, store)
+    start = partial(alerts.stream_alerts, tables, store)
     backfill(tables["sensor_readings"], "received_at", start)
     reports = store.read("fault_reports")
     return reports.select("reading_id", "device_key", "polled_at", "reading_value")
@@ -55,6 +56,7 @@ def registry_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitelist_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each payment to a Polish supplier."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    build_index(tables, store.child("index"))
-    backfill(tables["payment_items"], "check_date", partial(payments.stream_checks, tables, store))
+    build_index(tables, index := shared_index(tables))
+    start = partial(payments.stream_checks, tables, store, index_store=index)
+    backfill(tables["payment_items"], "check_date", start)
     return store.read("results").select("objid", "check_date", "verdict", "used_hash")

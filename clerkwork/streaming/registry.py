@@ -9,6 +9,7 @@ from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.registry import replies
 from clerkwork.sinks.store import Store, Transaction
+from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.streaming.feeds import Feed, consume
 
 
@@ -37,4 +38,4 @@ def stream_results(store: Store, feed: Feed) -> StreamingQuery:
         results = replies.completed(touched, transaction.written("reports"))
         transaction.upsert("results", results, ["nip"])
 
-    return consume(feed, "registry_calls", store, take)
+    return consume(feed, feed.read(store.spark, SCHEMAS["registry_calls"]), store, take)

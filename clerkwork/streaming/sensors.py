@@ -1,77 +1,77 @@
-"""Streams of sensor readings: alerts, landing by day, and hourly figures."""
+"""Streams that count each sensor reading once: landing by day, and hourly figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.functions.documents import http_ok
-from clerkwork.functions.times import seconds_between, utc_day, utc_hour
+from clerkwork.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, seconds_between, utc_hour
 from clerkwork.operators.rows import union_all
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.sensors import jobs, readings
-from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
-from clerkwork.plans.sensors.faults import ReportSettings
-from clerkwork.plans.sensors.readings import ARRIVAL_ORDER, POLL_ORDER
 from clerkwork.sinks.store import Store, Transaction
+from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.feeds import Feed, consume
 
 LATE_AFTER_SECONDS = 600
+MEMORY_HOURS = 6
 
 _HOUR_KEY = ["device_key", "hour_start"]
+_REACHED = "latest_poll_and_watermark"
 
 
-def stream_alerts(
-    tables: Tables,
-    store: Store,
+def _consume_once(
     feed: Feed,
-    policy: AlertPolicy = AlertPolicy(),
-    settings: ReportSettings = ReportSettings(),
+    store: Store,
+    memory_hours: int,
+    ledgers: Sequence[str],
+    take: Callable[[Transaction, DataFrame], None],
 ) -> StreamingQuery:
-    """Raise fault reports as readings arrive, taking them in the order of their arrival.
+    """Give ``take`` each reading once, however late. It lists them by day in the ``ledgers``.
 
-    Writes the tables of the batch watcher. Rules and saved state are loaded at the first start;
-    ``load_devices`` takes in changed rules between two starts.
+    Spark's state holds the ids that were polled within ``memory_hours`` of the latest poll, and
+    drops their repeats without reading any table. It would also drop every older reading, so these
+    go around it and are looked up in the ledgers, on their own days only.
     """
-    if not store.has("state"):
-        jobs.load_devices(tables, store)
-
-    def take(transaction: Transaction, batch: DataFrame) -> None:
-        run = WatcherRun.over(batch, jobs.watched_devices(store, batch), policy, ARRIVAL_ORDER)
-        jobs.record(transaction, run, settings)
-
-    return consume(feed, "sensor_readings", store, take)
-
-
-def _extent(batch: DataFrame) -> Row:
-    """The batch's ranges of days, ids and hours. Stored files outside them need not be read."""
-    day, hour = utc_day("polled_at"), F.unix_seconds(utc_hour("polled_at"))
-    return batch.agg(
-        F.struct(F.min(day), F.max(day)).alias("days"),
-        F.struct(F.min("reading_id"), F.max("reading_id")).alias("ids"),
-        F.min(hour).alias("first_hour"),
-    ).first()
-
-
-def _append_unseen(transaction: Transaction, name: str, rows: DataFrame, extent: Row) -> None:
-    if transaction.has(name):
-        nearby = F.col("poll_date").between(*extent.days) & F.col("reading_id").between(*extent.ids)
-        rows = rows.join(transaction.read(name).where(nearby), "reading_id", "anti")
-    transaction.append(name, rows.withColumn("poll_date", utc_day("polled_at")), ["poll_date"])
-
-
-def stream_ingest(store: Store, feed: Feed) -> StreamingQuery:
+    if memory_hours < 1:
+        raise ValueError("the stream must remember at least an hour")
+    polls = feed.read(store.spark, SCHEMAS["sensor_readings"])
+    marked = polls.withWatermark("polled_at", f"{memory_hours} hours")
+    ways = {True: marked.dropDuplicatesWithinWatermark(["reading_id"]), False: polls}
+    both = union_all(rows.withColumn("recent", F.lit(recent)) for recent, rows in ways.items())
+
+    def take_once(transaction: Transaction, batch: DataFrame) -> None:
+        # Spark's own watermark, which also starts at the epoch, is never ahead of this one.
+        latest, watermark = store.mark(_REACHED) or (0, 0)
+        watermark = max(watermark, latest - memory_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND)
+        polled = F.unix_micros("polled_at")
+        batch = materialize(batch.where(F.col("recent") == (polled > watermark)))
+        newest, all_recent = batch.agg(F.max(polled), F.bool_and("recent")).first()
+
+        old = batch.where("NOT recent").dropDuplicates(["reading_id"])
+        if all_recent is False and store.has(ledgers[0]):
+            old = readings.not_yet_stored(old, union_all(map(store.read, ledgers)))
+        take(transaction, batch.where("recent").unionByName(old).drop("recent"))
+        transaction.set_mark(_REACHED, [max(latest, newest or 0), watermark])
+
+    return consume(feed, both, store, take_once)
+
+
+def stream_ingest(store: Store, feed: Feed, memory_hours: int = MEMORY_HOURS) -> StreamingQuery:
     """Land each reading once, by day: answered polls in ``readings``, others in ``quarantine``."""
+    answered = http_ok(F.col("http_status"))
+    places = {"readings": answered, "quarantine": ~answered}
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
-        extent = _extent(batch)
-        answered = http_ok(F.col("http_status"))
-        for name, belongs in {"readings": answered, "quarantine": ~answered}.items():
-            once = batch.where(belongs).dropDuplicates(["reading_id"])
-            _append_unseen(transaction, name, once, extent)
+        for name, belongs in places.items():
+            transaction.append(name, readings.with_poll_date(batch.where(belongs)), ["poll_date"])
 
-    return consume(feed, "sensor_readings", store, take)
+    return _consume_once(feed, store, memory_hours, list(places), take)
 
 
 def ingest_counts(store: Store) -> DataFrame:
@@ -92,28 +92,29 @@ def ingest_counts(store: Store) -> DataFrame:
     )
 
 
-def stream_hourly(tables: Tables, store: Store, feed: Feed) -> StreamingQuery:
+def stream_hourly(
+    tables: Tables, store: Store, feed: Feed, memory_hours: int = MEMORY_HOURS
+) -> StreamingQuery:
     """Keep each device's health figures per hour in ``hourly``.
 
-    The readings counted so far are listed in ``judged``, so that a repeat changes nothing.
+    The readings counted so far are listed in ``judged``, so that a late repeat changes nothing.
     """
-    if not store.has("rules"):
-        jobs.load_rules(tables, store)
+    jobs.load_rules(tables, store)
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
         judged = readings.evaluate(batch, transaction.read("rules")).where("device_key IS NOT NULL")
-        extent = _extent(batch)
-        _append_unseen(transaction, "judged", judged, extent)
+        transaction.append("judged", readings.with_poll_date(judged), ["poll_date"])
         arrived = _as_figures(transaction.written("judged"))
-        recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(extent.first_hour))
+        (first_hour,) = arrived.agg(F.min(F.unix_seconds("hour_start"))).first()
+        recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(first_hour))
         transaction.merge("hourly", arrived, _HOUR_KEY, _fold_figures, nearby=recent)
 
-    return consume(feed, "sensor_readings", store, take)
+    return _consume_once(feed, store, memory_hours, ["judged"], take)
 
 
 def _as_figures(judged: DataFrame) -> DataFrame:
     """Each reading as the figures of an hour that had only this one."""
-    latest = f"struct({', '.join(POLL_ORDER)}, reading_value)"
+    latest = f"struct({', '.join(readings.POLL_ORDER)}, reading_value)"
     return judged.withColumn("hour_start", utc_hour("polled_at")).selectExpr(
         *_HOUR_KEY,
         "1L AS polls",

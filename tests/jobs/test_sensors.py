@@ -1,43 +1,28 @@
 from __future__ import annotations
 
-from datetime import date, timedelta
+import os
+from datetime import date
+from itertools import count
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clerkwork import Store, Tables
+from clerkwork.operators.filesystem import FileSystem
 from clerkwork.plans.sensors import alerts, devices, faults, jobs
 from clerkwork.plans.sensors.alerts import AlertPolicy
+from clerkwork.plans.sensors.devices import STATE_COLUMNS
 from clerkwork.plans.sensors.queries import LEARNING_CUTOFF
 from clerkwork.sources.files import read_tool_files
 from tests.brute_force import pick, stated
-from tests.support import assert_rows, crash_at_commit, stated_rows, tables_of, utc
+from tests.plants import plant, watched_one_by_one
+from tests.support import arrow_table, assert_rows, crash_at_commit, stated_rows, stored_rows, utc
 from tests.tolerances import area_under_roc
 
 
-def plant(spark, series: dict[str, list[int]], states: dict[str, tuple] | None = None) -> Tables:
-    """One machine per series, whose sensor is abnormal above 60."""
-    lines = [("devices", f"Heat,{name},S1,http://a.example,THRESHOLD:UP,60") for name in series]
-    for name, (value, retries, is_open) in (states or {}).items():
-        lines.append(("states", f"{name}::Heat,{value},{retries},{is_open:d}"))
-    polls = [(name, value) for name, values in series.items() for value in values]
-    times = (utc("2025-10-24") + timedelta(minutes=n) for n in range(len(polls)))
-    return tables_of(
-        spark,
-        tool_files=[
-            {"line_id": n, "file_kind": kind, "line_text": text}
-            for n, (kind, text) in enumerate(lines)
-        ],
-        sensor_readings=[
-            {"reading_id": n, "device_key": f"{name}::Heat", "http_status": 200, "body": str(value)}
-            | {"polled_at": moment, "received_at": moment}
-            for n, ((name, value), moment) in enumerate(zip(polls, times))
-        ],
-    )
-
-
 def traced(tables: Tables, policy: AlertPolicy):
     lines = tables["tool_files"]
     restored = devices.restore(devices.rules_of(lines), devices.saved_states(lines))
@@ -58,17 +43,7 @@ def test_sliced_devices_alert_as_if_watched_reading_by_reading(strained_spark, t
     rng = Random(policy.retry_count)
     series = {f"M{n}": rng.choices([50, 70, 80], [n % 9, 7, 1], k=3 * n + 1) for n in range(30)}
     states = {m: (rng.choice([70, 50]), rng.randrange(-1, 6), rng.random() < 0.3) for m in series}
-    trace, final = [], []
-    for machine, values in series.items():
-        last, retries, is_open = states[machine]
-        for value in values:
-            if value == 50 or (policy.equal_values and value != last):
-                retries = 0
-            retries += value != 50 and retries < policy.retry_count
-            decision = ["ALERT", "SKIP"][is_open] if retries == policy.retry_count else None
-            last, is_open = value, value != 50 and (is_open or decision is not None)
-            trace.append((len(trace), retries, is_open, decision))
-        final.append((f"{machine}::HEAT", last, retries, is_open))
+    trace, final = watched_one_by_one(series, states, policy)
 
     tables, store = plant(strained_spark, series, states), Store(strained_spark, str(tmp_path))
     assert_rows(traced(tables, policy), trace)
@@ -90,9 +65,12 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
     with pytest.raises(InterruptedError), crash_at_commit(2):
         jobs.watch_sensors(tables, store)
     jobs.watch_sensors(tables, store)
+    for after in (False, True):
+        with pytest.raises(InterruptedError), crash_at_commit(1, after):
+            jobs.queue_fault_reports(store)
     jobs.queue_fault_reports(store)
 
-    assert_rows(store.read("fault_reports").drop("polled_at"), expected)
+    assert_rows(store.read("fault_reports").drop("polled_at", "run_no"), expected)
     assert_rows(store.read("outbox"), stated_rows("fault_report_payloads", odd_data))
     unusable = [row for row in stated("reading_evaluate", odd_data) if row["reading_value"] is None]
     set_aside = store.read("set_aside").select("reading_id", "outcome")
@@ -116,7 +94,7 @@ def test_daily_runs_continue_after_a_crash(spark, store, odd_data):
         jobs.watch_day_by_day(tables, store)
     jobs.watch_day_by_day(tables, store)
     assert_rows(store.read("runs").drop("last_taken"), stated_rows("alert_daily_runs", odd_data))
-    reports = store.read("fault_reports").drop("polled_at")
+    reports = store.read("fault_reports").drop("polled_at", "run_no")
     assert_rows(reports, stated_rows("sensor_alerts", odd_data))
 
 
@@ -136,11 +114,59 @@ def test_every_reading_of_a_late_file_is_taken_or_set_aside(spark, store, tmp_pa
         assert_rows(runs, [("Late::Heat", 6, 1, True), ("Prompt::Heat", 1, 0, False)])
 
 
+def test_a_backlog_in_small_batches_gives_the_alerts_of_one_pass(spark, store, odd_data, tmp_path):
+    rows, folder = stored_rows(odd_data, "sensor_readings"), tmp_path / "sensor_readings.parquet"
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("sensor_readings", rows[number::3]), folder / str(number))
+    os.utime(folder / "1", (1e9, 1e9))
+    tables = Tables(spark, str(tmp_path), tool_files=Tables(spark, odd_data)["tool_files"])
+    jobs.watch_sensors(tables, store, bytes_per_batch=1)
+    assert len(store.child("intake").folders("readings")) == 3
+    reports = store.read("fault_reports").drop("polled_at", "run_no")
+    assert_rows(reports, stated_rows("sensor_alerts", odd_data))
+
+
+def test_a_single_file_is_read_again_when_it_is_replaced(spark, store, tmp_path):
+    source = plant(spark, {"M": [70] * 6})
+    for known in (3, 6):
+        arrived = source["sensor_readings"].where(f"reading_id < {known}")
+        pq.write_table(arrived.toArrow(), tmp_path / "sensor_readings.parquet")
+        jobs.watch_sensors(Tables(spark, str(tmp_path), tool_files=source["tool_files"]), store)
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
+    assert_rows(store.read("set_aside"), [])
+
+
+def test_a_crash_at_any_rename_leaves_a_whole_snapshot(spark, tmp_path, monkeypatch):
+    def save(retries: int) -> None:
+        state = spark.createDataFrame([("M", 7.0, retries, True)], ["state_key", *STATE_COLUMNS])
+        jobs.write_snapshot(state.coalesce(1), folder)
+
+    def restored() -> int:
+        return devices.saved_states(read_tool_files(spark, "states", folder)).first().retry_qty
+
+    def failing_move(*given) -> None:
+        if next(renames) == fatal:
+            raise InterruptedError
+        move(*given)
+
+    folder, move = f"{tmp_path}/snapshot", FileSystem.move
+    save(0)
+    for retries, fatal, expected in [(1, 1, 0), (2, 2, 2), (3, 1, 2), (4, 3, 4)]:
+        renames = count(1)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(FileSystem, "move", failing_move)
+            save(retries)
+        assert restored() == expected
+    save(5)
+    assert restored() == 5
+
+
 def test_every_state_key_survives_a_snapshot(spark, store, tmp_path):
     keys = ["M::HEAT", "M::HEAT, TOP", "#7::HEAT", ";::A", "M::TWO\nLINES"]
     states = [(key, value, 3, True) for key, value in zip(keys, [0.1, None, 1e-9, 2.0, 3.0])]
     for saved in (states[:2], states):
-        store.publish(state=spark.createDataFrame(saved, ["state_key", *devices.STATE_COLUMNS]))
+        store.publish(state=spark.createDataFrame(saved, ["state_key", *STATE_COLUMNS]))
         jobs.export_state(store, f"{tmp_path}/snapshot")
     read_back = devices.saved_states(read_tool_files(spark, "states", f"{tmp_path}/snapshot"))
     assert_rows(read_back.drop("last_taken"), states)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -122,16 +124,34 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all Spark jobs of the action write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages_so_far() -> int:
+class Work(NamedTuple):
+    read: int
+    shuffled: int
+    written: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object], folder: Path) -> Work:
+    """How many rows all Spark tasks of the action handle, by an event log kept in the folder."""
+    context, jvm, log = spark.sparkContext._jsc.sc(), spark._jvm, folder / f"events-{uuid4().hex}"
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        log.name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        action()
         context.listenerBus().waitUntilEmpty()
-        latest = context.statusStore().jobsList(None).head().jobId()
-        return max(spark.sparkContext.statusTracker().getJobInfo(latest).stageIds) + 1
-
-    first = stages_so_far()
-    action()
-    stages = map(context.statusStore().lastStageAttempt, range(first, stages_so_far()))
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, log.read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+    )

@@ -15,15 +15,18 @@ from clerkwork.plans.admin import artifacts
 from clerkwork.plans.invoices.authorization import awaiting_list
 from clerkwork.plans.invoices.delays import DelayModel
 from clerkwork.plans.parties.duplicates import name_matches
-from clerkwork.plans.sensors.jobs import watch_sensors
+from clerkwork.plans.registry.jobs import calls_about
+from clerkwork.plans.sensors.jobs import queue_fault_reports, watch_sensors
 from clerkwork.plans.tax import validation
 from clerkwork.plans.tax.repair import suggest_repairs
 from clerkwork.plans.whitelist import checks
 from clerkwork.sources.erp import conform
+from clerkwork.sources.tables import with_keys
+from clerkwork.streaming.alerts import stream_alerts
 from clerkwork.streaming.feeds import Feed
 from clerkwork.streaming.registry import stream_results
-from clerkwork.streaming.sensors import stream_alerts
-from tests.support import physical_plan, shuffled_rows
+from tests.plants import polls, rules
+from tests.support import physical_plan, work_of
 
 
 def test_the_tax_report_filters_at_the_scan(spark, small_data):
@@ -33,6 +36,18 @@ def test_the_tax_report_filters_at_the_scan(spark, small_data):
     assert re.search(r"PushedFilters: .*IsNotNull\(association_no\).*StringStartsWith", plan)
 
 
+def test_a_bound_key_reaches_the_scan_and_is_never_read_as_sql(spark, small_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "999")
+    requests = Tables(session, small_data)["registry_calls"]
+    plan = physical_plan(calls_about(requests, "5252248481"))
+    assert re.search(r"PushedFilters: .*EqualTo\(nip,5252248481\)", plan)
+    assert "Filter (" not in physical_plan(calls_about(requests, None))
+    assert with_keys(requests, nip=None, call_id=None).count() == requests.count()
+    # An injection attempt, made up for the test.
+    assert with_keys(requests, nip="' OR '{rows}' <> '").isEmpty()
+
+
 def test_the_artifact_export_builds_one_catalogue(spark, small_data):
     rows = Tables(spark, small_data)["erp_rows"]
     plan = physical_plan(artifacts.export_lines(rows, materialize(artifacts.origins(rows))))
@@ -95,23 +110,6 @@ def test_a_model_users_targets_are_sharded(spark, monkeypatch):
     assert any("_shard" in plan for plan in plans)
 
 
-def readings(spark, first: int, last: int, devices: int):
-    return spark.range(first, last, numPartitions=2).selectExpr(
-        "id AS reading_id",
-        f"concat('M', id % {devices}, '::Heat') AS device_key",
-        "timestamp_seconds(id) AS polled_at",
-        "timestamp_seconds(id) AS received_at",
-        "200 AS http_status",
-        "'70' AS body",
-    )
-
-
-def rules(spark, devices: int):
-    line = "concat('Heat,M', id, ',S1,http://a.example,THRESHOLD:UP,60') AS line_text"
-    lines = spark.range(devices).selectExpr("id AS line_id", "'devices' AS file_kind", line)
-    return conform(lines, "tool_files")
-
-
 def calls(spark, first: int, last: int, _devices: int):
     ids = [f"id AS {name}" for name in ("call_id", "lookup_id", "nip", "called_at")]
     rows = spark.range(first, last).selectExpr(*ids, "0 AS report_ord", "'lost' AS fault")
@@ -119,8 +117,8 @@ def calls(spark, first: int, last: int, _devices: int):
 
 
 JOBS = {
-    "watcher": (readings, 3, lambda tables, store, _feed: watch_sensors(tables, store)),
-    "alerts": (readings, 5000, lambda *given: stream_alerts(*given).awaitTermination()),
+    "watcher": (polls, 3, lambda tables, store, _feed: watch_sensors(tables, store)),
+    "alerts": (polls, 5000, lambda *given: stream_alerts(*given).awaitTermination()),
     "registry": (calls, 1, lambda _tables, *given: stream_results(*given).awaitTermination()),
 }
 
@@ -132,5 +130,16 @@ def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path, arrivals, d
     given = tables, Store(spark, f"{tmp_path}/store"), Feed(folder)
     for first, last in [(0, 5000), (5000, 10_000), (10_000, 10_005)]:
         arrivals(spark, first, last, devices).write.mode("append").parquet(folder)
-        shuffled = shuffled_rows(spark, lambda: job(*given))
+        shuffled = work_of(spark, lambda: job(*given), tmp_path).shuffled
         assert (shuffled < 500) == (last - first == 5)
+
+
+def test_a_small_run_rewrites_no_state_and_queues_only_its_own_reports(spark, store, tmp_path):
+    tables = Tables(spark, str(tmp_path), tool_files=rules(spark, 2000))
+    for first, last in [(0, 9995), (9995, 10_000)]:
+        arrived = polls(spark, first, last, devices=2000)
+        arrived.write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+        watching = work_of(spark, lambda: watch_sensors(tables, store), tmp_path)
+        queueing = work_of(spark, lambda: queue_fault_reports(store), tmp_path)
+    assert watching.written < 50 and queueing == (5, 0, 5)
+    assert store.read("outbox").distinct().count() == store.read("outbox").count() == 2000

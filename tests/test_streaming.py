@@ -12,9 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clerkwork import Tables
-from clerkwork.streaming import invoices, payments, registry, sensors
+from clerkwork.sinks.exports import write_whole
+from clerkwork.streaming import alerts, invoices, payments, registry, sensors
 from clerkwork.streaming.feeds import Feed
 from tests import brute_force
+from tests.plants import polls, rules
 from tests.support import arrow_table, assert_rows, crash_at_commit, stated_rows, stored_rows
 
 
@@ -49,11 +51,24 @@ def test_alerts_survive_crashes_and_a_file_delivered_twice(spark, store, odd_dat
     for row in rows:
         batches[sum(row["received_at"] > arrivals[at] for at in (25, 500))].append(row)
     batches[2] += batches[0]
-    start = partial(sensors.stream_alerts, Tables(spark, odd_data), store)
+    start = partial(alerts.stream_alerts, Tables(spark, odd_data), store)
     deliver(start, "sensor_readings", batches)
     expected = stated_rows("sensor_alerts_stream", odd_data)
     assert_rows(store.read("fault_reports").select(*expected.column_names), expected)
-    assert store.read("set_aside").where("outcome = 'STALE'").count() > 0
+    outcomes = store.read("set_aside").select("outcome").distinct()
+    assert_rows(outcomes, zip(["FAILED", "NO_RULE", "STALE", "UNREADABLE"]))
+
+
+def test_alerts_survive_a_crash_right_after_condensing(spark, store, tmp_path, monkeypatch):
+    start = partial(alerts.stream_alerts, Tables(spark, tool_files=rules(spark, 1)), store)
+    feed = Feed(f"{tmp_path}/feed")
+    polls(spark, 0, 3, devices=1).write.parquet(feed.folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDiv"):
+        patch.setattr(alerts, "write_whole", lambda *given: write_whole(*given) or 1 / 0)
+        start(feed)
+    polls(spark, 0, 6, devices=1).write.mode("append").parquet(feed.folder)
+    start(feed).awaitTermination()
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
 
 
 def test_each_reading_lands_once(store, odd_data, deliver):
@@ -88,7 +103,7 @@ def test_late_payments_use_their_own_days_index_built_once(spark, store, odd_dat
     start = partial(payments.stream_checks, Tables(spark, odd_data), store)
     deliver(start, "payment_items", shuffled_batches(odd_data, "payment_items"))
     assert_rows(store.read("results"), brute_force.whitelist_payment_check(odd_data))
-    assert len(list(Path(store.root, "index", "builds").iterdir())) == 1
+    assert len(list(Path(store.root, "index", "hashes").glob("build=*"))) == 1
 
 
 def test_a_running_stream_takes_files_one_by_one_as_they_come(store, odd_data, tmp_path):
