@@ -39,16 +39,19 @@ from clerkwork.plans.sensors.alerts import AlertPolicy
 from clerkwork.plans.sensors.faults import ReportSettings
 from clerkwork.plans.tax import jobs as tax
 from clerkwork.plans.tax.validation import NATIONAL_REPORTS
+from clerkwork.plans.whitelist import imports
 from clerkwork.plans.whitelist import jobs as whitelist
+from clerkwork.plans.whitelist.index import is_imported
 from clerkwork.session import build_session
 from clerkwork.sinks.store import Store
 from clerkwork.sources.files import FILE_KINDS, read_files
 from clerkwork.sources.tables import Tables
+from clerkwork.streaming.alerts import export_stream_state, stream_alerts
 from clerkwork.streaming.feeds import Feed
 from clerkwork.streaming.invoices import stream_statuses
 from clerkwork.streaming.payments import stream_checks
 from clerkwork.streaming.registry import stream_results
-from clerkwork.streaming.sensors import stream_alerts, stream_hourly, stream_ingest
+from clerkwork.streaming.sensors import stream_hourly, stream_ingest
 
 log = logging.getLogger("clerkwork")
 
@@ -85,10 +88,11 @@ _INTEGER = {"type": int}
 
 # How the jobs' parameters are read from text. One that is not listed stays text.
 _PARAMETERS: dict[str, dict[str, Any]] = {
-    **dict.fromkeys(["apply", "dry_run", "equal_values", "keep_newest"], _SWITCH),
+    **dict.fromkeys(["apply", "archived", "dry_run", "equal_values", "keep_newest"], _SWITCH),
     **dict.fromkeys(["cache_days", "commits", "connections", "lanes", "save_every"], _INTEGER),
     **dict.fromkeys(["every_seconds", "files_per_batch", "proposal_id", "retry_count"], _INTEGER),
     **dict.fromkeys(["per_second", "per_minute", "per_hour", "times", "attempts"], _INTEGER),
+    **dict.fromkeys(["buckets", "bytes_per_batch", "memory_hours"], _INTEGER),
     **dict.fromkeys(["cutoff", "run_time"], {"type": _moment, "help": "ISO time, UTC by default"}),
     **dict.fromkeys(["allowed_states", "jobs", "setup_tables"], {"nargs": "+"}),
     "country": {"choices": list(NATIONAL_REPORTS)},
@@ -104,8 +108,9 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
         "help": "raw files to read in place of tool_files or, for 'lists', whitelist_files",
     },
     "folder": {"help": "the folder in which the stream's Parquet files arrive"},
-    "index_store": {"help": "the output folder of whitelist-index"},
+    "index_store": {"help": "the folder of an index, such as the output of whitelist-import"},
     "last_day": {"type": date.fromisoformat},
+    "master_tables": {"nargs": 2, "metavar": ("CUSTOMERS", "SUPPLIERS")},
     "pair": {"nargs": 3, "metavar": ("INSTALLATION", "FROM_USER", "TO_USER")},
     "party_labels": {"type": _selections, "help": "such as 'CUSTOMER=Klient;SUPPLIER=Dostawca'"},
     "pause_seconds": {"type": float},
@@ -155,10 +160,12 @@ def _deliver(
     store: Store,
     url: str,
     watcher: Store | None = None,
+    index_store: Store | None = None,
     delivery: erp.Delivery = erp.Delivery(),
 ) -> None:
     """Deliver the routine change sets, and a watcher's fault reports, to the ERP's interface."""
-    erp.deliver(erp.routine_changes(tables, watcher), store, erp.HttpInterface(url), delivery)
+    changes = erp.routine_changes(tables, watcher, index_store or store.child("index"))
+    erp.deliver(changes, store, erp.HttpInterface(url), delivery)
 
 
 def _run_query(tables: Tables, store: Store, query: str) -> None:
@@ -201,7 +208,10 @@ class Command:
         if "tables" in wanted:
             raw = read_files(spark, dict(given.get("files", ())))
             values["tables"] = Tables(spark, given["input"], **raw)
-            values["tables"].check(*self.inputs.split())
+            inputs = self.inputs.split()
+            if "index_store" in given and is_imported(values["index_store"]):
+                inputs = [name for name in inputs if name != "whitelist_files"]
+            values["tables"].check(*inputs)
         result = self.job(**{name: values[name] for name in wanted if name in values})
         if "feed" in wanted:
             result.awaitTermination()
@@ -225,14 +235,15 @@ _REGISTRY = "party_info party_properties tool_files"
 _SENSORS = "sensor_readings tool_files"
 
 COMMANDS = {
-    "build-source-tables": Command(build_source_tables, "src_parties src_invoices src_details"),
+    "build-source-tables": Command(build_source_tables, "src_invoices src_details"),
     "tax-report": Command(tax.report_tax_numbers, "party_info"),
     "national-tax-report": Command(tax.report_national_tax_numbers, "party_info"),
     "whitelist-index": Command(whitelist.build_index, "whitelist_files"),
-    "whitelist-import": Command(whitelist.import_lists),
+    "whitelist-import": Command(imports.import_lists),
     "whitelist-audit": Command(whitelist.audit_days, "whitelist_files payment_items"),
     "whitelist-summaries": Command(whitelist.summarize_lists, "whitelist_files"),
     "check-payments": Command(whitelist.check_payments, _PAYMENTS),
+    "check-from-archives": Command(imports.check_from_archives, "payment_items party_info"),
     "write-back-verdicts": Command(whitelist.write_back_verdicts, _PAYMENTS),
     "export-rates": Command(rates.export_rates, "rate_tables"),
     "flatten-rates": Command(rates.flatten_rates, "rate_tables"),
@@ -241,12 +252,14 @@ COMMANDS = {
     "registry-lookup": Command(_look_up_live, _REGISTRY),
     "registry-cache": Command(registry.refresh_cache, f"{_REGISTRY} registry_calls"),
     "registry-sync": Command(registry.sync_registry, f"{_REGISTRY} registry_calls"),
+    "registry-on-demand": Command(registry.sync_on_demand, f"{_REGISTRY} registry_calls"),
     "load-devices": Command(sensors.load_devices, "tool_files"),
     "poll-sensors": Command(live_sensors.poll_on_schedule, "tool_files"),
     "watch-sensors": Command(sensors.watch_sensors, _SENSORS),
     "watch-daily": Command(sensors.watch_day_by_day, _SENSORS),
     "queue-fault-reports": Command(sensors.queue_fault_reports),
     "export-state": Command(sensors.export_state),
+    "export-stream-state": Command(export_stream_state),
     "learn-ranges": Command(sensors.learn_sensor_ranges, _SENSORS),
     "learn-early-warning": Command(sensors.learn_early_warning, _SENSORS),
     "awaiting-invoices": Command(invoices.list_awaiting_invoices, "supplier_invoices party_info"),

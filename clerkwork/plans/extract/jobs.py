@@ -14,18 +14,27 @@ from clerkwork.sources.tables import Tables
 
 
 def build_source_tables(
-    tables: Tables, store: Store, setup_tables: Sequence[str] = ("src_setup",)
+    tables: Tables,
+    store: Store,
+    setup_tables: Sequence[str] = ("src_setup",),
+    master_tables: Sequence[str] | None = None,
 ) -> None:
     """Assemble parties, invoices and set-up rows from the src_ tables; repeated rows count once.
 
     Each set-up table has install_id, source_table, row_id and objversion, and then any fields.
+    ``master_tables`` names a customer and a supplier master, keyed by customer_id and supplier_id,
+    to take in place of src_parties.
+
     Replaces ``party_info``, ``supplier_invoices`` and ``erp_rows``, as well as ``orphans``, the
     details of no party or invoice, and ``unencodable``, the set-up rows that hold a separator of
     the attribute string.
     """
-    details, masters = materialize_all(
-        tables["src_details"].distinct(), tables["src_parties"].distinct()
-    )
+    if master_tables is None:
+        tables.check("src_parties")
+        masters = tables["src_parties"]
+    else:
+        masters = erp.masters_from(*map(tables.undeclared, master_tables))
+    details, masters = materialize_all(tables["src_details"].distinct(), masters.distinct())
     invoices = tables["src_invoices"]
     invoicing, contacts, heads, steps = (
         details.where(F.col("detail_kind") == kind).withColumnRenamed("owner_id", owner)

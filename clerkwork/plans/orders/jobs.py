@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from clerkwork.plans.orders.drafts import MailSettings, drafts, mailable_orders, passed_over
 from clerkwork.plans.orders.messages import messages
-from clerkwork.sinks.exports import adding_to, replacing, write_files
+from clerkwork.sinks.exports import adding_to, replacing, supersede, write_files
 from clerkwork.sinks.store import Store
-from clerkwork.sources.tables import Tables
+from clerkwork.sources.tables import Tables, with_keys
+
+_FILE = ["order_no", "eml_name"]
 
 
 def draft_order_mails(
@@ -18,11 +18,9 @@ def draft_order_mails(
 
     Replaces ``outbox``, one draft per order with its attachment, and ``passed_over``.
     """
-    orders = tables["purchase_orders"]
-    if order_no is not None:
-        orders = orders.where(F.col("order_no") == order_no)
-        if orders.isEmpty():
-            raise ValueError(f"there is no order {order_no!r}")
+    orders = with_keys(tables["purchase_orders"], order_no=order_no)
+    if order_no is not None and orders.isEmpty():
+        raise ValueError(f"there is no order {order_no!r}")
     mailable = mailable_orders(orders, tables["party_info"], tables["erp_rows"], mail)
     with store.transaction() as transaction:
         transaction.replace("outbox", drafts(mailable, mail))
@@ -39,9 +37,10 @@ def write_order_mails(
 ) -> None:
     """Write the drafts as unsent .eml files into ``to``, by default the subfolder ``mail``.
 
-    A run for all orders replaces that folder, and one for a single order writes just its file.
-    Besides the drafts' tables, replaces ``messages``, and ``unwritten`` with the drafts whose PDF
-    cannot be decoded or whose name is no plain file name.
+    A run for all orders replaces that folder, and one for a single order replaces just its file,
+    whatever name that had; ``files`` lists the names given. Besides the drafts' tables, replaces
+    ``messages``, and ``unwritten`` with the drafts whose PDF cannot be decoded or whose name is no
+    plain file name.
     """
     export = replacing if order_no is None else adding_to
     with export(tables.spark, to or f"{store.root}/mail") as folder:
@@ -51,4 +50,9 @@ def write_order_mails(
             built = transaction.read("messages")
             unwritten = built.where("problem IS NOT NULL")
             transaction.replace("unwritten", unwritten.select("order_no", "eml_name", "problem"))
-            write_files(built.where("problem IS NULL").select("eml_name", "eml_text"), folder)
+            written = built.where("problem IS NULL")
+            transaction.upsert("files", written.select(*_FILE), _FILE)
+        write_files(written.select("eml_name", "eml_text"), folder)
+        if order_no is not None:
+            earlier = with_keys(store.read("files"), order_no=order_no).join(written, _FILE, "anti")
+            supersede(tables.spark, folder, [row.eml_name for row in earlier.collect()])

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.tax_numbers import is_polish_tax_id, registry_tax_id
 from clerkwork.operators.batches import split_by_range
 from clerkwork.operators.concurrency import side_by_side
+from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.registry import cache, replies, sync
 from clerkwork.plans.registry.cache import CACHE_DAYS
-from clerkwork.sinks.store import Store
-from clerkwork.sources.tables import Tables
+from clerkwork.sinks.store import Store, Transaction
+from clerkwork.sources.tables import Tables, with_keys
 
 CACHE_COMMITS = 3
 
@@ -93,27 +96,99 @@ def sync_registry(
     repeated with the same run time takes in new replies and adds to its ``changes``.
     ``party_labels`` are the party types' names in the language of the ERP session.
     """
-    fresh = cache.is_fresh(run_time, cache_days)
-    repeated = store.mark("synced_at") == run_time.isoformat()
-    properties = tables["party_properties"]
-    if store.has("found_numbers"):
-        properties = sync.fill_properties(properties, store.read("found_numbers"))
-
-    parsed, gaps, entries = side_by_side(
-        tables.spark,
-        lambda: materialize(replies.parse_calls(tables["registry_calls"])),
-        lambda: materialize(sync.gaps(tables["party_info"], properties)),
-        lambda: open_cache(tables, store),
-    )
-    routed = cache.route(sync.candidates(gaps), entries, fresh)
-    resolved = materialize(sync.resolve(routed, replies.lookup_results(parsed)))
+    run = _Sync.of(tables, store, run_time, cache_days)
     with store.transaction() as transaction:
+        run.write(store, transaction, party_labels)
+
+
+def sync_on_demand(
+    tables: Tables,
+    store: Store,
+    run_time: datetime,
+    tax_id: str | None = None,
+    cache_days: int = CACHE_DAYS,
+    party_labels: Mapping[str, str] = sync.PARTY_LABELS,
+) -> None:
+    """Sync one tax id, in any spelling, or all; and tell what became of each record with a gap.
+
+    Writes the tables of ``sync_registry`` and replaces ``outcomes``. A run for one tax id parses
+    only its replies, and leaves the properties and cache entries of all others as they are. A tax
+    id that is invalid, or has no record with a gap, is refused.
+    """
+    nip = None if tax_id is None else _valid_nip(tables.spark, tax_id)
+    run = _Sync.of(tables, store, run_time, cache_days, nip)
+    if nip is not None and run.gaps.isEmpty():
+        raise ValueError(f"no record with the tax id {nip} lacks a registry number")
+    with store.transaction() as transaction:
+        transaction.replace("outcomes", sync.gap_outcomes(run.gaps, run.resolved))
+        run.write(store, transaction, party_labels)
+
+
+def _valid_nip(spark: SparkSession, tax_id: str) -> str:
+    given = spark.range(1).select(registry_tax_id(F.lit(tax_id)).alias("nip"))
+    if (valid := given.where(is_polish_tax_id("nip")).first()) is None:
+        raise ValueError(f"{tax_id!r} is no valid Polish tax id")
+    return valid.nip
+
+
+def calls_about(calls: DataFrame, nip: str | None) -> DataFrame:
+    """The searches for one tax id and the reports of their lookups; for None, all calls."""
+    own = with_keys(calls, nip=nip)
+    if nip is None:
+        return own
+    searches = own.where("report_ord = 0")
+    reports = calls.where("report_ord > 0")
+    return searches.unionByName(reports.join(distinct_keys(searches, "lookup_id"), "lookup_id"))
+
+
+@dataclass(frozen=True)
+class _Sync:
+    """What a sync of all tax ids, or of one, has found out."""
+
+    run_time: datetime
+    properties: DataFrame
+    parsed: DataFrame
+    gaps: DataFrame
+    resolved: DataFrame
+
+    @classmethod
+    def of(
+        cls, tables: Tables, store: Store, run_time: datetime, days: int, nip: str | None = None
+    ) -> _Sync:
+        fresh = cache.is_fresh(run_time, days)
+        parties, among = tables["party_info"], None
+        if nip is not None:
+            spelled = parties.withColumn("nip", registry_tax_id("association_no"))
+            parties = materialize(with_keys(spelled, nip=nip).drop("nip"))
+            among = distinct_keys(parties, "party_type", "party_id")
+        parsed, gaps, entries = side_by_side(
+            tables.spark,
+            lambda: materialize(replies.parse_calls(calls_about(tables["registry_calls"], nip))),
+            lambda: materialize(sync.gaps(parties, _properties(tables, store, among))),
+            lambda: with_keys(open_cache(tables, store), nip=nip),
+        )
+        routed = cache.route(sync.candidates(gaps), entries, fresh)
+        resolved = materialize(sync.resolve(routed, replies.lookup_results(parsed)))
+        return cls(run_time, _properties(tables, store), parsed, gaps, resolved)
+
+    def write(self, store: Store, transaction: Transaction, labels: Mapping[str, str]) -> None:
+        repeated = store.mark("synced_at") == self.run_time.isoformat()
         write = transaction.append if repeated else transaction.replace
-        write("changes", sync.property_changes(gaps, resolved, party_labels))
-        transaction.upsert("cache", sync.cache_updates(resolved), ["nip"])
-        transaction.replace("counters", sync.counters(resolved))
-        transaction.replace("unreadable_replies", replies.unreadable_replies(parsed))
+        write("changes", sync.property_changes(self.gaps, self.resolved, labels))
+        transaction.upsert("cache", sync.cache_updates(self.resolved), ["nip"])
+        transaction.replace("counters", sync.counters(self.resolved))
+        transaction.replace("unreadable_replies", replies.unreadable_replies(self.parsed))
         changes = transaction.written("changes").select(*sync.PROPERTY_KEY, "prop_value")
         transaction.upsert("found_numbers", changes, sync.PROPERTY_KEY)
-        transaction.replace("party_properties", sync.fill_properties(properties, changes))
-        transaction.set_mark("synced_at", run_time.isoformat())
+        transaction.replace("party_properties", sync.fill_properties(self.properties, changes))
+        transaction.set_mark("synced_at", self.run_time.isoformat())
+
+
+def _properties(tables: Tables, store: Store, among: DataFrame | None = None) -> DataFrame:
+    """The properties with the numbers found so far: all, or those of the parties ``among``."""
+    properties = tables["party_properties"]
+    if among is not None:
+        properties = properties.join(among, among.columns, "semi")
+    if store.has("found_numbers"):
+        return sync.fill_properties(properties, store.read("found_numbers", among))
+    return properties

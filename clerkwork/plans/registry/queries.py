@@ -76,6 +76,14 @@ def registry_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("changes").select(*sync.PROPERTY_KEY, "attr")
 
 
+def registry_gap_outcomes(
+    spark: SparkSession, data_dir: str, tax_id: str | None = None
+) -> DataFrame:
+    """For each record with a gap, of any tax id or of one: what a sync fills in, or why not."""
+    store = run_fresh(jobs.sync_on_demand, spark, data_dir, run_time=RUN_TIME, tax_id=tax_id)
+    return store.read("outcomes")
+
+
 def registry_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that a sync would report, without writing anything."""
     tables = Tables(spark, data_dir)

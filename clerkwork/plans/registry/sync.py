@@ -30,6 +30,7 @@ _PROPERTY_FIELDS = {
     "CODE": "prop_code",
     "VALUE": "prop_value",
 }
+_ORIGIN = "nvl2(answer, if(route = 'CACHED', 'CACHE', 'LOOKUP'), NULL) AS origin"
 
 
 def identities(parties: DataFrame, properties: DataFrame) -> DataFrame:
@@ -51,12 +52,14 @@ def identities(parties: DataFrame, properties: DataFrame) -> DataFrame:
 def gaps(parties: DataFrame, properties: DataFrame) -> DataFrame:
     """The identities that lack a number and have a valid Polish tax id, ``nip``, to ask with.
 
+    ``stored_regon`` and ``stored_krs`` are the numbers that they have.
     ``wants_regon`` and ``wants_krs`` say what may be filled in, which includes a blank value.
     """
     askable = computed_once(parties, nip=registry_tax_id("association_no"))
     wants = (F.isnull(blank_to_null(name)).alias(f"wants_{name}") for name in NUMBERS.values())
     lacking = identities(askable.where(is_polish_tax_id("nip")), properties).where("has_gap")
-    return lacking.select(*IDENTITY, "nip", *wants)
+    stored = (F.col(name).alias(f"stored_{name}") for name in NUMBERS.values())
+    return lacking.select(*IDENTITY, "nip", *stored, *wants)
 
 
 def candidates(gap_rows: DataFrame) -> DataFrame:
@@ -102,9 +105,7 @@ def property_changes(
     gap_rows: DataFrame, resolved: DataFrame, labels: Mapping[str, str] = PARTY_LABELS
 ) -> DataFrame:
     """The properties to write: each answer goes to every identity that has its tax id."""
-    numbers = _with_found_numbers(resolved).selectExpr(
-        "nip", *NUMBERS.values(), "if(route = 'CACHED', 'CACHE', 'LOOKUP') AS origin"
-    )
+    numbers = _with_found_numbers(resolved).selectExpr("nip", *NUMBERS.values(), _ORIGIN)
     numbers = numbers.where("coalesce(regon, krs) IS NOT NULL")
     offers = ", ".join(f"'{code}', if(wants_{n}, {n}, NULL)" for code, n in NUMBERS.items())
     known = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
@@ -119,6 +120,26 @@ def property_changes(
     )
 
 
+def gap_outcomes(gap_rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each identity with a gap: the numbers that it gets, and as ``outcome`` why any stays open."""
+    answers = _with_found_numbers(resolved).selectExpr(
+        "nip", *NUMBERS.values(), _ORIGIN, "upper(answer.status) AS status"
+    )
+    still_open = " OR ".join(f"wants_{name} AND {name} IS NULL" for name in NUMBERS.values())
+    return lookup_join(gap_rows, answers, ["nip"], spread_by=IDENTITY).selectExpr(
+        *IDENTITY,
+        "nip",
+        *(f"stored_{name}" for name in NUMBERS.values()),
+        "origin",
+        *(f"if(wants_{name}, {name}, NULL) AS new_{name}" for name in NUMBERS.values()),
+        f"""CASE WHEN origin IS NULL THEN 'UNANSWERED'
+                 WHEN status = 'NOT_FOUND' THEN 'NOT_FOUND'
+                 WHEN NOT status <=> 'FOUND' THEN 'ERROR'
+                 WHEN {still_open} THEN 'INCOMPLETE'
+                 ELSE 'COMPLETE' END AS outcome""",
+    )
+
+
 def fill_properties(properties: DataFrame, changes: DataFrame) -> DataFrame:
     """The properties with the changes merged in. A stored value that is not blank stays."""
     offered = changes.select(*PROPERTY_KEY, F.col("prop_value").alias("offered"))

@@ -36,3 +36,18 @@ def test_any_set_up_tables_are_encoded_and_stray_rows_set_aside(spark, store):
     assert_rows(built["erp_rows"].select("objid", "attr"), encoded)
     assert_rows(store.read("unencodable").select("objid"), [("a/user_role/2",)])
     assert_rows(store.read("orphans").select("detail_id"), [(2,), (5,)])
+
+
+def test_two_separate_masters_give_the_parties_of_the_single_one(spark, store, small_data):
+    parties = Tables(spark, small_data)["src_parties"]
+    masters = {
+        kind: parties.where(f"party_type_db = upper('{kind}')")
+        .withColumnRenamed("identity", f"{kind}_id")
+        .drop("party_type_db")
+        for kind in ("customer", "supplier")
+    }
+    build_source_tables(Tables(spark, small_data), store)
+    expected = {name: store.read(name) for name in ("party_info", "orphans")}
+    build_source_tables(Tables(spark, small_data, **masters), store, master_tables=list(masters))
+    for name, rows in expected.items():
+        assert_rows(store.read(name), rows)

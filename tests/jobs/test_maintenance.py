@@ -134,3 +134,9 @@ def test_one_mail_file_per_order_and_none_for_a_bad_pdf_or_name(spark, store):
     assert_rows(store.read("unwritten").drop("eml_name"), [("3", "BAD_PDF"), ("/../4", "BAD_NAME")])
     message = store.read("messages").where("order_no = '1'").first()
     assert Path(store.root, "mail", message.eml_name).read_bytes() == message.eml_text.encode()
+
+    orders[0]["language_code"] = "pl"
+    tables = tables_of(spark, party_info=[], purchase_orders=orders, erp_rows=erp_rows(*archive))
+    write_order_mails(tables, store, order_no="1")
+    names = sorted(file.name for file in Path(store.root, "mail").iterdir())
+    assert names == ["Purchase_Order_2.eml", "Zamowienie_zakupu_nr_1.eml"]

@@ -53,3 +53,28 @@ def test_a_repeated_sync_takes_in_the_replies_that_came_since(spark, store, smal
     for inputs in (no_replies, tables):
         jobs.sync_registry(inputs, store, RUN_TIME)
     assert_rows(store.read("changes").drop("attr"), brute_force.registry_sync(small_data))
+
+
+def test_tax_ids_synced_singly_give_the_properties_of_a_whole_sync(spark, store, odd_data):
+    tables, outcomes = Tables(spark, odd_data), brute_force.registry_gap_outcomes(odd_data)
+    changes = brute_force.registry_sync(odd_data)
+    entries = jobs.open_cache(tables, store)
+    before = {"party_properties": tables["party_properties"], "cache": entries}
+    for number, nip in enumerate(sorted({row[5] for row in changes}, reverse=True)):
+        jobs.sync_on_demand(tables, store, RUN_TIME, f"pl {nip[:3]}-{nip[3:]}")
+        assert_rows(store.read("outcomes"), [row for row in outcomes if row[3] == nip])
+        if not number:
+            new = {name: store.read(name).exceptAll(rows) for name, rows in before.items()}
+            own = [row[:5] for row in changes if row[5] == nip]
+            assert_rows(new["party_properties"].select(*PROPERTY_KEY, "prop_value"), own)
+            assert {row.nip for row in new["cache"].collect()} <= {nip}
+    filled = store.read("party_properties").exceptAll(before["party_properties"])
+    assert number > 0
+    assert_rows(filled.select(*PROPERTY_KEY, "prop_value"), [row[:5] for row in changes])
+
+
+@pytest.mark.parametrize(("tax_id", "reason"), [("5252248480", "valid"), ("2222222222", "lacks")])
+def test_a_tax_id_that_cannot_be_synced_is_refused(spark, store, odd_data, tax_id, reason):
+    with pytest.raises(ValueError, match=reason):
+        jobs.sync_on_demand(Tables(spark, odd_data), store, RUN_TIME, tax_id)
+    assert not store.has("party_properties")
