@@ -10,6 +10,7 @@ Only the hashes of lines are shuffled, in ranges of host and path, which splits
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -21,14 +22,24 @@ from xxhash import xxh3_64_intdigest
 
 from clerkwork.llm.batches import Batches, as_bytes, rows_of
 from clerkwork.llm.frames import join_side, keeps_other_columns, map_rows
-from clerkwork.llm.html_lines import Line, Zone, lines_of
+from clerkwork.llm.html_lines import ARTICLE_WITHIN, Line, Zone, lines_of
 from clerkwork.llm.url_filter import host_of, path_of
 from clerkwork.operators.scratch import materialize
 
 # A neighbour that differs this much less than the other one is a copy, not a sibling.
 COPY_RATIO = 0.1
+# Where no markup guards the article, so is one that differs by this share and these bytes at most.
+TRIFLE_SHARE, TRIFLE_BYTES = 0.3, 120
+# A zone with less than this share of its rival's text is only a teaser.
+TEASER_SHARE = 0.25
 
 _KEY = ["url_hash", "html_hash"]
+_ARTICLES = set(ARTICLE_WITHIN.values())
+_RIVALS = {
+    Zone.WRAPPED_ARTICLE: Zone.UNMARKED,
+    Zone.MAIN: Zone.WRAPPED_ARTICLE,
+    Zone.MAIN_ARTICLE: Zone.MAIN,
+}
 
 
 @keeps_other_columns("url", "html")
@@ -40,11 +51,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with its own, on a tie the earlier, unless that is a copy of it.
 
     A page that is alone in its host, or whose URL is null or has none, is judged by its markup.
-    Null or empty HTML gives an empty text. Repeated rows all come back with the same text. Other
-    columns pass through, and an empty table gives an empty one.
+    Null or empty HTML gives an empty text, and very long HTML is read whole. Repeated rows all come
+    back with the same text. Other columns pass through, and an empty table gives an empty one.
     """
     keyed = pages.withColumns({"url_hash": F.xxhash64("url"), "html_hash": F.xxhash64("html")})
-    outline = F.arrow_udf(_outlines, "struct<hashes: array<long>, sizes: array<int>>")
+    outline = F.arrow_udf(_outlines, "struct<hashes: array<long>, sizes: array<int>, zone: int>")
     outlines = (
         keyed.withColumn("host", host_of("url"))
         .where("host <> ''")
@@ -122,35 +133,41 @@ def _shared_lines(batches: Batches) -> Iterator[tuple]:
             difference = sum(sizes) + sum(other["sizes"]) - 2 * sum(sizes[n] for n in shared)
             options.append((len(commonprefix([page["path"], other["path"]])), difference, shared))
         least = COPY_RATIO * max((difference for _, difference, _ in options), default=0)
+        if page["zone"] not in _ARTICLES:
+            least = max(least, min(2 * TRIFLE_SHARE * sum(page["sizes"]), TRIFLE_BYTES))
         siblings = [option for option in options if option[1] > least]
         if siblings and (shared := max(siblings, key=lambda option: option[0])[2]):
             yield *key, shared
 
 
-def _parsed(htmls: pa.Array) -> Iterator[tuple[list[Line], Zone]]:
-    """Each page's lines, and the zone in which its article lies."""
-    for html in as_bytes(htmls):
-        lines = lines_of(html.decode(errors="replace"))
-        yield lines, max([Zone.UNMARKED, *(line.zone for line in lines)])
+def _parsed(htmls: pa.Array) -> Iterator[list[Line]]:
+    return (lines_of(html.decode(errors="replace")) for html in as_bytes(htmls))
+
+
+def _main_zone(lines: list[Line]) -> Zone:
+    """The zone with text that the markup marks most clearly, unless it is only a teaser."""
+    sizes = Counter()
+    for line in lines:
+        sizes[line.zone] += len(line.text)
+    zone = max([Zone.UNMARKED, *sizes])
+    rival = _RIVALS.get(zone, zone)
+    return rival if sizes[zone] < TEASER_SHARE * sizes[rival] else zone
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
-    outlines = [
-        (
-            [xxh3_64_intdigest(line.text) >> 1 for line in lines],
-            [len(line.text) * (line.zone == zone) for line in lines],
-        )
-        for lines, zone in _parsed(htmls)
-    ]
-    fields = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+    outlines = []
+    for lines in _parsed(htmls):
+        zone, hashes = _main_zone(lines), [xxh3_64_intdigest(line.text) >> 1 for line in lines]
+        outlines.append((hashes, [len(line.text) * (line.zone == zone) for line in lines], zone))
+    fields = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "zone": pa.int32()}
     return pa.array(outlines, pa.struct(fields))
 
 
 def _main_texts(htmls: pa.Array, shared_lines: pa.Array) -> pa.Array:
     texts = []
-    for (lines, zone), shared in zip(_parsed(htmls), shared_lines.to_pylist()):
-        marked = zone > Zone.UNMARKED
-        template = {n for n in shared or () if not (marked and lines[n].prose)}
-        kept = (line for n, line in enumerate(lines) if line.zone == zone and n not in template)
-        texts.append(b"\n".join(line.text for line in kept))
+    for lines, shared in zip(_parsed(htmls), shared_lines.to_pylist()):
+        template = {n for n in shared or () if not (lines[n].prose and lines[n].zone in _ARTICLES)}
+        own = [line for n, line in enumerate(lines) if n not in template]
+        zone = _main_zone(own)
+        texts.append(b"\n".join(line.text for line in own if line.zone == zone))
     return pa.array(texts, pa.string())

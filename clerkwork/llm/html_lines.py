@@ -21,13 +21,21 @@ PROSE = set("article p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption f
 LAYOUT = set("body main header section div center figure details summary address fieldset".split())
 BLOCKS = FURNITURE | PROSE | LAYOUT | set("ul ol dl table tr br hr".split())
 
-# Words in a class, id or role that mark an element as something beside the article.
+# A class, id or role marks something beside the article if it has one of these words,
 FURNITURE_WORDS = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination banner masthead footer
     contentinfo sidebar complementary related share social cookie cookies consent notice popup
     newsletter subscribe ad ads advert advertisement sponsor sponsored promo comment
     comments""".split()
 )
+# and no others than these, which name parts and places.
+PART_WORDS = set(
+    """area article articles bar block body bottom box button buttons container content form global
+    icons inner item items left link links list main media page panel post posts primary reader
+    right secondary section side site slot text top user widget wrap wrapper""".split()
+)
+# Some sites wrap the whole page in a form, or in an element named after a part of its layout.
+WRAPPERS = {"form", "sidebar", "menu", "nav", "navbar", "header", "footer"}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -36,7 +44,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-_NEGATED_NAME = re.compile(r"\b(?:has|with|no)[-_]\S*")
 
 
 class Zone(IntEnum):
@@ -44,9 +51,20 @@ class Zone(IntEnum):
 
     HIDDEN = 0
     FURNITURE = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
+    WRAPPER = 2
+    """Furniture, unless it turns out to hold the article."""
+    UNMARKED = 3
+    WRAPPED_ARTICLE = 4
+    ARTICLE = 5
+    MAIN = 6
+    MAIN_ARTICLE = 7
+
+
+ARTICLE_WITHIN = {
+    Zone.WRAPPER: Zone.WRAPPED_ARTICLE,
+    Zone.UNMARKED: Zone.ARTICLE,
+    Zone.MAIN: Zone.MAIN_ARTICLE,
+}
 
 
 class Line(NamedTuple):
@@ -119,17 +137,19 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
     unseen = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     if unseen or tag in INVISIBLE or outer == Zone.HIDDEN:
         return Zone.HIDDEN
-    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
     if tag == "main" or given.get("role", "").strip("'\"") == "main":
-        return max(outer, Zone.MAIN)
+        return outer if outer in ARTICLE_WITHIN.values() else Zone.MAIN
     if outer == Zone.FURNITURE or tag in ("html", "body"):
         return outer
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
-    words = set(re.findall("[a-z]+", _NEGATED_NAME.sub("", names))) if names else set()
-    own_article = tag == "article" and not words & {"comment", "related", "sponsored"}
-    if own_article or "articlebody" in words:
-        return Zone.ARTICLE
-    page_header = outer < Zone.MAIN and (tag == "header" or "header" in words)
-    if tag in FURNITURE or page_header or words & FURNITURE_WORDS:
-        return Zone.FURNITURE if tag in BLOCKS else Zone.HIDDEN
-    return outer
+    # The header of an article, unlike that of the page, belongs to its text.
+    page_header = {"header"} if outer <= Zone.UNMARKED else set()
+    marks = {tag} & FURNITURE | {tag} & page_header
+    for name in names.split():
+        words = set(re.findall("[a-z]+", name)) - PART_WORDS
+        if words - page_header <= FURNITURE_WORDS:
+            marks |= words
+    if marks:
+        wraps = marks <= WRAPPERS and (tag == "form" or tag not in FURNITURE)
+        return Zone.HIDDEN if tag not in BLOCKS else Zone.WRAPPER if wraps else Zone.FURNITURE
+    return ARTICLE_WITHIN.get(outer, outer) if tag == "article" or "articlebody" in names else outer

@@ -4,6 +4,7 @@ import random
 import re
 from functools import cache
 from html import unescape
+from os.path import commonprefix
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_the_subsequence_is_common_and_longest():
     ids=range(7),
 )
 def test_lines_outside_the_furniture(html, expected):
-    assert [line.text.decode() for line in lines_of(html) if line.zone > Zone.FURNITURE] == expected
+    assert [line.text.decode() for line in lines_of(html) if line.zone > Zone.WRAPPER] == expected
 
 
 def test_the_query_gives_the_articles(spark, medium_data):
@@ -71,6 +72,43 @@ def test_differencing_removes_templates_that_no_markup_reveals(spark):
     assert_rows(extract_main_text(frame(session, [row[:2] for row in rows], PAGE)), rows)
 
 
+def test_common_markup_does_not_hide_the_article(spark):
+    story, menu = prose(1, 30), "<ul><li>Home<li>News</ul><p>We use biscuits"
+    alone = {
+        "<form>Search<article><p>Story": "Story",
+        '<div class="layout sidebar-left"><article><p>Story': "Story",
+        '<div class="post category-social"><p>Story': "Story",
+        "<main><p>Story</main><article><p>A longer teaser</article>": "Story",
+        f"<main><p>{story}</p><article>Teaser</article></main>": story,
+        f'<p>{story}</p><div class="sidebar"><article>Teaser</article></div>': story,
+        '<p>The <span class="share-price">12.5</span> close': "The 12.5 close",
+        '<article>Story</article><article class="comments">First!</article>': "Story",
+        '<p>Story</p><div id="comments"><article>A longer comment</article></div>': "Story",
+    }
+    rows = [(f"http://{n}.test/", *page) for n, page in enumerate(alone.items())]
+    for n in (1, 2):
+        rows.append((f"http://a.test/{n}", f"<p>{story}<p>{n} views", f"{story}\n{n} views"))
+        rows.append((f"http://b.test/{n}", f"<main>{menu}<p>{prose(n, 9)}</main>", prose(n, 9)))
+    pages = frame(spark, [row[:2] for row in rows], PAGE)
+    assert_rows(extract_main_text(pages).drop("n_shared"), rows)
+
+
+def test_pairing_and_deletion_match_brute_force(spark):
+    pick, pages = random.Random(1), {}
+    for number in range(150):
+        lines = [prose(n, 3) for n in sorted(pick.sample(range(12), 6))]
+        lines.insert(pick.randrange(7), prose(100 + number, 40))
+        pages[pick.choice("xyz"), "".join(pick.choices("ab/", k=6))] = lines
+    expected = []
+    for (host, path), lines in pages.items():
+        paths = sorted(other for own, other in pages if own == host)
+        around = [other for other in paths if abs(paths.index(other) - paths.index(path)) == 1]
+        partner = pages[host, max(around, key=lambda other: len(commonprefix([path, other])))]
+        own = [line for line in lines if line not in partner]
+        expected.append((f"http://{host}/{path}", "<br>".join(lines), "\n".join(own), 7 - len(own)))
+    assert_rows(extract_main_text(frame(spark, [row[:2] for row in expected], PAGE)), expected)
+
+
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_odd_rows(request, session):
     spark = request.getfixturevalue(session)
