@@ -61,8 +61,8 @@ _HOMOGLYPHS = str.maketrans(
     "АВЕІЈКМНОРСЅТУХаеіјкорсѕухԁһΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορτυı",
     "abeijkmhopcstyxaeijkopcsyxdhabezhikmnoptyxaikvoptui",
 )
-# Digits and signs, and the letters that they are written for.
-_STAND_INS = dict(zip(b"0134578@$", b"oieastbas"))
+# Digits and signs, and the letters that they are written for. As 1 is both, l is taken for i.
+_STAND_INS = dict(zip(b"0134578@$l", b"oieastbasi"))
 _ASCII_FOLD = bytes(
     _STAND_INS.get(byte, byte if byte > 127 or chr(byte) in string.ascii_lowercase + "269" else 32)
     for byte in bytes(range(256)).lower()
@@ -118,9 +118,8 @@ class Matcher:
         for term, weight in [*lighter_first, *dict.fromkeys(lexicon.exceptions).items()]:
             pattern = fold(term.encode())
             pattern = pattern.rstrip() if term.endswith("*") else pattern
-            # The digit 1 folds to i, but is written for l as well.
-            for spelling in {pattern, pattern.replace("l", "i")} - {"", " "}:
-                self._automaton.add_word(spelling, (len(spelling) - 1, term, weight))
+            if pattern.strip():
+                self._automaton.add_word(pattern, (len(pattern) - 1, term, weight))
         self._automaton.make_automaton()
 
     def terms(self, folded: str) -> list[str]:

@@ -17,15 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clerkwork.llm.batches import Batches, as_bytes, text_chunks
+from clerkwork.llm.batches import Batches, as_bytes, rows_of, text_chunks
 from clerkwork.llm.frames import broadcast_if_fits, keeps_other_columns, map_rows
 from clerkwork.llm.lexicon import Lexicon, Matcher, fold, word_count
 from clerkwork.operators.scratch import materialize, materialize_counted
 
 MAX_FIT_DOCUMENTS = 20_000
-MAX_CANDIDATES = 5_000
 STEM_LENGTHS = range(3, 10)
-MAX_WORD_LENGTH = 40
 # A candidate is so many times as frequent in toxic texts, with at least this G statistic.
 MIN_RATE_RATIO = 4
 MIN_SIGNIFICANCE = 20
@@ -42,8 +40,9 @@ LENGTH_POWERS = (0.5, 0.75, 0.25, 1.0)
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Each row with its ``score`` from 0 to 1, and ``toxic``: whether that is 0.5 or more.
 
-    The score depends on the whole text and on nothing else. Case, look-alike letters, digits
-    written for letters and invisible characters do not hide a term. A null or empty text scores 0.
+    The score depends on the whole text, however long, and on nothing else. Case, look-alike
+    letters, digits written for letters and invisible characters do not hide a term. Of the terms
+    that begin at one word, one of the heaviest counts. A null or empty text scores 0.
     Repeated rows all come back, other columns pass through, and an empty table gives an empty one.
     """
 
@@ -82,31 +81,36 @@ def learn_lexicon(
         return base
     texts = docs.select("doc_id", "text")
     labelled = texts.join(broadcast_if_fits(known), "doc_id")
-    candidates = dict.fromkeys(_telling_terms(labelled), 1.0)
-    drawn = labelled.where(F.xxhash64("doc_id") % ceil(count / max_fit_documents) == 0)
+    is_drawn = F.xxhash64("doc_id") % ceil(count / max_fit_documents) == 0
+    candidates = dict.fromkeys(_telling_terms(labelled.withColumn("drawn", is_drawn)), 1.0)
+    drawn = labelled.where(is_drawn)
     sample = _matches(drawn, replace(base, weights=candidates | base.weights), max_fit_documents)
     weights = _extended(_reweighted(base.weights, sample), sample, base)
     return _calibrated(replace(base, weights=weights), sample)
 
 
 def _telling_terms(labelled: DataFrame) -> list[str]:
-    """The words and stems whose use is most clearly tied to toxic texts."""
+    """All words and stems that are clearly tied to toxic texts, and that a ``drawn`` one has.
+
+    No other could gain anything in the fit, so the sample bounds how many reach the driver.
+    """
 
     def count_words(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            holders = {True: Counter(), False: Counter()}
-            for text, toxic in zip(as_bytes(chunk["text"]), chunk["toxic"].to_pylist()):
-                holders[toxic].update(set(fold(text).split()))
-            for toxic, counter in holders.items():
+            holders = defaultdict(Counter)
+            labels = rows_of([chunk.select(["toxic", "drawn"])])
+            for text, (toxic, drawn) in zip(as_bytes(chunk["text"]), labels):
+                holders[toxic, toxic and drawn].update(set(fold(text).split()))
+            for (toxic, usable), counter in holders.items():
                 counts = np.fromiter(counter.values(), np.int64)
                 words = pa.array(list(counter), pa.string())
-                columns = [words, counts * toxic, counts * (not toxic)]
-                yield pa.record_batch(columns, ["word", "toxic", "clean"])
+                columns = [words, counts * toxic, counts * (not toxic), np.full(len(words), usable)]
+                yield pa.record_batch(columns, ["word", "toxic", "clean", "usable"])
 
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    partial = labelled.mapInArrow(count_words, "word string, toxic long, clean long")
-    short = partial.where(F.length("word") <= MAX_WORD_LENGTH)
-    words = materialize(short.groupBy("word").agg(*sums))
+    usable = F.bool_or("usable").alias("usable")
+    schema = "word string, toxic long, clean long, usable boolean"
+    words = materialize(labelled.mapInArrow(count_words, schema).groupBy("word").agg(*sums, usable))
     all_toxic, all_clean = words.agg(*sums).first()
     if not (all_toxic and all_clean):
         return []
@@ -123,12 +127,13 @@ def _telling_terms(labelled: DataFrame) -> list[str]:
         words.withColumn("term", F.explode(F.array("word", *stems)))
         .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(*sums)
+        .agg(*sums, usable)
+        .where("usable")
         .where(F.col("toxic") / all_toxic >= MIN_RATE_RATIO * (F.col("clean") + 0.5) / all_clean)
         .withColumn("significance", deviance("toxic", all_toxic) + deviance("clean", all_clean))
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
     )
-    return [row.term for row in terms.orderBy(F.desc("significance"), "term").take(MAX_CANDIDATES)]
+    return sorted(row.term for row in terms.collect())
 
 
 def _matches(labelled: DataFrame, lexicon: Lexicon, limit: int) -> list[Row]:

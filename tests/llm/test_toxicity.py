@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+from itertools import product
+from random import Random
+
 import pytest
 
 from clerkwork.llm import queries
@@ -20,6 +24,7 @@ LABEL = "doc_id long, toxic int"
         ("You 1D10T, you L0$ER! c1own", ["idiot*", "loser*", "clown"]),
         ("mоrοns ｓｃｕｍ stu\u200bpid", ["moron*", "scum*", "stupid"]),
         ("kill,\n yourself", ["kill yourself"]),
+        ("ki1l yourself, go to he1l", ["kill yourself", "go to hell"]),
         ("an oxymoron, a dumbbell and two trash cans", []),
         ("trash trash can trash", ["trash", "trash"]),
     ],
@@ -28,6 +33,37 @@ def test_disguises_word_bounds_and_exceptions(text, terms):
     assert Matcher(Lexicon()).terms(fold(text.encode())) == terms
 
 
+def test_scores_match_a_search_for_every_term_at_every_word(spark):
+    def at(words: list[str], start: int, term: str) -> bool:
+        return fnmatchcase(" ".join(words[start : start + len(term.split())]), term)
+
+    lexicon, pick, expected = Lexicon(), Random(0), []
+    terms = [*lexicon.weights, *lexicon.exceptions, *["to", "can", "knee"] * 9]
+    phrases = [term.replace("*", ending) for term in terms for ending in ("", "s")]
+    for doc_id in range(200):
+        words = " ".join(pick.choices(phrases, k=doc_id % 20)).split()
+        places = range(len(words))
+        harmless = {
+            start + step
+            for start, phrase in product(places, lexicon.exceptions)
+            for step in range(len(phrase.split()) * at(words, start, phrase))
+        }
+        weight = sum(
+            max(weight * at(words, start, term) for term, weight in lexicon.weights.items())
+            for start in set(places) - harmless
+        )
+        score = weight and weight / (weight + 0.15 * len(words) ** 0.5)
+        expected.append((doc_id, " ".join(words), score))
+    scored = score_toxicity(frame(spark, [row[:2] for row in expected])).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([row[2] for row in expected])
+
+
+def test_a_term_is_learned_from_very_long_words(spark):
+    rows = [(n, prose(n, 40) + f" grumb{'x' * 50}" * 2 * (n % 5 == 0)) for n in range(100)]
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(100)], LABEL)
+    assert f"grumb{'x' * 50}" in learn_lexicon(frame(spark, rows), labels).weights
+
+
 def test_held_out_documents_are_judged_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(folder, "labels")}
