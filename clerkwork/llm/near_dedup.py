@@ -5,9 +5,11 @@
    these give overlapping pairs, and the sketch of a pair's union estimates its similarity.
 3. The texts of the remaining candidates meet in groups, where whole shingle sets decide.
 
-No list is cut short, and no long one is expanded into pairs: it becomes a group as it is. A large
-group is verified in blocks, and afterwards only the texts outside its largest component are
-compared across blocks. So a group of near copies costs in proportion to its size.
+No list is cut short, and no long one is expanded into pairs: it becomes a group, whose sketches are
+estimated in tiles, and only the texts with a likely partner go to their tile. A large group is
+taken in blocks, and afterwards only the texts outside its largest component are compared across
+blocks, if they have few enough shingles of their own to be similar to any. So groups of near copies
+and of pages with one template cost in proportion to their size.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +63,10 @@ def near_duplicate_groups(
     shingle is one shingle. ``component_id`` is the smallest id reachable over similar texts, and
     ``kept`` says that it is the row's own. The last two parameters only affect the speed.
 
-    A text that is null or has no words is similar to none. Rows are linked by their texts alone,
-    so repeated ids link nothing, and a repeated row comes back as often with the same answer. A
-    null id names a component only if it has no other. Other columns are ignored, and an empty
-    table gives an empty one.
+    A text that is null or has no words is similar to none, and a very long one is compared whole.
+    Rows are linked by their texts alone, so repeated ids link nothing, and a repeated row comes
+    back as often with the same answer. A null id names a component only if it has no other. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     rows = materialize(_sketched(docs, similarity))
     worded = rows.where("n_shingles > 0")
@@ -74,10 +77,11 @@ def near_duplicate_groups(
 
     groups = _candidates(distinct, similarity, max_paired)
     groups = groups.groupBy("node").agg(F.collect_set("group").alias("groups"))
-    wanted = rows.select("doc_id", "text_hash", "node", "weight").join(groups, "node")
-    texts = attach(keyed_texts(docs), wanted, "inner").select("node", "weight", "text", "groups")
-    members = materialize(texts.distinct()).withColumn("group", F.explode("groups")).drop("groups")
-    links = _verified(members, similarity, block_bytes).union(copies)
+    wanted = materialize(rows.drop("digest").join(join_side(groups), "node"))
+    texts = attach(keyed_texts(docs), wanted.select("doc_id", "text_hash", "node"), "inner")
+    texts = materialize(texts.select("node", "text").distinct())
+    members = wanted.withColumn("group", F.explode("groups")).drop("groups", "doc_id", "text_hash")
+    links = _verified(members, texts, similarity, block_bytes).union(copies)
 
     narrow = rows.select("doc_id", "text_hash", "n_shingles", "node")
     named = with_component_id(narrow, links, "doc_id").drop("node")
@@ -188,7 +192,9 @@ def _estimated_similar(pairs: DataFrame, texts: DataFrame, sketch_size: int) ->
     return pairs.where(agreed >= F.greatest("one_needs", "other_needs"))
 
 
-def _verified(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _verified(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
     """Links that connect the members of each group just as all their similar pairs would."""
 
     def blocks(weight: Column) -> Column:
@@ -203,12 +209,14 @@ def _verified(members: DataFrame, similarity: Similarity, block_bytes: int) -> D
     # Each text is in two blocks, which ties the blocks' large components together.
     own_blocks = F.array_distinct(F.array(lot(0, "blocks"), lot(1, "blocks")))
     dealt = sized.withColumn("block", F.explode(own_blocks))
-    links = _spanning_links(dealt, similarity, "group", "block")
+    dealt = dealt.withColumns({"shareable": F.col("n_shingles"), "component": F.col("node")})
+    links = _spanning_links(dealt, texts, similarity, "group", "block")
     if large.isEmpty():
         return links
 
     links = materialize(links)
-    placed = with_component(members.join(large, "group", "semi"), links)
+    hopeful = _able_to_link(members.join(large, "group", "semi"), texts, similarity)
+    placed = with_component(hopeful, links)
     unsettled = join_side(
         placed.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -228,17 +236,54 @@ def _verified(members: DataFrame, similarity: Similarity, block_bytes: int) -> D
         .where("own <> met")
         .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
     )
-    return links.union(_spanning_links(crossed, similarity, "group", "low", "high"))
+    return links.union(_spanning_links(crossed, texts, similarity, "group", "low", "high"))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough ``shareable`` shingles: those that any other member has too."""
+
+    def hashed(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            sets = list(similarity.hashed_sets(chunk["text"]))
+            nodes = np.repeat(chunk["node"].to_numpy(), [len(own) for own in sets])
+            values, firsts, counts = np.unique(np.concatenate(sets), True, return_counts=True)
+            yield pa.record_batch([values, nodes[firsts], counts], ["value", "node", "holders"])
+
+    own_texts = texts.join(join_side(members.select("node").distinct()), "node", "semi")
+    unshared = (
+        own_texts.mapInArrow(hashed, "value long, node long, holders long")
+        .groupBy("value")
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    return (
+        members.join(join_side(unshared), "node", "left")
+        .withColumn("shareable", F.expr("n_shingles - zeroifnull(unshared)"))
+        .where(f"100 * shareable >= {similarity.percent} * n_shingles")
+    )
+
 
+def _spanning_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, *tile: str
+) -> DataFrame:
+    """At most one link per text and tile: to the first text that it is connected with there."""
 
-def _spanning_links(members: DataFrame, similarity: Similarity, *block: str) -> DataFrame:
-    """At most one link per text and block: to the first text that it is connected with there."""
+    def estimate(batches: Batches) -> Iterator[tuple]:
+        for own in runs(batches, *tile):
+            likely = own.select([*tile, "node"]).filter(similarity.with_likely_partner(own))
+            yield from rows_of([likely])
 
     def link(batches: Batches) -> Iterator[tuple]:
-        for texts in runs(batches, *block):
-            nodes = texts["node"].to_numpy()
-            firsts = nodes[roots(*similarity.links(texts["text"]), len(texts))]
+        for own in runs(batches, *tile):
+            nodes = own["node"].to_numpy()
+            firsts = nodes[roots(*similarity.links(own["text"]), len(own))]
             yield from np.column_stack([nodes, firsts])[nodes != firsts].tolist()
 
-    gathered = by_key(members.select(*block, "node", "text"), *block, order=["node"])
+    places = members.select(*tile, "node")
+    tested = ["sketch", "n_shingles", "needed", "shareable", "component"]
+    sketches = by_key(members.select(*places.columns, *tested), *tile)
+    likely = join_side(map_rows(sketches, estimate, places.schema.toDDL()))
+    gathered = by_key(texts.join(likely, "node"), *tile, order=["node"])
     return map_rows(gathered, link, "node long, other long")

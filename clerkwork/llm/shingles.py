@@ -29,17 +29,43 @@ class Similarity:
         if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.percent <= 100:
             raise ValueError("sizes must be positive and percent from 1 to 100")
 
-    def sketches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text's number of distinct shingles, and the smallest of their hashes."""
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The hashes of each text's distinct shingles, in rising order."""
         words = Words.of(texts, lower=True)
         counts, columns = self._shingles(words)
         word_hashes = np.append(hash_each(words.vocabulary), np.uint64(0))
         hashes = hash_sequences(word_hashes[codes] for codes in columns)
         for start, stop in pairwise(bounds_of(counts)):
             own = np.sort(hashes[start:stop])
-            firsts = run_bounds(own)[:-1]
             # 48 bits shuffle faster, and a collision only adds a candidate.
-            yield len(firsts), own[firsts[: self.sketch_size]] >> 16
+            yield own[run_bounds(own)[:-1]] >> 16
+
+    def sketches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text's number of distinct shingles, and the smallest of their hashes."""
+        return ((len(own), own[: self.sketch_size].copy()) for own in self.hashed_sets(texts))
+
+    def with_likely_partner(self, tile: pa.RecordBatch) -> np.ndarray:
+        """Which of a bounded number of sketches pass the size and union tests with another one.
+
+        Rows have sketch, n_shingles, needed, the most shingles that they can share as
+        ``shareable``, and a ``component`` within which nothing needs testing.
+        """
+        sizes, needed, shareable, component = (
+            tile[name].to_numpy() for name in ("n_shingles", "needed", "shareable", "component")
+        )
+        most = np.minimum.outer(shareable, shareable)
+        possible = 100 * most >= self.percent * (np.add.outer(sizes, sizes) - most)
+        possible &= np.not_equal.outer(component, component)
+        ranks, likely = _ranks_of_shared_values(tile["sketch"]), np.zeros(len(tile), bool)
+        for row in np.flatnonzero(possible.any(1)):
+            if not likely[row]:
+                others, own = np.flatnonzero(possible[row]), np.flatnonzero(ranks[row])
+                theirs = ranks[np.ix_(others, own)]
+                union_ranks = theirs + ranks[row, own] - (theirs > 0).cumsum(1)
+                agreed = ((theirs > 0) & (union_ranks <= self.sketch_size)).sum(1)
+                partners = others[agreed >= np.maximum(needed[others], needed[row])]
+                likely[partners], likely[row] = True, len(partners) > 0
+        return likely
 
     def least_agreement(self, shingles: int) -> int:
         """How many values of the union's sketch a set of this size shares with any similar set.
@@ -82,6 +108,17 @@ class Similarity:
         return counts, (codes[np.where(place < ends, place, -1)] for place in places)
 
 
+def _ranks_of_shared_values(sketches: pa.Array) -> np.ndarray:
+    """Per sketch and value that several have, in rising order: its rank there from 1, else 0."""
+    lengths = sketches.value_lengths().to_numpy()
+    _, slots, holders = np.unique(sketches.flatten(), return_inverse=True, return_counts=True)
+    shared, columns = holders[slots] > 1, np.cumsum(holders > 1)[slots] - 1
+    ranks = np.zeros((len(sketches), np.count_nonzero(holders > 1)), np.int32)
+    owners = np.repeat(np.arange(len(sketches)), lengths)
+    ranks[owners[shared], columns[shared]] = ranges(1, lengths)[shared]
+    return ranks
+
+
 def _co_occurrences(ids: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """How many of the sorted ids each two owners share, by products of incidence matrices."""
     holders = np.diff(run_bounds(ids))

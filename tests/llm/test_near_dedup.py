@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 from math import comb
 
+import pyarrow as pa
 import pytest
 
-from clerkwork.llm import queries
+from clerkwork.llm import near_dedup, queries
 from clerkwork.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from clerkwork.llm.shingles import Similarity
 from tests.llm.support import frame, lower, prose, smallest_reachable, with_clashes, words_of
@@ -53,6 +55,33 @@ def test_crowded_lists_in_small_blocks_lose_no_link(shuffling_spark):
     assert_rows(groups.drop("text_hash"), brute_force(rows, 5))
 
 
+def test_pages_with_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    rows = [(n, f"{prose(0, 140)} {prose(n + 1, 60)}") for n in range(4000)]
+    rows += [(4000 + n, edited(rows[n][1], 1, n)) for n in range(20)]
+    dealt, by_key = Counter(), near_dedup.by_key
+
+    def counting(tiles, *keys, **options):
+        dealt["texts" if "text" in tiles.columns else "sketches"] += tiles.count()
+        return by_key(tiles, *keys, **options)
+
+    monkeypatch.setattr(near_dedup, "by_key", counting)
+    dropped = near_duplicate_groups(frame(spark, rows)).where("NOT kept")
+    assert_rows(dropped.select("doc_id", "component_id"), [(4000 + n, n) for n in range(20)])
+    assert dealt["texts"] <= dealt["sketches"] < 3 * len(rows)
+
+
+def test_the_estimate_in_a_tile_is_that_of_every_pairs_union():
+    similarity, pick = Similarity(sketch_size=12), random.Random(3)
+    sketches = [sorted(pick.sample(range(40), 12)) for _ in range(30)]
+    sizes = dict.fromkeys(["n_shingles", "shareable"], [50] * 30)
+    tile = pa.record_batch({"sketch": sketches, "needed": [5] * 30, "component": range(30)} | sizes)
+    expected = [
+        any(len({*a} & {*b} & {*sorted({*a, *b})[:12]}) >= 5 for b in sketches if b is not a)
+        for a in sketches
+    ]
+    assert similarity.with_likely_partner(tile).tolist() == expected and 0 < sum(expected) < 30
+
+
 def test_odd_rows(spark):
     expected = [
         (1, "a b c d e", 5, 1, True),
