@@ -8,13 +8,13 @@ exactly at the threshold, and far fewer above it.
 Pairs never become rows. Crowded filters are cut into tiles, which give each vector's number of
 links and one spanning link. Equal vectors go on as one. Vectors within half the threshold's angle
 of a common centre are all linked by the triangle inequality; such cliques are counted, not
-compared, so a huge group of near copies is not quadratic.
+compared. Every crowded filter proposes centres, so no tight group of near copies is quadratic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import sqrt
+from math import acos, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from clerkwork.llm.batches import Batches, roots, runs
 from clerkwork.llm.cap_filters import ProductCode, unit_vectors
 from clerkwork.llm.frames import by_key, each_of, join_side, map_rows, with_component_id
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.scratch import materialize, materialize_counted
 
 MARGIN = 2.5
 TILE_ROWS = 1024
-CENTRE_SAMPLE = 1024
+CROWD = 16
 
 _NO_CLIQUE = -1
+_ROUNDING = 1e-7
 _HOSTS = ["space", "filter", "hosts"]
 _TILE = [*_HOSTS, "host_block", "guest_block"]
 
@@ -42,14 +44,14 @@ def embedding_groups(
     min_cosine: float = 0.98,
     margin: float = MARGIN,
     tile_rows: int = TILE_ROWS,
-    centre_sample: int = CENTRE_SAMPLE,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """For each row of vec_id, embedding and label: vec_id, n_links, component_id and kept.
 
     Vectors of equal label and length are linked if their cosine, in double precision, is at least
     ``min_cosine``. ``component_id`` is the smallest id reachable over links, and ``kept`` says that
     it is the row's own. A larger ``margin`` misses fewer links and costs more. The cliques' centres
-    are sought among about ``centre_sample`` vectors. That and ``tile_rows`` lose no link.
+    are sought in each filter with ``crowd`` residents or more. That and ``tile_rows`` lose no link.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or has a
     null or non-finite part. Every row counts as a vector of its own, also a repeated one. A null id
@@ -70,10 +72,11 @@ def embedding_groups(
         .sortWithinPartitions("space")
     )
     code = ProductCode.sized_for(count, margin * sqrt(2 - 2 * min_cosine))
-    sample = distinct.where(F.xxhash64("embedding") % (count // centre_sample + 1) == 0)
-    centres = _centres(sample.limit(2 * centre_sample), min_cosine)
-    placed = materialize(_decoded(distinct, code, centres, min_cosine))
-    found = materialize(_compared(_tiles(placed, tile_rows), min_cosine))
+    decoded = materialize(_decoded(distinct, code))
+    centres = _centres(decoded, min_cosine, crowd, tile_rows)
+    placed = _with_cliques(decoded, centres, min_cosine)
+    tiles = _tiles(placed, _visits(placed, centres, min_cosine, tile_rows), tile_rows)
+    found = materialize(_compared(tiles, min_cosine))
 
     members = placed.where(F.col("clique") != _NO_CLIQUE)
     totals = members.groupBy("space", "clique").agg(
@@ -88,7 +91,7 @@ def embedding_groups(
         .selectExpr("identity", "copies - 1 + zeroifnull(links) AS links", "component_id")
     )
     rows = vectors.select("vec_id", F.when(usable, identity).alias("identity"))
-    return rows.join(groups, "identity", "left").selectExpr(
+    return lookup_join(rows, groups, ["identity"], "left", spread_by=["vec_id"]).selectExpr(
         "vec_id",
         "zeroifnull(links) AS n_links",
         "nvl(component_id, vec_id) AS component_id",
@@ -96,66 +99,105 @@ def embedding_groups(
     )
 
 
-def _centres(sample: DataFrame, min_cosine: float) -> dict[int, np.ndarray]:
-    """By space, the mean directions of the groups that have several vectors in the sample."""
-    centres = {}
-    sampled = sample.select("space", "embedding").toArrow().sort_by("space")
-    for rows in runs(sampled.to_batches(), "space"):
-        units, found = unit_vectors(rows["embedding"]), []
-        near = units @ units.T >= min_cosine
-        for seed in np.argsort(-near.sum(1)):
-            if len(group := np.flatnonzero(near[seed])) >= 4:
-                found.append(units[group].sum(0))
-                near[:, group] = False
-        if found:
-            centres[rows["space"][0].as_py()] = found / np.linalg.norm(found, axis=1, keepdims=True)
-    return centres
-
-
-def _decoded(
-    distinct: DataFrame, code: ProductCode, centres: dict[int, np.ndarray], min_cosine: float
-) -> DataFrame:
-    """The vectors with their ``home`` filter, the ``filters`` they visit, and their ``clique``."""
-    shared = distinct.sparkSession.sparkContext.broadcast(centres)
-    half_angle_cosine = sqrt((1 + min_cosine) / 2) + 1e-9
+def _decoded(distinct: DataFrame, code: ProductCode) -> DataFrame:
+    """The vectors with their ``home`` filter and the ``filters`` that they visit."""
 
     def decode(batches: Batches) -> Batches:
         chunks = (batch[n : n + 1024] for batch in batches for n in range(0, len(batch), 1024))
         for rows in (rows for chunk in chunks for rows in runs([chunk], "space")):
-            units, clique = unit_vectors(rows["embedding"]), np.full(len(rows), _NO_CLIQUE)
-            if (own_centres := shared.value.get(rows["space"][0].as_py())) is not None:
-                cosines = units @ own_centres.T
-                clique = np.where(cosines.max(1) >= half_angle_cosine, cosines.argmax(1), clique)
-            names = [*rows.schema.names, "home", "filters", "clique"]
-            yield pa.record_batch([*rows.columns, *code.decode(units), clique], names)
+            columns = [*rows.columns, *code.decode(unit_vectors(rows["embedding"]))]
+            yield pa.record_batch(columns, [*rows.schema.names, "home", "filters"])
 
     rows = distinct.select("node", "space", "copies", "embedding")
-    schema = f"{rows.schema.toDDL()}, home long, filters array<long>, clique long"
-    return rows.mapInArrow(decode, schema)
+    return rows.mapInArrow(decode, f"{rows.schema.toDDL()}, home long, filters array<long>")
+
+
+def _centres(decoded: DataFrame, min_cosine: float, crowd: int, tile_rows: int) -> DataFrame:
+    """The mean directions of the groups in each crowded filter, found in a tile of residents."""
 
+    def find(batches: Batches) -> Iterator[tuple]:
+        for rows in runs(batches, "space", "home"):
+            units = unit_vectors(rows["embedding"])
+            near = units @ units.T >= min_cosine
+            for seed in np.argsort(-near.sum(1), kind="stable"):
+                if len(group := np.flatnonzero(near[seed])) >= 4:
+                    near[:, group] = False
+                    total, (own,) = units[group].sum(0), rows.slice(seed, 1).to_pylist()
+                    centre, share = total / np.linalg.norm(total), len(group) / len(rows)
+                    yield own["space"], own["home"], own["node"], share * own["count"], centre
 
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Residents and visitors by tile. Only visits to occupied filters are given their vector.
+    crowded = decoded.groupBy("space", "home").count().where(F.col("count") >= crowd)
+    residents = decoded.drop("filters").join(join_side(crowded), ["space", "home"])
+    sample = residents.where(F.pmod(F.xxhash64("embedding"), "count") < tile_rows)
+    schema = "space long, filter long, clique long, size double, centre array<double>"
+    return materialize(map_rows(by_key(sample, "space", "home", order=["node"]), find, schema))
 
-    A filter's residents are divided by their clique, ``hosts``, which its own members skip.
+
+def _with_cliques(decoded: DataFrame, centres: DataFrame, min_cosine: float) -> DataFrame:
+    """Add each vector's ``clique``: the largest in the filters it visits whose centre is near.
+
+    So a group whose members reside in several filters still gathers around one centre.
     """
+    if centres.isEmpty():
+        return decoded.withColumn("clique", F.lit(_NO_CLIQUE).cast("long"))
+    visits = decoded.select("node", "space", F.explode("filters").alias("filter"))
+    joined = (
+        lookup_join(visits, centres, ["space", "filter"], spread_by=["node"])
+        .join(decoded.select("node", "embedding"), "node")
+        .where(_angle_to_centre() <= acos(min_cosine) / 2 - _ROUNDING)
+        .groupBy("node")
+        .agg(F.max_by("clique", F.struct("size", "clique")).alias("clique"))
+    )
+    return materialize(decoded.join(joined, "node", "left").fillna({"clique": _NO_CLIQUE}))
 
-    def blocks(name: str) -> Column:
-        return F.ceil(F.count("*") / tile_rows).alias(name)
 
-    def own_block(count: str, name: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count)).alias(name)
+def _angle_to_centre() -> Column:
+    """Null where the norm overflows or vanishes; such a vector is compared with all it meets."""
+
+    def dot(other: str) -> Column:
+        terms = F.zip_with("embedding", other, lambda a, b: a.cast("double") * b)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    norm = F.sqrt(dot("embedding"))
+    return F.when(norm.between(1e-100, 1e100), F.acos(F.least(dot("centre") / norm, F.lit(1.0))))
+
 
-    residents = placed.withColumns({"filter": F.col("home"), "hosts": F.col("clique")})
+def _residents(placed: DataFrame) -> DataFrame:
+    """A filter's residents are divided by their clique, ``hosts``."""
+    return placed.withColumns({"filter": F.col("home"), "hosts": F.col("clique")})
+
+
+def _blocks(name: str, tile_rows: int) -> Column:
+    return F.ceil(F.count("*") / tile_rows).alias(name)
+
+
+def _visits(placed: DataFrame, centres: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """The visits to occupied filters, as ids. A vector skips its own clique and distant ones."""
     alone = F.when(F.count("*") == 1, F.min("node")).alias("alone")
-    occupied = materialize(residents.groupBy(*_HOSTS).agg(blocks("host_blocks"), alone))
+    occupied = _residents(placed).groupBy(*_HOSTS).agg(_blocks("host_blocks", tile_rows), alone)
     visits = materialize(
         placed.select("node", "space", "clique", F.explode("filters").alias("filter"))
-        .join(occupied, ["space", "filter"])
+        .join(materialize(occupied), ["space", "filter"])
         .where(f"(clique = {_NO_CLIQUE} OR clique <> hosts) AND NOT node <=> alone")
         .select("node", *_HOSTS, "host_blocks")
     )
-    visited = materialize(visits.groupBy(*_HOSTS, "host_blocks").agg(blocks("guest_blocks")))
+    to_clique, known = F.col("hosts") != _NO_CLIQUE, centres.selectExpr("clique AS hosts", "centre")
+    within_reach = (
+        lookup_join(visits.where(to_clique), known, ["hosts"], spread_by=["node"])
+        .join(placed.select("node", "embedding"), "node")
+        .where(F.zeroifnull(_angle_to_centre()) <= 1.5 * acos(min_cosine) + _ROUNDING)
+    )
+    return visits.where(~to_clique).union(materialize(within_reach.select(*visits.columns)))
+
+
+def _tiles(placed: DataFrame, visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Residents and visitors by tile, with their vectors."""
+
+    def own_block(count: str, name: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).alias(name)
+
+    residents, guest_blocks = _residents(placed), _blocks("guest_blocks", tile_rows)
+    visited = materialize(visits.groupBy(*_HOSTS, "host_blocks").agg(guest_blocks))
     columns = [*_HOSTS, "node", "copies", "embedding", "home"]
     hosts = residents.join(visited, _HOSTS).select(
         *columns,

@@ -3,8 +3,10 @@ from __future__ import annotations
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from clerkwork.llm import queries
+from clerkwork.llm import embedding_dedup, queries
 from clerkwork.llm.cap_filters import ProductCode, _directions
 from clerkwork.llm.embedding_dedup import MARGIN, embedding_groups
 from tests.llm.support import frame, smallest_reachable, with_clashes
@@ -56,10 +58,29 @@ def test_hot_groups_in_small_tiles_match_brute_force(shuffling_spark):
     vectors = np.concatenate([vectors, vectors[random.integers(380, 420, size=200)]])
     rows = [(n * 37 % 1000, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors.tolist())]
     vectors = frame(shuffling_spark, rows, VECTOR)
-    groups = embedding_groups(vectors, margin=4, tile_rows=40, centre_sample=200)
+    groups = embedding_groups(vectors, margin=4, tile_rows=40, crowd=4)
     assert_rows(groups, brute_force(rows))
 
 
+def test_many_small_tight_groups_are_counted_and_not_compared(spark, monkeypatch):
+    groups, size, random = 1100, 80, np.random.default_rng(3)
+    vectors = unit(random.normal(size=(groups, 24))).repeat(size, 0)
+    vectors += random.normal(scale=0.002, size=vectors.shape)
+    columns = {"vec_id": range(len(vectors)), "embedding": list(vectors)}
+    products, compared = [], embedding_dedup._compared
+
+    def counting(tiles, min_cosine):
+        per_tile = F.expr("count(filters) * count_if(filters IS NULL) AS products")
+        products.extend(tiles.groupBy(*embedding_dedup._TILE).agg(per_tile).toArrow()["products"])
+        return compared(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compared", counting)
+    found = embedding_groups(spark.createDataFrame(pa.table(columns)).withColumn("label", F.lit(0)))
+    right = f"n_links = {size - 1} AND component_id = vec_id - vec_id % {size}"
+    assert found.where(right).count() == len(vectors)
+    assert sum(count.as_py() for count in products) < groups * size
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     expected = [
