@@ -10,8 +10,9 @@ would be quadratic. So seeds first decide which text has to meet which shard:
 3. A window that shares its seed but not its words with the first document may still be in another.
    These few go through both steps again, with the hash of the whole window as their seed.
 
-The automata are broadcast while their measured size allows. Beyond that the passages travel to
-their shard, which is copied to as many tasks as its passages need.
+At every size, the automata of the busiest shards are broadcast, up to a fixed number of words, and
+their passages are streamed where they lie. The other passages travel to their shard, which is
+copied to as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
@@ -53,6 +54,7 @@ from clerkwork.llm.suffix_automaton import SuffixAutomaton
 from clerkwork.operators.scratch import materialize, materialize_counted
 
 _PASSAGE = "doc_id long, text_hash long, start long"
+_BROADCAST_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,9 @@ def remove_repeated_spans(
     after it, if it lies in a run of ``min_words`` that a document with a smaller id has too. Runs
     are judged on the input, and one that only repeats within a document stays.
 
-    A null or empty text stays as it is. Rows with the same id do not affect each other, and all
-    come back. A row without an id takes no part. Other columns pass through, and an empty table
-    gives an empty one.
+    A null or empty text stays as it is, and a very long one is divided among several shards. Rows
+    with the same id do not affect each other, and all come back. A row without an id takes no part.
+    Other columns pass through, and an empty table gives an empty one.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -131,13 +133,8 @@ def _matched(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> Data
     The text is null where the span itself was found in an earlier document.
     """
     routed = materialize(_routed(passages, _routes(passages, seeding, sharding), seeding))
-    (reference_words,) = routed.where("NOT streamed").agg(F.sum("words")).first()
-    if (reference_words or 0) <= sharding.max_broadcast_words:
-        automata = _automata(routed.where("NOT streamed"))
-        arranged = routed.where("streamed").sortWithinPartitions("shard")
-    else:
-        automata = {}
-        arranged = _with_their_references(routed, sharding.words_per_task)
+    on_air = F.col("shard").isin(_busiest_shards(routed, sharding.max_broadcast_words))
+    automata = _automata(routed.where(on_air & ~F.col("streamed")))
     shared = passages.sparkSession.sparkContext.broadcast(automata)
 
     def stream(batches: Batches) -> Iterator[tuple]:
@@ -152,8 +149,24 @@ def _matched(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> Data
                 else:
                     automaton.add(text.split(), doc_id)
 
-    arranged = arranged.select("shard", "streamed", "doc_id", "text_hash", "start", "text")
-    return map_rows(arranged, stream, f"{_PASSAGE}, stop long, text binary")
+    def spans_of(arranged: DataFrame) -> DataFrame:
+        rows = arranged.select("shard", "streamed", "doc_id", "text_hash", "start", "text")
+        return map_rows(rows, stream, f"{_PASSAGE}, stop long, text binary")
+
+    staying = routed.where(on_air & F.col("streamed")).sortWithinPartitions("shard")
+    travelling = _with_their_references(routed.where(~on_air), sharding.words_per_task)
+    return spans_of(staying).union(spans_of(travelling))
+
+
+def _busiest_shards(routed: DataFrame, max_words: int) -> list[int]:
+    """The shards with the most streamed words, as many as have ``max_words`` of reference text."""
+    sizes = routed.groupBy("shard").agg(
+        F.expr("sum(if(streamed, words, 0)) AS traffic"),
+        F.expr("sum(if(streamed, 0, words)) AS size"),
+    )
+    ranked = sizes.orderBy(F.desc("traffic"), "shard").take(_BROADCAST_SHARDS)
+    totals = accumulate(row.size for row in ranked)
+    return [row.shard for row, total in zip(ranked, totals) if total <= max_words]
 
 
 def _routes(passages: DataFrame, seeding: _Seeding, sharding: Sharding) -> DataFrame:

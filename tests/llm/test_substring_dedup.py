@@ -44,7 +44,7 @@ def test_the_query_matches_brute_force(spark, medium_data):
     assert_rows(queries.substring_dedup(spark, medium_data), expected)
 
 
-@pytest.mark.parametrize("max_broadcast_words", [0, 10**6])
+@pytest.mark.parametrize("max_broadcast_words", [0, 15_000, 10**6])
 def test_shared_seeds_hot_shards_and_long_texts(shuffling_spark, max_broadcast_words):
     texts = [prose(n, n, vocabulary=2) for n in range(120)]
     texts += [f"{prose(n % 40, 3)} {prose(0, 40)} {prose(n % 70, 3)}" for n in range(100)]
