@@ -5,8 +5,9 @@ by its last letters. Within its symbol, a word's probability follows from its co
 So the network has a fixed size while the vocabulary has none: the counts are a table, of which only
 a bounded head is broadcast, and the rarer words are looked up by a join.
 
-Training is one pass over all documents, in a few steps. In each step every task trains a copy of
-the network on its share, and the copies are averaged (McDonald et al., 2010).
+Training is one pass over all documents, in a few steps. A hash deals the documents into steps and
+shards of a fixed size. Each shard trains a copy of the network, and after each step the copies are
+averaged (McDonald et al., 2010).
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
-from math import log, log10
+from math import ceil, log, log10
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import Batches, Words, bounds_of, hash_each, rows_of, text_chunks
 from clerkwork.llm.frames import map_rows
 from clerkwork.llm.gru import END, Network
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.scratch import materialize
 
 WORD_SYMBOLS = 2048
@@ -36,9 +38,11 @@ MAX_HEAD_WORD_BYTES = 64
 # The shares of the documents after which the copies are averaged, and each step's learning rate.
 AVERAGE_AT = (0, 1 / 16, 5 / 16, 1)
 RATES = (0.1, 0.05, 0.025)
+SHARD_TOKENS = 2_500_000
 
 _STREAM_TOKENS = 3_000_000
 _BLOCK = 16_384
+_COPIES_AT_ONCE = 64
 # The end of a text is counted under the empty string, which no word can be.
 _END_WORD = ""
 
@@ -69,13 +73,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, hidden: int = 16, head_words: int = HEAD_WORDS
+    docs: DataFrame,
+    *,
+    hidden: int = 16,
+    head_words: int = HEAD_WORDS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
-    """Learn from every whole ``text``; other columns are ignored.
+    """Learn from every whole ``text``, however long. Besides, only ``doc_id`` is used, for dealing.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and then one end. A null or
     empty text is just the end, and a repeated row counts as often as it comes. An empty table
-    gives an untrained model. The counts are exact; the weights also depend on the partitioning.
+    gives an untrained model. Of equally frequent words, the head takes the smallest. Neither counts
+    nor weights depend on how the table is partitioned.
     """
     texts = docs.select("text")
     partial = texts.mapInArrow(_count_words, "word string, n long, ending int")
@@ -84,10 +93,13 @@ def train_language_model(
     vocabulary = _vocabulary(counts, endings, head_words)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     network = Network.initial(vocabulary.masses, hidden)
-    lot = F.pmod(F.xxhash64("text"), F.lit(1024)) / 1024
-    for (low, high), rate in zip(pairwise(AVERAGE_AT), RATES, strict=True):
-        network = _trained(network, texts.where((low <= lot) & (lot < high)), shared, rate)
     tokens, distinct = (sum(row[n] for row in endings) for n in (1, 2))
+    drawn = docs.select("text", F.expr("(xxhash64(doc_id, text) >>> 11) / pow(2, 53) AS lot"))
+    for (low, high), rate in zip(pairwise(AVERAGE_AT), RATES, strict=True):
+        shards = max(1, ceil(tokens * (high - low) / shard_tokens))
+        shard = F.floor((F.col("lot") - low) / (high - low) * shards).cast("int")
+        dealt = drawn.where(f"{low} <= lot AND lot < {high}").repartitionById(shards, shard)
+        network = _trained(network, dealt.sortWithinPartitions("lot"), shards, shared, rate)
     return LanguageModel(network, shared, counts.drop("ending"), tokens, distinct)
 
 
@@ -116,9 +128,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     # Until now every word outside the head has counted as unseen.
+    rare = scored.select("row", F.explode("rare").alias("word"))
     found = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word")
+        lookup_join(rare, model.word_counts, ["word"], spread_by=["row"])
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("n") + 1)).alias("log_rare"))
     )
@@ -185,9 +197,9 @@ def _streams[T](parts: Iterable[tuple[np.ndarray, T]]) -> Iterator[tuple[np.ndar
 
 
 def _trained(
-    network: Network, texts: DataFrame, vocabulary: Broadcast[Vocabulary], rate: float
+    network: Network, texts: DataFrame, shards: int, vocabulary: Broadcast[Vocabulary], rate: float
 ) -> Network:
-    """The mean of the tasks' networks, weighted by their tokens and taken block by block."""
+    """The mean of the shards' networks, weighted by their tokens, taken by blocks in a tree."""
     start = texts.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Batches) -> Iterator[tuple]:
@@ -197,19 +209,24 @@ def _trained(
             own.train(stream, rate)
             tokens += len(stream)
         for offset in range(0, len(own.parameters), _BLOCK) if tokens else ():
-            yield offset, tokens, own.parameters[offset : offset + _BLOCK].tobytes()
+            values = own.parameters[offset : offset + _BLOCK].tobytes()
+            yield offset, TaskContext.get().partitionId(), tokens, values
 
     def average(batches: Batches) -> Iterator[tuple]:
-        for offset, copies in groupby(rows_of(batches), itemgetter(0)):
+        for key, copies in groupby(rows_of(batches), itemgetter(0, 1)):
             total = tokens = 0
-            for _, weight, values in copies:
+            for *_, weight, values in copies:
                 total += weight * np.frombuffer(values, np.float32).astype(float)
                 tokens += weight
-            yield offset, tokens, np.float32(total / tokens).tobytes()
-
-    schema = "offset int, tokens long, values binary"
-    copies = map_rows(texts, train, schema).repartition("offset").sortWithinPartitions("offset")
-    blocks = [row["values"] for row in sorted(map_rows(copies, average, schema).collect())]
+            yield *key, tokens, np.float32(total / tokens).tobytes()
+
+    schema, key = "offset int, copy long, tokens long, values binary", ["offset", "copy"]
+    copies = map_rows(texts, train, schema)
+    while shards > 1:
+        merged = copies.withColumn("copy", F.expr(f"copy div {_COPIES_AT_ONCE}"))
+        copies = map_rows(merged.repartition(*key).sortWithinPartitions(*key), average, schema)
+        shards = ceil(shards / _COPIES_AT_ONCE)
+    blocks = [row["values"] for row in sorted(copies.collect())]
     start.destroy()
     return replace(network, parameters=np.frombuffer(b"".join(blocks), "f4")) if blocks else network
 

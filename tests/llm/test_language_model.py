@@ -60,6 +60,31 @@ def test_lanes_and_windows_give_the_likelihood_of_one_unbroken_pass(network):
     assert network.log_likelihoods(np.concatenate(texts), lengths) == pytest.approx(unbroken)
 
 
+def test_a_likelihood_follows_the_equations_symbol_by_symbol(network):
+    def sigmoid(values):
+        return 1 / (1 + np.exp(-values))
+
+    inputs, recurrent, weights, bias = network._parts(network.parameters)
+    text, state, probability = [3, 11, 11, 1, 7, END], np.zeros(3), 1.0
+    for previous, symbol in zip([END, *text], text):
+        keep, reset = (sigmoid(inputs[gate, previous] + state @ recurrent[gate]) for gate in (0, 1))
+        fresh = np.tanh(inputs[2, previous] + reset * (state @ recurrent[2]))
+        state = keep * state + (1 - keep) * fresh
+        symbols, classes = np.split(np.exp(weights @ state + bias), [12])
+        own = network.class_bounds.searchsorted(symbol, "right") - 1
+        within = symbols[symbol] / symbols[slice(*network.class_bounds[own : own + 2])].sum()
+        probability *= classes[own] / classes.sum() * within
+    (found,) = network.log_likelihoods(np.array(text), np.array([len(text)]))
+    assert found == pytest.approx(np.log(probability))
+
+
+def test_the_weights_do_not_depend_on_the_partitioning(spark):
+    docs = frame(spark, [(n, prose(n, 30, 50)) for n in range(200)])
+    layouts = (docs.coalesce(1), docs.repartition(32))
+    one, many = (train_language_model(own, shard_tokens=2000).network for own in layouts)
+    assert np.allclose(one.parameters, many.parameters, atol=1e-5)
+
+
 def test_the_query_counts_exactly_and_beats_the_unigrams_on_held_out_text(spark, medium_data):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(medium_data, "documents")}
     training = {n: text for n, text in texts.items() if crc32(str(n).encode()) % 5 != 1}
