@@ -25,6 +25,7 @@ from clerkwork.llm.frames import map_rows
 from clerkwork.llm.tokens import ID, shared_encoder
 
 POOL_DOCUMENTS = 2048
+TASK_DOCUMENTS = 32_768
 MIN_GAP = 32
 
 _PIECES = (
@@ -61,8 +62,9 @@ def pack_documents(
     and at most ``capacity`` ids. ``ids`` holds them as little-endian 32-bit numbers. Sequence ids
     are unique but not consecutive. For ``by_word`` see ``tokens.Encoder``.
 
-    A null or empty text is just ``end_id``. Every row is packed, also one that is repeated or has
-    no id. Other columns are ignored, and an empty table gives an empty one.
+    A null or empty text is just ``end_id``, and a very long one fills several sequences.
+    Remainders of equal size go by a hash of id and text. Every row is packed, also one that is
+    repeated or has no id. Other columns are ignored, and an empty table gives an empty one.
     """
     if min(capacity, pool_documents, min_gap) < 1:
         raise ValueError("capacity, pool_documents and min_gap must be positive")
@@ -86,8 +88,10 @@ def pack_documents(
                     yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()
                     offset += len(ids)
 
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(pools, usual_tasks), ceil(pools * pool_documents / TASK_DOCUMENTS))
     mixed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("lot"))
-    pooled = mixed.withColumn("pool", F.pmod("lot", F.lit(pools))).repartition("pool")
+    pooled = mixed.withColumn("pool", F.pmod("lot", F.lit(pools))).repartition(tasks, "pool")
     return map_rows(pooled.sortWithinPartitions("pool", "lot", "doc_id"), placed, _PIECES)
 
 

@@ -38,6 +38,17 @@ def test_differencing_on_the_textbook_example():
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 3)] == [11, 11, 8]
 
 
+def test_differencing_matches_merging_whole_partitions():
+    pick = random.Random(1)
+    for _ in range(200):
+        sizes, count = pick.sample(range(1, 10**9), pick.randint(1, 30)), pick.randint(2, 6)
+        partitions = [[size, *[0] * (count - 1)] for size in sizes]
+        while len(partitions) > 1:
+            *partitions, one, other = sorted(partitions, key=lambda loads: loads[0] - loads[-1])
+            partitions.append(sorted(map(sum, zip(one, reversed(other))), reverse=True))
+        assert [load for load, _ in balance(sizes, count)] == list(filter(None, partitions[0]))
+
+
 def test_the_window_count_rises_until_everything_fits():
     assert len(fit([6, 6, 6, 6, 6], 10)) == 5
     pick = random.Random(0)
