@@ -40,7 +40,7 @@ def mark_contamination(
 
     Null and empty texts have no words on either side. Items that share an id are listed once, and
     one without an id hits but is not listed. Every row of ``docs`` is judged by its own text,
-    whatever its id. Other columns pass through; either table may be empty.
+    whatever its id and however long. Other columns pass through; either table may be empty.
     """
     if not (gram >= 1 and 1 <= window <= MAX_WINDOW):
         raise ValueError(f"gram must be positive and window from 1 to {MAX_WINDOW}")
@@ -65,14 +65,16 @@ def mark_contamination(
         "doc_id", "text_hash", "length", _phrases(_starts_around_hits(gram), "length")
     )
     last_word = F.col("start") + F.col("length") - 1
+    holders = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     confirmed = (
-        extended.join(join_side(item_windows.distinct()), "phrase")
+        extended.join(join_side(item_windows.groupBy("phrase").agg(holders)), "phrase")
         .groupBy("doc_id", "text_hash")
         .agg(
             F.collect_set(F.sequence("start", last_word)).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_ids").alias("item_ids"),
         )
         .withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten("hit_words"))))
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.flatten("item_ids"))))
     )
     word_count = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+"))).cast("long")
     return attach(docs.withColumn("n_words", word_count), confirmed).withColumns(
