@@ -48,7 +48,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is. Rows with the same id count as one
     document, and all come back. A row without an id is cleaned, but neither counts nor keeps.
-    Other columns pass through; an empty table gives an empty one.
+    Very long texts and lines are compared whole. Other columns pass through; an empty table gives
+    an empty one.
     """
     if min_documents < 2:
         raise ValueError("a repeated line is in at least two documents")

@@ -41,9 +41,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     equally long ones that with the longer host, and a rule given with both verdicts blocks. Rules
     without a host or a valid verdict are ignored. Where none fits, the verdict is ``default``.
 
-    A URL that is null or has no ``://`` has an empty host and path. Repeated rows all come back,
-    other columns pass through, and an empty table gives an empty one. ``pages`` is read twice
-    and must give the same URLs each time.
+    A URL that is null or has no ``://`` has an empty host and path, and a very long one is not cut.
+    Repeated rows all come back, other columns pass through, and an empty table gives an empty one.
+    ``pages`` is read twice and must give the same URLs each time.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")

@@ -13,7 +13,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (1, story + " idiot moron" * 5),
         (2, story + notice),
         (3, story + " the end" + notice),
-        *[(4, prose(4, 3000) + notice)] * 2,
+        *[(4, prose(4, 60_000) + notice)] * 2,
         (5, f"{prose(5, 50)} {prose(9, 10)}"),
         (9, notice),
         (6, None),
@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    kept = [rows[1], (4, prose(4, 3000)), *rows[-3:]]
+    kept = [rows[1], (4, prose(4, 60_000)), *rows[-3:]]
     cleaned = spark.read.parquet(f"{tmp_path}/out/decontamination")
     assert cleaned.columns == tables["documents"].columns
     sized = [(n, text, None if text is None else len(text), *extra) for n, text in kept]

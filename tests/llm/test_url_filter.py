@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,24 @@ def test_the_query_matches_its_sql_without_join_shuffle_or_python(spark, medium_
     assert not any(node in plan for node in ("Join", "Exchange", "Python", "Arrow", "html"))
 
 
+def test_random_rules_match_trying_every_rule_on_every_url(spark):
+    pick = Random(0)
+
+    def place() -> tuple[str, str]:
+        labels, steps = (pick.choices("abc", k=pick.randint(least, 4)) for least in (1, 0))
+        return ".".join(labels), "/" + "".join(steps)
+
+    rules, expected = {place(): pick.choice(["allow", "block"]) for _ in range(60)}, []
+    for host, path in (place() for _ in range(2000)):
+        fits = [(h, p) for h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        best = max(fits, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        verdict = (best and "".join(best), rules.get(best, "allow"))
+        expected.append((f"http://{host}{path}", host, path, *verdict))
+    pages = frame(spark, [row[:1] for row in expected], "url string")
+    listed = frame(spark, [(*rule, verdict) for rule, verdict in rules.items()], RULE)
+    assert_rows(judge_urls(pages, listed), expected)
+
+
 def test_odd_urls_and_rules(spark):
     rules = [
         *queries.URL_RULES,
