@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and gives the documents that go on; the last gives the pieces
 of the sequences. ``sf_dir`` is the folder of the tables documents, labels and benchmark. Null and
-empty texts pass every stage and become one end token. Columns other than the text and its length
-pass through unchanged, and an empty table gives an empty one.
+empty texts pass every stage and become one end token, and very long ones are read whole. Columns
+other than the text and its length pass through unchanged, and an empty table gives an empty one.
 
     spark-submit corpus_pipeline.py /data/corpus /out/pieces
 """
@@ -32,14 +32,18 @@ def _applied(docs: DataFrame, operator, *arguments, keep: str = "true") -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon, adapted to the labelled ones, finds abusive."""
+    """Drop the documents that the lexicon, adapted to the labelled ones, finds abusive.
+
+    A score exactly at the threshold is abusive. The copies of a repeated row all go or all stay.
+    """
     return _applied(docs, score_toxicity, corpus_lexicon(spark, sf_dir), keep="NOT toxic")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that three or more documents have only in the first.
 
-    A document that loses all its words that way is dropped.
+    A document that loses all its words that way is dropped. Rows that share an id count as one
+    document, and are not merged.
     """
     cleaned = _applied(docs, drop_repeated_lines, keep=r"n_dropped = 0 OR text RLIKE r'\S'")
     if "n_chars" not in docs.columns:
@@ -48,18 +52,27 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Rows that tie for the smallest id all stay, but the copies of a repeated row become one.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Each row is judged by its own text, so the copies of a repeated row all go or all stay.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _applied(docs, mark_contamination, benchmark, keep="NOT contaminated")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2,048 tokens."""
+    """Tokenize the documents and pack them into sequences of 2,048 tokens.
+
+    Every row is packed, also a repeated one. Ties in length go by a hash of id and text.
+    """
     return training_pieces(docs)
 
 
