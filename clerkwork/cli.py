@@ -88,7 +88,8 @@ _INTEGER = {"type": int}
 
 # How the jobs' parameters are read from text. One that is not listed stays text.
 _PARAMETERS: dict[str, dict[str, Any]] = {
-    **dict.fromkeys(["apply", "archived", "dry_run", "equal_values", "keep_newest"], _SWITCH),
+    **dict.fromkeys(["apply", "archived", "dry_run", "equal_values"], _SWITCH),
+    **dict.fromkeys(["keep_newest", "queue"], _SWITCH),
     **dict.fromkeys(["cache_days", "commits", "connections", "lanes", "save_every"], _INTEGER),
     **dict.fromkeys(["every_seconds", "files_per_batch", "proposal_id", "retry_count"], _INTEGER),
     **dict.fromkeys(["per_second", "per_minute", "per_hour", "times", "attempts"], _INTEGER),
@@ -240,6 +241,7 @@ COMMANDS = {
     "national-tax-report": Command(tax.report_national_tax_numbers, "party_info"),
     "whitelist-index": Command(whitelist.build_index, "whitelist_files"),
     "whitelist-import": Command(imports.import_lists),
+    "whitelist-removable": Command(imports.list_removable),
     "whitelist-audit": Command(whitelist.audit_days, "whitelist_files payment_items"),
     "whitelist-summaries": Command(whitelist.summarize_lists, "whitelist_files"),
     "check-payments": Command(whitelist.check_payments, _PAYMENTS),

@@ -17,6 +17,7 @@ from clerkwork.plans.sensors.intake import Intake
 from clerkwork.sinks.exports import replacing
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.tables import Tables, file_lines
+from clerkwork.streaming.feeds import last_batch
 
 _RUN_STATE = (*STATE_COLUMNS, "last_taken")
 _TAKEN_ORDER = [f"last_taken.{name}" for name in readings.POLL_ORDER]
@@ -59,6 +60,7 @@ def load_devices(tables: Tables, store: Store) -> None:
     Replaces ``rules``, ``refused_rules``, ``skipped_state_lines`` and ``state``. If the rule lines
     are as they were last time, nothing is written.
     """
+    _refuse_streamed(store)
     tool_files = tables["tool_files"]
     fingerprint = _fingerprint(tool_files)
     if fingerprint == store.mark(_RULES_FROM) == store.mark(_STATE_KEYED_BY):
@@ -70,6 +72,12 @@ def load_devices(tables: Tables, store: Store) -> None:
         transaction.set_mark(_STATE_KEYED_BY, fingerprint)
 
 
+def _refuse_streamed(store: Store) -> None:
+    """Once a stream has taken over, the table ``state`` is out of date."""
+    if last_batch(store) is not None:
+        raise ValueError(f"the state in {store.root} is an alert stream's; export that instead")
+
+
 def saved_state(tables: Tables, store: Store) -> DataFrame:
     """The batch watcher's state, or before its first run that of the state files."""
     return store.read("state") if store.has("state") else devices.saved_states(tables["tool_files"])
@@ -82,12 +90,13 @@ def watched_devices(store: Store) -> DataFrame:
 
 def record_reports(
     store: Store, transaction: Transaction, reports: DataFrame, set_aside: DataFrame
-) -> None:
-    """Append ``fault_reports`` under the next ``run_no``, and upsert what was ``set_aside``."""
+) -> int:
+    """Append ``fault_reports`` and upsert ``set_aside``. Gives the reports' ``run_no``."""
     number = (store.mark(_LAST_RUN) or 0) + 1
     transaction.upsert("set_aside", set_aside, ["reading_id"])
     transaction.append("fault_reports", reports.withColumn("run_no", F.lit(number)))
     transaction.set_mark(_LAST_RUN, number)
+    return number
 
 
 def _record(store: Store, commit: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
@@ -177,13 +186,21 @@ def queue_fault_reports(store: Store, settings: ReportSettings = ReportSettings(
     The number of the last run queued is committed with its payloads. So a restart repeats none,
     and the files of earlier runs are skipped by their statistics.
     """
-    queued, last = store.mark(_LAST_QUEUED_RUN) or 0, store.mark(_LAST_RUN)
-    if queued == last:
-        return
-    new = store.read("fault_reports").where(F.col("run_no").between(queued + 1, last))
-    with store.transaction() as transaction:
-        transaction.append("outbox", faults.payloads(new, settings))
-        transaction.set_mark(_LAST_QUEUED_RUN, last)
+    if (last := store.mark(_LAST_RUN)) is None:
+        raise ValueError(f"no watcher has run in {store.root}")
+    if last != store.mark(_LAST_QUEUED_RUN):
+        with store.transaction() as transaction:
+            queue_through(store, transaction, last, settings)
+
+
+def queue_through(
+    store: Store, transaction: Transaction, run_no: int, settings: ReportSettings
+) -> None:
+    """Queue the reports of the runs up to this one that are not in the outbox yet."""
+    waiting = F.col("run_no").between((store.mark(_LAST_QUEUED_RUN) or 0) + 1, run_no)
+    reports = transaction.read("fault_reports").where(waiting)
+    transaction.append("outbox", faults.payloads(reports, settings))
+    transaction.set_mark(_LAST_QUEUED_RUN, run_no)
 
 
 def export_state(store: Store, to: str | None = None) -> None:
@@ -191,6 +208,7 @@ def export_state(store: Store, to: str | None = None) -> None:
 
     Replaces the folder ``to``, by default the subfolder ``state_files``.
     """
+    _refuse_streamed(store)
     write_snapshot(store.read("state"), to or f"{store.root}/state_files")
 
 

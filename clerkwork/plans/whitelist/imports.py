@@ -18,6 +18,7 @@ from clerkwork.plans.whitelist.index import (
     add_days,
     keep_newest_day,
     ready_days,
+    spare_folders,
     stored_index,
     writing,
 )
@@ -115,13 +116,18 @@ def check_from_archives(
         transaction.replace("removable", _removable(index_store, listing, run_date))
 
 
+def list_removable(store: Store) -> None:
+    """List an index's folders that no ready day uses any more. Replaces ``removable``."""
+    store.publish(removable=_dated_texts(store.spark, spare_folders(store), "path"))
+
+
 def _removable(index_store: Store, listing: Published, run_date: date) -> DataFrame:
-    paths = [(day, "ARCHIVE", entry.path) for day, entry in listing.lists.items()]
-    for day, ready in ready_days(index_store).items():
-        paths += [(day, "INDEX", folder) for folder in ready.folders(index_store, day).values()]
+    paths = [(day, "INDEX", folder) for day, folder in spare_folders(index_store, [run_date])]
+    paths += [(day, "ARCHIVE", e.path) for day, e in listing.lists.items() if day != run_date]
     retired = {day for day, *_ in paths} - {run_date}
-    paths += [(day_of(entry.name, PLAIN), "UNPACKED", entry.path) for entry in listing.strays]
-    return _dated_texts(index_store.spark, [p for p in paths if p[0] in retired], "kind", "path")
+    plain = ((day_of(entry.name, PLAIN), "UNPACKED", entry.path) for entry in listing.strays)
+    paths += [found for found in plain if found[0] in retired]
+    return _dated_texts(index_store.spark, paths, "kind", "path")
 
 
 def _dated_texts(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:

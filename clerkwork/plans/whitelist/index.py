@@ -25,6 +25,7 @@ from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.scratch import application_folder, materialize
 from clerkwork.plans.whitelist import lists
 from clerkwork.plans.whitelist.lists import Index
+from clerkwork.session import lasting_partitions
 from clerkwork.sinks.store import Store
 from clerkwork.sources.tables import Tables
 
@@ -96,12 +97,12 @@ def add_days(
 ) -> None:
     """Index the days in ``versions`` from their documents, parsed once, and mark them ready.
 
-    The first build fixes the number of ``buckets``, by default that of shuffle partitions.
+    The first build fixes the number of ``buckets``, by default to ``lasting_partitions``.
     """
     if not versions:
         return
     spark, build = store.spark, uuid.uuid4().hex
-    buckets = store.mark(_BUCKETS) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = store.mark(_BUCKETS) or buckets or lasting_partitions(spark)
     parsed = materialize(lists.parse_documents(documents.where(F.col("list_date").isin(*versions))))
 
     def write_hashes() -> None:
@@ -143,6 +144,22 @@ def keep_newest_day(store: Store) -> None:
             transaction.set_mark(_READY_DAYS, {str(newest): asdict(ready[newest])})
 
 
+def spare_folders(store: Store, needed: Collection[date] | None = None) -> list[tuple[date, str]]:
+    """Each day's folders that serve no ready day, or none of the ``needed`` ones.
+
+    They are left by days that were retired or rebuilt, and by builds that did not finish.
+    """
+    files, ready = FileSystem(store.spark, store.root), ready_days(store, needed)
+    in_use = {files.qualified(f) for day in ready for f in ready[day].folders(store, day).values()}
+    builds = [build for name in _COLUMNS for build in files.entries(f"{store.root}/{name}")]
+    found = (entry for build in builds if not build.hidden for entry in files.entries(build.path))
+    return [
+        (date.fromisoformat(entry.name.removeprefix("list_date=")), entry.path)
+        for entry in found
+        if entry.name.startswith("list_date=") and entry.path not in in_use
+    ]
+
+
 def stored_index(store: Store, days: Collection[date] | None = None) -> Index:
     """The index of all ready days, or of the given ones. Only their folders are read."""
     ready = ready_days(store, days)

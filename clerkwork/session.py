@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch has more generated classes than the default cache, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Else every start of a stream gets a class loader and Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +27,13 @@ def build_session(
 ) -> SparkSession:
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many parts a stream's state or a bucketed table gets: Spark never coalesces these.
+
+    That is the number of shuffle partitions, but on a single machine no more than its cores.
+    """
+    wanted, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    single_machine = context.master.partition("[")[0] == "local"
+    return min(wanted, context.defaultParallelism) if single_machine else wanted

@@ -37,12 +37,14 @@ def stream_alerts(
     feed: Feed,
     policy: AlertPolicy = AlertPolicy(),
     settings: ReportSettings = ReportSettings(),
+    queue: bool = False,
 ) -> StreamingQuery | Relay:
     """Raise fault reports as readings arrive, taking them in the order of their arrival.
 
     Appends ``fault_reports`` and upserts ``set_aside``, besides the tables of ``load_rules``. The
     first start is seeded from the state files, or from a batch watcher's state in the same store.
-    Every start takes in the rules that have changed.
+    Every start takes in the rules that have changed. With ``queue``, the commit of a batch's
+    reports also appends their ERP payloads to ``outbox``.
     """
     jobs.load_rules(tables, store)
     log, fingerprint = _device_log(store), jobs.rules_fingerprint(store)
@@ -52,10 +54,14 @@ def stream_alerts(
 
     between = Feed(f"{store.root}/condensed/batch-*", feed.every_seconds)
     first = _start_condensing(store, feed, between, log, policy)
-    if feed.every_seconds is None:
-        first.awaitTermination()
-        return _start_reporting(store, between, log, policy, settings)
-    return Relay(first, _start_reporting(store, between, log, policy, settings))
+    try:
+        if feed.every_seconds is None:
+            first.awaitTermination()
+        second = _start_reporting(store, between, log, policy, settings, queue)
+    except BaseException:
+        first.stop()
+        raise
+    return Relay(first, second) if feed.every_seconds is not None else second
 
 
 def _device_log(store: Store) -> DeviceLog:
@@ -84,7 +90,12 @@ def _start_condensing(
 
 
 def _start_reporting(
-    store: Store, feed: Feed, log: DeviceLog, policy: AlertPolicy, settings: ReportSettings
+    store: Store,
+    feed: Feed,
+    log: DeviceLog,
+    policy: AlertPolicy,
+    settings: ReportSettings,
+    queue: bool,
 ) -> StreamingQuery:
     rows = feed.read(store.spark, f"{CONDENSED}, batch long")
     decided = rows.where("reading_value IS NULL OR is_alert")
@@ -95,7 +106,9 @@ def _start_reporting(
         batch = materialize(batch)
         alerts = with_rule(batch.where("reading_value IS NOT NULL"))
         set_aside = batch.where("reading_value IS NULL").select(*SET_ASIDE_COLUMNS)
-        jobs.record_reports(store, transaction, faults.worded(alerts, settings), set_aside)
+        run_no = jobs.record_reports(store, transaction, faults.worded(alerts, settings), set_aside)
+        if queue:
+            jobs.queue_through(store, transaction, run_no, settings)
 
     return consume(feed, union_all([decided, latched]), store, take)
 

@@ -16,6 +16,7 @@ from clerkwork.operators.batches import split_by_range
 from clerkwork.operators.concurrency import side_by_side
 from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.scratch import scratch_folder, scratch_scope
+from clerkwork.session import lasting_partitions
 from clerkwork.sinks.store import Store, Transaction
 
 BACKFILL_BATCHES = 3
@@ -72,8 +73,9 @@ class Feed:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
     with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
-        for name, value in _STATE_SETTINGS.items():
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": lasting_partitions(spark)}
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
             spark.conf.set(name, value)
         try:
             yield

@@ -8,6 +8,7 @@ import pytest
 
 from clerkwork import Store, Tables
 from clerkwork.plans.whitelist import checks, jobs, lists
+from clerkwork.plans.whitelist.imports import list_removable
 from clerkwork.plans.whitelist.index import stored_index
 from tests import brute_force
 from tests.support import assert_rows, physical_plan, tables_of
@@ -42,6 +43,9 @@ def test_ready_days_are_reused_and_changed_ones_rebuilt(spark, store):
     without_hashes = (date(2025, 10, 25), " ")
     newest = jobs.build_index(listing(spark, *published, without_hashes), store, keep_newest=True)
     assert_rows(entries(newest), published[1:])
+    list_removable(store)
+    spare = store.read("removable").where("path LIKE '%/hashes/%'").select("list_date")
+    assert_rows(spare, [(FIRST,), (SECOND,)])
 
 
 def test_a_list_filed_under_the_wrong_day_is_reported(spark, store, caplog):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clerkwork import Store, Tables
 from clerkwork.plans.sensors.alerts import AlertPolicy
+from clerkwork.plans.sensors.jobs import export_state, watch_sensors
 from clerkwork.sources.files import read_tool_files
 from clerkwork.streaming.alerts import export_stream_state, stream_alerts, stream_state
 from clerkwork.streaming.feeds import Feed
@@ -85,6 +86,18 @@ def test_state_outlives_changed_rules_and_a_snapshot_seeds_a_new_stream(spark, s
     assert_rows(stream_state(successor).drop("last_taken"), [("A::HEAT", 70, 5, True), *others])
 
 
+def test_a_stream_takes_over_from_the_batch_watcher_and_queues_all_reports(spark, store, tmp_path):
+    tables = plant(spark, {"Early": [70] * 5, "Late": [70] * 5})
+    before = tables["sensor_readings"].where("reading_id < 8")
+    watch_sensors(Tables(spark, tool_files=tables["tool_files"], sensor_readings=before), store)
+    tables["sensor_readings"].write.parquet(f"{tmp_path}/feed")
+    stream_alerts(tables, store, Feed(f"{tmp_path}/feed"), queue=True).awaitTermination()
+    assert_rows(store.read("outbox").select("reading_id"), [(4,), (9,)])
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    with pytest.raises(ValueError, match="alert stream"):
+        export_state(store)
+
+
 def test_ingestion_forgets_old_ids_and_still_lands_each_reading_once(spark, store, tmp_path):
     hour = F.timestamp_seconds((F.col("reading_id") - 24) * 3600)
     hourly = polls(spark, 0, 2403, devices=1).withColumn("polled_at", hour)
