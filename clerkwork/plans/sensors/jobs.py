@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators.concurrency import side_by_side
+from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.scratch import materialize
 from clerkwork.plans.sensors import devices, early_warning, faults, ranges, readings
 from clerkwork.plans.sensors.alerts import AlertPolicy, WatcherRun
@@ -99,12 +100,25 @@ def record_reports(
     return number
 
 
-def _record(store: Store, commit: Transaction, run: WatcherRun, settings: ReportSettings) -> None:
-    """As reports and state change in one commit, a report is neither lost nor raised twice."""
+def _take(
+    store: Store,
+    commit: Transaction,
+    polls: DataFrame,
+    policy: AlertPolicy,
+    settings: ReportSettings,
+) -> DataFrame:
+    """Run the watcher over the readings, and give its ``activity`` with each device's rule.
+
+    Only the polled devices' rules and states get past the scan, so a small run stays small in a
+    large plant. As reports and state change in one commit, none is lost or raised twice.
+    """
+    polled = distinct_keys(polls, "device")
+    rules, states = store.read("rules", polled), store.read("state", polled.toDF("state_key"))
+    run = WatcherRun.over(polls, devices.with_state(rules, states), policy)
     columns = ["'OWN' AS origin", "device AS state_key", *STATE_COLUMNS, "last_taken"]
     commit.upsert("state", run.activity.selectExpr(*columns), ["state_key"])
-    reports = faults.fault_reports(run.alerts, commit.read("rules"), settings)
-    record_reports(store, commit, reports, run.set_aside)
+    record_reports(store, commit, faults.fault_reports(run.alerts, rules, settings), run.set_aside)
+    return run.activity.join(rules, "device")
 
 
 def _prepared(tables: Tables, store: Store, bytes_per_batch: int | None) -> Intake:
@@ -135,9 +149,8 @@ def watch_sensors(
         store.publish(preview=faults.fault_reports(run.alerts, rules, settings))
         return
     intake = _prepared(tables, store, bytes_per_batch)
-    run = WatcherRun.over(intake.pending(), watched_devices(store), policy)
     with store.transaction() as transaction:
-        _record(store, transaction, run, settings)
+        _take(store, transaction, intake.pending(), policy, settings)
         intake.mark_taken(transaction)
 
 
@@ -162,10 +175,8 @@ def watch_day_by_day(
     # Without any reading, one empty run still creates the tables.
     for day in due or [date(1970, 1, 1)]:
         own = polls.where(F.col("poll_date") == day)
-        run = WatcherRun.over(own, watched_devices(store), policy)
         with store.transaction() as transaction:
-            _record(store, transaction, run, settings)
-            counts = run.activity.join(transaction.read("rules"), "device").select(
+            counts = _take(store, transaction, own, policy, settings).select(
                 F.lit(day).alias("run_date"), "device_key", "readings", "alerts", *_RUN_STATE
             )
             same_day = F.col("run_date") == day

@@ -16,7 +16,7 @@ from clerkwork.plans.invoices.authorization import awaiting_list
 from clerkwork.plans.invoices.delays import DelayModel
 from clerkwork.plans.parties.duplicates import name_matches
 from clerkwork.plans.registry.jobs import calls_about
-from clerkwork.plans.sensors.jobs import queue_fault_reports, watch_sensors
+from clerkwork.plans.sensors.jobs import queue_fault_reports, watch_day_by_day, watch_sensors
 from clerkwork.plans.tax import validation
 from clerkwork.plans.tax.repair import suggest_repairs
 from clerkwork.plans.whitelist import checks
@@ -117,7 +117,8 @@ def calls(spark, first: int, last: int, _devices: int):
 
 
 JOBS = {
-    "watcher": (polls, 3, lambda tables, store, _feed: watch_sensors(tables, store)),
+    "watcher": (polls, 5000, lambda tables, store, _feed: watch_sensors(tables, store)),
+    "daily": (polls, 5000, lambda tables, store, _feed: watch_day_by_day(tables, store)),
     "alerts": (polls, 5000, lambda *given: stream_alerts(*given).awaitTermination()),
     "registry": (calls, 1, lambda _tables, *given: stream_results(*given).awaitTermination()),
 }
