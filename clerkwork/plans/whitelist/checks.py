@@ -83,8 +83,7 @@ def with_probe_hash(rows: DataFrame, days: DataFrame, account: str) -> DataFrame
 def _look_up(probes: DataFrame, index: Index) -> DataFrame:
     """Hash the ``probed`` texts and say whether they are ``listed``. No account never is."""
     hashed = with_probe_hash(probes, index.days, "probed")
-    # The hash alone must be the key, as it is of the buckets, or Spark would shuffle the index.
-    same = F.expr("probe_hash = entry_hash AND datediff(check_date, list_date) = 0")
+    same = F.expr("probe_hash = entry_hash AND check_date = list_date")
     listed = F.isnotnull("entry_hash") & (F.col("probed") != _NO_ACCOUNT)
     return hashed.join(index.hashes, same, "left").select(*hashed.columns, listed.alias("listed"))
 

@@ -4,6 +4,9 @@ The hashes are a catalog table, partitioned by day and bucketed by hash, so a ch
 to the buckets and never shuffles the index. A build adds partitions of its own, and one commit of
 the store then marks its days ready. The commit is the record: any application can declare the table
 from it, with or without a lasting metastore.
+
+Spark cannot bucket by a partition column, so the files repeat their day as ``listed_on``. The key of
+the buckets is then that of the rows, and the shuffle that merges repeats also fills the buckets.
 """
 
 from __future__ import annotations
@@ -38,7 +41,8 @@ _COLUMNS = {
     "documents": """file_id bigint, readable boolean, body string, rounds int, stated_date string,
         has_hashes boolean""",
 }
-_READY_DAYS, _BUCKETS, _IMPORTED = "ready_days", "buckets", "imported"
+# The first mark names the buckets' key, so days that were stored in another layout are built again.
+_READY_DAYS, _BUCKETS, _IMPORTED = "ready_by_hash_and_day", "buckets", "imported"
 
 _locks: dict[str, RLock] = defaultdict(RLock)
 
@@ -107,9 +111,10 @@ def add_days(
 
     def write_hashes() -> None:
         table = _declared_table(store, buckets)
-        hashes = lists.listed_hashes(parsed).withColumn("build", F.lit(build))
-        in_buckets = hashes.repartition(buckets, "entry_hash")
-        in_buckets.select(*spark.table(table).columns).write.insertInto(table)
+        # Spark drops this shuffle if the session has as many shuffle partitions as buckets.
+        in_buckets = lists.listed_hashes(parsed).repartition(buckets, *lists.HASH_KEY)
+        rows = in_buckets.withColumns({"listed_on": F.col("list_date"), "build": F.lit(build)})
+        rows.select(*spark.table(table).columns).write.insertInto(table)
 
     def write(name: str, rows: DataFrame) -> None:
         rows.write.partitionBy("list_date").parquet(f"{store.root}/{name}/build={build}")
@@ -182,13 +187,13 @@ def stored_index(store: Store, days: Collection[date] | None = None) -> Index:
 def _declared_table(store: Store, buckets: int) -> str:
     """The name of the external table over the hashes' files. Dropping it removes no file."""
     location = FileSystem(store.spark, store.root).qualified(f"{store.root}/hashes")
-    table = f"account_index_{_digest(location)}_{buckets}"
+    table = f"account_index_{_digest(_READY_DAYS + location)}_{buckets}"
     with _locks[table]:
         store.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table}
-                ({_COLUMNS["hashes"]}, build string, list_date date)
+                ({_COLUMNS["hashes"]}, listed_on date, build string, list_date date)
                 USING parquet PARTITIONED BY (build, list_date)
-                CLUSTERED BY (entry_hash) SORTED BY (entry_hash) INTO {buckets} BUCKETS
+                CLUSTERED BY (entry_hash, listed_on) SORTED BY (entry_hash) INTO {buckets} BUCKETS
                 LOCATION :location""",
             args={"location": location},
         )
@@ -202,4 +207,5 @@ def _bucketed_hashes(store: Store, days: Mapping[date, ReadyDay]) -> DataFrame:
     with _locks[table]:
         store.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
     current = F.concat_ws("/", "build", "list_date").isin([f"{b}/{day}" for b, day in builds])
-    return store.spark.table(table).where(F.col("list_date").isin(*days) & current)
+    rows = store.spark.table(table).where(F.col("list_date").isin(*days) & current)
+    return rows.drop("list_date").withColumnRenamed("listed_on", "list_date")

@@ -23,6 +23,8 @@ from clerkwork.sources.schemas import (
     STATED_DATE,
 )
 
+HASH_KEY = ("entry_hash", "list_date")
+
 
 @dataclass(frozen=True)
 class Index:
@@ -88,7 +90,7 @@ def listed_hashes(documents: DataFrame) -> DataFrame:
         .select("list_date", "is_active", F.explode("all").alias("entry"))
         .withColumn("entry_hash", trimmed("entry"))
         .where("entry_hash <> ''")
-        .groupBy("list_date", "entry_hash")
+        .groupBy(*HASH_KEY)
         .agg(F.expr("bool_or(is_active) AS active"), F.expr("bool_or(NOT is_active) AS exempt"))
     )
 

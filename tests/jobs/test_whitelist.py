@@ -11,7 +11,7 @@ from clerkwork.plans.whitelist import checks, jobs, lists
 from clerkwork.plans.whitelist.imports import list_removable
 from clerkwork.plans.whitelist.index import stored_index
 from tests import brute_force
-from tests.support import assert_rows, physical_plan, tables_of
+from tests.support import assert_rows, physical_plan, tables_of, work_of
 
 FIRST, SECOND = date(2025, 10, 23), date(2025, 10, 24)
 
@@ -117,6 +117,17 @@ def test_a_second_application_reuses_a_ready_day_and_parses_nothing(
     assert_rows(later.read("results"), brute_force.whitelist_payment_check(odd_data))
 
 
+def test_a_build_shuffles_each_hash_once_and_writes_one_file_a_bucket(spark, store, tmp_path):
+    body = json.dumps({"skrotyPodatnikowCzynnych": [*map(str, range(3000)), *["hot"] * 3000]})
+    files = [{"file_id": day.day, "list_date": day, "body": body} for day in (FIRST, SECOND)]
+    tables = tables_of(spark, whitelist_files=files)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = work_of(spark, lambda: jobs.build_index(tables, store, buckets=buckets), tmp_path)
+    hashes = stored_index(store).hashes
+    assert hashes.count() == 6002 and work.shuffled < 6100
+    assert len(hashes.inputFiles()) == 2 * buckets
+
+
 def test_the_index_is_never_shuffled(strained_spark, odd_data, tmp_path, monkeypatch):
     tables, store = Tables(strained_spark, odd_data), Store(strained_spark, str(tmp_path))
     jobs.build_index(tables, store, buckets=3)
