@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 from math import ceil, inf
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.batches import Batches, hash_sequences, ranges, rows_of
+from clerkwork.llm.batches import Batches, hash_sequences, ranges, rows_of, runs
 from clerkwork.llm.frames import map_rows
 from clerkwork.llm.layout import laid_out
 from clerkwork.llm.splitting import QUOTA, Node, SplittingTree, permuted
@@ -28,11 +30,11 @@ from clerkwork.operators.scratch import materialize
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 4096
 MAX_REPEATS = 3
-# The root of the splitting tree holds 40 bytes for each source that the mix takes from.
-MAX_SOURCES = 1_000_000
+# A node of the splitting tree holds 40 bytes for each source of its band.
+BAND_SOURCES = 250_000
 LEVELS_PER_STAGE = 8
 
-_NODE = "low long, high long, quotas binary"
+_NODE = "low long, high long, band long, totals binary, quotas binary"
 _DRAW = ("shard", "position", "epoch", "block_start", "block_length")
 _PIECE = ("shard", "position", "offset", "epoch", "first_word", "length")
 
@@ -109,20 +111,22 @@ def mix_sources(
     max_repeats: int = MAX_REPEATS,
     block_words: int = BLOCK_WORDS,
     shard_blocks: int = SHARD_BLOCKS,
+    band_sources: int = BAND_SOURCES,
     seed: int = 0,
 ) -> Mixture:
     """Mix documents (doc_id, source, text) by ``weights`` (source, weight).
 
     The mix has ``total_words``, by default as many as the corpus. Each source gives its target,
     rounded to a whole word; see ``source_targets``. Within a source, the times that two words are
-    taken differ by one at most. The result depends on the seed, not on the partitioning.
+    taken differ by one at most. The result depends on the seed, not on the partitioning. There may
+    be any number of sources; a task holds about ``band_sources`` of them at a time.
 
     A null source is a source like any other. A null or blank text has no words and is not taken.
     A very long text spans several blocks. Every row is a document, also one that is repeated or has
     no id. Other columns are ignored, and an empty table gives an empty mix.
     """
-    if min(max_repeats, block_words, shard_blocks) < 1 or (total_words or 0) < 0:
-        raise ValueError("the repeats and the sizes of blocks, shards and the mix must be positive")
+    if min(max_repeats, block_words, shard_blocks, band_sources) < 1 or (total_words or 0) < 0:
+        raise ValueError("the repeats and all sizes must be positive")
     sized = docs.selectExpr(
         "doc_id",
         "source",
@@ -133,7 +137,8 @@ def mix_sources(
     documents = laid_out(mixed, ["lot", "doc_id", "text_hash"], "size", group="source").drop("lot")
     extents = documents.selectExpr("source", "group_start", "group_size AS source_size").distinct()
     sources = source_targets(extents, weights, total_words, max_repeats)
-    draws = _draws(sources, block_words, shard_blocks, seed)
+    quotas = _quotas(sources, block_words, band_sources)
+    draws = _draws(quotas, block_words, shard_blocks, seed)
     return Mixture(documents, sources.drop("group_start"), materialize(draws), block_words)
 
 
@@ -170,57 +175,61 @@ def source_targets(
     return sources.select(*sizes.columns, target.alias("target"))
 
 
-def _quotas(sources: DataFrame, block_words: int) -> np.ndarray:
+def _quotas(sources: DataFrame, block_words: int, band_sources: int) -> DataFrame:
+    """The fields of ``QUOTA`` and a ``band`` for each source that the mix takes from."""
+
+    def blocks_in(words: str) -> str:
+        return f"(({words} + {block_words - 1}) div {block_words})"
+
     wanted = sources.selectExpr(
         "group_start AS start", "source_size AS size", "bigint(rint(target)) AS wanted"
     ).where("wanted > 0")
-    if wanted.count() > MAX_SOURCES:
-        raise ValueError(f"a mix can take from {MAX_SOURCES:,} sources at most")
-    table = wanted.toArrow().sort_by("start")
-    quotas = np.zeros(len(table), QUOTA)
-    for name in table.column_names:
-        quotas[name] = table[name].to_numpy()
-    epochs, rest = np.divmod(quotas["wanted"], quotas["size"])
-    per_epoch = _blocks_in(quotas["size"], block_words)
-    quotas["count"] = epochs * per_epoch + _blocks_in(rest, block_words)
-    return quotas
-
-
-def _blocks_in(words: np.ndarray, block_words: int) -> np.ndarray:
-    return -(-words // block_words)
+    return wanted.selectExpr(
+        "*",
+        "0L AS first",
+        f"(wanted div size) * {blocks_in('size')} + {blocks_in('wanted % size')} AS count",
+        f"pmod(xxhash64(start), {max(1, ceil(wanted.count() / band_sources))}) AS band",
+    )
 
 
-def _draws(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+def _draws(quotas: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Expand the splitting tree, some levels per stage, and let each shard draw its blocks."""
-    quotas = _quotas(sources, block_words)
-    blocks = int(quotas["count"].sum())
+    one_row_per_band = quotas.groupBy("band").sum("count").toArrow().sort_by("band")
+    bands, totals = (column.to_numpy() for column in one_row_per_band.columns)
+    blocks = int(totals.sum())
     tree = SplittingTree(blocks, max(1, ceil(blocks / shard_blocks)), seed)
 
-    def expanded(batches: Batches) -> Iterator[Node]:
-        for low, high, packed in rows_of(batches):
-            node = Node(low, high, np.frombuffer(packed, QUOTA))
+    def roots(batches: Batches) -> Iterator[Node]:
+        for rows in runs(batches, "band"):
+            own = np.zeros(len(rows), QUOTA)
+            for name in QUOTA.names:
+                own[name] = rows[name].to_numpy()
+            band = int(bands.searchsorted(rows["band"][0].as_py()))
+            yield Node(0, tree.shards, band, totals, own)
+
+    def expanded(level: int, batches: Batches) -> Iterator[Node]:
+        for node in starmap(Node.unpacked, rows_of(batches)) if level else roots(batches):
             yield from tree.descendants(node, LEVELS_PER_STAGE)
 
-    def stored(batches: Batches) -> Iterator[tuple]:
-        return ((low, high, own.tobytes()) for low, high, own in expanded(batches))
+    def stored(level: int, batches: Batches) -> Iterator[tuple]:
+        return map(Node.packed, expanded(level, batches))
 
-    def drawn(batches: Batches) -> Batches:
-        return (_shard_draws(shard, tree, block_words) for shard in expanded(batches))
+    def drawn(level: int, batches: Batches) -> Batches:
+        return (_shard_draws(shard, tree, block_words) for shard in expanded(level, batches))
 
-    spark = sources.sparkSession
-    root = pa.table({"low": [0], "high": [tree.shards], "quotas": [quotas.tobytes()]})
-    nodes = spark.createDataFrame(root)
-    for _ in range(LEVELS_PER_STAGE, (tree.shards - 1).bit_length(), LEVELS_PER_STAGE):
-        nodes = map_rows(nodes, stored, _NODE)
-        nodes = nodes.repartition(spark.sparkContext.defaultParallelism, "low")
-    return nodes.mapInArrow(drawn, ", ".join(f"{name} long" for name in _DRAW))
+    tasks = quotas.sparkSession.sparkContext.defaultParallelism
+    nodes = quotas.repartition(tasks, "band").sortWithinPartitions("band", "start")
+    *upper, lowest = range(0, max(1, (tree.shards - 1).bit_length()), LEVELS_PER_STAGE)
+    for level in upper:
+        nodes = map_rows(nodes, partial(stored, level), _NODE).repartition(tasks, "low", "band")
+    return nodes.mapInArrow(partial(drawn, lowest), ", ".join(f"{name} long" for name in _DRAW))
 
 
 def _shard_draws(shard: Node, tree: SplittingTree, block_words: int) -> pa.RecordBatch:
     """A pass takes its source's short last block last, and the very last draw is cut to fit."""
     source = np.repeat(shard.quotas, shard.quotas["count"])
     draw, size = ranges(shard.quotas["first"], shard.quotas["count"]), source["size"]
-    epoch, turn = np.divmod(draw, _blocks_in(size, block_words))
+    epoch, turn = np.divmod(draw, -(-size // block_words))
     seeds = np.full(len(draw), tree.seed)
     keys = hash_sequences(part.astype(np.uint64) for part in (seeds, source["start"], epoch))
     block, whole = turn.copy(), turn < size // block_words
@@ -228,7 +237,7 @@ def _shard_draws(shard: Node, tree: SplittingTree, block_words: int) -> pa.Recor
     left_in_pass = np.minimum(size, source["wanted"] - epoch * size) - turn * block_words
     columns = [
         np.full(len(draw), shard.low),
-        tree.random(shard).permutation(len(draw)),
+        tree.positions(shard),
         epoch,
         source["start"] + block * block_words,
         np.minimum(left_in_pass, block_words),

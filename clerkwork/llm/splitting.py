@@ -4,6 +4,9 @@ If all blocks were shuffled, the sources' shares of the first half of the shards
 multivariate hypergeometric distribution. So a tree draws these shares directly and halves the
 shards again and again. Each node's draw depends only on the seed and its range of shards, so any
 task can expand any subtree, and a task that is run again repeats itself.
+
+No task needs all sources. They are dealt into bands, and a node first draws the bands' shares, which
+every band's task does alike, and then the shares within its band. The distribution stays the same.
 """
 
 from __future__ import annotations
@@ -21,12 +24,22 @@ QUOTA = np.dtype([(name, "<i8") for name in ("start", "size", "wanted", "first",
 
 
 class Node(NamedTuple):
-    """The shards from ``low`` to before ``high``, and the draws that they share."""
+    """The shards from ``low`` to before ``high``, and the draws of one band that they share."""
 
     low: int
     high: int
+    band: int
+    totals: np.ndarray
+    """The number of draws of each band that has any here. ``band`` is a place in it."""
     quotas: np.ndarray
 
+    def packed(self) -> tuple[int, int, int, bytes, bytes]:
+        return *self[:3], self.totals.astype("<i8").tobytes(), self.quotas.tobytes()
+
+    @classmethod
+    def unpacked(cls, low: int, high: int, band: int, totals: bytes, quotas: bytes) -> Node:
+        return cls(low, high, band, np.frombuffer(totals, "<i8"), np.frombuffer(quotas, QUOTA))
+
 
 @dataclass(frozen=True)
 class SplittingTree:
@@ -34,27 +47,37 @@ class SplittingTree:
     shards: int
     seed: int
 
-    def random(self, node: Node) -> np.random.RandomState:
+    def _random(self, *place: int) -> np.random.RandomState:
         """Unlike ``Generator``, it keeps its stream across releases and takes counts over 10^9."""
-        return np.random.RandomState([self.seed, node.low, node.high])
+        return np.random.RandomState([*divmod(self.seed % 2**64, 2**32), *place])
 
     def descendants(self, node: Node, levels: int) -> Iterator[Node]:
-        """The nodes so many levels down, or the single shards above them.
+        """The band's nodes so many levels down, or the single shards above them.
 
         Shards differ by one block at most, and their ranges of draws are disjoint.
         """
-        low, high, quotas = node
+        low, high, band, totals, quotas = node
         if high - low == 1 or not levels:
             yield node
             return
         middle = (low + high) // 2
         sample = self.blocks * middle // self.shards - self.blocks * low // self.shards
-        left, right = quotas.copy(), quotas.copy()
-        left["count"] = hypergeometric_shares(quotas["count"], sample, self.random(node))
+        shares = hypergeometric_shares(totals, sample, self._random(low, high))
+        left, right, within = quotas.copy(), quotas.copy(), self._random(low, high, band)
+        left["count"] = hypergeometric_shares(quotas["count"], shares[band], within)
         right["first"] += left["count"]
         right["count"] -= left["count"]
-        for start, stop, own in ((low, middle, left), (middle, high, right)):
-            yield from self.descendants(Node(start, stop, own[own["count"] > 0]), levels - 1)
+        halves = (low, middle, shares, left), (middle, high, totals - shares, right)
+        for *shards, counts, own in halves:
+            if counts[band]:
+                place = int(np.count_nonzero(counts[:band]))
+                child = Node(*shards, place, counts[counts > 0], own[own["count"] > 0])
+                yield from self.descendants(child, levels - 1)
+
+    def positions(self, shard: Node) -> np.ndarray:
+        """Where the band's draws go in their shard: its part of one shuffle of all bands' draws."""
+        shuffled = self._random(shard.low, shard.high).permutation(shard.totals.sum())
+        return shuffled[shard.totals[: shard.band].sum() :][: shard.totals[shard.band]]
 
 
 def hypergeometric_shares(

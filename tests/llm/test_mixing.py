@@ -6,11 +6,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clerkwork.llm import queries
 from clerkwork.llm.layout import laid_out
 from clerkwork.llm.mixing import mix_sources
-from clerkwork.llm.splitting import hypergeometric_shares, permuted
+from clerkwork.llm.splitting import QUOTA, Node, SplittingTree, hypergeometric_shares, permuted
 from tests.llm.support import frame, with_clashes, words_of
 from tests.support import assert_rows, stored_rows
 
@@ -73,9 +74,12 @@ def test_the_query_meets_every_target_to_the_word(spark, medium_data):
     assert not usage and all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
 
 
-@pytest.mark.parametrize("total_words", [None, 10**6])
-def test_the_shards_hold_each_word_as_often_as_its_source_needs(shuffling_spark, total_words):
-    docs, mixture = mixed(shuffling_spark, ODD_ROWS, total_words=total_words)
+@pytest.mark.parametrize(("total_words", "band_sources"), [(None, 100), (10**6, 100), (None, 1)])
+def test_the_shards_hold_each_word_as_often_as_its_source_needs(
+    shuffling_spark, total_words, band_sources
+):
+    options = {"total_words": total_words, "band_sources": band_sources}
+    docs, mixture = mixed(shuffling_spark, ODD_ROWS, **options)
     sizes = sizes_of(ODD_ROWS)
     targets = targets_of(sizes, WEIGHTS, total_words or sizes.total())
     assert targets["tiny"] == 3 * sizes["tiny"]
@@ -107,7 +111,36 @@ def test_the_shards_hold_each_word_as_often_as_its_source_needs(shuffling_spark,
 def test_the_mix_depends_on_the_seed_and_not_on_the_order_of_rows(spark, shuffling_spark):
     first = mixed(spark, ODD_ROWS)[1].pieces().collect()
     assert_rows(mixed(shuffling_spark, ODD_ROWS[::-1])[1].pieces(), first)
-    assert set(mixed(spark, ODD_ROWS, seed=1)[1].pieces().collect()) != set(first)
+    for seed in (1, -(2**40)):
+        assert set(mixed(spark, ODD_ROWS, seed=seed)[1].pieces().collect()) != set(first)
+
+
+def test_many_bands_of_sources_fill_the_same_even_shards(spark):
+    source = "string(if(id % 3 = 0, 0, id)) AS source"
+    docs = spark.range(6000).selectExpr("id AS doc_id", source, "repeat('w ', id % 9 + 1) AS text")
+    weights = docs.selectExpr("source", "int(source) % 3 + 1 AS weight")
+    mixture = mix_sources(docs, weights, block_words=4, shard_blocks=25, band_sources=200)
+    shards = mixture.draws.groupBy("shard").agg(F.collect_list("position")).collect()
+    assert len(shards) > 256 and sorted(shard for shard, _ in shards) == list(range(len(shards)))
+    assert all(sorted(own) in (list(range(24)), list(range(25))) for _, own in shards)
+    assert mixture.draws.groupBy("block_start", "epoch").count().where("count > 1").isEmpty()
+    taken = mixture.pieces().groupBy("source").sum("length")
+    assert_rows(taken, mixture.sources.selectExpr("source", "bigint(rint(target))"))
+
+
+def test_bands_leave_a_shards_shares_multivariate_hypergeometric():
+    counts, quotas = np.array([40, 10, 25, 5, 20]), np.zeros(5, QUOTA)
+    quotas["start"], quotas["count"] = range(5), counts
+    bands = np.split(quotas, [2, 4])
+    totals, shares = np.array([own["count"].sum() for own in bands]), np.zeros((2000, 5))
+    for seed, share in enumerate(shares):
+        for band, own in enumerate(bands):
+            first = next(SplittingTree(100, 4, seed).descendants(Node(0, 4, band, totals, own), 2))
+            share[first.quotas["start"]] = first.quotas["count"] * (first.low == 0)
+    odds = counts / 100
+    covariance = 25 * 75 / 99 * (np.diag(odds) - np.outer(odds, odds))
+    assert (shares.sum(1) == 25).all() and shares.mean(0) == pytest.approx(25 * odds, abs=0.15)
+    assert np.cov(shares.T) == pytest.approx(covariance, abs=0.35)
 
 
 def test_a_shard_is_written_in_reading_order(spark, tmp_path):
