@@ -59,7 +59,7 @@ def _entry(value: Column) -> Column:
 def parse_fetches(rate_tables: DataFrame) -> DataFrame:
     """Each download once, with ``valid_from`` and ``rates``, or the ``reason`` it is useless.
 
-    Each entry is typed on its own, so a bad one costs no other.
+    The entries stay untyped, as an export needs those of a few downloads only.
     """
     table = F.get("tables", 0)
     reason = (
@@ -70,7 +70,7 @@ def parse_fetches(rate_tables: DataFrame) -> DataFrame:
     downloads = computed_once(
         computed_once(rate_tables.distinct(), tables=complete_json("body", "array<variant>")),
         valid_from=parse_date(_field(table, "effectiveDate")),
-        rates=F.transform(_field(table, "rates", "array<variant>"), _entry),
+        rates=_field(table, "rates", "array<variant>"),
     )
     return downloads.withColumn("reason", reason).drop("tables")
 
@@ -82,8 +82,10 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def _entries(fetches: DataFrame) -> DataFrame:
+    """Each entry is typed on its own, so a bad one costs no other."""
     usable = fetches.where("reason IS NULL")
-    return usable.select("*", F.posexplode("rates").alias("position", "entry")).withColumns(
+    listed = usable.select("*", F.posexplode("rates").alias("position", "raw")).drop("rates")
+    return computed_once(listed, entry=_entry(F.col("raw"))).withColumns(
         {"entry_no": F.col("position") + 1, "currency_code": whole_match("entry.code", "[A-Z]{3}")}
     )
 
