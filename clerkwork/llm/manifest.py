@@ -53,6 +53,14 @@ class Manifest:
         header = json.loads(FileSystem(spark, folder).read_text(f"{folder}/{_HEADER}"))
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), **header)
 
+    def is_whole(self) -> bool:
+        """Whether the stored leaves, hashed up again, give the root.
+
+        Proofs cannot show this: they still hold if a document is gone together with its leaf.
+        """
+        leaves = self.leaves.select("doc_id", "source", "digest")
+        return _manifest_of(leaves, self.fields, self.arity).root == self.root
+
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The SHA-256 of the fields, each as ``<UTF-8 bytes>:<value>``, or as ``-`` if it is null."""
@@ -72,6 +80,10 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int =
     if arity < 2:
         raise ValueError("a node needs room for at least two children")
     digests = docs.select("doc_id", "source", leaf_digest(fields).alias("digest"))
+    return _manifest_of(digests, fields, arity)
+
+
+def _manifest_of(digests: DataFrame, fields: Sequence[str], arity: int) -> Manifest:
     leaves = laid_out(digests, ["doc_id", "digest"], group="source").selectExpr(
         *digests.columns, *_leaf_label("group_start", "group_size", "start - group_start")
     )
@@ -154,3 +166,16 @@ def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     present = docs.select(leaf_digest(manifest.fields).alias("digest")).distinct()
     listed = manifest.leaves.select("doc_id", "source", "digest").distinct()
     return listed.join(present, "digest", "anti").drop("digest")
+
+
+def miscounted_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The manifest's documents whose ``copies`` now differ in number from those ``sealed``.
+
+    One row for each, with doc_id and source. A repeated row that was lost or added verifies like
+    its twins, and shows only here. Other columns are ignored.
+    """
+    digest, count = leaf_digest(manifest.fields).alias("digest"), F.count("*")
+    present = docs.groupBy(digest).agg(count.alias("copies"))
+    listed = manifest.leaves.groupBy("digest", "doc_id", "source").agg(count.alias("sealed"))
+    both = listed.join(present, "digest", "left").fillna({"copies": 0})
+    return both.where("copies <> sealed").drop("digest")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched
 
@@ -14,6 +15,7 @@ from clerkwork.llm.manifest import (
     Manifest,
     build_manifest,
     inclusion_proofs,
+    miscounted_documents,
     missing_documents,
     verify_documents,
 )
@@ -115,6 +117,16 @@ def test_a_saved_manifest_tells_changed_added_and_missing_documents(spark, tmp_p
     assert inclusion_proofs(manifest, among=docs.where("doc_id = 2")).count() == 3
 
 
+def test_lost_and_added_twins_and_a_dropped_leaf_are_noticed(spark):
+    manifest = build_manifest(frame(spark, ODD_ROWS, SCHEMA))
+    # Damage made up for the test: 100 is gone, 101 is doubled, and 2 has lost its twin.
+    copy = frame(spark, [*dict.fromkeys(ODD_ROWS[1:]), ODD_ROWS[1]], SCHEMA)
+    found = miscounted_documents(with_clashes(copy, "digest", "copies"), manifest)
+    assert_rows(found, [(100, "hot", 1, 0), (101, "hot", 1, 2), (2, None, 2, 1)])
+    assert manifest.is_whole()
+    assert not replace(manifest, leaves=manifest.leaves.where("NOT doc_id <=> 100")).is_whole()
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]], ids=["empty", "lone"])
 def test_the_smallest_corpora(spark, rows):
     docs = frame(spark, rows, SCHEMA)
