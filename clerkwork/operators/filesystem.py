@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -85,6 +85,16 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    def create_folder(self, path: str, fill: Callable[[str], None]) -> Callable[[], object]:
+        """Make a new folder appear at once with all that ``fill`` writes. Never replaces one.
+
+        Gives the function that removes this folder again.
+        """
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        fill(draft)
+        self.move(draft, path)
+        return lambda: self._files.delete(self._path(path), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A folder that is made for the block, under a random name, and removed after it."""

@@ -84,9 +84,7 @@ def supersede(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
 
 def write_whole(rows: DataFrame, folder: str) -> None:
     """Make a new Parquet folder appear at once, so that a stream takes all its files or none."""
-    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft)
-    FileSystem(rows.sparkSession, folder).move(draft, folder)
+    FileSystem(rows.sparkSession, folder).create_folder(folder, rows.write.parquet)
 
 
 @contextmanager

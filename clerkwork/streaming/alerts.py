@@ -14,20 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.rows import union_all
 from clerkwork.operators.scratch import materialize, scratch_scope
 from clerkwork.plans.sensors import faults, jobs, readings
 from clerkwork.plans.sensors.alerts import CONDENSED, SET_ASIDE_COLUMNS, AlertPolicy, condensed
 from clerkwork.plans.sensors.devices import LAST_TAKEN, STATE_COLUMNS
 from clerkwork.plans.sensors.faults import ReportSettings
-from clerkwork.sinks.exports import write_whole
 from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.device_log import DeviceLog, with_rule
 from clerkwork.streaming.feeds import Feed, Relay, checkpoint_of, consume, discard, last_batch
 from clerkwork.streaming.gate import admissions
+from clerkwork.streaming.handover import Handover
 from clerkwork.streaming.latch import checkpointed_states, latched_alerts
 
 
@@ -52,7 +51,7 @@ def stream_alerts(
         states = stream_state(store) if log.fingerprint else jobs.saved_state(tables, store)
         log.record(store.read("rules"), states, fingerprint)
 
-    between = Feed(f"{store.root}/condensed/batch-*", feed.every_seconds)
+    between = Handover(store.spark, f"{store.root}/condensed", feed.every_seconds)
     first = _start_condensing(store, feed, between, log, policy)
     try:
         if feed.every_seconds is None:
@@ -69,14 +68,13 @@ def _device_log(store: Store) -> DeviceLog:
 
 
 def _start_condensing(
-    store: Store, feed: Feed, to: Feed, log: DeviceLog, policy: AlertPolicy
+    store: Store, feed: Feed, to: Handover, log: DeviceLog, policy: AlertPolicy
 ) -> StreamingQuery:
     numbers = readings.parsed(feed.read(store.spark, SCHEMAS["sensor_readings"]))
     devices = admissions(numbers, log.seed(), log.changes())
 
     def condense(batch: DataFrame, batch_id: int) -> None:
-        folder = to.folder.removesuffix("*") + f"{batch_id:010d}"
-        if FileSystem(store.spark, folder).exists(folder):
+        if to.has(batch_id):
             discard(batch)
             return
         with scratch_scope(store.spark):
@@ -84,25 +82,26 @@ def _start_condensing(
             polls = batch.where("rule IS NULL").select(*numbers.columns)
             admitted = with_rule(batch.where("rule IS NOT NULL").select(*devices.columns))
             number = F.lit(batch_id).cast("long")
-            write_whole(condensed(polls, admitted, policy).withColumn("batch", number), folder)
+            to.put(condensed(polls, admitted, policy).withColumn("batch", number), batch_id)
 
     return feed.start(union_all([numbers, devices]), f"{checkpoint_of(store)}-gate", condense)
 
 
 def _start_reporting(
     store: Store,
-    feed: Feed,
+    source: Handover,
     log: DeviceLog,
     policy: AlertPolicy,
     settings: ReportSettings,
     queue: bool,
 ) -> StreamingQuery:
-    rows = feed.read(store.spark, f"{CONDENSED}, batch long")
+    rows = source.feed.read(store.spark, f"{CONDENSED}, batch long")
     decided = rows.where("reading_value IS NULL OR is_alert")
     decided = decided.select(*SET_ASIDE_COLUMNS, "reading_value", "rule")
     latched = latched_alerts(rows, log.seed(), log.changes(), policy)
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
+        source.taking()
         batch = materialize(batch)
         alerts = with_rule(batch.where("reading_value IS NOT NULL"))
         set_aside = batch.where("reading_value IS NULL").select(*SET_ASIDE_COLUMNS)
@@ -110,7 +109,7 @@ def _start_reporting(
         if queue:
             jobs.queue_through(store, transaction, run_no, settings)
 
-    return consume(feed, union_all([decided, latched]), store, take)
+    return consume(source.feed, union_all([decided, latched]), store, take)
 
 
 def stream_state(store: Store) -> DataFrame:

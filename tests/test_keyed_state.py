@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clerkwork import Store, Tables
@@ -15,7 +16,7 @@ from clerkwork.streaming.alerts import export_stream_state, stream_alerts, strea
 from clerkwork.streaming.feeds import Feed
 from clerkwork.streaming.sensors import stream_ingest
 from tests.plants import plant, polls, rules, watched_one_by_one
-from tests.support import assert_rows, work_of
+from tests.support import assert_rows, crash_at_commit, work_of
 
 
 @pytest.mark.parametrize("policy", [AlertPolicy(3), AlertPolicy(4, False)], ids=str)
@@ -60,6 +61,32 @@ def test_a_batch_touches_only_its_own_keys_and_a_hot_device_is_condensed(spark,
     assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
 
 
+def test_a_long_run_keeps_few_folders_and_a_crash_in_it_loses_no_report(spark, store, tmp_path):
+    tables, folder = Tables(spark, tool_files=rules(spark, 1)), f"{tmp_path}/arrived-*"
+
+    def arrive(number: int) -> None:
+        polls(spark, number, number + 1, devices=1).write.parquet(f"{tmp_path}/held")
+        (tmp_path / "held").rename(tmp_path / f"arrived-{number}")
+        streams.processAllAvailable()
+
+    def handed_over() -> list[int]:
+        return sorted(int(path.name[-10:]) for path in tmp_path.glob("store/condensed/batch-*"))
+
+    streams = stream_alerts(tables, store, Feed(folder, every_seconds=0))
+    try:
+        for number in range(4):
+            arrive(number)
+        assert handed_over() == [2, 3]
+        with pytest.raises(StreamingQueryException), crash_at_commit(1):
+            arrive(4)
+    finally:
+        streams.stop()
+    assert store.read("fault_reports").isEmpty()
+    stream_alerts(tables, store, Feed(folder)).awaitTermination()
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
+    assert handed_over() == [3, 4]
+
+
 def test_state_outlives_changed_rules_and_a_snapshot_seeds_a_new_stream(spark, store, tmp_path):
     def watch(store: Store, machines: str, state_files: str, minutes: list[int]) -> None:
         source = plant(spark, {machine: [70] * 9 for machine in "ABC"})

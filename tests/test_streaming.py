@@ -12,9 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clerkwork import Tables
-from clerkwork.sinks.exports import write_whole
 from clerkwork.streaming import alerts, invoices, payments, registry, sensors
 from clerkwork.streaming.feeds import Feed
+from clerkwork.streaming.handover import Handover
 from tests import brute_force
 from tests.plants import polls, rules
 from tests.support import arrow_table, assert_rows, crash_at_commit, stated_rows, stored_rows
@@ -61,10 +61,10 @@ def test_alerts_survive_crashes_and_a_file_delivered_twice(spark, store, odd_dat
 
 def test_alerts_survive_a_crash_right_after_condensing(spark, store, tmp_path, monkeypatch):
     start = partial(alerts.stream_alerts, Tables(spark, tool_files=rules(spark, 1)), store)
-    feed = Feed(f"{tmp_path}/feed")
+    feed, put = Feed(f"{tmp_path}/feed"), Handover.put
     polls(spark, 0, 3, devices=1).write.parquet(feed.folder)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDiv"):
-        patch.setattr(alerts, "write_whole", lambda *given: write_whole(*given) or 1 / 0)
+        patch.setattr(Handover, "put", lambda *given: put(*given) or 1 / 0)
         start(feed)
     polls(spark, 0, 6, devices=1).write.mode("append").parquet(feed.folder)
     start(feed).awaitTermination()
