@@ -23,17 +23,20 @@ def _history(files: FileSystem, folder: str) -> str:
     return f"{parent}/_{name}.history"
 
 
-def last_export(spark: SparkSession, folder: str) -> str:
+def last_export(spark: SparkSession, folder: str) -> str | None:
     """Where the newest complete export to a folder is: there, unless a crash cut its swap short.
 
     A swap sets the old export aside as ``<new one's path>-before`` only once the new one is
     complete. So if the folder is missing and such a pair exists, the new one is still waiting.
+    None means that there is no export, and never that another job is in the middle of a swap.
     """
     files = FileSystem(spark, folder)
     if files.exists(folder):
         return folder
     kept = {entry.path for entry in files.entries(_history(files, folder))}
-    return max((path for path in kept if path + _BEFORE in kept), default=folder)
+    waiting = max((path for path in kept if path + _BEFORE in kept), default=None)
+    # A swap may have ended since the first look.
+    return folder if files.exists(folder) else waiting
 
 
 def _staging_path(spark: SparkSession, folder: str) -> str:
@@ -46,7 +49,7 @@ def _staging_path(spark: SparkSession, folder: str) -> str:
     if not files.exists(history) and files.has_entries(folder):
         raise ValueError(f"{folder} holds other files; an export needs a folder of its own")
     files.make_folder(history)
-    if (waiting := last_export(spark, folder)) != folder:
+    if (waiting := last_export(spark, folder)) not in (folder, None):
         files.move(waiting, folder)
     return f"{history}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 

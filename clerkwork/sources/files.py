@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.documents import complete_json
 from clerkwork.functions.text import trimmed
-from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.rows import computed_once, union_all
 from clerkwork.operators.scratch import materialize
@@ -73,17 +72,17 @@ def read_tool_files(spark: SparkSession, kind: str, path: str) -> DataFrame:
 
     A missing path is empty for states and cache, and else refused. The ``.json`` files of a folder
     of states, which hold the keys that no state line can, get the kind ``state_records``. A
-    snapshot whose replacement was cut short is not missing, but read from where it waits.
+    snapshot whose replacement was cut short is not missing, but read from where it waits. One that
+    is swapped while it is being read fails the job, rather than pass for no state.
 
     If a file has the kind as a heading, such as ``[devices]``, only the lines below it count; those
     above are settings and may hold a password. For a single file, line ids are its line numbers.
     """
-    path = last_export(spark, path)
-    if not FileSystem(spark, path).exists(path):
+    if (found := last_export(spark, path)) is None:
         if kind not in OPTIONAL_KINDS:
             raise InputError(f"there are no {kind} at {path}")
         return spark.createDataFrame([], SCHEMAS["tool_files"])
-    lines = numbered(_lines(spark, path), "line_id", ["file_path", *_PLACE])
+    lines = numbered(_lines(spark, found), "line_id", ["file_path", *_PLACE])
     headings = (
         lines.where(F.lower(trimmed("value")) == f"[{kind}]")
         .groupBy("file_path")
