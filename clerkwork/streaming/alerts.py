@@ -43,7 +43,8 @@ def stream_alerts(
     Appends ``fault_reports`` and upserts ``set_aside``, besides the tables of ``load_rules``. The
     first start is seeded from the state files, or from a batch watcher's state in the same store.
     Every start takes in the rules that have changed. With ``queue``, the commit of a batch's
-    reports also appends their ERP payloads to ``outbox``.
+    reports also appends their ERP payloads to ``outbox``. A run that takes only what is there has
+    ended when this returns.
     """
     jobs.load_rules(tables, store)
     log, fingerprint = _device_log(store), jobs.rules_fingerprint(store)
@@ -60,7 +61,11 @@ def stream_alerts(
     except BaseException:
         first.stop()
         raise
-    return Relay(first, second) if feed.every_seconds is not None else second
+    if feed.every_seconds is not None:
+        return Relay(first, second)
+    second.awaitTermination()
+    between.all_taken()
+    return second
 
 
 def _device_log(store: Store) -> DeviceLog:

@@ -2,7 +2,7 @@
 
 A file source lists all its folders for every batch, so a batch would cost more the longer the streams
 have run. A run therefore removes the folders that it has made, once neither stream can be asked to
-repeat them. Its last few stay, as a restart may need them.
+repeat them. If it is stopped or fails, its last few stay, as a restart may need them.
 """
 
 from __future__ import annotations
@@ -36,8 +36,15 @@ class Handover:
 
     def taking(self) -> None:
         """Call as the second stream starts a batch, which shows that it committed the last."""
+        self._offer(keep=_BATCHES_TO_TAKE)
+
+    def all_taken(self) -> None:
+        """Call once both streams have come to their end, the second after the first."""
+        self._offer(keep=0)
+
+    def _offer(self, keep: int) -> None:
         self._offered.append([self._new.popleft() for _ in range(len(self._new))])
-        if len(self._offered) > _BATCHES_TO_TAKE:
+        while len(self._offered) > keep:
             for remove in self._offered.popleft():
                 remove()
 

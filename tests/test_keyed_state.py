@@ -87,6 +87,15 @@ def test_a_long_run_keeps_few_folders_and_a_crash_in_it_loses_no_report(spark, s
     assert handed_over() == [3, 4]
 
 
+def test_scheduled_runs_leave_no_folders_and_still_hand_their_state_on(spark, store, tmp_path):
+    tables, feed = Tables(spark, tool_files=rules(spark, 1)), Feed(f"{tmp_path}/feed")
+    for first, last in [(0, 3), (3, 6)]:
+        polls(spark, first, last, devices=1).write.mode("append").parquet(feed.folder)
+        stream_alerts(tables, store, feed).awaitTermination()
+        assert not list(tmp_path.glob("store/condensed/batch-*"))
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
+
+
 def test_state_outlives_changed_rules_and_a_snapshot_seeds_a_new_stream(spark, store, tmp_path):
     def watch(store: Store, machines: str, state_files: str, minutes: list[int]) -> None:
         source = plant(spark, {machine: [70] * 9 for machine in "ABC"})
