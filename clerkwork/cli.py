@@ -165,8 +165,14 @@ def _deliver(
     delivery: erp.Delivery = erp.Delivery(),
 ) -> None:
     """Deliver the routine change sets, and a watcher's fault reports, to the ERP's interface."""
-    changes = erp.routine_changes(tables, watcher, index_store or store.child("index"))
-    erp.deliver(changes, store, erp.HttpInterface(url), delivery)
+    erp.deliver_routine(tables, store, erp.HttpInterface(url), watcher, index_store, delivery)
+
+
+def _deliver_reports(
+    store: Store, url: str, watcher: Store, delivery: erp.Delivery = erp.Delivery()
+) -> None:
+    """Deliver the fault reports that a watcher has queued since the last call."""
+    erp.deliver_reports(watcher, store, erp.HttpInterface(url), delivery)
 
 
 def _run_query(tables: Tables, store: Store, query: str) -> None:
@@ -260,6 +266,7 @@ COMMANDS = {
     "watch-sensors": Command(sensors.watch_sensors, _SENSORS),
     "watch-daily": Command(sensors.watch_day_by_day, _SENSORS),
     "queue-fault-reports": Command(sensors.queue_fault_reports),
+    "deliver-fault-reports": Command(_deliver_reports),
     "export-state": Command(sensors.export_state),
     "export-stream-state": Command(export_stream_state),
     "learn-ranges": Command(sensors.learn_sensor_ranges, _SENSORS),

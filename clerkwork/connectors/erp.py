@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from clerkwork.connectors import http
 from clerkwork.operators.batches import in_batches
+from clerkwork.operators.filesystem import FileSystem
+from clerkwork.operators.joins import distinct_keys
 from clerkwork.operators.rows import union_all
+from clerkwork.operators.scratch import materialize
 from clerkwork.plans.admin import tax_lines
 from clerkwork.plans.catalog import cleaning
+from clerkwork.plans.sensors.jobs import queued_after
 from clerkwork.plans.whitelist import checks
 from clerkwork.plans.whitelist.jobs import items_and_index
 from clerkwork.sinks.store import Store
@@ -26,6 +30,8 @@ LOCK_MESSAGES = ("locked by another user", "ORA-00054")
 
 CHANGE_COLUMNS = ("change_id", "target", "action", "objid", "objversion", "attr", "call_mode")
 
+_REPORTS_SENT = "watcher_run_and_sendings"
+
 Send = Callable[[dict[str, str | None]], str | None]
 """Applies one change, given by its columns, and returns the error message if that fails."""
 
@@ -75,24 +81,60 @@ def _addressed(rows: DataFrame, target: str, action: str, *key: str) -> DataFram
     return rows.withColumn("change_id", identity).select(*CHANGE_COLUMNS)
 
 
-def routine_changes(
-    tables: Tables, watcher: Store | None = None, index_store: Store | None = None
-) -> DataFrame:
-    """The payment verdicts, cleaned descriptions and tax line ids that the tables call for.
-
-    Given a watcher's store, the fault reports queued in its outbox are added.
-    """
-    index_store = index_store or Store.scratch(tables.spark)
+def routine_changes(tables: Tables, index_store: Store) -> DataFrame:
+    """The payment verdicts, cleaned descriptions and tax line ids that the tables call for."""
     verdicts = checks.item_verdicts(*items_and_index(tables, index_store))
     change_sets = {
         "payment_items": checks.write_back_changes(verdicts),
         "sales_catalog": cleaning.fixes(tables["sales_catalog"]),
         "tax_config_det": tax_lines.copy_ids(tax_lines.lines_of(tables["erp_rows"])),
     }
-    addressed = [modifications(changes, target) for target, changes in change_sets.items()]
+    return union_all(modifications(changes, target) for target, changes in change_sets.items())
+
+
+def deliver_routine(
+    tables: Tables,
+    store: Store,
+    send: Send,
+    watcher: Store | None = None,
+    index_store: Store | None = None,
+    delivery: Delivery = Delivery(),
+) -> None:
+    """Deliver a watcher's fault reports, which are urgent, and then the ``routine_changes``."""
     if watcher is not None:
-        addressed.append(creations(watcher.read("outbox"), "fault_report", "reading_id"))
-    return union_all(addressed)
+        deliver_reports(watcher, store, send, delivery)
+    deliver(routine_changes(tables, index_store or store.child("index")), store, send, delivery)
+
+
+def deliver_reports(
+    watcher: Store, store: Store, send: Send, delivery: Delivery = Delivery()
+) -> None:
+    """Send the fault reports that a watcher has queued since the last call, and those left over.
+
+    Upserts ``outcomes`` and replaces ``undelivered_reports``, in one commit with the place reached
+    in the outbox. So a call reads no earlier report and no earlier outcome. Until that commit its
+    progress is kept in a subfolder of ``sendings``, from which a restart continues. A store serves
+    one watcher, as the place means nothing in another outbox.
+    """
+    root = FileSystem(store.spark, watcher.root).qualified(watcher.root)
+    served, run_no, sendings = store.mark(_REPORTS_SENT) or (root, 0, 0)
+    if served != root:
+        raise ValueError(f"{store.root} delivers the reports of {served}, not those of {root}")
+    queued, last = queued_after(watcher, run_no)
+    reports = creations(queued, "fault_report", "reading_id")
+    if sendings:
+        left_over = store.read("undelivered_reports")
+        if last == run_no and left_over.isEmpty():
+            return
+        reports = reports.union(left_over.select(*CHANGE_COLUMNS))
+
+    sending = store.child(f"sendings/{sendings + 1:010d}")
+    deliver(reports, sending, send, delivery)
+    outcomes = sending.read("outcomes")
+    with store.transaction() as transaction:
+        transaction.upsert("outcomes", outcomes, ["change_id"])
+        transaction.replace("undelivered_reports", outcomes.where("outcome <> 'DELIVERED'"))
+        transaction.set_mark(_REPORTS_SENT, [root, last, sendings + 1])
 
 
 def deliver(changes: DataFrame, store: Store, send: Send, delivery: Delivery = Delivery()) -> None:
@@ -104,8 +146,9 @@ def deliver(changes: DataFrame, store: Store, send: Send, delivery: Delivery = D
     """
     http.refuse_speculation(store.spark)
     if store.has("outcomes"):
-        delivered = store.read("outcomes").where("outcome = 'DELIVERED'")
-        changes = changes.join(delivered, "change_id", "anti")
+        changes = materialize(changes)
+        known = store.read("outcomes", distinct_keys(changes, "change_id"))
+        changes = changes.join(known.where("outcome = 'DELIVERED'"), "change_id", "anti")
     for pending in in_batches(changes, "change_id", delivery.save_every):
         for attempt in range(1, delivery.attempts + 1):
             tried = _send_all(pending.repartition(delivery.connections, "change_id"), send)

@@ -210,10 +210,23 @@ def queue_through(
     """Queue the reports of the runs up to this one that are not in the outbox yet."""
     waiting = F.col("run_no").between((store.mark(_LAST_QUEUED_RUN) or 0) + 1, run_no)
     reports = transaction.read("fault_reports").where(waiting)
-    transaction.append("outbox", faults.payloads(reports, settings))
+    payloads = faults.payloads(reports, settings)
+    transaction.append("outbox", payloads.withColumn("run_no", F.lit(run_no)))
     transaction.set_mark(_LAST_QUEUED_RUN, run_no)
 
 
+def queued_after(store: Store, run_no: int) -> tuple[DataFrame, int]:
+    """The outbox's payloads that were queued after a run, and the last run that they cover.
+
+    The watcher may go on meanwhile. The files of earlier runs are skipped by their statistics.
+    """
+    if (last := store.mark(_LAST_QUEUED_RUN)) is None:
+        raise ValueError(f"no fault reports were queued in {store.root}")
+    if last < run_no:
+        raise ValueError(f"the outbox in {store.root} ends at run {last}, before run {run_no}")
+    return store.read("outbox").where(F.col("run_no").between(run_no + 1, last)), last
+
+
 def export_state(store: Store, to: str | None = None) -> None:
     """Write the batch watcher's state as a snapshot that a first run can take for its state files.
 

@@ -70,7 +70,7 @@ def fault_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox with the ERP call for each fault report."""
     store = run_fresh(jobs.watch_sensors, spark, data_dir)
     jobs.queue_fault_reports(store)
-    return store.read("outbox")
+    return store.read("outbox").drop("run_no")
 
 
 def alert_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_dry_runs_crashes_and_repeated_readings_change_no_report(spark, store, o
     jobs.queue_fault_reports(store)
 
     assert_rows(store.read("fault_reports").drop("polled_at", "run_no"), expected)
-    assert_rows(store.read("outbox"), stated_rows("fault_report_payloads", odd_data))
+    assert_rows(store.read("outbox").drop("run_no"), stated_rows("fault_report_payloads", odd_data))
     unusable = [row for row in stated("reading_evaluate", odd_data) if row["reading_value"] is None]
     set_aside = store.read("set_aside").select("reading_id", "outcome")
     assert_rows(set_aside, pick(unusable, "reading_id", "outcome"))
