@@ -145,6 +145,30 @@ class Alignment:
         names = ("doc_id", "a_position", "b_position", "a_id", "b_id", "shared_bytes")
         return self._map(rows, dict.fromkeys(names, "long"))
 
+    def groups(self) -> DataFrame:
+        """The shortest spans that both tokenizers cover with whole tokens.
+
+        Over such a span, the log probabilities of two models can be added up and compared. Each has
+        doc_id, its first_byte and n_bytes in the space and the text, the a_position and b_position
+        of its first tokens, and its a_ids and b_ids. A document without tokens has none.
+        """
+
+        def rows(chunk: _Chunk) -> Columns:
+            a, a_cuts = chunk.a, chunk.a_groups.bounds
+            sides = [(a, a_cuts), (chunk.b, chunk.b_groups.bounds)]
+            owners, offsets = a.owners(a_cuts[:-1]), a.offsets[a_cuts]
+            yield [
+                chunk.doc_ids.take(owners),
+                offsets[:-1] - a.offsets[a.documents[owners]],
+                np.diff(offsets),
+                *(cuts[:-1] - side.documents[owners] for side, cuts in sides),
+                *(pa.ListArray.from_arrays(cuts, side.ids) for side, cuts in sides),
+            ]
+
+        places = ("doc_id", "first_byte", "n_bytes", "a_position", "b_position")
+        ids = dict.fromkeys(("a_ids", "b_ids"), "array<long>")
+        return self._map(rows, dict.fromkeys(places, "long") | ids)
+
     def pair_counts(self) -> DataFrame:
         """a_id, b_id, the ``documents`` in which they overlap, and whether a_id has no better pair.
 

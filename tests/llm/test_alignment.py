@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate, product
@@ -131,6 +132,19 @@ def test_links_by_overlap_and_by_group(spark):
     assert_rows(alignment.links(), [link for link in expected if link[-1]])
 
 
+def test_groups_as_spans_of_bytes_and_tokens(spark):
+    expected, spelling = [], libraries()[1]
+    for doc_id, text in ODD_ROWS:
+        a, b, _, groups = aligned(text)
+        ends = [0, *accumulate(len(spelling[n]) for n in a)]
+        for i, j in groups:
+            span = ends[i[0]], ends[i[-1] + 1] - ends[i[0]]
+            expected.append((doc_id, *span, i[0], j[0], [a[n] for n in i], [b[n] for n in j]))
+    alignment = align_tokenizers(frame(spark, ODD_ROWS), *files(), by_word=True)
+    assert_rows(alignment.groups(), expected)
+    assert_rows(replace(alignment, tokens=alignment.tokens.where("doc_id < 2")).groups(), [])
+
+
 def test_no_rows_and_a_text_that_is_not_utf8(spark):
     broken = spark.range(1).selectExpr("id AS doc_id", "string(x'61ff62') AS text")
     assert_rows(align_tokenizers(broken, *files()).summaries(), [(*[0] * 8, "")])
