@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.llm.alignment import align_tokenizers
-from clerkwork.llm.manifest import Manifest, build_manifest, miscounted_documents, verify_documents
+from clerkwork.llm.manifest import (
+    Manifest,
+    build_manifest,
+    changes_between,
+    miscounted_documents,
+    verify_documents,
+)
 from clerkwork.llm.mixing import MAX_REPEATS, mix_sources
 from clerkwork.operators.filesystem import FileSystem
 from clerkwork.operators.scratch import scratch_scope
@@ -39,11 +45,17 @@ def mix(docs: DataFrame, output: str, weights: str, **options: int | None) -> di
     return dict(zip(("shards", "words"), totals.first()))
 
 
-def seal(docs: DataFrame, output: str) -> dict:
+def seal(docs: DataFrame, output: str, previous: str | None) -> dict:
     """Save the documents' manifest. Its root is what to publish."""
+    earlier = Manifest.load(docs.sparkSession, previous) if previous else None
     manifest = build_manifest(docs)
+    totals = {"root": manifest.root, "documents": manifest.leaves.count()}
+    if earlier is not None:
+        changes = _saved(changes_between(earlier, manifest), f"{output}/changes")
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("removed", "added"))
+        totals |= changes.agg(*sums).first().asDict()
     manifest.save(output)
-    return {"root": manifest.root, "documents": manifest.leaves.count()}
+    return totals
 
 
 def verify(docs: DataFrame, output: str, manifest: str, root: str | None) -> dict:
@@ -77,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     of[mix].add_argument("--total-words", type=int, help="by default as many as the input has")
     of[mix].add_argument("--max-repeats", type=int, default=MAX_REPEATS)
     of[mix].add_argument("--seed", type=int, default=0)
+    of[seal].add_argument("--previous", help="an earlier manifest, to list the changes since")
     of[verify].add_argument("--manifest", required=True, help="the output of seal")
     of[verify].add_argument("--root", help="the published root; by default the manifest's own")
     of[align].add_argument("--tokenizers", required=True, nargs=2, metavar=("FROM", "TO"))

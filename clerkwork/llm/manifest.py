@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.llm.frames import join_side
 from clerkwork.llm.interval_trees import IS_ROOT, LABEL, folded, inner_nodes, with_paths
 from clerkwork.llm.layout import laid_out
 from clerkwork.operators.filesystem import FileSystem
@@ -22,6 +23,7 @@ from clerkwork.operators.scratch import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
+COMPARED_LEVEL = 4
 
 _TOP_TREE = -1
 _TABLES = ("leaves", "subroots", "nodes")
@@ -179,3 +181,45 @@ def miscounted_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     listed = manifest.leaves.groupBy("digest", "doc_id", "source").agg(count.alias("sealed"))
     both = listed.join(present, "digest", "left").fillna({"copies": 0})
     return both.where("copies <> sealed").drop("digest")
+
+
+def changes_between(old: Manifest, new: Manifest, level: int = COMPARED_LEVEL) -> DataFrame:
+    """What differs between two releases of a corpus, from their manifests alone.
+
+    One row per doc_id and source that differ, with the number of leaves ``removed`` and ``added``;
+    an edited document has one of each. A move to another source is a removal and an addition.
+    Repeated rows count by their copies, and the rows of a source that have no id count together.
+
+    The nodes of ``level`` are compared first, and only the leaves below those that differ are
+    shuffled. An edit or an appended document thus costs one subtree, and an insertion the rest of
+    its source, whose ranks it shifts. The level does not affect the result.
+    """
+    if (list(old.fields), old.arity) != (list(new.fields), new.arity):
+        raise ValueError("the manifests differ in their fields or their arity")
+    if level < 1:
+        raise ValueError("the compared level must be above the leaves")
+    tops = [side.nodes.where(f"level = {level} AND tree <> {_TOP_TREE}") for side in (old, new)]
+    differing = materialize(_surplus(*tops, "first", "digest"))
+    subtree = F.expr(f"first div {old.arity**level}").alias("subtree")
+
+    def in_doubt(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+        opened = nodes.join(differing, ["first", "digest"], "semi").select("tree", subtree)
+        below = leaves.select("*", subtree).join(join_side(opened), opened.columns, "semi")
+        in_lower_trees = leaves.where(F.col("size") <= old.arity ** (level - 1))
+        return union_all([below, in_lower_trees])
+
+    doubtful = map(in_doubt, (old.leaves, new.leaves), tops)
+    return (
+        _surplus(*doubtful, "doc_id", "source", "digest")
+        .groupBy("doc_id", "source")
+        .agg(
+            F.expr("sum(greatest(-surplus, 0)) AS removed"),
+            F.expr("sum(greatest(surplus, 0)) AS added"),
+        )
+    )
+
+
+def _surplus(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
+    """The keys of which the new rows have more or fewer than the old, and by how many."""
+    signed = old.selectExpr(*key, "-1 AS sign").union(new.selectExpr(*key, "1"))
+    return signed.groupBy(*key).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")

@@ -35,6 +35,13 @@ def test_a_copy_with_a_document_too_many_is_not_intact(run, tmp_path):
     assert run("verify", [*ROWS, ROWS[0]], "padded", *options) == (NOT_INTACT, padded)
 
 
+def test_a_release_lists_its_changes_since_the_last(spark, run, tmp_path):
+    run("seal", [], "first")
+    _, totals = run("seal", ROWS[:2], "second", "--previous", f"{tmp_path}/first")
+    assert (totals["removed"], totals["added"]) == (0, 2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/second/changes"), [(0, "a", 0, 1), (1, "b", 0, 1)])
+
+
 def test_a_mix_follows_its_weights_and_overwrites_nothing(spark, run, tmp_path):
     (tmp_path / "weights.csv").write_text("source,weight\na,3\nb,1\n")
     job = ("mix", ROWS, "mix", "--weights", f"{tmp_path}/weights.csv", "--total-words", "400")

@@ -14,13 +14,14 @@ from clerkwork.llm.manifest import (
     FIELDS,
     Manifest,
     build_manifest,
+    changes_between,
     inclusion_proofs,
     miscounted_documents,
     missing_documents,
     verify_documents,
 )
 from tests.llm.support import frame, prose, with_clashes
-from tests.support import assert_rows, physical_plan, stored_rows
+from tests.support import assert_rows, physical_plan, stored_rows, work_of
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 ODD_ROWS = [
@@ -127,6 +128,30 @@ def test_lost_and_added_twins_and_a_dropped_leaf_are_noticed(spark):
     assert not replace(manifest, leaves=manifest.leaves.where("NOT doc_id <=> 100")).is_whole()
 
 
+def changes_of(old: list[tuple], new: list[tuple]) -> list[tuple]:
+    removed, added = (
+        Counter(row[:2] for row in (Counter(own) - Counter(other)).elements())
+        for own, other in [(old, new), (new, old)]
+    )
+    return [(*key, removed[key], added[key]) for key in removed | added]
+
+
+def test_two_releases_are_compared_without_shuffling_their_equal_subtrees(spark, tmp_path):
+    bulk = [(n, "bulk", "en", 1, "a") for n in range(1000, 1900)]
+    edited = [(*row[:-1], "b") if row[0] == 1500 else row for row in bulk]
+    moved, appended = (101, "other", *ODD_ROWS[1][2:]), (1900, *bulk[0][1:])
+    releases = [*bulk, *ODD_ROWS], [*edited, appended, moved, *dict.fromkeys(ODD_ROWS[2:-3])]
+    old, new = (build_manifest(frame(spark, rows, SCHEMA), arity=10) for rows in releases)
+
+    def compare(level: int) -> None:
+        assert_rows(changes_between(old, new, level), changes_of(*releases))
+
+    assert work_of(spark, lambda: compare(1), tmp_path).shuffled < len(bulk) / 2
+    compare(3)
+    with pytest.raises(ValueError, match="arity"):
+        changes_between(old, replace(new, arity=3))
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]], ids=["empty", "lone"])
 def test_the_smallest_corpora(spark, rows):
     docs = frame(spark, rows, SCHEMA)
