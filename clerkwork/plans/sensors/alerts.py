@@ -119,9 +119,8 @@ def _without_stale(sequences: Sequences, order: Sequence[str]) -> Sequences:
     )
 
 
-def _taken(numbers: DataFrame, devices: DataFrame, order: Sequence[str], *keep: str) -> Sequences:
-    """The ``parsed`` readings, once each and judged, with the stale and unusable ones blanked."""
-    judged = polls.judged(Sequences.of(numbers, ["device"], order), devices, "left")
+def _taken(judged: Sequences, order: Sequence[str], *keep: str) -> Sequences:
+    """The ``judged`` readings, once each, with the stale and unusable ones blanked."""
     times = [name for name in ARRIVAL_ORDER if name not in order]
     return (
         _without_stale(judged, order)
@@ -143,7 +142,13 @@ def condensed(numbers: DataFrame, devices: DataFrame, policy: AlertPolicy) -> Da
     """
     # A count above the limit never fills, which leaves the first run to whoever knows the state.
     unknown = (F.col("reading_value"), F.lit(policy.retry_count + 1), F.lit(False))
-    sequences = _taken(numbers, devices, ARRIVAL_ORDER, "rule", "backlog")
+    # Device keys tend to begin alike, so rows sort much faster with a hash of the key in front.
+    numbers, devices = (f.withColumn("_hash", F.xxhash64("device")) for f in (numbers, devices))
+    arrivals = Sequences.of(numbers, ["_hash", "device"], ARRIVAL_ORDER)
+    # The rule's text is several times as wide as a reading, and only an abnormal one needs it.
+    needed = F.expr("if(abnormal, rule, NULL)")
+    judged = polls.judged(arrivals, devices, "left").with_columns(rule=needed)
+    sequences = _taken(judged, ARRIVAL_ORDER, "rule", "backlog")
     sequences = sequences.with_columns(**dict(zip(_SAVED.values(), unknown)))
     traced = _with_alert_state(sequences, policy)
     may_complete = f"abnormal AND in_first_run AND taken <= {policy.retry_count} + backlog"
@@ -177,7 +182,8 @@ class WatcherRun:
         offered again without harm.
         """
         devices = devices.withColumnsRenamed(_SAVED)
-        sequences = _taken(numbers, devices, POLL_ORDER, *_SAVED.values())
+        judged = polls.judged(Sequences.of(numbers, ["device"], POLL_ORDER), devices, "left")
+        sequences = _taken(judged, POLL_ORDER, *_SAVED.values())
         place = F.when(F.isnotnull("abnormal"), F.struct(*ARRIVAL_ORDER))
         traced = _with_alert_state(sequences, policy, last_taken=running_last(place))
         noteworthy = traced.mark_slice_ends("at_end").rows.where(

@@ -1,7 +1,7 @@
 """Fault reports from a stream of readings, with all state in Spark's state store.
 
-A batch reads and writes the state of its own devices only. As one device may have a large share of
-a batch, no stateful step sees its readings one by one. That takes two streams:
+A batch reads and writes the state of its own devices' buckets only. As one device may have a large
+share of a batch, no stateful step sees its readings one by one. That takes two streams:
 
 1. The ``gate`` tells each device's rule and last reading. With these the batch is judged, a hot
    device in parallel slices, and condensed to the few readings whose effect depends on the state.
@@ -10,12 +10,12 @@ a batch, no stateful step sees its readings one by one. That takes two streams:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.operators.rows import union_all
-from clerkwork.operators.scratch import materialize, scratch_scope
+from clerkwork.operators.scratch import scratch_folder, scratch_scope
 from clerkwork.plans.sensors import faults, jobs, readings
 from clerkwork.plans.sensors.alerts import CONDENSED, SET_ASIDE_COLUMNS, AlertPolicy, condensed
 from clerkwork.plans.sensors.devices import LAST_TAKEN, STATE_COLUMNS
@@ -24,6 +24,7 @@ from clerkwork.sinks.store import Store, Transaction
 from clerkwork.sources.schemas import SCHEMAS
 from clerkwork.sources.tables import Tables
 from clerkwork.streaming.device_log import DeviceLog, with_rule
+from clerkwork.streaming.device_state import useful_partitions
 from clerkwork.streaming.feeds import Feed, Relay, checkpoint_of, consume, discard, last_batch
 from clerkwork.streaming.gate import admissions
 from clerkwork.streaming.handover import Handover
@@ -53,11 +54,12 @@ def stream_alerts(
         log.record(store.read("rules"), states, fingerprint)
 
     between = Handover(store.spark, f"{store.root}/condensed", feed.every_seconds)
-    first = _start_condensing(store, feed, between, log, policy)
+    partitions = useful_partitions(log.seed())
+    first = _start_condensing(store, feed, between, log, policy, partitions)
     try:
         if feed.every_seconds is None:
             first.awaitTermination()
-        second = _start_reporting(store, between, log, policy, settings, queue)
+        second = _start_reporting(store, between, log, policy, settings, queue, partitions)
     except BaseException:
         first.stop()
         raise
@@ -72,8 +74,17 @@ def _device_log(store: Store) -> DeviceLog:
     return DeviceLog(store.spark, f"{store.root}/device_log")
 
 
+def _materialize_in(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Compute a batch once, and go on with it in the caller's session.
+
+    The stream's own has no adaptive execution, and only as many partitions as the state needs.
+    """
+    batch.write.parquet(folder := scratch_folder(spark))
+    return spark.read.schema(batch.schema).parquet(folder)
+
+
 def _start_condensing(
-    store: Store, feed: Feed, to: Handover, log: DeviceLog, policy: AlertPolicy
+    store: Store, feed: Feed, to: Handover, log: DeviceLog, policy: AlertPolicy, partitions: int
 ) -> StreamingQuery:
     numbers = readings.parsed(feed.read(store.spark, SCHEMAS["sensor_readings"]))
     devices = admissions(numbers, log.seed(), log.changes())
@@ -83,13 +94,14 @@ def _start_condensing(
             discard(batch)
             return
         with scratch_scope(store.spark):
-            batch = materialize(batch)
+            batch = _materialize_in(store.spark, batch)
             polls = batch.where("rule IS NULL").select(*numbers.columns)
             admitted = with_rule(batch.where("rule IS NOT NULL").select(*devices.columns))
             number = F.lit(batch_id).cast("long")
             to.put(condensed(polls, admitted, policy).withColumn("batch", number), batch_id)
 
-    return feed.start(union_all([numbers, devices]), f"{checkpoint_of(store)}-gate", condense)
+    checkpoint = f"{checkpoint_of(store)}-gate"
+    return feed.start(union_all([numbers, devices]), checkpoint, condense, partitions)
 
 
 def _start_reporting(
@@ -99,6 +111,7 @@ def _start_reporting(
     policy: AlertPolicy,
     settings: ReportSettings,
     queue: bool,
+    partitions: int,
 ) -> StreamingQuery:
     rows = source.feed.read(store.spark, f"{CONDENSED}, batch long")
     decided = rows.where("reading_value IS NULL OR is_alert")
@@ -107,14 +120,15 @@ def _start_reporting(
 
     def take(transaction: Transaction, batch: DataFrame) -> None:
         source.taking()
-        batch = materialize(batch)
+        batch = _materialize_in(store.spark, batch)
         alerts = with_rule(batch.where("reading_value IS NOT NULL"))
         set_aside = batch.where("reading_value IS NULL").select(*SET_ASIDE_COLUMNS)
         run_no = jobs.record_reports(store, transaction, faults.worded(alerts, settings), set_aside)
         if queue:
             jobs.queue_through(store, transaction, run_no, settings)
 
-    return consume(source.feed, union_all([decided, latched]), store, take)
+    results = union_all([decided, latched])
+    return consume(source.feed, results, store, take, most_partitions=partitions)
 
 
 def stream_state(store: Store) -> DataFrame:

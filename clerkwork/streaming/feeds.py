@@ -57,23 +57,32 @@ class Feed:
         return reader.parquet(self.folder)
 
     def start(
-        self, rows: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        checkpoint: str,
+        each_batch: Callable[[DataFrame, int], None],
+        most_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Run a stream at this feed's pace. Any state that it has is kept in RocksDB."""
+        """Run a stream at this feed's pace. Any state that it has is kept in RocksDB.
+
+        The first start divides the state into ``lasting_partitions``, up to ``most_partitions``.
+        """
         writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
-        with _state_settings(rows.sparkSession):
+        with _state_settings(rows.sparkSession, most_partitions):
             return writer.start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, most_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
     with _settings_lock:
-        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": lasting_partitions(spark)}
+        wanted = lasting_partitions(spark)
+        partitions = min(wanted, most_partitions or wanted)
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
         before = {name: spark.conf.get(name, None) for name in settings}
         for name, value in settings.items():
             spark.conf.set(name, value)
@@ -107,6 +116,7 @@ def consume(
     store: Store,
     take: Callable[[Transaction, DataFrame], object],
     name: str = "",
+    most_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a stream of ``rows`` made from the feed; ``take`` writes each batch's effects.
 
@@ -125,7 +135,7 @@ def consume(
             take(transaction, batch)
             transaction.set_mark(_LAST_BATCH + name, batch_id)
 
-    return feed.start(rows, checkpoint_of(store) + name, commit)
+    return feed.start(rows, checkpoint_of(store) + name, commit, most_partitions)
 
 
 @dataclass(frozen=True)

@@ -10,16 +10,18 @@ from collections.abc import Iterator
 from operator import attrgetter
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clerkwork.operators.rows import union_all
 from clerkwork.plans.sensors.readings import IS_BIT
+from clerkwork.streaming.device_state import advance_devices
 
 _ENTRY = "rule string, is_binary boolean, polled long, received long, reading_id long"
 _PLACE = ["polled", "received", "reading_id"]
+_ROWS_PER_REDUCTION = 250_000
 
 
 class _Entry(NamedTuple):
@@ -30,31 +32,23 @@ class _Entry(NamedTuple):
     reading_id: int | None = None
 
 
+_Answer = Row("device", *_Entry._fields)
 _place = attrgetter(*_PLACE)
 
 
-class _Gate(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("entry", _ENTRY)
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self._state.update(tuple(initialState[name] for name in _Entry._fields))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: object
-    ) -> Iterator[Row]:
-        rows = sorted(rows, key=lambda row: row.version or 0)
-        entry = stored = _Entry(*(self._state.get() or ()))
-        if rows[-1].version:
-            entry = entry._replace(rule=rows[-1].rule, is_binary=rows[-1].is_binary)
-        if entry.rule is not None and not rows[0].version:
-            yield Row(device=key[0], **entry._asdict())
-            usable = [True] if entry.is_binary else [True, False]
-            places = [_place(row) for row in rows if row.is_bit in usable]
-            if places and (entry.polled is None or max(places) > _place(entry)):
-                entry = _Entry(entry.rule, entry.is_binary, *max(places))
-        if entry != stored:
-            self._state.update(tuple(entry))
+def _admit(stored: tuple | None, rows: list[Row]) -> tuple[_Entry | None, list[Row]]:
+    entry, answers = _Entry(*(stored or ())), []
+    polls = [row for row in rows if not row.version]
+    if len(polls) < len(rows):
+        change = max(rows, key=lambda row: row.version or 0)
+        entry = entry._replace(rule=change.rule, is_binary=change.is_binary)
+    if entry.rule is not None and polls:
+        answers.append(_Answer(polls[0].device, *entry))
+        usable = [True] if entry.is_binary else [True, False]
+        places = [_place(row) for row in polls if row.is_bit in usable]
+        if places and (entry.polled is None or max(places) > _place(entry)):
+            entry = _Entry(entry.rule, entry.is_binary, *max(places))
+    return (None if entry == _Entry() else entry), answers
 
 
 def _place_columns(prefix: str = "") -> list[str]:
@@ -63,14 +57,26 @@ def _place_columns(prefix: str = "") -> list[str]:
     return [*times, f"{prefix}reading_id"]
 
 
-def _newest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a task's readings, each device's newest bit, other number, and poll without a number."""
-
-    def reduced(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.sort_values(_PLACE).drop_duplicates(["device", "is_bit"], keep="last")
-
-    if held := list(map(reduced, frames)):
-        yield reduced(pd.concat(held))
+    last = [(name, "last", pc.ScalarAggregateOptions(skip_nulls=False)) for name in _PLACE]
+
+    def reduced(held: list[pa.RecordBatch]) -> pa.Table:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        rows = rows.sort_by([(name, "ascending") for name in _PLACE])
+        newest = rows.group_by(["device", "is_bit"], use_threads=False).aggregate(last)
+        newest = newest.rename_columns([name.removesuffix("_last") for name in newest.column_names])
+        return newest.select(rows.column_names)
+
+    held, room = [], _ROWS_PER_REDUCTION
+    for batch in batches:
+        if room <= 0:
+            kept = reduced(held)
+            held, room = kept.to_batches(), max(_ROWS_PER_REDUCTION, 2 * len(kept))
+        held.append(batch)
+        room -= len(batch)
+    if held:
+        yield from reduced(held).to_batches()
 
 
 def admissions(numbers: DataFrame, seed: DataFrame, changes: DataFrame) -> DataFrame:
@@ -82,16 +88,11 @@ def admissions(numbers: DataFrame, seed: DataFrame, changes: DataFrame) -> DataF
     places = numbers.selectExpr("device", f"{IS_BIT} AS is_bit", *_place_columns())
     rule = ["device", "rule", "is_binary"]
     changed = changes.where("rule_changed").select(*rule, "version")
-    answers = (
-        union_all([places.mapInPandas(_newest, places.schema), changed])
-        .groupBy("device")
-        .transformWithState(
-            _Gate(),
-            f"device string, {_ENTRY}",
-            "Append",
-            "None",
-            seed.selectExpr(*rule, *_place_columns("last_taken.")).groupBy("device"),
-        )
+    answers = advance_devices(
+        union_all([places.mapInArrow(_newest, places.schema), changed]),
+        seed.selectExpr(*rule, *_place_columns("last_taken.")),
+        _admit,
+        f"device string, {_ENTRY}",
     )
     times = (F.timestamp_micros(name).alias(f"{name}_at") for name in ("received", "polled"))
     last_taken = F.when(F.isnotnull("polled"), F.struct(*times, "reading_id"))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clerkwork.operators.rows import union_all
 from clerkwork.plans.sensors.alerts import AlertPolicy
 from clerkwork.plans.sensors.devices import STATE_COLUMNS
+from clerkwork.streaming.device_state import advance_devices, checkpointed_entries
 
-_VARIABLE = "latch"
-_STATE = "last_value double, retry_qty int, alert_open boolean"
 _ALERT = {"reading_id": "long", "polled": "long", "reading_value": "double", "rule": "string"}
 
 
@@ -30,48 +28,36 @@ def _state_in(row: Row) -> _State:
     return _State(*(row[name] for name in STATE_COLUMNS))
 
 
-class _Latch(StatefulProcessor):
-    def __init__(self, policy: AlertPolicy):
-        self._policy = policy
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState(_VARIABLE, _STATE)
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self._state.update(tuple(_state_in(initialState)))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: object
-    ) -> Iterator[Row]:
-        saved, steps = self._state.get(), []
-        for row in rows:
-            if row.legacy is None:
-                steps.append(row)
-            else:
-                saved = (saved or _state_in(row)) if row.legacy == "INHERITED" else None
-        steps.sort(key=lambda step: (step.batch, step.taken, step.reading_value is None))
-
-        state = _State(*(saved or ()))
-        for _, own in groupby(steps, attrgetter("batch")):
-            before = state
-            for step in own:
-                was_open, state = state.alert_open, self._after(step, before, state.alert_open)
-                if state.alert_open and not was_open and not step.settled:
-                    yield Row(**{name: step[name] for name in _ALERT})
-        if saved or steps:
-            self._state.update(tuple(state))
+def _latch(
+    policy: AlertPolicy, saved: tuple | None, rows: list[Row]
+) -> tuple[_State | None, list[Row]]:
+    steps, alerts = [], []
+    for row in rows:
+        if row.legacy is None:
+            steps.append(row)
         else:
-            self._state.clear()
-
-    def _after(self, step: Row, before_batch: _State, was_open: bool) -> _State:
-        if step.settled:
-            return _state_in(step)
-        limit, retries = self._policy.retry_count, step.retry_qty
-        if step.in_first_run:
-            goes_on = step.last_value == before_batch.last_value or not self._policy.equal_values
-            carried = before_batch.retry_qty if goes_on else 0
-            retries = max(carried, min(carried + step.taken, limit))
-        return _State(step.last_value, retries, was_open or retries == limit)
+            saved = (saved or _state_in(row)) if row.legacy == "INHERITED" else None
+    steps.sort(key=lambda step: (step.batch, step.taken, step.reading_value is None))
+
+    state = _State(*(saved or ()))
+    for _, own in groupby(steps, attrgetter("batch")):
+        before = state
+        for step in own:
+            was_open, state = state.alert_open, _after(policy, step, before, state.alert_open)
+            if state.alert_open and not was_open and not step.settled:
+                alerts.append(Row(**{name: step[name] for name in _ALERT}))
+    return (state if saved or steps else None), alerts
+
+
+def _after(policy: AlertPolicy, step: Row, before_batch: _State, was_open: bool) -> _State:
+    if step.settled:
+        return _state_in(step)
+    limit, retries = policy.retry_count, step.retry_qty
+    if step.in_first_run:
+        goes_on = step.last_value == before_batch.last_value or not policy.equal_values
+        carried = before_batch.retry_qty if goes_on else 0
+        retries = max(carried, min(carried + step.taken, limit))
+    return _State(step.last_value, retries, was_open or retries == limit)
 
 
 def latched_alerts(
@@ -87,21 +73,16 @@ def latched_alerts(
         steps.select(*own, "batch", "taken", "settled", "in_first_run", *_ALERT),
         changes.where("legacy IS NOT NULL").select(*own, "legacy"),
     ]
-    alerts = (
-        union_all(events)
-        .groupBy("device")
-        .transformWithState(
-            _Latch(policy),
-            ", ".join(map(" ".join, _ALERT.items())),
-            "Append",
-            "None",
-            seed.where("retry_qty IS NOT NULL").select(*own).groupBy("device"),
-        )
+    alerts = advance_devices(
+        union_all(events),
+        seed.where("retry_qty IS NOT NULL").select(*own),
+        partial(_latch, policy),
+        ", ".join(map(" ".join, _ALERT.items())),
     )
     return alerts.withColumn("polled_at", F.timestamp_micros("polled")).drop("polled")
 
 
 def checkpointed_states(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """Every ``state_key`` with its state after a batch, read from the state store's files."""
-    reader = spark.read.format("statestore").options(stateVarName=_VARIABLE, batchId=batch_id)
-    return reader.load(checkpoint).selectExpr("key.device AS state_key", "value.*")
+    entries = checkpointed_entries(spark, checkpoint, batch_id)
+    return entries.withColumnRenamed("device", "state_key")

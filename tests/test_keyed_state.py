@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from clerkwork import Store, Tables
 from clerkwork.plans.sensors.alerts import AlertPolicy
 from clerkwork.plans.sensors.jobs import export_state, watch_sensors
 from clerkwork.sources.files import read_tool_files
+from clerkwork.streaming import feeds, gate
 from clerkwork.streaming.alerts import export_stream_state, stream_alerts, stream_state
 from clerkwork.streaming.feeds import Feed
 from clerkwork.streaming.sensors import stream_ingest
@@ -61,6 +63,51 @@ def test_a_batch_touches_only_its_own_keys_and_a_hot_device_is_condensed(spark,
     assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
 
 
+def test_many_devices_share_few_keys_and_each_keeps_its_own_count(spark, store, tmp_path):
+    devices, feed = 20_000, Feed(f"{tmp_path}/arrived-*", every_seconds=0)
+    fifth_polls = range(4 * devices, 4 * devices + 7000)
+    streams = stream_alerts(Tables(spark, tool_files=rules(spark, devices)), store, feed)
+    try:
+        for first, last in [(0, 50_000), (50_000, fifth_polls.stop)]:
+            polls(spark, first, last, devices).write.parquet(f"{tmp_path}/held")
+            (tmp_path / "held").rename(tmp_path / f"arrived-{first}")
+            streams.processAllAvailable()
+    finally:
+        streams.stop()
+    assert_rows(store.read("fault_reports").select("reading_id"), zip(fifth_polls))
+    final = [(f"M{n}::HEAT", 70, 4 + (n < 7000), n < 7000) for n in range(devices)]
+    assert_rows(stream_state(store).drop("last_taken"), final)
+    for stream in (streams.first, streams.second):
+        (state,) = [p for p in stream.recentProgress if p.numInputRows][-1].stateOperators
+        assert state.numRowsUpdated < devices / 4
+
+
+def test_a_small_state_is_not_spread_over_all_shuffle_partitions(
+    spark, store, tmp_path, monkeypatch
+):
+    cores = spark.sparkContext.defaultParallelism
+    # As on a cluster, where shuffle partitions usually outnumber the cores.
+    monkeypatch.setattr(feeds, "lasting_partitions", lambda _: 3 * cores)
+    tables, feed = Tables(spark, tool_files=rules(spark, 1)), Feed(f"{tmp_path}/feed")
+    polls(spark, 0, 5, devices=1).write.parquet(feed.folder)
+    (state,) = stream_alerts(tables, store, feed).lastProgress.stateOperators
+    assert_rows(store.read("fault_reports").select("reading_id"), [(4,)])
+    assert state.numShufflePartitions == cores
+
+
+def test_a_task_that_reduces_its_readings_in_several_steps_finds_the_newest(monkeypatch):
+    monkeypatch.setattr(gate, "_ROWS_PER_REDUCTION", 50)
+    rng, kinds = Random(1), [True, False, None]
+    rows = [
+        (f"M{rng.randrange(20)}", rng.choice(kinds), rng.randrange(9), rng.randrange(3), 2**60 - n)
+        for n in range(1000)
+    ]
+    table = pa.table(list(zip(*rows)), ["device", "is_bit", "polled", "received", "reading_id"])
+    found = pa.Table.from_batches(gate._newest(iter(table.to_batches(30))))
+    newest = {row[:2]: row for row in sorted(rows, key=lambda row: row[2:])}
+    assert_rows(newest.values(), found)
+
+
 def test_a_long_run_keeps_few_folders_and_a_crash_in_it_loses_no_report(spark, store, tmp_path):
     tables, folder = Tables(spark, tool_files=rules(spark, 1)), f"{tmp_path}/arrived-*"
 
